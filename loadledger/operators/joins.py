@@ -40,7 +40,7 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join on ``keys`` in which null equals null. The keys appear once."""
+    """Join on ``keys`` with null equal to null. The result has the keys of ``left`` only."""
     aliases = {key: unused_name(left, f"right_key_{i}") for i, key in enumerate(keys)}
     same_keys = all_of(column(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
     return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())

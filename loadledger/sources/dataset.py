@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadledger import orders
-from loadledger.functions.columns import column
+from loadledger.functions.columns import column, quote
 from loadledger.scratch import observed
 from loadledger.sources.files import Storage, join_path
 from loadledger.sources.journal import Journal
@@ -172,8 +172,8 @@ class PartitionedDataset:
         return rows.drop(FILE_NUMBER).withColumnsRenamed(self._stored_names)
 
 
-def order_dataset(spark: SparkSession, path: str) -> PartitionedDataset:
+def order_dataset(spark: SparkSession, path: str, *extra_columns: str) -> PartitionedDataset:
     """Published orders by month. The files keep the header's names; code sees snake case."""
-    texts = ", ".join(f"{name} string" for name in orders.ORDER_COLUMNS)
+    texts = ", ".join(f"{quote(name)} string" for name in (*orders.ORDER_COLUMNS, *extra_columns))
     schema = f"{texts}, {orders.ORDER_TIME} timestamp_ltz, {orders.MONTH} string"
     return PartitionedDataset(spark, path, orders.MONTH, schema, orders.HEADER_OF)
