@@ -84,6 +84,10 @@ class PartitionedDataset:
         named = value.isin([name for name in partitions if name is not None])
         return named | value.isNull() if None in partitions else named
 
+    def partitions(self) -> list[Partition]:
+        """The partitions that have a folder."""
+        return list(self._folders())
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions to which ``rows`` belong."""
         return [row[0] for row in rows.select(column(self.partition_column)).distinct().collect()]
