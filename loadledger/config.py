@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field, fields
+from dataclasses import dataclass, field, fields, replace
 from pathlib import Path
 from typing import Any
 
@@ -27,6 +27,12 @@ class AuditSettings:
     warehouse_location: str | None = None
     table_format: str = "parquet"
 
+    def for_archive(self) -> "AuditSettings":
+        """The tables next to these to which old runs are moved."""
+        return replace(
+            self, logs_table=f"{self.logs_table}_archive", error_table=f"{self.error_table}_archive"
+        )
+
 
 @dataclass(frozen=True)
 class LoadConfig:

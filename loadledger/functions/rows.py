@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadledger.functions.columns import columns
+from loadledger.functions.columns import column, columns
 
 FINGERPRINT_SEPARATOR = "||"
 
@@ -64,3 +64,8 @@ def row_hash(names: Sequence[str], seed: int = 0) -> Column:
     """A fast 64-bit hash of the row that, unlike bare ``xxhash64``, sees where the nulls are."""
     values = columns(names)
     return F.xxhash64(F.lit(seed), *values, *(value.isNull() for value in values))
+
+
+def value_hash(name: str) -> Column:
+    """A fast 64-bit hash of one column that is null where the column is."""
+    return F.when(column(name).isNotNull(), F.xxhash64(column(name)))

@@ -4,6 +4,8 @@ Times in the feeds and logs carry no zone and mean UTC. Nothing here depends on
 zone, and text that cannot be read gives null also in ANSI mode.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
@@ -11,6 +13,16 @@ from pyspark.sql.types import TimestampType
 from loadledger.functions.columns import column
 
 MICROS_PER_SECOND = 1_000_000
+_SECONDS_PER_DAY = 86_400
+
+# The two-digit fields of a date pattern, and the text that each accepts.
+_TWO_DIGIT_FIELDS = {
+    "yy": r"\d\d",
+    "MM": r"(?:0[1-9]|1[0-2])",
+    "dd": r"[0-3]\d",
+    "HH": r"(?:[01]\d|2[0-3])",
+    "mm": r"[0-5]\d",
+}
 
 # Ways in which exports miswrite an order date: the shape of the text, and the pattern to read it.
 _OPTIONAL_CLOCK = r"( \d{1,2}:\d\d(:\d\d)?)?"
@@ -23,9 +35,24 @@ _NEAR_MISS_FORMS = (
 
 def parse_utc(text: Column, pattern: str) -> Column:
     """The instant that ``text`` names in exactly the zone-less ``pattern``, else null."""
+    if sorted(re.split("[-/: ]", pattern)) == sorted(_TWO_DIGIT_FIELDS):
+        return _parse_by_position(text, pattern)
     return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(pattern + "X"))
 
 
+def _parse_by_position(text: Column, pattern: str) -> Column:
+    """Spark's general parser is slower, and throws and catches an exception for every bad value."""
+
+    def field(name: str) -> Column:
+        return F.substring(text, pattern.index(name) + 1, 2)
+
+    shape = re.sub(r"\w\w", lambda found: _TWO_DIGIT_FIELDS[found.group()], pattern)
+    day = F.concat(F.lit("20"), F.concat_ws("-", field("yy"), field("MM"), field("dd")))
+    midnight = F.unix_date(day.try_cast("date")).cast("bigint") * _SECONDS_PER_DAY
+    minutes = field("HH").try_cast("int") * 60 + field("mm").try_cast("int")
+    return F.when(text.rlike(rf"\A{shape}\z"), F.timestamp_seconds(midnight + minutes * 60))
+
+
 def parse_near_miss(text: Column) -> Column:
     """Read a date of the years 2000-2099 that is written a little differently than agreed.
 
@@ -55,7 +82,7 @@ def utc_clock(instant: Column) -> Column:
 
 def utc_day(instant: Column) -> Column:
     """The calendar day of ``instant``."""
-    return utc_clock(instant).cast("date")
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
 def month_key(instant: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loadledger.functions.times import month_number
 from loadledger.operators.joins import broadcast_if_small
 from loadledger.orders import ORDER_COLUMNS, first_arrivals
+from loadledger.scratch import checkpoint
 
 _SITUATION = ["price_each", "quarter"]
 
@@ -33,13 +34,11 @@ def _contexts() -> Column:
     return F.posexplode(contexts).alias("level", "context")
 
 
-def fit_commonest_products(training: DataFrame) -> DataFrame:
+def _commonest_products(counts: DataFrame) -> DataFrame:
     """The model as a table: the ``suggested_product`` for each ``level`` and ``context``."""
     commonest = F.min(F.struct(-F.col("lines"), "product"))["product"]
     return (
-        training.groupBy(*_SITUATION, "product")
-        .count()
-        .select(_contexts(), "product", "count")
+        counts.select(_contexts(), "product", "count")
         .groupBy("level", "context", "product")
         .agg(F.sum("count").alias("lines"))
         .where((F.col("level") > 0) | (F.col("lines") >= _MIN_LINES_IN_QUARTER))
@@ -59,15 +58,15 @@ def suggest_products(feed: DataFrame, train_before: date) -> DataFrame:
     rows = first_arrivals(feed.where("price_each is not null")).withColumn(
         "quarter", _quarter(F.least(arrived, last_training_day))
     )
-    unknown = rows.where(~is_training)
+    # Only training rows show their product here; the others just say what is asked.
+    known_product = F.when(is_training, F.col("product")).alias("product")
+    counts = checkpoint(rows.groupBy(*_SITUATION, known_product).count())
     suggestions = (
-        unknown.select(*_SITUATION)
-        .distinct()
+        counts.where("product is null")
         .select(*_SITUATION, _contexts())
-        .join(fit_commonest_products(rows.where(is_training)), ["level", "context"])
+        .join(_commonest_products(counts.where("product is not null")), ["level", "context"])
         .groupBy(*_SITUATION)
         .agg(F.min_by("suggested_product", "level").alias("suggested_product"))
     )
-    return unknown.join(broadcast_if_small(suggestions), _SITUATION, "left").select(
-        *ORDER_COLUMNS, "suggested_product"
-    )
+    asked = rows.where(~is_training).join(broadcast_if_small(suggestions), _SITUATION, "left")
+    return asked.select(*ORDER_COLUMNS, "suggested_product")

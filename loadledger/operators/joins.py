@@ -46,6 +46,23 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def rows_of_groups(df: DataFrame, key: Column, having: Column) -> DataFrame:
+    """The rows of the groups by ``key`` for which the aggregate condition ``having`` holds.
+
+    Only keys and partial aggregates are shuffled to find the groups. That makes it a cheap sieve
+    in front of exact work that few rows turn out to need.
+    """
+    name = unused_name(df, "group_key")
+    keyed = df.withColumn(name, key)
+    chosen = keyed.groupBy(name).agg(having.alias("chosen")).where("chosen").select(name)
+    return keyed.join(broadcast_if_small(chosen), name, "left_semi").drop(name)
+
+
+def varies(value: Column) -> Column:
+    """An aggregate that is true if a group has different non-null values."""
+    return F.min(value) < F.max(value)
+
+
 def counts_side_by_side(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Two tables of counts per ``key`` as one, with 0 where a table lacks the key."""
     both = left.unionByName(right, allowMissingColumns=True)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from loadledger import steps
 from loadledger.functions.columns import columns
-from loadledger.functions.rows import fingerprint, null_indicator, row_text
-from loadledger.operators.joins import broadcast_if_small
+from loadledger.functions.rows import fingerprint, null_indicator, row_hash, row_text
+from loadledger.operators.joins import broadcast_if_small, rows_of_groups, varies
+from loadledger.scratch import checkpoint
 
 
 def _total(value: Column | str) -> Column:
@@ -159,12 +160,14 @@ def fingerprint_collisions(df: DataFrame) -> DataFrame:
     ``copy_count`` is how often the row itself occurs, and ``variant_count`` how many different
     rows share its ``row_sha256``.
     """
-    variants = (
-        df.groupBy(*columns(df.columns))
+    suspects = rows_of_groups(df, F.xxhash64(row_text(df.columns)), varies(row_hash(df.columns)))
+    variants = checkpoint(
+        suspects.groupBy(*columns(df.columns))
         .agg(F.count("*").alias("copy_count"))
         .withColumn("row_sha256", fingerprint(df.columns))
     )
-    shared = variants.groupBy("row_sha256").agg(F.count("*").alias("variant_count"))
-    return variants.join(broadcast_if_small(shared.where("variant_count > 1")), "row_sha256").select(
+    counted = variants.groupBy("row_sha256").agg(F.count("*").alias("variant_count"))
+    shared = broadcast_if_small(counted.where("variant_count > 1"))
+    return variants.join(shared, "row_sha256").select(
         *columns(df.columns), "row_sha256", "copy_count", "variant_count"
     )

@@ -1,7 +1,5 @@
 """Looking up, migrating, resetting and archiving the stored audit logs."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,9 +70,8 @@ ERROR_LOG_MIGRATION_SQL = "SELECT * FROM error_logs"
 def audit_log_archive(spark: SparkSession, data_dir: str, cutoff: str = "2024-01-01") -> DataFrame:
     """Archive the runs that ended before ``cutoff``; count the four tables' records by month."""
     tables = Sandbox(spark).audit
-    archive_tables = replace(tables, logs_table="process_archive", error_table="error_archive")
     live = AuditLog(spark, tables, TEXT_PROCESS_LOG).ensure()
-    archive = AuditLog(spark, archive_tables, TEXT_PROCESS_LOG)
+    archive = AuditLog(spark, tables.for_archive(), TEXT_PROCESS_LOG)
     live.process_log.append(read_table(spark, data_dir, "process_logs"))
     log_upkeep.migrate_errors(read_table(spark, data_dir, "error_logs"), live)
 

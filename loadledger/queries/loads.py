@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadledger.orders import MONTH
 from loadledger.operators.joins import counts_side_by_side
-from loadledger.plans.load import run_load
+from loadledger.orders import MONTH
+from loadledger.plans.load import attempt_load, run_load
 from loadledger.queries import sql_parts as sql
 from loadledger.queries.sandbox import Sandbox
 from loadledger.reports.lookup import load_summaries, trail_of
@@ -26,14 +26,12 @@ def load_figures_sql(table: str) -> str:
     )
     return f"""(
         WITH delivered AS {sql.through_csv(table)}
-        SELECT count(*) AS rows_read,
-               (SELECT count(*) FROM {sql.distinct_rows("delivered")}) AS rows_written,
-               nullif(concat_ws('|', {null_columns}), '') AS null_columns,
-               (SELECT nullif(count(*), 0)
-                FROM (SELECT 1 FROM delivered GROUP BY {sql.FINGERPRINT} HAVING count(*) > 1)
-               ) AS repeats,
-               (null_columns IS NOT NULL)::BIGINT + (repeats IS NOT NULL)::BIGINT AS findings
-        FROM delivered)"""
+        SELECT *, (null_columns IS NOT NULL)::BIGINT + (repeats IS NOT NULL)::BIGINT AS findings
+        FROM (SELECT count(*) AS rows_read,
+                     nullif(concat_ws('|', {null_columns}), '') AS null_columns FROM delivered),
+             (SELECT count(*) AS rows_written FROM {sql.distinct_rows("delivered")}),
+             (SELECT nullif(count(*), 0) AS repeats
+              FROM (SELECT 1 FROM delivered GROUP BY {sql.FINGERPRINT} HAVING count(*) > 1)))"""
 
 
 def cleanse_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +47,8 @@ CLEANSE_ORDERS_JOB_SQL = f"SELECT * FROM {sql.cleansed(sql.through_csv('order_fe
 def cleanse_orders_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the order feed and return the record that each step left in the audit tables."""
     sandbox = Sandbox(spark)
-    run = run_load(spark, sandbox.load_of(read_table(spark, data_dir, "order_feed"), "order_feed"))
+    config = sandbox.load_of(read_table(spark, data_dir, "order_feed"), "order_feed")
+    run = attempt_load(spark, config)
     return trail_of(sandbox.audit_log(), [run.run_id]).select(
         "step_no",
         "uuid",

@@ -7,10 +7,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.functions.numbers import whole_number
-from loadledger.functions.rows import has_null, is_empty, row_digest
+from loadledger.functions.rows import has_null, is_empty, row_digest, row_hash
 from loadledger.functions.times import month_number, utc_clock, utc_day
 from loadledger.operators.components import connected_components
-from loadledger.operators.joins import broadcast_if_small, counts_side_by_side, join_null_safe
+from loadledger.operators.joins import (
+    broadcast_if_small,
+    counts_side_by_side,
+    join_null_safe,
+    rows_of_groups,
+)
 from loadledger.operators.ordering import with_previous_row
 from loadledger.orders import (
     MONTH,
@@ -25,6 +30,7 @@ from loadledger.orders import (
     order_time,
     with_time_and_month,
 )
+from loadledger.scratch import checkpoint
 
 _NUMBERS_PER_BLOCK = 65_536
 
@@ -67,12 +73,18 @@ def redelivered_files(feed: DataFrame) -> DataFrame:
     """The files that hold exactly the rows of an earlier ``original_file``, in whatever order.
 
     A file's content is named by the sum of its rows' SHA-256 digests, 180 bits of them. A sum
-    ignores order but not repeats, and tasks add it up locally, so no row is shuffled.
+    ignores order but not repeats, and tasks add it up locally, so no row is shuffled. It is only
+    worked out for files that agree with another in a much cheaper sum.
     """
-    digests = feed.select("source_file", "arrived_at", row_digest(ORDER_COLUMNS).alias("digest"))
+    rough_sum = F.sum(row_hash(ORDER_COLUMNS) % 2**20)
+    roughly = feed.groupBy("source_file").agg(F.xxhash64(F.count("*"), rough_sum).alias("rough"))
+    alike = rows_of_groups(checkpoint(roughly), F.col("rough"), F.count("*") > 1)
+    digests = feed.join(broadcast_if_small(alike), "source_file", "left_semi").select(
+        "source_file", "arrived_at", row_digest(ORDER_COLUMNS).alias("digest")
+    )
     pieces = [F.conv(F.substring("digest", start, 15), 16, 10) for start in (1, 16, 31)]
     sums = [F.sum(piece.cast("bigint").cast("decimal(20,0)")) for piece in pieces]
-    files = broadcast_if_small(
+    files = checkpoint(
         digests.groupBy("source_file").agg(
             F.count("*").alias("row_count"),
             F.concat_ws(",", *sums).alias("content"),

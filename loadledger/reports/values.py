@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from loadledger.functions import numbers
 from loadledger.functions.columns import column, columns
-from loadledger.functions.rows import fingerprint, row_digest, row_hash
+from loadledger.functions.rows import fingerprint, row_digest, row_hash, value_hash
 from loadledger.functions.text import is_placeholder, shape_of
 from loadledger.operators import sketches
 from loadledger.operators.cleansing import drop_null_rows
 from loadledger.operators.components import connected_components
-from loadledger.operators.joins import broadcast_if_small
+from loadledger.operators.joins import broadcast_if_small, join_null_safe, rows_of_groups, varies
 from loadledger.operators.ordering import exact_percentiles
 from loadledger.orders import MONTH, ORDER_COLUMNS, distinct_orders, has_bad_date, order_month
 from loadledger.scratch import checkpoint
@@ -78,8 +78,14 @@ def conflicting_orders(feed: DataFrame) -> DataFrame:
     def is_value_of(name: str) -> Column:
         return (F.col("aspect") == aspects.index(name)) & F.col("value").isNotNull()
 
+    # Each product sets one of 64 bits, so an order with a bit for every line repeats none.
+    one, place = F.lit(1).cast("bigint"), value_hash("product").bitwiseAND(63).cast("int")
+    may_repeat = F.bit_count(F.bit_or(F.call_function("shiftleft", one, place))) < F.count("product")
+    differs = varies(value_hash("order_date")) | varies(value_hash("purchase_address"))
+    lines = feed.where("order_id is not null").select(*ORDER_COLUMNS)
     return (
-        distinct_orders(feed.where("order_id is not null"))
+        rows_of_groups(lines, F.xxhash64("order_id"), differs | may_repeat)
+        .distinct()
         .select("order_id", F.posexplode(F.array(*aspects)).alias("aspect", "value"))
         .groupBy("order_id", "aspect", "value")
         .agg(F.count("*").alias("lines"))
@@ -115,9 +121,7 @@ def _with_a_close_row(rows: DataFrame) -> DataFrame:
     finds them, so that the exact work is left with a small part of the feed.
     """
     keys = F.explode(F.array(F.xxhash64("product", "order_id"), F.xxhash64(*ORDER_COLUMNS[1:])))
-    keyed = rows.withColumn("row", F.xxhash64(*ORDER_COLUMNS)).withColumn("key", keys)
-    shared = keyed.groupBy("key").agg((F.min("row") < F.max("row")).alias("shared")).where("shared")
-    return distinct_orders(keyed.join(broadcast_if_small(shared.select("key")), "key", "left_semi"))
+    return rows_of_groups(rows, keys, varies(F.xxhash64(*ORDER_COLUMNS))).distinct()
 
 
 def near_duplicate_clusters(feed: DataFrame) -> DataFrame:
@@ -148,29 +152,29 @@ def near_duplicate_clusters(feed: DataFrame) -> DataFrame:
 def monthly_sample(feed: DataFrame, rows_per_month: int = 100) -> DataFrame:
     """From each month, the distinct rows with the smallest fingerprints, ties included.
 
-    The choice depends on the month's rows alone, so it is the same on every run. Each task keeps
-    only its own best rows before the shuffle by month.
+    The choice depends on the month's rows alone, so it is the same on every run. Fingerprints
+    fall into 4,096 ranges by their first three digits, and the sample must lie in the first
+    ``rows_per_month`` ranges that the month has. Only rows of those are shuffled.
     """
-    place = F.rank().over(Window.partitionBy(MONTH).orderBy("row_sha256"))
-    return (
-        distinct_orders(feed)
-        .withColumns({MONTH: order_month(), "row_sha256": fingerprint(ORDER_COLUMNS)})
-        .withColumn("place", place)
-        .where(F.col("place") <= rows_per_month)
-        .drop("place")
-    )
 
+    def first_per_month(df: DataFrame, order: str) -> DataFrame:
+        place = F.rank().over(Window.partitionBy(MONTH).orderBy(order))
+        return df.withColumn("place", place).where(F.col("place") <= rows_per_month).drop("place")
 
-def monthly_cardinality(feed: DataFrame) -> DataFrame:
-    """Estimated distinct rows, orders and addresses for each month, ``undated`` and ``all``."""
+    rows = feed.select(
+        *ORDER_COLUMNS, order_month().alias(MONTH), fingerprint(ORDER_COLUMNS).alias("row_sha256")
+    ).withColumn("range", F.substring("row_sha256", 1, 3))
+    ranges = broadcast_if_small(first_per_month(rows.select(MONTH, "range").distinct(), "range"))
+    eligible = join_null_safe(rows, ranges, [MONTH, "range"]).drop("range")
+    return first_per_month(eligible.distinct(), "row_sha256")
 
-    def hash_of(name: str) -> Column:
-        return F.when(F.col(name).isNotNull(), F.xxhash64(name))
 
+def monthly_cardinality(feed: DataFrame) -> DataFrame:
+    """Estimated distinct rows, orders and addresses for each month, ``undated`` and ``all``."""
     hashes = {
         "approx_rows": row_hash(ORDER_COLUMNS),
-        "approx_orders": hash_of("order_id"),
-        "approx_addresses": hash_of("purchase_address"),
+        "approx_orders": value_hash("order_id"),
+        "approx_addresses": value_hash("purchase_address"),
     }
     periods = feed.withColumn("period", F.coalesce(order_month(), F.lit("undated")))
     return sketches.distinct_counts(periods, "period", "all", hashes)

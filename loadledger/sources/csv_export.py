@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadledger.sources.files import Storage, join_path, path_within
 
@@ -30,7 +31,8 @@ def restore_files(lines: DataFrame, root: str) -> None:
     storage = Storage(lines.sparkSession)
     with storage.staging_folder(root) as staging:
         (
-            lines.repartition("folder", "file_name")
+            lines.withColumn("folder", F.concat(F.lit("/"), "folder"))
+            .repartition("folder", "file_name")
             .sortWithinPartitions("folder", "file_name", "line_no")
             .select("folder", "file_name", "line_text")
             .write.option("maxRecordsPerFile", 0)

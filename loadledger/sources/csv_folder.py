@@ -28,7 +28,7 @@ def _text_schema(names: Sequence[str]) -> StructType:
 
 
 def _depth(uri: str) -> int:
-    return len(re.findall("/+", uri))
+    return uri.replace(":///", ":/").count("/")
 
 
 def _file_name() -> Column:
@@ -44,7 +44,7 @@ class CsvFolder:
         self._path = path
         self._options = {"header": "true", **(options or {})}
         self._storage = Storage(spark)
-        self._file_depth = _depth(self._storage.qualified(path) + "/")
+        self._file_depth = _depth(self._storage.qualified(path).rstrip("/")) + 1
 
     def header(self) -> list[str]:
         """The column names: the header of the first file, by name, that has one."""
@@ -116,6 +116,6 @@ class CsvFolder:
         return self._spark.read.options(**_LISTING).text(self._existing())
 
     def _own_files(self, scan: DataFrame) -> DataFrame:
-        """Leave out subfolders. The depth counts runs of slashes, as URIs differ in ``:///``."""
-        directly_inside = rf"\A(?:[^/]++/++){{{self._file_depth}}}[^/]++\z"
-        return scan.where(F.col("_metadata.file_path").rlike(directly_inside))
+        """Leave out the files whose path goes on after the folder's own and one name."""
+        path = F.replace(F.col("_metadata.file_path"), F.lit(":///"), F.lit(":/"))
+        return scan.where(F.substring_index(path, "/", self._file_depth + 1) == path)

@@ -21,9 +21,10 @@ FEED_SCHEMA = (
 
 def frame(spark, rows, schema):
     """A DataFrame of the given tuples."""
-    layout = to_arrow_schema(StructType.fromDDL(schema))
+    schema = StructType.fromDDL(schema)
+    layout = to_arrow_schema(schema)
     records = [dict(zip(layout.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, layout))
+    return spark.createDataFrame(pa.Table.from_pylist(records, layout), schema)
 
 
 def line(order_id="1", date="01/15/24 10:00", **changes):
