@@ -49,7 +49,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
         configs = [replace(config, continue_on_error=True) for config in configs]
     results = run_loads(spark, configs, reset_process_logs=args.reset_process_log)
     for result in results:
-        written = f"{result.rows_written} of {result.rows_read} rows" if result.published else "nothing"
+        rows = f"{result.rows_written} of {result.rows_read} rows"
+        written = rows if result.published else "nothing"
         print(f"{result.process_name}: run {result.run_id} published {written}")
     return int(any(result.failures for result in results))
 
@@ -102,7 +103,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loadledger", description=__doc__)
-    parser.add_argument("--log-file", help="also write findings and failures to this text file")
+    parser.add_argument("--log-file", help="also write progress and findings to this text file")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(run: Callable, takes_config: bool = True) -> argparse.ArgumentParser:
@@ -143,4 +144,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if args.log_file:
         handlers.append(logging.FileHandler(args.log_file))
     logging.basicConfig(format="[{asctime}] {levelname} {message}", style="{", handlers=handlers)
+    logging.getLogger("loadledger").setLevel(logging.INFO)
     return args.run(spark or start_session(), args) or 0

@@ -1,4 +1,4 @@
-"""Strict reading of numbers that arrive as text. Nothing is trimmed; anything else gives null."""
+"""Numbers. Those that arrive as text are read strictly: untrimmed, and as null if malformed."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,11 @@ def price(text: Column) -> Column:
     return F.when(text.rlike(r"\A\d{1,9}(\.\d\d?)?\z"), text.try_cast("decimal(11,2)"))
 
 
+def single_bit(place: Column) -> Column:
+    """A bigint with just the bit set that the low six bits of ``place`` name."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(63).cast("int"))
+
+
 def is_finite(value: Column) -> Column:
     """False for NaN, which Spark sorts above infinity, and for both infinities."""
     return F.abs(value) < float("inf")

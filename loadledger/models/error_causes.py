@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadledger import steps
-from loadledger.operators.components import connected_components
+from loadledger.operators.components import with_component
 from loadledger.operators.joins import broadcast_if_small
 from loadledger.reports.runs import with_short_messages
 from loadledger.scratch import checkpoint
@@ -70,7 +70,8 @@ def _links_by_words(wordings: DataFrame) -> DataFrame:
         .withColumn("bucket", F.xxhash64(least_hash(1), least_hash(2)))
     )
     anchor = F.min(F.struct(-F.col("count"), "wording", "words")).alias("anchor")
-    shared, either = (F.size(f("words", "anchor.words")) for f in (F.array_intersect, F.array_union))
+    shared = F.size(F.array_intersect("words", "anchor.words"))
+    either = F.size(F.array_union("words", "anchor.words"))
     return (
         bucketed.join(broadcast_if_small(bucketed.groupBy("bucket").agg(anchor)), "bucket")
         .where(shared >= _MIN_OVERLAP * either)
@@ -106,11 +107,9 @@ def cluster_failures(error_log: DataFrame) -> DataFrame:
         {"wording": wording_of(message), "trace": _trace_of(message)}
     )
     failures = checkpoint(with_short_messages(described).distinct().drop("error_message"))
-    wordings = failures.groupBy("wording").count()
-    linked = connected_components(_links_by_words(wordings).union(_links_by_trace(failures)))
-    members = wordings.join(linked, F.col("wording") == F.col("node"), "left").select(
-        "wording", "count", F.coalesce("component", "wording").alias("component")
-    )
+    wordings = checkpoint(failures.groupBy("wording").count())
+    links = _links_by_words(wordings).union(_links_by_trace(failures))
+    members = with_component(wordings, "wording", links)
     clusters = members.groupBy("component").agg(
         _commonest_wording().alias("cause"), F.sum("count").alias("cluster_size")
     )

@@ -59,6 +59,5 @@ def predict_later_writes(step_log: DataFrame, train_before: str) -> DataFrame:
     """Learn from the writes that started before ``train_before`` and predict the others."""
     writes, is_training = timed_writes(step_log), F.col("ts_start") < train_before
     predicted = fit_duration_line(writes.where(is_training)).predict(F.col("record_insert"))
-    return writes.where(~is_training).select(
-        "uuid", "ts_start", "record_insert", "duration_seconds", predicted.alias("predicted_seconds")
-    )
+    copied = ["uuid", "ts_start", "record_insert", "duration_seconds"]
+    return writes.where(~is_training).select(*copied, predicted.alias("predicted_seconds"))

@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.operators.joins import broadcast_if_small
 from loadledger.scratch import checkpoint, shared_folder, write_table
 from loadledger.sources.files import Storage, join_path
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Each node with the first, in a shuffled order, among itself and its neighbours."""
-
-    def ranked(name: str):
-        return F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("node"))
-
-    first = F.least(ranked("a"), ranked("b"))
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
-    return ends.groupBy("node").agg(F.min("first")["node"].alias("leader"))
+def _leaders(links: DataFrame, pass_number: int) -> DataFrame:
+    """Each node with the first among itself and its neighbours, in an order new to each pass."""
+    rank_a, rank_b = (
+        F.xxhash64(F.lit(pass_number), end) if pass_number else F.col(end) for end in ("a", "b")
+    )
+    ends = links.select(
+        F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b")).alias("first"),
+        F.least(rank_a, rank_b).alias("rank"),
+        F.explode(F.array("a", "b")).alias("node"),
+    )
+    return ends.groupBy("node").agg(F.min_by("first", "rank").alias("leader"))
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
@@ -26,8 +27,8 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 
 def _contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("a", "b"):
-        links = links.join(leaders.toDF(end, "leader"), end).withColumn(end, F.col("leader"))
-        links = links.drop("leader")
+        led = links.join(leaders.toDF(end, "leader"), end)
+        links = led.drop(end).withColumnRenamed("leader", end)
     return _distinct_links(links)
 
 
@@ -37,27 +38,33 @@ def _followed(leaders: DataFrame, later: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For each linked ``node``, the smallest node of its ``component`` and that one's ``size``.
+    """Each linked ``node`` with its ``component``, which is named after one of its nodes.
 
     ``links`` has two columns of one type. This is randomised contraction (Bögeholz, Brand and
     Todor, "In-database connected component analysis", 2020): every pass merges each node into a
     neighbour, so the graph shrinks by a constant factor and even a chain takes only logarithmically
     many passes. A hub is no burden, as no node's neighbours are ever gathered in one place.
+
+    The first pass uses the nodes' own order, so a group that is linked to its smallest member
+    collapses at once.
     """
     spark = links.sparkSession
     with Storage(spark).staging_folder(shared_folder(spark)) as folder:
         remaining, count = write_table(_distinct_links(links.toDF("a", "b")), f"{folder}/links")
         passes = []
-        while count or not passes:
+        while count:
             here = join_path(folder, f"pass-{len(passes)}")
             leaders, _ = write_table(_leaders(remaining, len(passes)), f"{here}/leaders")
             remaining, count = write_table(_contracted(remaining, leaders), f"{here}/links")
             passes.append(leaders)
-        members = passes.pop()
+        members = passes.pop() if passes else remaining
         for leaders in reversed(passes):
             members = _followed(leaders, members)
-        members = checkpoint(members)
-    components = members.groupBy("leader").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
-    return members.join(broadcast_if_small(components), "leader").drop("leader")
+        return checkpoint(members.toDF("node", "component"))
+
+
+def with_component(nodes: DataFrame, name: str, links: DataFrame) -> DataFrame:
+    """Add the ``component`` of the node in column ``name``; a node without links is its own."""
+    components = connected_components(links).withColumnRenamed("node", name)
+    joined = nodes.join(components, name, "left")
+    return joined.withColumn("component", F.coalesce("component", name))

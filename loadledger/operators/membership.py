@@ -4,10 +4,13 @@ Each row sets a few bits within one 64-bit word. Building the filter is a groupi
 asking it is a join on the word.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.functions.columns import columns, unused_name
+from loadledger.functions.numbers import single_bit
 from loadledger.functions.rows import row_hash
 
 # Six bits for each of four rows per word make about 0.4% of the new rows look known.
@@ -20,19 +23,17 @@ def _word(names: list[str], word_count: int) -> Column:
 
 
 def _bits(names: list[str]) -> Column:
-    """A shift uses the low six bits of its distance, so one hash serves for all the places."""
-    bits, one, places = F.lit(0), F.lit(1).cast("bigint"), row_hash(names, seed=2)
-    for turn in range(_BITS_PER_ROW):
-        place = F.shiftright(places, 6 * turn).bitwiseAND(63).cast("int")
-        bits = F.call_function("shiftleft", one, place).bitwiseOR(bits)
-    return bits
+    """Each place takes six bits, so one hash serves for all of them."""
+    places = (F.shiftright(row_hash(names, seed=2), 6 * turn) for turn in range(_BITS_PER_ROW))
+    return reduce(lambda bits, place: bits.bitwiseOR(single_bit(place)), places, F.lit(0))
 
 
 def write_summary(rows: DataFrame, path: str) -> None:
     """Store a summary of ``rows``, a few bytes for each, in the new folder ``path``."""
     word_count = rows.count() // _ROWS_PER_WORD + 1
     (
-        rows.select(_word(rows.columns, word_count).alias("word"), _bits(rows.columns).alias("bits"))
+        rows.select(_word(rows.columns, word_count), _bits(rows.columns))
+        .toDF("word", "bits")
         .groupBy("word")
         .agg(F.bit_or("bits").alias("bits"), F.lit(word_count).cast("bigint").alias("word_count"))
         .sortWithinPartitions("word")

@@ -89,13 +89,9 @@ def exact_percentiles(
     counted = histogram.agg(F.count("*").alias("_equal"))
     placed = with_totals_before(counted, keys, [value], {"_smaller": F.col("_equal")})
     sizes = broadcast_if_small(placed.groupBy(*keys).agg(F.sum("_equal").alias("_size")))
-    return (
-        join_null_safe(placed, sizes, keys)
-        .groupBy(*keys)
-        .agg(
-            *(
-                F.max(F.when(F.expr(f"100 * _smaller < {percent} * _size"), F.col(value))).alias(name)
-                for name, percent in percents.items()
-            )
-        )
-    )
+
+    def percentile(percent: int) -> Column:
+        return F.max(F.when(100 * F.col("_smaller") < percent * F.col("_size"), F.col(value)))
+
+    groups = join_null_safe(placed, sizes, keys).groupBy(*keys)
+    return groups.agg(*(percentile(percent).alias(name) for name, percent in percents.items()))

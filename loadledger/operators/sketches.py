@@ -77,8 +77,7 @@ def frequent_values(df: DataFrame, min_share: float = _MIN_SHARE) -> DataFrame:
         .select("rows", F.inline("sketches"))
         .groupBy("column_name")
         .agg(F.sum("rows").alias("rows"), commonest.alias("commonest"))
-        .select("column_name", "rows", F.inline("commonest").alias("frequent_value", "approx_count"))
-        .where(F.col("frequent_value").isNotNull())
-        .where(F.col("approx_count") / F.col("rows") >= min_share)
-        .drop("rows")
+        .select("column_name", "rows", F.inline("commonest"))
+        .where(F.col("item").isNotNull() & (F.col("count") / F.col("rows") >= min_share))
+        .selectExpr("column_name", "item as frequent_value", "count as approx_count")
     )

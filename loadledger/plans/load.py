@@ -5,6 +5,7 @@ need, so all of them are done before the old output is touched. The second scan
 which counts its own rows.
 """
 
+import logging
 from collections.abc import Iterable
 from contextlib import suppress
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ from loadledger.sources.csv_folder import CsvFolder
 from loadledger.sources.dataset import PartitionedDataset
 from loadledger.sources.files import Storage
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -100,10 +103,12 @@ class _Run:
 
     def execute(self) -> None:
         rows, missing, profile = self._read()
-        self._check(len(rows.columns), missing, profile)
+        self._check_columns(rows, missing)
+        rows = self._check_nulls(rows, profile)
+        rows = self._check_repeats(rows, profile)
         # The write can take hours. The checks' records should not wait for it, or be lost with it.
         self._trail.flush()
-        self._publish(self._repaired(rows, profile))
+        self._publish(rows)
 
     def _read(self) -> tuple[DataFrame, list[str], Row]:
         config = self._config
@@ -121,26 +126,36 @@ class _Run:
             step.width = len(rows.columns)
         return rows, missing, profile
 
-    def _check(self, width: int, missing: list[str], profile: Row) -> None:
+    def _check_columns(self, rows: DataFrame, missing: list[str]) -> None:
         with self._skippable_step(steps.CHECK_COLUMNS) as step:
-            step.rows, step.width = self.rows_read, width
+            step.rows, step.width = self.rows_read, len(rows.columns)
             if missing:
                 raise ValueError(steps.MISSING_COLUMNS_FINDING + steps.NAME_SEPARATOR.join(missing))
+
+    def _check_nulls(self, rows: DataFrame, profile: Row) -> DataFrame:
+        """Having no rows ends even a run that goes on after errors, as it would wipe the output."""
+        config = self._config
         with self._trail.step(steps.CHECK_NULLS) as step:
-            step.rows, step.width, step.finding = self.rows_read, width, profile.null_finding
+            step.rows, step.width = self.rows_read, len(rows.columns)
+            step.finding = profile.null_finding
             if not self.rows_read:
                 raise ValueError(steps.NO_ROWS)
-        label = steps.CHECK_DUPLICATES if profile.duplicate_groups else steps.REMOVE_DUPLICATES
-        with self._trail.step(label) as step:
-            step.rows, step.width, step.finding = self.rows_read, width, profile.duplicate_finding
+            if profile.null_finding:
+                logger.info("Nulls per column: %s", dict(zip(rows.columns, profile.null_counts)))
+            if profile.null_finding and config.drop_nulls:
+                rows = cleansing.drop_null_rows(rows, config.drop_nulls, config.lineage_column)
+                if rows.isEmpty():
+                    raise ValueError(steps.NO_ROWS_LEFT)
+        return rows
 
-    def _repaired(self, rows: DataFrame, profile: Row) -> DataFrame:
-        """Equal rows have equal fingerprints, so a feed without repeats skips that shuffle."""
-        config = self._config
-        if config.drop_nulls:
-            rows = cleansing.drop_null_rows(rows, config.drop_nulls, config.lineage_column)
-        if profile.duplicate_groups:
-            rows = cleansing.drop_repeats(rows, config.lineage_column)
+    def _check_repeats(self, rows: DataFrame, profile: Row) -> DataFrame:
+        """Equal rows have equal fingerprints, so a feed without a finding skips the shuffle."""
+        label = steps.CHECK_DUPLICATES if profile.duplicate_finding else steps.REMOVE_DUPLICATES
+        with self._trail.step(label) as step:
+            step.rows, step.width = self.rows_read, len(rows.columns)
+            step.finding = profile.duplicate_finding
+            if profile.duplicate_finding:
+                rows = cleansing.drop_repeats(rows, self._config.lineage_column)
         return rows
 
     def _publish(self, rows: DataFrame) -> None:
@@ -155,13 +170,11 @@ class _Run:
                 rows = cleansing.with_day(rows, config.time_column, config.day_column)
             rows = cleansing.with_month(rows, config.time_column, config.month_column)
             deriving.width = len(rows.columns)
-        try:
-            with self._skippable_step(steps.WRITE, steps.ON_STORAGE) as writing:
-                writing.rows = self.rows_written = self._write(rows)
-                writing.width = len(rows.columns)
-        finally:
-            if parsing.ended:
-                parsing.rows = deriving.rows = self._final_count(rows)
+        with self._trail.step(steps.WRITE, steps.ON_STORAGE, tolerate_failure=True) as writing:
+            writing.rows = self.rows_written = self._write(rows)
+            writing.width = len(rows.columns)
+        if parsing.ended:
+            parsing.rows = deriving.rows = self._final_count(rows)
 
     def _write(self, rows: DataFrame) -> int:
         config = self._config

@@ -47,20 +47,23 @@ def _now() -> datetime:
 class AuditTrail:
     """Gathers a run's records and appends them in few commits, the last on leaving ``with``.
 
-    A run that may be replayed, like a micro-batch, passes a fixed ``run_id`` and ``replayable``,
-    and its step records are then kept once.
+    A run that may have been done before, like a resumed stream's first batch, passes its fixed
+    ``run_id`` and ``may_be_replay``. It adds no step records if the log has some under that id.
     """
 
     def __init__(
-        self, log: AuditLog, process_name: str, run_id: str | None = None, replayable: bool = False
+        self,
+        log: AuditLog,
+        process_name: str,
+        run_id: str | None = None,
+        may_be_replay: bool = False,
     ):
         self.run_id = run_id or str(uuid.uuid4())
         self.findings: list[str] = []
         self.failures: list[StepFailed] = []
         self._log = log
         self._process_name = process_name
-        self._replayable = replayable
-        self._flushes = 0
+        self._may_be_replay = may_be_replay
         self._steps: list[Step] = []
         self._errors: list[dict[str, str]] = []
 
@@ -90,6 +93,7 @@ class AuditTrail:
             yield step
         except Exception as error:
             failure = StepFailed(self.run_id, label, str(error) or repr(error))
+            failure.__cause__ = error
             self.failures.append(failure)
             self._add_error(label, failure_destination or destination, failure.message)
             if not tolerate_failure:
@@ -97,6 +101,7 @@ class AuditTrail:
             return
         step.ended = _now()
         if step.finding is None:
+            logger.info("%s, run %s, %s: done", self._process_name, self.run_id, label)
             self._steps.append(step)
         else:
             self.findings.append(step.finding)
@@ -112,10 +117,9 @@ class AuditTrail:
         """Append the records gathered so far, errors first as they matter most."""
         self._log.add_errors(self._errors)
         self._errors = []
-        once_as = f"{self.run_id}-{self._flushes}" if self._replayable else None
-        self._log.add_steps([self._step_record(step) for step in self._steps], once_as)
+        if not (self._may_be_replay and self._log.process_log.has_run(self.run_id)):
+            self._log.add_steps([self._step_record(step) for step in self._steps])
         self._steps = []
-        self._flushes += 1
 
     def _fields(self, label: str, destination: str) -> dict[str, str]:
         return {

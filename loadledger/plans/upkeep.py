@@ -19,6 +19,8 @@ RECONCILE_STEP = "reconcile months"
 WITHDRAWN_FINDING = "Withdrawn file: "
 UNBALANCED_FINDING = "Months that do not balance: "
 
+_FILES_NEEDED = "_files_needed"
+
 
 def badly_exported_files(feed: DataFrame) -> DataFrame:
     """The ``source_file`` values of which more than half the rows have a null."""
@@ -44,7 +46,8 @@ def withdraw_files(
     A row that another file delivered too stays. Only months that lose rows are rewritten, so a
     second run changes nothing. Each file is named in the error log before its rows go.
     """
-    with AuditTrail(log, process_name) as trail, trail.step(WITHDRAW_STEP, steps.ON_STORAGE) as step:
+    trail = AuditTrail(log, process_name)
+    with trail, trail.step(WITHDRAW_STEP, steps.ON_STORAGE) as step:
         dataset.recover()
         files = broadcast_if_small(files.select("source_file").distinct())
         message = F.concat(F.lit(WITHDRAWN_FINDING), "source_file").alias("error_message")
@@ -78,13 +81,14 @@ def compact(dataset: PartitionedDataset, rows_per_file: int = 500_000) -> DataFr
     before = checkpoint(folder_sizes(dataset))
     needed = F.ceil(F.col("rows") / rows_per_file)
     crowded = before.where(F.col("files") > needed).select(
-        column(dataset.partition_column), needed.alias(FILE_NUMBER)
+        column(dataset.partition_column), needed.alias(_FILES_NEEDED)
     )
     partitions = dataset.partitions_of(crowded)
     rows = dataset.read(partitions, all_columns=True, with_origin=True)
-    numbered = join_null_safe(rows, broadcast_if_small(crowded), [dataset.partition_column])
-    number = F.pmod(F.xxhash64(FILE_PATH, ROW_IN_FILE), F.col(FILE_NUMBER))
-    dataset.rewrite(numbered.withColumn(FILE_NUMBER, number).drop(FILE_PATH, ROW_IN_FILE), partitions)
+    sized = join_null_safe(rows, broadcast_if_small(crowded), [dataset.partition_column])
+    number = F.pmod(F.xxhash64(FILE_PATH, ROW_IN_FILE), F.col(_FILES_NEEDED))
+    dealt = sized.withColumn(FILE_NUMBER, number).drop(FILE_PATH, ROW_IN_FILE, _FILES_NEEDED)
+    dataset.rewrite(dealt, partitions)
     return before
 
 
@@ -109,7 +113,8 @@ def reconcile(
         F.sum(F.col("count") - 1).alias("surplus_rows"),
         checksum.alias("raw_checksum"),
     )
-    with AuditTrail(log, process_name) as trail, trail.step(RECONCILE_STEP, steps.ON_STORAGE) as step:
+    trail = AuditTrail(log, process_name)
+    with trail, trail.step(RECONCILE_STEP, steps.ON_STORAGE) as step:
         stored = dataset.read()
         published = stored.groupBy(MONTH).agg(
             F.count("*").alias("published_rows"), checksum.alias("checksum")

@@ -126,7 +126,8 @@ def typed_table_checks(
 TYPED_TABLE_CHECKS_SQL = " UNION ALL ".join(
     f"""SELECT '{name}' AS table_name, column_name, column_index::INTEGER AS position,
                row_count - filled AS null_count, row_count, duplicate_groups, surplus_rows
-        FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM {name}) ON * INTO NAME column_name VALUE filled)
+        FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM {name})
+              ON * INTO NAME column_name VALUE filled)
         JOIN (SELECT * FROM duckdb_columns() WHERE table_name = '{name}') USING (column_name),
              (SELECT coalesce(sum(n), 0)::BIGINT AS row_count,
                      count(*) FILTER (n > 1) AS duplicate_groups,

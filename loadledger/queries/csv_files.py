@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadledger.orders import ORDER_COLUMNS, ORDER_TIME
+from loadledger.orders import ORDER_COLUMNS, ORDER_TIME, STANDARD_HEADER
 from loadledger.plans.publishing import publish_by_header_name
 from loadledger.queries import sql_parts as sql
 from loadledger.queries.sandbox import Sandbox
@@ -25,8 +25,8 @@ def _restored_folder(sandbox: Sandbox, data_dir: str, folder: str) -> CsvFolder:
 def csv_folder_scan(spark: SparkSession, data_dir: str, folder: str = "raw/webshop/") -> DataFrame:
     """Every data line of a folder's CSV files as text, with the name of its file."""
     files = _restored_folder(Sandbox(spark), data_dir, folder)
-    rows = files.read(ORDER_COLUMNS, lineage_column="source_file")
-    return rows.select("source_file", *ORDER_COLUMNS)
+    rows = files.read(STANDARD_HEADER, lineage_column="source_file")
+    return rows.select("source_file", *STANDARD_HEADER).toDF("source_file", *ORDER_COLUMNS)
 
 
 CSV_FOLDER_SCAN_SQL = f"""

@@ -58,7 +58,8 @@ def month_overwrite_load(spark: SparkSession, data_dir: str) -> DataFrame:
 MONTH_OVERWRITE_LOAD_SQL = f"""
     SELECT {sql.SIX}, report_month, 'order_resends' AS loaded_from FROM {_RESENDS}
     UNION ALL
-    SELECT {sql.SIX}, report_month, 'order_feed' FROM {_FEED} AS feed WHERE NOT {_MONTH_IS_RESENT}"""
+    SELECT {sql.SIX}, report_month, 'order_feed' FROM {_FEED} AS feed
+    WHERE NOT {_MONTH_IS_RESENT}"""
 
 
 def incremental_append_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that fill at least a thousandth of an order column, with estimated counts."""
-    return sketches.frequent_values(read_table(spark, data_dir, "order_feed").select(*ORDER_COLUMNS))
+    feed = read_table(spark, data_dir, "order_feed")
+    return sketches.frequent_values(feed.select(*ORDER_COLUMNS))
 
 
 def approx_already_loaded(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def write_duration_model(
 def run_failure_model(
     spark: SparkSession, data_dir: str, train_before: str = "2024-07-01"
 ) -> DataFrame:
-    """Each later run's risk of a fatal error as seen from its first step, and whether it had one."""
+    """Each later run's risk of a fatal error, seen from its first step, and whether it had one."""
     step_log = read_table(spark, data_dir, "process_logs")
     return predict_later_runs(step_log, read_table(spark, data_dir, "error_logs"), train_before)
 

@@ -99,7 +99,8 @@ FAILURE_STREAKS_SQL = f"""
         FROM (SELECT process_name, uuid, started, sub_process_name = 'write parquet' AS wrote
               FROM {_READABLE_STEPS}
               UNION ALL
-              SELECT process_name, uuid, {sql.log_time("log_timestamp", "T")}, false FROM error_logs)
+              SELECT process_name, uuid, {sql.log_time("log_timestamp", "T")}, false
+              FROM error_logs)
         WHERE started IS NOT NULL GROUP BY 1, 2),
     placed AS (
         SELECT *, row_number() OVER in_order AS place, lead(started) OVER in_order AS next_start,
@@ -125,7 +126,8 @@ AUDIT_TRAIL_FAULTS_SQL = f"""
               SELECT *, count(*) AS copies FROM error_logs GROUP BY ALL))
     SELECT uuid, step_no::INTEGER AS step_no, coalesce(sum(copies), 0)::BIGINT AS record_count,
            CASE count(copies) WHEN 0 THEN 'missing' WHEN 1 THEN 'repeated' ELSE 'rerun' END AS fault
-    FROM (SELECT uuid, unnest(generate_series(1, max(step_no))) AS step_no FROM records GROUP BY uuid)
+    FROM (SELECT uuid, unnest(generate_series(1, max(step_no))) AS step_no
+          FROM records GROUP BY uuid)
     LEFT JOIN records USING (uuid, step_no)
     GROUP BY 1, 2 HAVING record_count <> 1"""
 

@@ -2,7 +2,8 @@
 
 SIX = "order_id, product, quantity_ordered, price_each, order_date, purchase_address"
 SIX_NAMES = "['" + SIX.replace(", ", "', '") + "']"
-HEADER = "['Order ID', 'Product', 'Quantity Ordered', 'Price Each', 'Order Date', 'Purchase Address']"
+HEADER = """['Order ID', 'Product', 'Quantity Ordered', 'Price Each', 'Order Date',
+    'Purchase Address']"""
 
 FINGERPRINT = f"sha256(concat_ws('||', {SIX}))"
 NULL_COUNT = f"(6 - list_count([{SIX}]))"
@@ -54,7 +55,7 @@ def through_csv(table: str) -> str:
 def log_time(name: str, separator: str = " ") -> str:
     """The log's text column ``name`` as a timestamp, or null if it cannot be read."""
     shape = rf"\d{{4}}-\d\d-\d\d{separator}([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{{1,6}})?"
-    return f"(CASE WHEN regexp_full_match({name}, '{shape}') THEN try_cast({name} AS TIMESTAMP) END)"
+    return f"if(regexp_full_match({name}, '{shape}'), try_cast({name} AS TIMESTAMP), NULL)"
 
 
 def latest_lines(table: str) -> str:

@@ -8,7 +8,7 @@ from loadledger.queries import sql_parts as sql
 from loadledger.queries.sandbox import Sandbox
 from loadledger.sources.csv_folder import CsvFolder
 from loadledger.sources.files import Storage
-from loadledger.sources.tables import read_table
+from loadledger.sources.tables import read_table, table_path
 from loadledger.streaming.alerts import FailureAlerts
 from loadledger.streaming.batches import StreamSettings
 from loadledger.streaming.orders import CurrentLines, QualityCounts, start_load
@@ -16,7 +16,6 @@ from loadledger.streaming.progress import RunBoard
 
 _BATCHES = 3
 _BUCKETS = 8
-_STATE_PARTITIONS = 4
 
 
 def _rows_per_file(table: DataFrame) -> int:
@@ -28,10 +27,12 @@ def _files_per_batch(spark: SparkSession, folder: str) -> int:
 
 
 def _replayed(sandbox: Sandbox, data_dir: str, name: str) -> DataFrame:
-    """The whole table as a stream of files."""
-    spark, folder = sandbox.spark, sandbox.path(f"landing/{name}")
+    """The whole table as a stream of files. One with too few files is first cut into more."""
+    spark, folder = sandbox.spark, table_path(data_dir, name)
     table = read_table(spark, data_dir, name)
-    table.write.option("maxRecordsPerFile", _rows_per_file(table)).parquet(folder)
+    if len(Storage(spark).part_files(folder)) < _BATCHES:
+        folder = sandbox.path(f"landing/{name}")
+        table.write.option("maxRecordsPerFile", _rows_per_file(table)).parquet(folder)
     reader = spark.readStream.option("maxFilesPerTrigger", _files_per_batch(spark, folder))
     return reader.schema(table.schema).parquet(folder)
 
@@ -60,10 +61,7 @@ STREAM_CLEANSE_ORDERS_SQL = f"SELECT * FROM {sql.cleansed(sql.through_csv('order
 
 def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count nulls, bad dates and late rows per arrival day while the feed streams in."""
-    # The state is one row per day, and each of its partitions costs a commit in every batch.
-    own_session = spark.newSession()
-    own_session.conf.set("spark.sql.shuffle.partitions", _STATE_PARTITIONS)
-    sandbox = Sandbox(own_session)
+    sandbox = Sandbox(spark)
     counts = QualityCounts(_replayed(sandbox, data_dir, "order_feed"), sandbox.path("counts"))
     counts.start(_settings(sandbox)).awaitTermination()
     return counts.read()

@@ -15,7 +15,8 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COLUMN_PROFILE_SQL = " UNION ALL ".join(
-    f"""SELECT '{name}' AS column_name, count(*) AS value_count, count(DISTINCT v) AS distinct_count,
+    f"""SELECT '{name}' AS column_name, count(*) AS value_count,
+               count(DISTINCT v) AS distinct_count,
                count(*) FILTER (lower(trim(v, ' ')) IN ('', 'null', 'nan', 'n/a'))
                    AS placeholder_count,
                count(*) FILTER (v LIKE ' %' OR v LIKE '% ') AS padded_count,
@@ -101,14 +102,14 @@ PRODUCT_SPELLINGS_SQL = r"""
                other.form AS other_form,
                coalesce(array_to_string(list_distinct(
                    regexp_extract_all(own.form || other.form, '[^ -~]')), ''), '') AS wide,
-               array_to_string(list_transform(range(1, 32), lambda n: chr(n::INTEGER)), '') AS narrow
+               array_to_string(list_transform(range(1, 32), lambda n: chr(n::INT)), '') AS narrow
         FROM spellings AS own JOIN spellings AS other
           ON other.row_count >= own.row_count AND abs(length(own.form) - length(other.form)) <= 2)
     SELECT product, row_count, suggested_product,
            levenshtein(translate(form, wide, narrow), translate(other_form, wide, narrow))::INTEGER
                AS edit_count
     FROM pairs WHERE edit_count <= 2
-    QUALIFY row_number() OVER (PARTITION BY product ORDER BY other_count DESC, suggested_product) = 1
+    QUALIFY rank() OVER (PARTITION BY product ORDER BY other_count DESC, suggested_product) = 1
         AND suggested_product <> product"""
 
 
@@ -124,14 +125,17 @@ NEAR_DUPLICATE_CLUSTERS_SQL = f"""
                row_number() OVER (ORDER BY {sql.FINGERPRINT}) AS id
         FROM {sql.distinct_rows("order_feed")} WHERE {sql.NULL_COUNT} = 0),
     stars AS (
-        SELECT id AS a, min(id) OVER (PARTITION BY changed, cells[:changed - 1], cells[changed + 1:])
-                   AS b
+        SELECT id AS a,
+               min(id) OVER (PARTITION BY changed, cells[:changed - 1], cells[changed + 1:]) AS b
         FROM (SELECT id, [{sql.SIX}] AS cells, unnest([1, 3, 4, 5, 6]) AS changed FROM complete)
         QUALIFY a <> b),
     links AS (SELECT a, b FROM stars UNION SELECT b, a FROM stars),
     reached(id, other) AS (
-        SELECT a, a FROM links UNION SELECT b, other FROM reached JOIN links ON a = id WHERE other < b)
-    SELECT {sql.SIX}, min(row_sha256) OVER cluster AS cluster_id, count(*) OVER cluster AS cluster_size
+        SELECT a, a FROM links
+        UNION
+        SELECT b, other FROM reached JOIN links ON a = id WHERE other < b)
+    SELECT {sql.SIX}, min(row_sha256) OVER cluster AS cluster_id,
+           count(*) OVER cluster AS cluster_size
     FROM (SELECT id, min(other) AS root FROM reached GROUP BY id) JOIN complete USING (id)
     WINDOW cluster AS (PARTITION BY root)"""
 

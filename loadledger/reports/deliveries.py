@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loadledger.functions.numbers import whole_number
 from loadledger.functions.rows import has_null, is_empty, row_digest, row_hash
 from loadledger.functions.times import month_number, utc_clock, utc_day
-from loadledger.operators.components import connected_components
+from loadledger.operators.components import with_component
 from loadledger.operators.joins import (
     broadcast_if_small,
     counts_side_by_side,
@@ -113,13 +113,13 @@ def overlapping_file_groups(feed: DataFrame) -> DataFrame:
         .drop("last_file")
     )
     links = join_null_safe(lines, broadcast_if_small(shared), ORDER_COLUMNS)
-    groups = connected_components(links.select("source_file", "first_file"))
-    files = feed.select("source_file").distinct()
-    return files.join(groups, F.col("source_file") == F.col("node"), "left").select(
-        "source_file",
-        F.coalesce("component", "source_file").alias("group_id"),
-        F.coalesce("size", F.lit(1)).alias("group_size"),
+    files = with_component(
+        feed.select("source_file").distinct(), "source_file", links["source_file", "first_file"]
     )
+    groups = files.groupBy("component").agg(
+        F.min("source_file").alias("group_id"), F.count("*").alias("group_size")
+    )
+    return files.join(broadcast_if_small(groups), "component").drop("component")
 
 
 def late_arrivals(feed: DataFrame) -> DataFrame:

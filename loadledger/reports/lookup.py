@@ -13,12 +13,14 @@ from loadledger.sources.audit_log import AuditLog
 
 def both_logs(step_log: DataFrame, error_log: DataFrame) -> DataFrame:
     """The records of both logs in one table, with ``log_name`` and the time text ``logged_at``."""
-    process = step_log.withColumns({"log_name": F.lit("process"), "logged_at": F.col("ts_start")})
-    errors = error_log.withColumns({"log_name": F.lit("error"), "logged_at": F.col("log_timestamp")})
+    process = step_log.selectExpr("*", "'process' as log_name", "ts_start as logged_at")
+    errors = error_log.selectExpr("*", "'error' as log_name", "log_timestamp as logged_at")
     return process.unionByName(errors, allowMissingColumns=True)
 
 
-def _oldest_first(records: DataFrame, time: str, run_id: str | None, limit: int | None) -> DataFrame:
+def _oldest_first(
+    records: DataFrame, time: str, run_id: str | None, limit: int | None
+) -> DataFrame:
     if run_id is not None:
         records = records.where(F.col("uuid") == run_id)
     ordered = records.orderBy(time, "uuid")
@@ -95,7 +97,7 @@ def load_summaries(log: AuditLog) -> DataFrame:
             F.when(wrote, "written").otherwise("failed").alias("outcome"),
             F.count_if(is_step).alias("step_records"),
             F.count_if(~is_step).alias("error_records"),
-            F.max(F.when(steps.labelled(steps.READ), F.col("record_insert"))).alias("rows_read"),
-            F.max(F.when(steps.labelled(steps.WRITE), F.col("record_insert"))).alias("rows_written"),
+            steps.rows_after(steps.READ).alias("rows_read"),
+            steps.rows_after(steps.WRITE).alias("rows_written"),
         )
     )

@@ -68,21 +68,17 @@ def run_outcomes(step_log: DataFrame, error_log: DataFrame) -> DataFrame:
 
 
 def row_loss(step_log: DataFrame, error_log: DataFrame) -> DataFrame:
-    """The rows that each run read but did not write, and whether a duplicate finding explains it."""
-
-    def rows_at(label: str) -> Column:
-        return F.max(F.when(steps.labelled(label), F.col("record_insert"))).cast("bigint")
-
+    """The rows that each run read but did not write, and whether reported repeats explain it."""
     counted = step_log.where(F.col("sub_process_name").isin(steps.READ, steps.WRITE))
     findings = error_log.where(F.col("error_message").startswith(steps.DUPLICATES_FINDING))
-    lost = rows_at(steps.READ) - rows_at(steps.WRITE)
+    lost = steps.rows_after(steps.READ) - steps.rows_after(steps.WRITE)
     groups = F.max(whole_number(_after(steps.DUPLICATES_FINDING)))
     return (
         both_logs(counted, findings)
         .groupBy("uuid")
         .agg(
-            rows_at(steps.READ).alias("rows_read"),
-            rows_at(steps.WRITE).alias("rows_written"),
+            steps.rows_after(steps.READ).alias("rows_read"),
+            steps.rows_after(steps.WRITE).alias("rows_written"),
             lost.alias("rows_lost"),
             groups.alias("reported_groups"),
             ((lost == 0) | ((lost > 0) & (F.coalesce(groups, F.lit(0)) > 0))).alias("explained"),
@@ -193,7 +189,8 @@ def shape_changes(step_log: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("ts_start", "record_insert", "column_length")).alias("first"))
         .select("process_name", "uuid", "first.*")
     )
-    rows, previous_rows = (F.col(n).cast("bigint") for n in ("record_insert", "previous.record_insert"))
+    rows = F.col("record_insert").cast("bigint")
+    previous_rows = F.col("previous.record_insert").cast("bigint")
     return (
         with_previous_row(shapes, ["process_name"], ["ts_start", "uuid"])
         .select(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadledger.functions import numbers
 from loadledger.functions.columns import column, columns
-from loadledger.functions.rows import fingerprint, row_digest, row_hash, value_hash
+from loadledger.functions.rows import fingerprint, row_hash, value_hash
 from loadledger.functions.text import is_placeholder, shape_of
 from loadledger.operators import sketches
 from loadledger.operators.cleansing import drop_null_rows
@@ -79,8 +79,8 @@ def conflicting_orders(feed: DataFrame) -> DataFrame:
         return (F.col("aspect") == aspects.index(name)) & F.col("value").isNotNull()
 
     # Each product sets one of 64 bits, so an order with a bit for every line repeats none.
-    one, place = F.lit(1).cast("bigint"), value_hash("product").bitwiseAND(63).cast("int")
-    may_repeat = F.bit_count(F.bit_or(F.call_function("shiftleft", one, place))) < F.count("product")
+    product_bits = F.bit_or(numbers.single_bit(value_hash("product")))
+    may_repeat = F.bit_count(product_bits) < F.count("product")
     differs = varies(value_hash("order_date")) | varies(value_hash("purchase_address"))
     lines = feed.where("order_id is not null").select(*ORDER_COLUMNS)
     return (
@@ -131,9 +131,9 @@ def near_duplicate_clusters(feed: DataFrame) -> DataFrame:
     ``cluster_id`` is the cluster's smallest fingerprint.
     """
     complete = drop_null_rows(feed.select(*ORDER_COLUMNS))
-    # The fingerprint leads, to decide the order; the digest tells apart rows that share one.
-    node = F.concat(fingerprint(ORDER_COLUMNS), F.substring(row_digest(ORDER_COLUMNS), 1, 16))
-    rows = checkpoint(_with_a_close_row(complete).withColumn("node", node))
+    numbered = _with_a_close_row(complete).withColumn("node", F.monotonically_increasing_id())
+    # The numbers depend on the order in which rows reach a task, so they are pinned before use.
+    rows = checkpoint(numbered)
     all_but_one = [
         F.array(*(F.lit(None) if name == changed else F.col(name) for name in ORDER_COLUMNS))
         for changed in ORDER_COLUMNS
@@ -142,11 +142,11 @@ def near_duplicate_clusters(feed: DataFrame) -> DataFrame:
     keyed = rows.select("node", F.explode(F.array(*all_but_one)).alias("rest"))
     hubs = keyed.groupBy("rest").agg(F.min("node").alias("hub"), F.count("*").alias("rows"))
     links = keyed.join(broadcast_if_small(hubs.where("rows > 1")), "rest").select("node", "hub")
-    return rows.join(connected_components(links), "node").select(
-        *ORDER_COLUMNS,
-        F.substring("component", 1, 64).alias("cluster_id"),
-        F.col("size").alias("cluster_size"),
+    members = rows.join(connected_components(links), "node")
+    clusters = members.groupBy("component").agg(
+        F.min(fingerprint(ORDER_COLUMNS)).alias("cluster_id"), F.count("*").alias("cluster_size")
     )
+    return members.join(broadcast_if_small(clusters), "component").drop("component", "node")
 
 
 def monthly_sample(feed: DataFrame, rows_per_month: int = 100) -> DataFrame:

@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from loadledger.sources.files import Storage, join_path
+from loadledger.sources.files import Storage, join_path, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -55,4 +55,5 @@ def write_table(df: DataFrame, path: str) -> tuple[DataFrame, int]:
     """
     counted, observation = observed(df, F.count("*"))
     counted.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path), observation.get["value"]
+    written = df.sparkSession.read.schema(df.schema).parquet(literal_path(path))
+    return written, observation.get["value"]

@@ -1,7 +1,8 @@
 """Starting a session, and running several jobs in one at the same time."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +23,17 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map=_DEFAULTS | dict(settings or {})).getOrCreate()
 
 
+@contextmanager
+def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def map_concurrently(
     spark: SparkSession,
     job: Callable[[Item], Result],

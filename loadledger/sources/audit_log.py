@@ -1,6 +1,5 @@
 """The two audit tables: a process log of finished steps, and an error log."""
 
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 from typing import Any
@@ -8,6 +7,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -69,27 +69,27 @@ class LogTable:
         self._spark.catalog.refreshTable(self.name)
         return self._spark.table(self.name)
 
-    def append(self, records: DataFrame, once_as: str | None = None) -> None:
-        """Add ``records``, matched to the table's columns by name. Runs may do so at the same time.
+    def append(self, records: DataFrame) -> None:
+        """Add ``records``, matched to the table's columns by name.
 
-        Spark's own append to plain files shares one temporary folder between all writers, and the
-        first to finish clears it. So each append is written aside and then moved into the table.
-
-        ``once_as`` names a single-file append so that repeating it under that name adds nothing.
+        Runs may append at the same time to a Parquet table, or to one whose format has
+        transactions. Spark's own append to plain files shares one temporary folder between all
+        writers, and the first to finish clears it. So Parquet is written aside and then moved in.
         """
         records = self._fitted(records)
         if self._folder is None:
             records.write.insertInto(self.name)
             return
-        batch = once_as or uuid.uuid4().hex
         with self._storage.staging_folder(self._folder) as staging:
             records.write.parquet(staging)
-            for number, part in enumerate(self._storage.part_files(staging)):
-                target = join_path(self._folder, f"part-{batch}-{number}.parquet")
-                if not self._storage.exists(target):
-                    self._storage.move(part, target)
+            for part in self._storage.part_files(staging):
+                self._storage.move(part, join_path(self._folder, part.rpartition("/")[2]))
         self._spark.catalog.refreshTable(self.name)
 
+    def has_run(self, run_id: str) -> bool:
+        """Whether any record belongs to that run."""
+        return not self.read().where(F.col("uuid") == run_id).isEmpty()
+
     def append_missing(self, records: DataFrame) -> None:
         """Add the records that the table doesn't hold yet, counting repeated ones copy by copy."""
         stored = self.read().join(records.select("uuid").distinct(), "uuid", "left_semi")
@@ -115,7 +115,8 @@ class LogTable:
     @cached_property
     def _folder(self) -> str | None:
         """Where a plain Parquet table lies; None for tables that Spark has to commit itself."""
-        details = {row[0]: row[1] for row in self._spark.sql(f"DESC EXTENDED {self.name}").collect()}
+        described = self._spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()
+        details = {row.col_name: row.data_type for row in described}
         plain = details.get("Provider") == "parquet" and "# Partition Information" not in details
         return details["Location"] if plain else None
 
@@ -166,10 +167,10 @@ class AuditLog:
         """The error log in the layout that the reports take, its time called ``log_timestamp``."""
         return self.error_log.read().withColumnRenamed("timestamp", "log_timestamp")
 
-    def add_steps(self, records: Sequence[Mapping[str, Any]], once_as: str | None = None) -> None:
+    def add_steps(self, records: Sequence[Mapping[str, Any]]) -> None:
         """Append one run's step records as a single file."""
         if records:
-            self.process_log.append(self._as_table(records, PROCESS_LOG), once_as)
+            self.process_log.append(self._as_table(records, PROCESS_LOG))
 
     def add_errors(self, records: Sequence[Mapping[str, Any]]) -> None:
         """Append one run's error records as a single file."""

@@ -5,7 +5,6 @@ Blank lines are skipped, and a file's first other line is its header. Empty fiel
 lines are padded, long lines are cut, and nothing is trimmed or converted.
 """
 
-import re
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
@@ -16,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from loadledger.functions.csv_text import split_fields
 from loadledger.functions.text import ascii_lower
 from loadledger.operators.joins import broadcast_if_small
-from loadledger.sources.files import Storage
+from loadledger.sources.files import Storage, literal_path
 
 # Listing recursively keeps Spark from taking a subfolder like ``year=2023`` for a partition, in
 # which case it would ignore the folder's own files. Deeper files are pruned before they are read.
@@ -50,8 +49,7 @@ class CsvFolder:
         """The column names: the header of the first file, by name, that has one."""
         uris = self._lines().inputFiles()
         for path in sorted(unquote(uri) for uri in uris if _depth(uri) == self._file_depth):
-            literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-            if names := self._spark.read.options(**self._options).csv(literal_path).columns:
+            if names := self._spark.read.options(**self._options).csv(literal_path(path)).columns:
                 return names
         raise FileNotFoundError(f"No CSV file with a header in {self._path}")
 
@@ -110,7 +108,7 @@ class CsvFolder:
     def _existing(self) -> str:
         if not self._storage.exists(self._path):
             raise FileNotFoundError(f"No folder at {self._path}")
-        return self._path
+        return literal_path(self._path)
 
     def _lines(self) -> DataFrame:
         return self._spark.read.options(**_LISTING).text(self._existing())

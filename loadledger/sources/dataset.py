@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from loadledger import orders
 from loadledger.functions.columns import column, quote
 from loadledger.scratch import observed
-from loadledger.sources.files import Storage, join_path
+from loadledger.sources.files import Storage, join_path, literal_path
 from loadledger.sources.journal import Journal
 
 Partition = str | None
@@ -144,7 +144,7 @@ class PartitionedDataset:
             return None
         reader = self.spark.read.options(basePath=self.path, mergeSchema=merge)
         try:
-            return reader.parquet(*chosen)
+            return reader.parquet(*map(literal_path, chosen))
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise

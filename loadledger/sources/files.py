@@ -3,6 +3,7 @@
 They go through Hadoop's file system API, so they work wherever the session can read and write.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -22,6 +23,11 @@ def path_within(base: str, relative: str) -> str:
     return join_path(base, relative)
 
 
+def literal_path(path: str) -> str:
+    """Escape the characters that Spark's readers would take for wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Storage:
     """Files and folders as the session sees them."""
 

@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from loadledger.scratch import write_table
-from loadledger.sources.files import Storage, join_path
+from loadledger.sources.files import Storage, join_path, literal_path
 
 Change = Callable[[DataFrame, Any], None]
 
@@ -48,7 +48,7 @@ class Journal:
             entry = join_path(self._folder, name)
             if self._storage.exists(join_path(entry, _PENDING)):
                 note = json.loads(self._storage.read_text(join_path(entry, _PENDING)))
-                change(self._spark.read.parquet(join_path(entry, _ROWS)), note)
+                change(self._spark.read.parquet(literal_path(join_path(entry, _ROWS))), note)
                 self._advance(entry, _PENDING, _DONE)
 
     def _advance(self, entry: str, state: str, next_state: str) -> None:

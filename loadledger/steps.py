@@ -23,6 +23,7 @@ NULL_COLUMNS_FINDING = "Null columns: "
 DUPLICATES_FINDING = "Duplicate rows found: "
 NAME_SEPARATOR = "|"
 NO_ROWS = "No rows read"
+NO_ROWS_LEFT = "No rows left after dropping those with nulls"
 
 STEP_NUMBERS = {
     READ: 1,
@@ -49,6 +50,11 @@ def labelled(label: str) -> Column:
     return F.col("sub_process_name") == label
 
 
+def rows_after(label: str) -> Column:
+    """An aggregate over a run's records: the greatest row count that one step reported."""
+    return F.max(F.when(labelled(label), F.col("record_insert"))).cast("bigint")
+
+
 def is_fatal() -> Column:
     """True for error records that are more than a warning about nulls or repeats."""
     return ~F.col("sub_process_name").isin(*WARNING_LABELS)

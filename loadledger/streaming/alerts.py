@@ -112,4 +112,5 @@ class FailureAlerts:
             .where(F.unix_micros("last_error_at") + self._gap >= F.col("since"))
             .select("process_name", F.unix_micros("first_error_at").alias("since"))
         )
-        return within_reach.union(earliest).groupBy("process_name").agg(F.min("since").alias("since"))
+        candidates = within_reach.union(earliest)
+        return candidates.groupBy("process_name").agg(F.min("since").alias("since"))

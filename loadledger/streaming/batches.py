@@ -34,7 +34,7 @@ class StreamSettings:
         """Call ``handle_batch`` for each batch. After a stop, the last one may come again."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
-        return writer.option("checkpointLocation", self.checkpoint_location).trigger(**trigger).start()
+        return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint_location)
 
 
 class MergedTable:

@@ -1,5 +1,6 @@
 """Streaming jobs on the order feed. None has a watermark, so no row is ever dropped as late."""
 
+import itertools
 import uuid
 
 from pyspark.sql import DataFrame
@@ -9,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from loadledger import steps
 from loadledger.functions.rows import has_null, is_empty
 from loadledger.functions.times import utc_clock
-from loadledger.orders import ORDER_COLUMNS, order_time
+from loadledger.orders import ORDER_COLUMNS, STANDARD_HEADER, order_time
 from loadledger.plans.reloads import APPEND_STEP, latest_lines, unpublished_rows
 from loadledger.plans.trail import AuditTrail
+from loadledger.session import temporary_setting
 from loadledger.sources.audit_log import AuditLog
 from loadledger.sources.csv_folder import CsvFolder
 from loadledger.sources.dataset import PartitionedDataset
@@ -32,19 +34,22 @@ def start_load(
     also those that a batch load published, and a replayed batch adds only what is still missing.
     Each batch leaves one step record, under a run id that stays the same when it is replayed.
     """
+    batches_since_start = itertools.count()
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         run_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{settings.checkpoint_location}#{batch_id}")
-        trail = AuditTrail(log, process_name, str(run_id), replayable=True)
+        is_first = next(batches_since_start) == 0
+        trail = AuditTrail(log, process_name, str(run_id), may_be_replay=is_first)
         with trail, trail.step(APPEND_STEP, steps.ON_STORAGE) as step:
             new_rows = unpublished_rows(dataset, batch)
             step.rows, step.width = dataset.append(new_rows), len(new_rows.columns)
 
-    return settings.start(files.read_stream(ORDER_COLUMNS, files_per_batch), load_batch)
+    rows = files.read_stream(STANDARD_HEADER, files_per_batch).toDF(*ORDER_COLUMNS)
+    return settings.start(rows, load_batch)
 
 
 def daily_quality(feed: DataFrame, late_after_hours: int = 336) -> DataFrame:
-    """Per arrival day, the rows that are empty, incomplete, undated, late or dated in the future."""
+    """Per arrival day, the rows that are empty, incomplete, undated, late or dated ahead."""
     ordered, arrived = F.col("ordered"), F.col("arrived_at")
     deadline = F.timestamp_add("HOUR", F.lit(late_after_hours), ordered)
     return (
@@ -76,8 +81,13 @@ class QualityCounts:
         self._table = PartitionedDataset(feed.sparkSession, path, self._YEAR, self._counts.schema)
 
     def start(self, settings: StreamSettings) -> StreamingQuery:
-        """Start or resume counting."""
-        return settings.start(self._counts, self._store, output_mode="complete")
+        """Start or resume counting.
+
+        Every partition of the state costs a commit per batch, so this small state gets few. A
+        stream keeps the settings that it was started with.
+        """
+        with temporary_setting(self._counts.sparkSession, "spark.sql.shuffle.partitions", "4"):
+            return settings.start(self._counts, self._store, output_mode="complete")
 
     def read(self) -> DataFrame:
         """The counts so far."""

@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadledger import steps
+from loadledger.functions.numbers import single_bit
 from loadledger.streaming.batches import MergedTable, StreamSettings
 
 
 def _as_progress(log: DataFrame, is_error_log: bool) -> DataFrame:
     """Each record as two sets of steps, with bit n standing for step n."""
-    bit = F.call_function("shiftleft", F.lit(1), steps.step_number())
+    bit = single_bit(steps.step_number())
     done, faulted = (F.lit(0), bit) if is_error_log else (bit, F.lit(0))
     return log.where(bit.isNotNull()).select("uuid", done.alias("done"), faulted.alias("faulted"))
 
 
 def _holds_any(step_set: str, labels: Iterable[str]) -> Column:
-    return F.col(step_set).bitwiseAND(sum({1 << steps.STEP_NUMBERS[label] for label in labels})) != 0
+    bits = {1 << steps.STEP_NUMBERS[label] for label in labels}
+    return F.col(step_set).bitwiseAND(sum(bits)) != 0
 
 
 def _with_status(progress: DataFrame) -> DataFrame:

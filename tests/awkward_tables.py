@@ -46,7 +46,8 @@ def _order_rows(rng, count, days):
         sound += [ordered.strftime("%m/%d/%y %H:%M"), ADDRESSES[0]]
         pools = (IDS, PRODUCTS, QUANTITIES, PRICES, DATES, ADDRESSES)
         share = rng.choice([0, 0, 0.3, 1])
-        rows.append(tuple(rng.choice(p) if rng.random() < share else v for v, p in zip(sound, pools)))
+        mixed = (rng.choice(pool) if rng.random() < share else v for v, pool in zip(sound, pools))
+        rows.append(tuple(mixed))
     return rows
 
 
@@ -99,6 +100,7 @@ def _csv_lines():
     quoted_header = ",".join(f'"{name}"' for name in STANDARD_HEADER)
     dirty = [sound, sound, "", "  ", ",,,,,", '"","","","","",""', HEADER_LINE, quoted_header]
     dirty += ['2,"24\\" Screen, flat", 1 ,5,02/30/24 10:00,x', "3,Mug", "3,,Mug", sound + ",", "#4"]
+    loose_header, wide_header = " ORDER DATE ,Note,order id,Order Id ", '"a,b",c,d,e,f,g,Product'
     files = {
         "raw/webshop/b.csv": ["", " ", HEADER_LINE, *dirty],
         "raw/webshop/a +%41 [é]=.csv": [quoted_header, sound, "5,Fan,1,2,03/10/24 02:30,y"],
@@ -109,8 +111,8 @@ def _csv_lines():
         "raw/webshop/year=2023/old.csv": [HEADER_LINE, "deeper"],
         "raw/webshop/a.csv/old.csv": ["other", "deeper"],
         "raw/reseller/1.csv": [HEADER_LINE, *dirty],
-        "raw/reseller/2.csv": ["", " ORDER DATE ,Note,order id,Order Id ", "04/19/24 08:46,n,1,2", "x"],
-        "raw/reseller/3.csv": ['"a,b",c,d,e,f,g,Product', "1,2,3,4,5,6,Fan,8", '"a,b",c,d,e,f,g,Product'],
+        "raw/reseller/2.csv": ["", loose_header, "04/19/24 08:46,n,1,2", "x"],
+        "raw/reseller/3.csv": [wide_header, "1,2,3,4,5,6,Fan,8", wide_header],
         "raw/reseller/4.csv": ["Note", "only this"],
         "raw/clean/1.csv": [HEADER_LINE, sound],
         "raw/wide/1.csv": [f"No.,{HEADER_LINE},a`b", f"7,{sound},", f"8,{sound},z"],
@@ -164,7 +166,8 @@ def _logs(rng):
         time = datetime(*origin) + timedelta(minutes=15 * rng.randrange(24))
         labels = [label for label in steps.STEP_NUMBERS if rng.random() < 0.8] + ["other"]
         for label in labels[: rng.choice([1, 3, 9, 9, 9])] + rng.choice([[], [], [steps.WRITE]]):
-            process = rng.choice(["north", "North"]) if rng.random() < 0.05 else f"load {number % 3}"
+            is_stray = rng.random() < 0.05
+            process = rng.choice(["north", "North"]) if is_stray else f"load {number % 3}"
             time += timedelta(minutes=rng.choice([0, 0, 30]), seconds=rng.choice([0, 0, 0, 0.5]))
             copies = rng.choice([1, 1, 1, 1, 2])
             if rng.random() < 0.2:
@@ -174,7 +177,8 @@ def _logs(rng):
             seconds = rng.choice([0, 0.25, 900, 1800, -60, rng.randrange(4000)])
             times = written(time, " "), written(time + timedelta(seconds=seconds), " ")
             duration = rng.choice([NAN, INFINITY, -INFINITY]) if rng.random() < 0.05 else seconds
-            counts = rng.choice([None, 0, 100, 100, 200, 201, 2**31 - 1]), rng.choice([None, 5, 6, 6])
+            rows = rng.choice([None, 0, 100, 100, 200, 201, 2**31 - 1])
+            counts = rows, rng.choice([None, 5, 6, 6])
             step_rows += [(run, *times, float(duration), process, label, "x", *counts)] * copies
     labels = dict.fromkeys(["process_name", "sub_process_name", "table_destination"], TEXT)
     times = {"ts_start": TEXT, "ts_end": TEXT, "duration_seconds": pa.float64()}

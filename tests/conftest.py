@@ -80,7 +80,8 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def audit(tmp_path):
     database = f"db_{uuid.uuid4().hex}"
-    return AuditSettings(database_name=database, warehouse_location=str(tmp_path / "the team's logs"))
+    location = str(tmp_path / "the team's logs")
+    return AuditSettings(database_name=database, warehouse_location=location)
 
 
 @pytest.fixture

@@ -11,8 +11,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadledger.orders import ORDER_COLUMNS, STANDARD_HEADER
+from loadledger.sources.audit_log import ERROR_LOG
 
 HEADER_LINE = ",".join(STANDARD_HEADER)
+ERROR_SCHEMA = ERROR_LOG.replace("timestamp", "log_timestamp")
 FEED_SCHEMA = (
     "".join(f"{name} string, " for name in ORDER_COLUMNS)
     + "source_file string, arrived_at timestamp_ntz"

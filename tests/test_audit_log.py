@@ -78,7 +78,8 @@ def test_migrating_twice_doubles_nothing_and_new_runs_append(spark, log, awkward
 
 @pytest.mark.parametrize(("method", "call"), [("append", 1), ("_overwrite", 1), ("_overwrite", 2)])
 def test_a_stopped_archive_run_is_completed(spark, audit, awkward_dir, monkeypatch, method, call):
-    step_log, error_log = (read_table(spark, awkward_dir, n) for n in ("process_logs", "error_logs"))
+    step_log = read_table(spark, awkward_dir, "process_logs")
+    error_log = read_table(spark, awkward_dir, "error_logs")
     live = AuditLog(spark, audit, TEXT_PROCESS_LOG).ensure()
     archive = AuditLog(spark, audit.for_archive(), TEXT_PROCESS_LOG)
     live.process_log.append(step_log)

@@ -51,7 +51,7 @@ def test_a_failed_load_has_a_failing_exit_status(spark, config, tmp_path, capsys
     assert capsys.readouterr().out.count("Missing columns: Order ID|") == 2
 
 
-def test_load_stream_compact_and_archive_share_one_file(spark, config, tmp_path, dataset, audit, log):
+def test_all_commands_share_one_settings_file(spark, config, tmp_path, dataset, audit, log):
     main(["load", config], spark)
     write_files(tmp_path / "raw", {"b.csv": [HEADER_LINE, MUG]})
     main(["stream", config, "--checkpoint", str(tmp_path / "progress")], spark)

@@ -10,9 +10,10 @@ PATHS = {"raw_data_path": "in/", "cleansed_data_path": "out/"}
 
 
 def test_sections_only_group_the_keys():
-    flat = PATHS | {"logs_table": "steps", "csv_options": {"sep": ";"}}
-    grouped = {"a": PATHS, "b": {"logs_table": "steps", "jar": "x.jar"}, "csv_options": {"sep": ";"}}
-    expected = LoadConfig(**PATHS, audit=AuditSettings(logs_table="steps"), csv_options={"sep": ";"})
+    options = {"csv_options": {"sep": ";"}}
+    flat = PATHS | {"logs_table": "steps"} | options
+    grouped = {"a": PATHS, "b": {"logs_table": "steps", "jar": "x.jar"}} | options
+    expected = LoadConfig(**PATHS, audit=AuditSettings(logs_table="steps"), **options)
 
     assert LoadConfig.from_mapping(flat) == LoadConfig.from_mapping(grouped) == expected
 

@@ -94,7 +94,7 @@ def test_appending_twice_adds_each_row_once(spark, published, log):
 
 def test_a_merged_line_leaves_its_old_month(spark, published, log):
     untouched, vacated = files_of(published, "2024-02"), files_of(published, "2024-01")
-    delivery = feed(spark, line("1", MARCH), line("2", FEBRUARY), line("3", MARCH), line("4", MARCH))
+    delivery = feed(spark, line("2", FEBRUARY), *(line(order_id, MARCH) for order_id in "134"))
 
     first, second = (reloads.merge_lines(published, delivery, log) for _ in range(2))
 
@@ -161,10 +161,11 @@ def test_withdrawing_keeps_what_a_sound_file_brought(spark, dataset, log):
 
 @pytest.fixture
 def fragmented(spark, published):
-    repeats = with_time_and_month(feed(spark, *[line("9", JANUARY)] * 20, line("3", "?")))
+    delivery = feed(spark, *[line("9", JANUARY)] * 20, line("3", "?"))
+    repeats = with_time_and_month(delivery.select(*ORDER_COLUMNS))
     for _ in range(4):
-        published.append(repeats.drop("source_file", "arrived_at"))
-    published.append(repeats.withColumn("Coupon No.", F.lit("X1")).drop("source_file", "arrived_at"))
+        published.append(repeats)
+    published.append(repeats.withColumn("Coupon No.", F.lit("X1")))
     return published
 
 

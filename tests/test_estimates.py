@@ -81,6 +81,7 @@ def test_screening_never_takes_a_loaded_row_for_new(spark, data_dir):
 
 
 def test_the_summary_takes_a_few_bytes_per_row(spark, tmp_path):
-    membership.write_summary(spark.range(200_000).selectExpr("md5(string(id))"), str(tmp_path / "s"))
+    rows = spark.range(200_000).selectExpr("md5(string(id))")
+    membership.write_summary(rows, str(tmp_path / "s"))
 
     assert sum(path.stat().st_size for path in tmp_path.glob("s/*.parquet")) < 3 * 200_000

@@ -8,8 +8,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from loadledger import LoadConfig, StepFailed, attempt_load, run_load, run_loads, steps
+from loadledger import LoadConfig, StepFailed, order_dataset, steps
 from loadledger.orders import STANDARD_HEADER
+from loadledger.plans.load import attempt_load, run_load, run_loads
 from loadledger.queries import loads
 from loadledger.reports.lookup import trail_of
 from loadledger.sources.csv_export import export_csv
@@ -48,9 +49,9 @@ def step_shapes(log, run_id):
     return {row.step_no: (row.record_insert, row.column_length) for row in records.collect()}
 
 
-def errors(log, run_id):
+def errors(log, run_id, field="error_message"):
     records = trail_of(log, [run_id]).where("log_name = 'error'")
-    return {row.step_no: row for row in records.collect()}
+    return {row.step_no: row[field] for row in records.collect()}
 
 
 def months(dataset):
@@ -65,11 +66,13 @@ def test_dirty_feed_is_reported_repaired_and_published(spark, load_of, dataset,
     assert len(data_files(dataset.path)) == 4
     written = spark.read.parquet(dataset.path)
     assert written.columns == [*STANDARD_HEADER, "Order Date New", "report_month"]
-    assert step_shapes(log, result.run_id) == {1: (10, 6), 2: (10, 6), 5: (7, 7), 6: (7, 8), 7: (7, 8)}
-    found = {no: (e.sub_process_name, e.error_message) for no, e in errors(log, result.run_id).items()}
-    assert found == {
-        3: ("check null_columns", "Null columns: " + "|".join(STANDARD_HEADER)),
-        4: ("check duplicates", "Duplicate rows found: 2"),
+    shapes = {1: (10, 6), 2: (10, 6), 5: (7, 7), 6: (7, 8), 7: (7, 8)}
+    assert step_shapes(log, result.run_id) == shapes
+    labels = errors(log, result.run_id, "sub_process_name")
+    assert labels == {3: "check null_columns", 4: "check duplicates"}
+    assert errors(log, result.run_id) == {
+        3: "Null columns: " + "|".join(STANDARD_HEADER),
+        4: "Duplicate rows found: 2",
     }
 
 
@@ -77,7 +80,8 @@ def test_records_are_timed_in_utc(spark, load_of, log):
     run_load(spark, load_of(DIRTY))
     now = datetime.now(timezone.utc).replace(tzinfo=None)
 
-    for start, end, seconds in rows_of(log.process_log.read()["ts_start", "ts_end", "duration_seconds"]):
+    timings = log.process_log.read().select("ts_start", "ts_end", "duration_seconds")
+    for start, end, seconds in rows_of(timings):
         assert now - timedelta(minutes=10) < start <= end <= now
         assert seconds == (end - start).total_seconds()
     for (stamp,) in rows_of(log.error_log.read().select("timestamp")):
@@ -97,7 +101,7 @@ def test_clean_feed_leaves_seven_step_records(spark, load_of, log):
     ("files", "step_no", "message"),
     [
         (WITHOUT_ADDRESS, 2, "Missing columns: Purchase Address"),
-        ({"a.csv": [HEADER_LINE.replace("Order ID", "order id"), LAMP]}, 2, "Missing columns: Order ID"),
+        ({"a.csv": [HEADER_LINE.replace("ID", "id"), LAMP]}, 2, "Missing columns: Order ID"),
         ({"a.csv": [HEADER_LINE]}, 3, "No rows read"),
     ],
 )
@@ -110,7 +114,7 @@ def test_a_stopped_run_leaves_the_old_output(spark, load_of, dataset, log, files
 
     assert data_files(dataset.path) == before
     assert sorted(step_shapes(log, stop.value.run_id)) == list(range(1, step_no))
-    assert {no: e.error_message for no, e in errors(log, stop.value.run_id).items()} == {step_no: message}
+    assert errors(log, stop.value.run_id) == {step_no: message}
 
 
 @pytest.mark.parametrize("go_on", [False, True])
@@ -121,7 +125,7 @@ def test_a_failed_read_names_the_folder_and_always_ends_the_run(spark, load_of,
 
     assert not result.published
     assert step_shapes(log, result.run_id) == {}
-    assert [e.table_destination for e in errors(log, result.run_id).values()] == [config.raw_data_path]
+    assert errors(log, result.run_id, "table_destination") == {1: config.raw_data_path}
 
 
 def test_restart_after_a_failed_write(spark, load_of, dataset, log, tmp_path):
@@ -134,7 +138,7 @@ def test_restart_after_a_failed_write(spark, load_of, dataset, log, tmp_path):
 
     assert [failure.label for failure in failed.failures] == [steps.WRITE]
     assert step_shapes(log, failed.run_id) == {1: (10, 6), 2: (10, 6), 5: (7, 7), 6: (7, 8)}
-    assert errors(log, failed.run_id)[7].table_destination == "spark parquet"
+    assert errors(log, failed.run_id, "table_destination")[7] == "spark parquet"
     assert restarted.run_id != failed.run_id
     assert dataset.read().count() == 7
     assert not Path(dataset.path, "report_month=1999-01").exists()
@@ -170,7 +174,7 @@ def test_going_on_without_a_date_fails_the_last_three_steps(spark, load_of, data
     ("keep", "expected"),
     [(False, {"2019-04": 1}), (True, {"2019-04": 1, "2019-05": 1, "2020-01": 1, None: 3})],
 )
-def test_second_run_replaces_all_or_its_months(spark, load_of, dataset, log, settings, keep, expected):
+def test_a_rerun_replaces_all_or_its_months(spark, load_of, dataset, log, settings, keep, expected):
     settings({"spark.sql.sources.partitionOverwriteMode": "static" if keep else "dynamic"})
     run_load(spark, load_of(DIRTY))
     run_load(spark, load_of({"a.csv": [HEADER_LINE, LAMP]}, keep_other_months=keep))
@@ -197,6 +201,24 @@ def test_lineage_day_and_null_options(spark, load_of, dataset):
     )
 
 
+def test_dropping_every_row_does_not_wipe_the_output(spark, load_of, dataset):
+    run_load(spark, load_of(CLEAN))
+
+    with pytest.raises(StepFailed, match=steps.NO_ROWS_LEFT):
+        run_load(spark, load_of({"a.csv": [HEADER_LINE, "1,Fan"]}, drop_nulls="any"))
+
+    assert dataset.read().count() == 2
+
+
+def test_folder_names_are_not_taken_for_wildcards(spark, audit, tmp_path):
+    raw, output = write_files(tmp_path / "in [a]", CLEAN), str(tmp_path / "out {b}")
+    write_files(tmp_path / "in a", DIRTY)
+
+    run_load(spark, LoadConfig(raw, output, audit=audit))
+
+    assert order_dataset(spark, output).read().count() == 2
+
+
 def test_any_feed_can_be_configured(spark, load_of, dataset):
     config = load_of(
         {"a.csv": ["Meter;Read at.", "7;2024-03-31T23:59:59"]},

@@ -15,8 +15,7 @@ from loadledger.models.unusual_files import unusual_files
 from loadledger.models.write_duration import fit_duration_line
 from loadledger.queries import predictions
 from loadledger.queries import sql_parts as sql
-from loadledger.sources.audit_log import ERROR_LOG
-from tests.helpers import feed, frame, line, rows_of, sql_rows
+from tests.helpers import ERROR_SCHEMA, feed, frame, line, rows_of, sql_rows
 
 
 def area_under_curve(scores, labels):
@@ -131,10 +130,16 @@ def test_planted_files_stand_out_for_the_right_reason(spark):
 
 
 def test_failures_cluster_by_wording_and_by_trace(spark):
-    trace = "".join(f"\n\tat store.Lease.{name}(Lease.java:{{n}})" for name in ("get", "renew", "run"))
+    trace = "".join(f"\n\tat a.Lease.{name}(Lease.java:{{n}})" for name in ("get", "renew", "run"))
     causes = {
-        "disk": ["Task {n} failed on node-{n}.example: disk is full", "Task {n} aborted: disk full"],
-        "column": ["No column named 'c{n}' among {n} columns", "No column named `x y` among columns"],
+        "disk": [
+            "Task {n} failed on node-{n}.example: disk is full",
+            "Task {n} aborted: disk full",
+        ],
+        "column": [
+            "No column named 'c{n}' among {n} columns",
+            "No column named `x y` among columns",
+        ],
         "lease": ["Lock {n} expired" + trace, "Somebody else holds s3://b/{n}" + trace],
         "names": ["Missing columns: A|B", "Missing columns: Price Each"],
         "empty": [""],
@@ -146,9 +151,10 @@ def test_failures_cluster_by_wording_and_by_trace(spark):
         for n in range(3)
     ]
     warning = ("0", "warning", "job", "check duplicates", "", "Duplicate rows found: 1")
-    log = frame(spark, [*records, *records, warning], ERROR_LOG.replace("timestamp", "log_timestamp"))
+    log = frame(spark, [*records, *records, warning], ERROR_SCHEMA)
 
-    clusters = cluster_failures(log).groupBy("cluster_id", "cluster_size").agg(F.collect_set("uuid"))
+    clustered = cluster_failures(log)
+    clusters = clustered.groupBy("cluster_id", "cluster_size").agg(F.collect_set("uuid"))
 
     found = sorted((members, size) for _, size, members in rows_of(clusters))
     assert found == sorted(((cause,), 3 * len(texts)) for cause, texts in causes.items())

@@ -21,11 +21,15 @@ def test_components_of_chains_hubs_and_tangles(spark):
             large, small = groups.setdefault(a, {a}), groups.setdefault(b, {b})
             large |= small
             groups |= dict.fromkeys(small, large)
-    expected = {(node, min(group), len(group)) for node, group in groups.items()}
 
-    found = rows_of(connected_components(frame(spark, [*links, (1, 0), (-1, -1)], "x int, y int")))
+    labelled = connected_components(frame(spark, [*links, (1, 0), (-1, -1)], "x int, y int"))
 
-    assert sorted(found) == sorted(expected)
+    found = {}
+    for node, component in sorted(rows_of(labelled)):
+        found.setdefault(component, []).append(node)
+    expected = {min(group): sorted(group) for node, group in groups.items() if node == min(group)}
+    assert {members[0]: members for members in found.values()} == expected
+    assert all(component in members for component, members in found.items())
 
 
 def edit_distance(left, right):
@@ -59,7 +63,9 @@ def test_spelling_suggestions(spark, lengths, count):
             name = name[:place] + rng.choice(["", *letters]) + name[place + rng.randrange(2) :]
         return name
 
-    values = [name for _ in range(count) for name in [slipped(rng.choice(names))] * rng.randint(1, 3)]
+    values = []
+    for _ in range(count):
+        values += [slipped(rng.choice(names))] * rng.randint(1, 3)
     table = frame(spark, [(value,) for value in [*values, None]], "name string")
 
     assert sorted(rows_of(suggest_spellings(table, "name"))) == sorted(

@@ -6,14 +6,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loadledger import CsvFolder
-from loadledger.sources.audit_log import ERROR_LOG, TEXT_PROCESS_LOG
+from loadledger.sources.audit_log import TEXT_PROCESS_LOG
 from loadledger.streaming.alerts import FailureAlerts
 from loadledger.streaming.batches import StreamSettings
 from loadledger.streaming.orders import CurrentLines, QualityCounts, start_load
 from loadledger.streaming.progress import RunBoard
-from tests.helpers import FEED_SCHEMA, HEADER_LINE, bag, frame, line, rows_of, write_files
-
-ERRORS = ERROR_LOG.replace("timestamp", "log_timestamp")
+from tests.helpers import ERROR_SCHEMA, FEED_SCHEMA, HEADER_LINE, frame, line, rows_of, write_files
 
 
 class StoppingAfterOneBatch(StreamSettings):
@@ -55,7 +53,8 @@ def catch_up(tmp_path):
 
 def test_the_load_repeats_neither_rows_nor_records(spark, tmp_path, dataset, log, catch_up):
     fan, mug = "1,Fan,1,5,04/19/24 08:46,x", "2,Mug,1,5,never,"
-    folder = write_files(tmp_path / "raw", {"a.csv": [HEADER_LINE, fan, fan], "old/b.csv": ["h", "9"]})
+    files = {"a.csv": [HEADER_LINE, fan, fan], "old/b.csv": ["h", "9"]}
+    folder = write_files(tmp_path / "raw", files)
 
     def start(settings):
         return start_load(CsvFolder(spark, folder), dataset, log, settings, files_per_batch=10)
@@ -64,7 +63,8 @@ def test_the_load_repeats_neither_rows_nor_records(spark, tmp_path, dataset, log
     write_files(folder, {"b.csv": [HEADER_LINE, fan, mug], "c.csv.tmp": [HEADER_LINE, "3"]})
     catch_up(start)
 
-    assert bag(dataset.read().select("order_id", "report_month")) == {("1", "2024-04"): 1, ("2", None): 1}
+    published = rows_of(dataset.read().select("order_id", "report_month"))
+    assert sorted(published) == [("1", "2024-04"), ("2", None)]
     assert rows_of(log.steps().select("record_insert")) == [(1,), (1,)]
 
 
@@ -98,7 +98,7 @@ def test_an_older_version_never_replaces_a_newer(spark, tmp_path, catch_up):
 
 def test_the_board_follows_both_logs(spark, tmp_path, catch_up):
     step_log = Landing(spark, tmp_path / "steps", TEXT_PROCESS_LOG)
-    error_log = Landing(spark, tmp_path / "errors", ERRORS)
+    error_log = Landing(spark, tmp_path / "errors", ERROR_SCHEMA)
     board = RunBoard(step_log.stream, error_log.stream, str(tmp_path / "board"))
 
     error_log.add(("", "run", "job", "check duplicates", "", ""))
@@ -111,7 +111,7 @@ def test_the_board_follows_both_logs(spark, tmp_path, catch_up):
 
 
 def test_a_late_error_joins_two_incidents_across_new_year(spark, tmp_path, catch_up):
-    error_log = Landing(spark, tmp_path / "errors", ERRORS)
+    error_log = Landing(spark, tmp_path / "errors", ERROR_SCHEMA)
     alerts = FailureAlerts(error_log.stream, str(tmp_path / "alerts"), str(tmp_path / "history"))
 
     def error(time, run="run 1", job="job"):

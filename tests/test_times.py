@@ -22,7 +22,8 @@ def test_only_the_exact_format_is_read(spark, settings, ansi):
         "12/31/99 23:59": datetime(2099, 12, 31, 23, 59),
         "03/10/24 02:30": datetime(2024, 3, 10, 2, 30),
     }
-    expected |= dict.fromkeys(["02/30/19 10:00", "04/19/19 24:00", "04/19/2019 08:46", "4/9/19 8:46"])
+    expected |= dict.fromkeys(["02/30/19 10:00", "04/19/19 24:00"])
+    expected |= dict.fromkeys(["04/19/2019 08:46", "4/9/19 8:46"])
     expected |= dict.fromkeys([" 04/19/19 08:46", "04/19/19 08:46\n", "٠٤/19/19 08:46", "", None])
 
     assert applied(spark, lambda text: times.parse_utc(text, DATE_PATTERN), expected) == expected
@@ -58,7 +59,8 @@ def test_log_times(spark):
         "2024-03-10 02:30:00.5": datetime(2024, 3, 10, 2, 30, 0, 500_000),
         "1969-12-31 23:59:59.999999": datetime(1969, 12, 31, 23, 59, 59, 999_999),
     }
-    expected |= dict.fromkeys(["2024-03-10T02:30:00", "2024-03-10 02:30:00.", "2023-02-29 00:00:00"])
+    expected |= dict.fromkeys(["2024-03-10T02:30:00", "2024-03-10 02:30:00."])
+    expected |= {"2023-02-29 00:00:00": None}
 
     assert applied(spark, times.parse_log_time, expected) == expected
 
