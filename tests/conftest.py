@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from loadledger import AuditLog, AuditSettings, order_dataset
 from loadledger.scratch import CHECKPOINT_SETTING
 from tests import awkward_tables
+from tests.helpers import MANY_TASKS
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +20,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.buffer.pageSize", "2m")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -49,12 +52,7 @@ def settings(spark):
 def many_tasks(settings, monkeypatch):
     """Makes small tables take the paths of large ones: many partitions and no broadcasts."""
     monkeypatch.setattr("loadledger.operators.joins.MAX_BROADCAST_BYTES", -1)
-    settings(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    settings(MANY_TASKS)
 
 
 @pytest.fixture(scope="session")

@@ -20,6 +20,12 @@ FEED_SCHEMA = (
     + "source_file string, arrived_at timestamp_ntz"
 )
 
+# Settings under which small tables are spread and joined like large ones.
+MANY_TASKS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def frame(spark, rows, schema):
     """A DataFrame of the given tuples."""

@@ -1,41 +1,79 @@
-"""Every query that has a statement in SQL gives exactly that statement's result."""
+"""Every query that has a statement in SQL gives exactly that statement's result.
 
-import importlib
-import pkgutil
+On such small tables a query mostly waits for Spark to plan and schedule it. So the selected cases
+for one set of tables run side by side, and each test reports the outcome of its own.
+"""
+
+import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from loadledger import StepFailed, queries, steps
-from tests.helpers import assert_matches_sql, physical_plan
+from loadledger import StepFailed, steps
+from loadledger.cli import available_queries
+from tests.helpers import MANY_TASKS, assert_matches_sql, physical_plan
 
 UNWANTED_IN_PLANS = ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 STOPPED_BY_AN_EMPTY_FEED = {"cleanse_orders_job", "complete_orders_job", "full_reload_job"}
 
+STATED = {
+    name: (query, statement)
+    for name, query in available_queries().items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+}
 
-def stated_queries():
-    for found in pkgutil.iter_modules(queries.__path__):
-        members = vars(importlib.import_module(f"{queries.__name__}.{found.name}"))
-        for name, query in members.items():
-            if statement := members.get(f"{name.upper()}_SQL"):
-                yield pytest.param(query, statement, id=name)
 
+def check(spark, name, data_dir, settings):
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    query, statement = STATED[name]
+    result = query(spark, data_dir)
+    assert_matches_sql(result, statement, data_dir)
+    assert not [node for node in UNWANTED_IN_PLANS if node in physical_plan(result)]
 
-pytestmark = pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
 
+def start_checks(request, spark, data_dir, settings):
+    selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(check, spark.newSession(), name, data_dir, settings) for name in names}
+    pool.shutdown(cancel_futures=True)
 
-def test_on_sample_tables(spark, sample_dir, query, statement):
-    result = query(spark, sample_dir)
-    assert_matches_sql(result, statement, sample_dir)
-    assert not [node for node in UNWANTED_IN_PLANS if node in physical_plan(result)]
+
+@pytest.fixture(scope="class")
+def sample_checks(request, spark, sample_dir):
+    yield from start_checks(request, spark, sample_dir, {})
+
+
+@pytest.fixture(scope="class")
+def awkward_checks(request, spark, awkward_dir):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("loadledger.operators.joins.MAX_BROADCAST_BYTES", -1)
+        yield from start_checks(request, spark, awkward_dir, MANY_TASKS)
+
+
+@pytest.fixture(scope="class")
+def empty_checks(request, spark, empty_dir):
+    yield from start_checks(request, spark, empty_dir, {})
+
+
+@pytest.mark.parametrize("name", STATED)
+class TestSampleTables:
+    def test_result(self, sample_checks, name):
+        sample_checks[name].result()
 
 
-def test_on_awkward_tables_in_many_tasks(spark, awkward_dir, many_tasks, query, statement):
-    assert_matches_sql(query(spark, awkward_dir), statement, awkward_dir)
+@pytest.mark.parametrize("name", STATED)
+class TestAwkwardTablesInManyTasks:
+    def test_result(self, awkward_checks, name):
+        awkward_checks[name].result()
 
 
-def test_on_empty_tables(spark, empty_dir, query, statement):
-    if query.__name__ in STOPPED_BY_AN_EMPTY_FEED:
-        with pytest.raises(StepFailed, match=steps.NO_ROWS):
-            query(spark, empty_dir)
-    else:
-        assert_matches_sql(query(spark, empty_dir), statement, empty_dir)
+@pytest.mark.parametrize("name", STATED)
+class TestEmptyTables:
+    def test_result(self, empty_checks, name):
+        if name in STOPPED_BY_AN_EMPTY_FEED:
+            with pytest.raises(StepFailed, match=steps.NO_ROWS):
+                empty_checks[name].result()
+        else:
+            empty_checks[name].result()
