@@ -10,11 +10,13 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadledger import queries
+from loadledger import queries, steps
 from loadledger.config import LoadConfig
+from loadledger.operators import quality
 from loadledger.plans.load import run_loads
 from loadledger.plans.log_upkeep import archive_old_runs
 from loadledger.plans.upkeep import compact
+from loadledger.reports import runs, timings
 from loadledger.reports.lookup import error_history, step_history
 from loadledger.session import start_session
 from loadledger.sources.audit_log import AuditLog
@@ -25,6 +27,20 @@ from loadledger.streaming.orders import start_load
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_SHOWN_CHARACTERS = 60
+_LOG_REPORTS: dict[str, Callable[[AuditLog], DataFrame]] = {
+    "outcomes": lambda log: runs.run_outcomes(log.steps(), log.errors()),
+    "row-loss": lambda log: runs.row_loss(log.steps(), log.errors()),
+    "failure-streaks": lambda log: runs.failure_streaks(log.steps(), log.errors()),
+    "trail-faults": lambda log: runs.trail_faults(log.steps(), log.errors()),
+    "finding-columns": lambda log: runs.finding_columns(log.errors()),
+    "error-signatures": lambda log: runs.error_signatures(log.errors()),
+    "shape-changes": lambda log: runs.shape_changes(log.steps()),
+    "step-durations": lambda log: timings.step_duration_stats(log.steps()),
+    "slowest-runs": lambda log: timings.slowest_runs(log.steps()),
+    "overlapping-writes": lambda log: timings.overlapping_writes(log.steps()),
+}
+
 
 def available_queries() -> dict[str, Query]:
     """The functions of :mod:`loadledger.queries` that run on a folder of tables, by name."""
@@ -42,6 +58,13 @@ def _audit_log(spark: SparkSession, args: argparse.Namespace) -> AuditLog:
     return AuditLog(spark, LoadConfig.from_file(args.config).audit).ensure()
 
 
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.limit, truncate=_SHOWN_CHARACTERS)
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the load for each settings file. Exits with 1 if a step of any run failed."""
     configs = [LoadConfig.from_file(path) for path in args.configs]
@@ -55,6 +78,20 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     return int(any(result.failures for result in results))
 
 
+def _check(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Print what the load would find, without writing or logging. Exits with 1 on a finding."""
+    config = LoadConfig.from_file(args.config)
+    rows = CsvFolder(spark, config.raw_data_path, config.csv_options).read()
+    profile = quality.profile(rows, exact=config.exact_duplicates).first()
+    findings = [
+        quality.missing_columns_finding(rows, config.expected_columns),
+        profile.null_finding if profile.row_count else steps.NO_ROWS,
+        profile.duplicate_finding,
+    ]
+    print(f"{profile.row_count} rows", *filter(None, findings), sep="\n")
+    return int(any(findings))
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the new rows of order files with the standard header as they land."""
     config = LoadConfig.from_file(args.config)
@@ -79,6 +116,11 @@ def _errors(spark: SparkSession, args: argparse.Namespace) -> None:
     error_history(_audit_log(spark, args)).show(args.limit, truncate=False)
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a report on the audit tables."""
+    _deliver(_LOG_REPORTS[args.name](_audit_log(spark, args)), args)
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the published months' small files as a few large ones."""
     config = LoadConfig.from_file(args.config)
@@ -94,11 +136,7 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made job or report on a folder of Parquet tables."""
-    result = available_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.limit)
+    _deliver(available_queries()[args.name](spark, args.data_dir), args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -118,21 +156,24 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--continue-on-error", action="store_true", help="go on after failed steps")
     load.add_argument("--reset-process-log", action="store_true", help="first empty that log")
 
+    add(_check)
     stream = add(_stream)
     stream.add_argument("--checkpoint", required=True, help="shared folder for the progress")
     stream.add_argument("--every", help="keep running with this pause, such as '1 minute'")
 
-    lookup, errors = add(_lookup), add(_errors)
+    lookup, errors, report = add(_lookup), add(_errors), add(_report)
     lookup.add_argument("run_id")
+    report.add_argument("name", choices=_LOG_REPORTS)
     add(_compact).add_argument("--rows-per-file", type=int, default=500_000)
     add(_archive).add_argument("--before", required=True, help="a date such as 2024-01-01")
 
     query = add(_query, takes_config=False)
     query.add_argument("name", choices=sorted(available_queries()), metavar="name")
     query.add_argument("data_dir")
-    query.add_argument("--output", help="write the whole result to this new Parquet folder")
 
-    for command in (lookup, errors, query):
+    for command in (report, query):
+        command.add_argument("--output", help="write the whole result to this new Parquet folder")
+    for command in (lookup, errors, report, query):
         command.add_argument("--limit", type=int, default=20, help="rows to show")
     return parser
 

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from loadledger.functions.columns import column, unused_name
-from loadledger.functions.rows import all_of
+from loadledger.functions.rows import all_of, row_hash
 from loadledger.scratch import checkpoint, observed
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _BYTES_PER_ROW = 48
 _BYTES_PER_FIELD = 16
+_BYTES_PER_HASH = _BYTES_PER_ROW + _BYTES_PER_FIELD
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
@@ -46,6 +47,22 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def split_by_keys(
+    df: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Part ``df`` into the rows that may share their ``keys`` with ``batch``, and the rest.
+
+    This keeps a large stored table out of the shuffle that merges a small batch into it. If the
+    hashes of ``batch_rows`` rows are too many to broadcast, all of ``df`` is in the first part.
+    """
+    if batch_rows * _BYTES_PER_HASH > MAX_BROADCAST_BYTES:
+        return df, df.limit(0)
+    name = unused_name(df, "batch_key")
+    hashes = F.broadcast(batch.select(row_hash(keys).alias(name)))
+    same_hash = row_hash(keys) == F.col(name)
+    return df.join(hashes, same_hash, "left_semi"), df.join(hashes, same_hash, "left_anti")
+
+
 def rows_of_groups(df: DataFrame, key: Column, having: Column) -> DataFrame:
     """The rows of the groups by ``key`` for which the aggregate condition ``having`` holds.
 

@@ -42,6 +42,12 @@ def missing_columns(df: DataFrame, expected: Iterable[str]) -> list[str]:
     return [name for name in expected if name not in present]
 
 
+def missing_columns_finding(df: DataFrame, expected: Iterable[str]) -> str | None:
+    """The message that names the :func:`missing_columns`; None if there are none."""
+    missing = missing_columns(df, expected)
+    return steps.MISSING_COLUMNS_FINDING + steps.NAME_SEPARATOR.join(missing) if missing else None
+
+
 def table_shape(df: DataFrame) -> DataFrame:
     """One row with ``row_count`` and ``column_count``."""
     return df.agg(F.count("*").alias("row_count"), F.lit(len(df.columns)).alias("column_count"))

@@ -110,13 +110,13 @@ class _Run:
         self._trail.flush()
         self._publish(rows)
 
-    def _read(self) -> tuple[DataFrame, list[str], Row]:
+    def _read(self) -> tuple[DataFrame, str | None, Row]:
         config = self._config
         with self._trail.step(steps.READ, failure_destination=config.raw_data_path) as step:
             folder = CsvFolder(self._spark, config.raw_data_path, config.csv_options)
             rows = folder.read(lineage_column=config.lineage_column)
             data = rows.drop(config.lineage_column) if config.lineage_column else rows
-            missing = quality.missing_columns(data, config.expected_columns)
+            missing = quality.missing_columns_finding(data, config.expected_columns)
             if missing and not config.continue_on_error:
                 # The next step ends the run, so a count will do.
                 profile = quality.table_shape(data).first()
@@ -126,11 +126,11 @@ class _Run:
             step.width = len(rows.columns)
         return rows, missing, profile
 
-    def _check_columns(self, rows: DataFrame, missing: list[str]) -> None:
+    def _check_columns(self, rows: DataFrame, missing: str | None) -> None:
         with self._skippable_step(steps.CHECK_COLUMNS) as step:
             step.rows, step.width = self.rows_read, len(rows.columns)
             if missing:
-                raise ValueError(steps.MISSING_COLUMNS_FINDING + steps.NAME_SEPARATOR.join(missing))
+                raise ValueError(missing)
 
     def _check_nulls(self, rows: DataFrame, profile: Row) -> DataFrame:
         """Having no rows ends even a run that goes on after errors, as it would wipe the output."""
@@ -183,6 +183,8 @@ class _Run:
         for kept in filter(None, (config.raw_data_path, config.audit.warehouse_location)):
             if storage.contains(config.cleansed_data_path, kept):
                 raise ValueError(f"Replacing {config.cleansed_data_path} would remove {kept}")
+        # Spark would find out that it cannot write only after it has shuffled everything.
+        storage.make_folder(config.cleansed_data_path)
         output = PartitionedDataset(self._spark, config.cleansed_data_path, config.month_column)
         return output.replace_partitions(rows) if config.keep_other_months else output.replace(rows)
 

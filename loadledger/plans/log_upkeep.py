@@ -38,6 +38,8 @@ def archive_old_runs(live: AuditLog, archive: AuditLog, cutoff: str) -> None:
     last_seen = both_logs(live.steps(), live.errors()).groupBy("uuid")
     old = last_seen.agg(F.bool_and(F.col("logged_at") < cutoff).alias("old")).where("old")
     old_runs = broadcast_if_small(old.select("uuid"))
+    if old_runs.isEmpty():
+        return
     for source, target in moves:
         target.append_missing(source.read().join(old_runs, "uuid", "left_semi"))
     for source, _ in moves:

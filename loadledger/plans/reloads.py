@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadledger import steps
 from loadledger.operators.comparison import rows_absent_from, unmatched_rows
-from loadledger.operators.joins import broadcast_if_small
+from loadledger.operators.joins import broadcast_if_small, split_by_keys
 from loadledger.orders import (
     MONTH,
     ORDER_COLUMNS,
@@ -49,8 +49,9 @@ def unpublished_rows(dataset: PartitionedDataset, delivery: DataFrame) -> DataFr
     """The cleansed rows of ``delivery`` that the dataset lacks. Only their months are read."""
     dataset.recover()
     rows = delivery.select(*ORDER_COLUMNS)
-    published = dataset.read(dataset.partitions_of(with_time_and_month(rows)))
-    return with_time_and_month(rows_absent_from(rows, published))
+    months = dataset.partitions_of(with_time_and_month(rows))
+    alike, _ = split_by_keys(dataset.read(months), rows, ORDER_COLUMNS, sum(months.values()))
+    return with_time_and_month(rows_absent_from(rows, alike))
 
 
 def append_new_rows(
@@ -113,12 +114,14 @@ def merge_lines(
     """
     with AuditTrail(log, process_name) as trail, trail.step(MERGE_STEP, steps.ON_STORAGE) as step:
         target.recover()
-        changes = checkpoint(_changes(target.read(), latest_lines(delivery)))
+        stored, _ = split_by_keys(target.read(), delivery, LINE_KEY, delivery.count())
+        changes = checkpoint(_changes(stored, latest_lines(delivery)))
         actions = broadcast_if_small(changes.select(*LINE_KEY, "action"))
         incoming = with_time_and_month(changes.select(*ORDER_COLUMNS))
         vacated = changes.where("action = 'updated'").select("old_month")
         months = target.partitions_of(incoming.select(MONTH).union(vacated))
         kept = target.read(months, all_columns=True).join(actions, LINE_KEY, "left_anti")
-        target.rewrite(kept.unionByName(incoming, allowMissingColumns=True), months)
+        merged = kept.unionByName(target.arranged(incoming), allowMissingColumns=True)
+        target.rewrite(merged, months)
         step.rows, step.width = actions.count(), len(incoming.columns)
     return actions

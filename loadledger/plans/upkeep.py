@@ -56,7 +56,7 @@ def withdraw_files(
         unwanted = broadcast_if_small(_rows_only_in(files, feed))
         stored = dataset.read(dataset.partitions_of(unwanted.withColumn(MONTH, order_month())))
         still_there = join_null_safe(stored, unwanted, ORDER_COLUMNS, "left_semi")
-        losses = dict(still_there.groupBy(MONTH).count().collect())
+        losses = dataset.partitions_of(still_there)
         affected = dataset.read(losses, all_columns=True)
         dataset.rewrite(join_null_safe(affected, unwanted, ORDER_COLUMNS, "left_anti"), losses)
         step.rows, step.width = sum(losses.values()), len(affected.columns)

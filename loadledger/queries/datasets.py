@@ -49,7 +49,7 @@ RELOAD_DIFF_SQL = f"""
 
 def month_overwrite_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the feed, replace the months that were resent, and return the final dataset."""
-    dataset = order_dataset(spark, Sandbox(spark).path("cleansed"), "loaded_from")
+    dataset = order_dataset(spark, Sandbox(spark).path("cleansed"), "loaded_from string")
     for name in ("order_feed", "order_resends"):
         reloads.reload_months(dataset, read_table(spark, data_dir, name), name)
     return dataset.read().select(*ORDER_COLUMNS, MONTH, "loaded_from")

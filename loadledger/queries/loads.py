@@ -5,19 +5,29 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadledger import steps
+from loadledger.config import LoadConfig
 from loadledger.operators.joins import counts_side_by_side
 from loadledger.orders import MONTH
-from loadledger.plans.load import attempt_load, run_load
+from loadledger.plans.load import attempt_load
 from loadledger.queries import sql_parts as sql
 from loadledger.queries.sandbox import Sandbox
 from loadledger.reports.lookup import load_summaries, trail_of
 from loadledger.scratch import checkpoint
 from loadledger.session import map_concurrently
+from loadledger.sources.dataset import order_dataset
 from loadledger.sources.tables import read_table
 
 _DELIVERIES = ("order_feed", "order_resends")
 
 
+def _load(spark: SparkSession, config: LoadConfig) -> None:
+    """Run the load and raise its failure, unless it merely stopped for want of rows."""
+    for failure in attempt_load(spark, config).failures:
+        if failure.message not in (steps.NO_ROWS, steps.NO_ROWS_LEFT):
+            raise failure
+
+
 def load_figures_sql(table: str) -> str:
     """One row with what a load of ``table`` reads, finds and writes."""
     null_columns = ", ".join(
@@ -37,7 +47,7 @@ def load_figures_sql(table: str) -> str:
 def cleanse_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the order feed from CSV files and return the dataset that the load published."""
     sandbox = Sandbox(spark)
-    run_load(spark, sandbox.load_of(read_table(spark, data_dir, "order_feed"), "order_feed"))
+    _load(spark, sandbox.load_of(read_table(spark, data_dir, "order_feed"), "order_feed"))
     return sandbox.orders().read()
 
 
@@ -85,8 +95,9 @@ def complete_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark)
     feed = read_table(spark, data_dir, "order_feed")
     options = {"drop_nulls": "any", "exact_duplicates": True, "day_column": "order_date_only"}
-    run_load(spark, sandbox.load_of(feed, "order_feed", **options))
-    return sandbox.orders().read()
+    config = sandbox.load_of(feed, "order_feed", **options)
+    _load(spark, config)
+    return order_dataset(spark, config.cleansed_data_path, "order_date_only date").read()
 
 
 COMPLETE_ORDERS_JOB_SQL = f"""
@@ -98,9 +109,9 @@ def full_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed, then the resends over it, and count each month's rows after either run."""
     sandbox = Sandbox(spark)
     first, second = (sandbox.load_of(read_table(spark, data_dir, n), n) for n in _DELIVERIES)
-    run_load(spark, first)
+    _load(spark, first)
     before = checkpoint(sandbox.orders().row_counts("rows_before"))
-    run_load(spark, second)
+    _load(spark, second)
     return counts_side_by_side(before, sandbox.orders().row_counts("rows_after"), MONTH)
 
 
@@ -120,7 +131,7 @@ def concurrent_loads_job(spark: SparkSession, data_dir: str) -> DataFrame:
         sandbox.load_of(read_table(spark, data_dir, name), name, output=f"cleansed/{name}")
         for name in _DELIVERIES
     ]
-    map_concurrently(spark, partial(run_load, spark), configs)
+    map_concurrently(spark, partial(_load, spark), configs)
     return load_summaries(sandbox.audit_log()).select(
         F.col("process_name").alias("input_name"),
         "uuid",

@@ -6,6 +6,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadledger.session import map_concurrently
 from loadledger.sources.files import Storage, join_path, path_within
 
 
@@ -29,6 +30,12 @@ def restore_files(lines: DataFrame, root: str) -> None:
     write the content, each file as one stream; afterwards the files only get their names.
     """
     storage = Storage(lines.sparkSession)
+
+    def give_name(staged: tuple[str, str]) -> None:
+        name, folder = staged
+        (part,) = storage.part_files(folder)
+        storage.move(part, path_within(root, name))
+
     with storage.staging_folder(root) as staging:
         (
             lines.withColumn("folder", F.concat(F.lit("/"), "folder"))
@@ -39,10 +46,12 @@ def restore_files(lines: DataFrame, root: str) -> None:
             .partitionBy("folder", "file_name")
             .text(staging)
         )
-        for folder, staged_folder in _partitions(storage, staging):
-            for file_name, staged_file in _partitions(storage, staged_folder):
-                (part,) = storage.part_files(staged_file)
-                storage.move(part, path_within(root, folder + file_name))
+        staged_files = [
+            (folder + file_name, staged_file)
+            for folder, staged_folder in _partitions(storage, staging)
+            for file_name, staged_file in _partitions(storage, staged_folder)
+        ]
+        map_concurrently(lines.sparkSession, give_name, staged_files)
 
 
 def _partitions(storage: Storage, parent: str) -> Iterator[tuple[str, str]]:

@@ -1,5 +1,6 @@
 """A Parquet dataset with one subfolder per value of a partition column."""
 
+import secrets
 from collections.abc import Collection, Mapping
 from urllib.parse import unquote
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadledger import orders
-from loadledger.functions.columns import column, quote
+from loadledger.functions.columns import column
 from loadledger.scratch import observed
 from loadledger.sources.files import Storage, join_path, literal_path
 from loadledger.sources.journal import Journal
@@ -21,6 +22,7 @@ ROW_IN_FILE = "_row_in_file"
 FILE_NUMBER = "_file_number"
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
 
 
 class PartitionedDataset:
@@ -88,41 +90,53 @@ class PartitionedDataset:
         """The partitions that have a folder."""
         return list(self._folders())
 
-    def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The partitions to which ``rows`` belong."""
-        return [row[0] for row in rows.select(column(self.partition_column)).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> dict[Partition, int]:
+        """The partitions to which ``rows`` belong, each with its number of them."""
+        return dict(rows.groupBy(column(self.partition_column)).count().collect())
 
     def row_counts(self, name: str) -> DataFrame:
         """Each stored partition with its number of rows, in a column called ``name``."""
         return self.read().groupBy(column(self.partition_column)).agg(F.count("*").alias(name))
 
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """Shuffle ``rows`` so that each task holds few partitions and thus writes few files.
+
+        Adaptive execution splits large partitions and merges small ones, so a hot month is still
+        written by many tasks.
+        """
+        return rows.hint("rebalance", column(self.partition_column))
+
     def replace(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole dataset; return how many were written."""
-        return self._write(rows, "overwrite", partitionOverwriteMode="static")
+        """Make ``rows``, which must come from elsewhere, the whole dataset; return their number."""
+        return self._write(self.arranged(rows), "overwrite", partitionOverwriteMode="static")
 
     def replace_partitions(self, rows: DataFrame) -> int:
         """Replace the partitions that ``rows`` hold and leave the files of all others alone."""
         self.recover()
-        return self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        return self._write(self.arranged(rows), "overwrite", partitionOverwriteMode="dynamic")
 
     def append(self, rows: DataFrame) -> int:
-        """Add ``rows`` in new files; return how many were written."""
+        """Add ``rows`` in new files; return their number."""
         self.recover()
-        return self._write(rows, "append")
+        # Hadoop commits every finished task that it finds under a write's attempt number. With the
+        # default number, those of an append that was killed would be among them.
+        own_attempt = {_ATTEMPT_SETTING: str(secrets.randbits(31))}
+        return self._write(self.arranged(rows), "append", **own_attempt)
 
     def rewrite(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Make ``rows``, which may be read from this dataset, the content of ``partitions``.
 
         A stop at any point loses nothing: :meth:`recover` completes the change, so call that
-        before reading what is to be rewritten. If ``rows`` have a ``FILE_NUMBER`` column, each
-        partition gets at most one file per number.
+        before reading what is to be rewritten.
+
+        Rows that come straight from the dataset already lie by partition and are not shuffled, so
+        pass any others through :meth:`arranged`. If ``rows`` have a ``FILE_NUMBER`` column, they
+        are instead shuffled into at most one file per partition and number.
         """
-        if not partitions:
-            return
         if self._folders().keys() & set(partitions):
             self._journal.apply(self._overwrite, rows, list(partitions))
-        else:
-            self.replace_partitions(rows)
+        elif partitions:
+            self._swap_in(rows)
 
     def recover(self) -> None:
         """Complete a rewrite that an earlier run began."""
@@ -152,21 +166,20 @@ class PartitionedDataset:
 
     def _overwrite(self, rows: DataFrame, partitions: list[Partition]) -> None:
         emptied = set(partitions) - set(self.partitions_of(rows))
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        self._swap_in(rows)
         nothing = self._as_stored(rows).drop(self.partition_column).limit(0)
         for partition, folder in self._folders().items():
             if partition in emptied:
                 nothing.write.mode("overwrite").parquet(folder)
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
-        partition = column(self.partition_column)
+    def _swap_in(self, rows: DataFrame) -> None:
+        options = {"partitionOverwriteMode": "dynamic"}
         if FILE_NUMBER in rows.columns:
-            rows = rows.repartition(partition, FILE_NUMBER)
+            rows = rows.repartition(column(self.partition_column), FILE_NUMBER)
             options["maxRecordsPerFile"] = "0"
-        else:
-            # Adaptive execution splits large partitions and merges small ones, so neither a hot
-            # month nor many tasks times many months decide the size of the files.
-            rows = rows.hint("rebalance", partition)
+        self._write(rows, "overwrite", **options)
+
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
         counted, observation = observed(self._as_stored(rows), F.count("*"))
         writer = counted.write.mode(mode).options(**options)
         writer.partitionBy(self.partition_column).parquet(self.path)
@@ -177,7 +190,11 @@ class PartitionedDataset:
 
 
 def order_dataset(spark: SparkSession, path: str, *extra_columns: str) -> PartitionedDataset:
-    """Published orders by month. The files keep the header's names; code sees snake case."""
-    texts = ", ".join(f"{quote(name)} string" for name in (*orders.ORDER_COLUMNS, *extra_columns))
-    schema = f"{texts}, {orders.ORDER_TIME} timestamp_ltz, {orders.MONTH} string"
+    """Published orders by month. The files keep the header's names; code sees snake case.
+
+    ``extra_columns``, such as ``"day date"``, complete the schema of a dataset without files.
+    """
+    texts = [f"{name} string" for name in orders.ORDER_COLUMNS]
+    derived = [f"{orders.ORDER_TIME} timestamp_ltz", *extra_columns, f"{orders.MONTH} string"]
+    schema = ", ".join(texts + derived)
     return PartitionedDataset(spark, path, orders.MONTH, schema, orders.HEADER_OF)

@@ -68,7 +68,8 @@ class Storage:
     def make_folder(self, folder: str) -> None:
         """Create ``folder`` and its parents if they are absent."""
         system, located = self._locate(folder)
-        system.mkdirs(located)
+        if not system.mkdirs(located):
+            raise OSError(f"Could not create {folder}")
 
     def move(self, source: str, target: str) -> None:
         """Give a file a name that is not taken yet."""

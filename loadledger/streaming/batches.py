@@ -1,12 +1,13 @@
 """What the streaming jobs share: how they are started, and a table that batches merge into."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loadledger.operators.joins import split_by_keys
 from loadledger.sources.dataset import PartitionedDataset
 
 BUCKET = "bucket"
@@ -45,6 +46,7 @@ class MergedTable:
 
     Args:
         like: Any frame with the columns of a batch.
+        keys: The columns that make up the key.
         combine: Reduces rows to one per key and keeps their columns. Order and repeats of its
             input must not matter, which is what makes a replayed batch harmless.
         neighbourhood: A function of the key. Keys that agree in it share a bucket, and only the
@@ -56,10 +58,12 @@ class MergedTable:
         self,
         path: str,
         like: DataFrame,
+        keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         neighbourhood: Column,
         buckets: int,
     ):
+        self._keys = keys
         self._combine = combine
         self._bucket = F.pmod(F.xxhash64(neighbourhood), F.lit(buckets)).cast("string")
         schema = like.withColumn(BUCKET, self._bucket).schema
@@ -73,5 +77,8 @@ class MergedTable:
         """Combine ``batch`` with the stored rows of the buckets that it touches."""
         self._dataset.recover()
         buckets = self._dataset.partitions_of(batch.withColumn(BUCKET, self._bucket))
-        merged = self._combine(self._dataset.read(buckets).drop(BUCKET).unionByName(batch))
-        self._dataset.rewrite(merged.withColumn(BUCKET, self._bucket), buckets)
+        stored = self._dataset.read(buckets)
+        touched, untouched = split_by_keys(stored, batch, self._keys, sum(buckets.values()))
+        merged = self._combine(touched.drop(BUCKET).unionByName(batch))
+        arranged = self._dataset.arranged(merged.withColumn(BUCKET, self._bucket))
+        self._dataset.rewrite(untouched.unionByName(arranged), buckets)

@@ -11,7 +11,7 @@ from loadledger import steps
 from loadledger.functions.rows import has_null, is_empty
 from loadledger.functions.times import utc_clock
 from loadledger.orders import ORDER_COLUMNS, STANDARD_HEADER, order_time
-from loadledger.plans.reloads import APPEND_STEP, latest_lines, unpublished_rows
+from loadledger.plans.reloads import APPEND_STEP, LINE_KEY, latest_lines, unpublished_rows
 from loadledger.plans.trail import AuditTrail
 from loadledger.session import temporary_setting
 from loadledger.sources.audit_log import AuditLog
@@ -107,7 +107,7 @@ class CurrentLines:
     def __init__(self, feed: DataFrame, path: str, buckets: int = 1024):
         self._feed = feed.select(*ORDER_COLUMNS, "arrived_at")
         id_range = F.left("order_id", F.greatest(F.length("order_id") - 5, F.lit(1)))
-        self._table = MergedTable(path, self._feed, latest_lines, id_range, buckets)
+        self._table = MergedTable(path, self._feed, LINE_KEY, latest_lines, id_range, buckets)
 
     def start(self, settings: StreamSettings) -> StreamingQuery:
         """Start or resume merging. An older version that comes later never replaces a newer one."""

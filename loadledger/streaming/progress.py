@@ -56,7 +56,7 @@ class RunBoard:
     def __init__(self, step_log: DataFrame, error_log: DataFrame, path: str, buckets: int = 256):
         records = _as_progress(step_log, False).union(_as_progress(error_log, True))
         self._records = _with_status(records)
-        self._table = MergedTable(path, self._records, _combined, F.col("uuid"), buckets)
+        self._table = MergedTable(path, self._records, ["uuid"], _combined, F.col("uuid"), buckets)
 
     def start(self, settings: StreamSettings) -> StreamingQuery:
         """Start or resume following the logs."""

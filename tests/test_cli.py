@@ -40,6 +40,32 @@ def test_a_run_can_be_looked_up_from_a_later_session(spark, config, capsys):
     assert "Duplicate rows found: 1" in later.stdout
 
 
+def test_check_is_a_dry_run(spark, config, dataset, log, capsys):
+    assert main(["check", config], spark) == 1
+
+    printed = capsys.readouterr().out.splitlines()
+    assert printed == ["2 rows", "Null columns: Purchase Address", "Duplicate rows found: 1"]
+    assert not Path(dataset.path).exists()
+    assert not spark.catalog.tableExists(log.error_log.name)
+
+
+def test_reports_run_on_the_tables_that_a_load_wrote(spark, config, capsys):
+    main(["load", config], spark)
+    expected = {
+        "outcomes": "warned",
+        "row-loss": "true",
+        "finding-columns": "Purchase Address",
+        "error-signatures": "Duplicate rows found: #",
+        "step-durations": "cast order date",
+        "slowest-runs": "order load",
+    }
+
+    for name, text in expected.items():
+        capsys.readouterr()
+        assert main(["report", config, name], spark) == 0
+        assert text in capsys.readouterr().out
+
+
 def test_a_failed_load_has_a_failing_exit_status(spark, config, tmp_path, capsys):
     write_files(tmp_path / "raw", {"a.csv": ["Product,Order Date", "Fan,04/19/24 08:46"]})
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadledger import PartitionedDataset, StepFailed
+from loadledger.operators.joins import split_by_keys
 from loadledger.orders import MONTH, ORDER_COLUMNS, cleanse, with_time_and_month
 from loadledger.plans import publishing, reloads, upkeep
 from loadledger.queries import datasets
@@ -92,6 +93,28 @@ def test_appending_twice_adds_each_row_once(spark, published, log):
     assert rows_of(log.steps().orderBy("ts_start").select("record_insert")) == [(1,), (0,)]
 
 
+def test_a_small_batch_leaves_most_stored_rows_out_of_the_shuffle(spark):
+    stored, batch = spark.range(1000), spark.range(995, 1005)
+
+    touched, untouched = split_by_keys(stored, batch, ["id"], batch_rows=10)
+    whole, nothing = split_by_keys(stored, batch, ["id"], batch_rows=10**9)
+
+    assert [part.count() for part in (touched, untouched, whole, nothing)] == [5, 995, 1000, 0]
+    assert "Exchange hashpartitioning" not in physical_plan(untouched)
+    assert "Broadcast" not in physical_plan(whole)
+
+
+def test_files_of_a_killed_append_are_not_published_by_the_next(spark, published, log):
+    (finished,) = files_of(published, "2024-01")
+    stale = Path(published.path, "_temporary/0/task_20240101_0001_m_000000/report_month=2024-01")
+    stale.mkdir(parents=True)
+    (stale / "part-00000-stale.parquet").write_bytes(Path(published.path, finished).read_bytes())
+
+    reloads.append_new_rows(published, feed(spark, line("4", MARCH)), log)
+
+    assert [order_id for order_id, _ in ids_by_month(published)] == ["1", "2", "3", "4"]
+
+
 def test_a_merged_line_leaves_its_old_month(spark, published, log):
     untouched, vacated = files_of(published, "2024-02"), files_of(published, "2024-01")
     delivery = feed(spark, line("2", FEBRUARY), *(line(order_id, MARCH) for order_id in "134"))
