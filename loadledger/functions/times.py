@@ -41,7 +41,7 @@ def parse_utc(text: Column, pattern: str) -> Column:
 
 
 def _parse_by_position(text: Column, pattern: str) -> Column:
-    """Spark's general parser is slower, and throws and catches an exception for every bad value."""
+    """Spark's general parser is slow with a zone, and throws an exception for every bad value."""
 
     def field(name: str) -> Column:
         return F.substring(text, pattern.index(name) + 1, 2)

@@ -26,10 +26,6 @@ def _text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def _depth(uri: str) -> int:
-    return uri.replace(":///", ":/").count("/")
-
-
 def _file_name() -> Column:
     """The name of the file being read. Spark gives it as part of a URI, where ``+`` is literal."""
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
@@ -43,12 +39,11 @@ class CsvFolder:
         self._path = path
         self._options = {"header": "true", **(options or {})}
         self._storage = Storage(spark)
-        self._file_depth = _depth(self._storage.qualified(path).rstrip("/")) + 1
+        self._uri = self._storage.uri(path).rstrip("/")
 
     def header(self) -> list[str]:
         """The column names: the header of the first file, by name, that has one."""
-        uris = self._lines().inputFiles()
-        for path in sorted(unquote(uri) for uri in uris if _depth(uri) == self._file_depth):
+        for path in sorted(map(unquote, filter(self._is_own, self._lines().inputFiles()))):
             if names := self._spark.read.options(**self._options).csv(literal_path(path)).columns:
                 return names
         raise FileNotFoundError(f"No CSV file with a header in {self._path}")
@@ -113,7 +108,12 @@ class CsvFolder:
     def _lines(self) -> DataFrame:
         return self._spark.read.options(**_LISTING).text(self._existing())
 
+    def _is_own(self, file_uri: str) -> bool:
+        return file_uri.replace(":///", ":/").rpartition("/")[0] == self._uri
+
     def _own_files(self, scan: DataFrame) -> DataFrame:
-        """Leave out the files whose path goes on after the folder's own and one name."""
-        path = F.replace(F.col("_metadata.file_path"), F.lit(":///"), F.lit(":/"))
-        return scan.where(F.substring_index(path, "/", self._file_depth + 1) == path)
+        """Leave out subfolders. Spark repeats the test for each row, so it is kept cheap."""
+        if not scan.isStreaming and all(map(self._is_own, scan.inputFiles())):
+            return scan
+        folder_part = F.octet_length("_metadata.file_path") - F.octet_length("_metadata.file_name")
+        return scan.where(folder_part == len(f"{self._uri}/".encode()))

@@ -45,6 +45,10 @@ class Storage:
         system, located = self._locate(path)
         return system.makeQualified(located).toString()
 
+    def uri(self, path: str) -> str:
+        """``path`` as Spark reports it for the files it reads, with special characters encoded."""
+        return self._path(self.qualified(path)).toUri().toString()
+
     def contains(self, outer: str, inner: str) -> bool:
         """Whether ``inner`` is ``outer`` or lies below it."""
         return (self.qualified(inner) + "/").startswith(self.qualified(outer).rstrip("/") + "/")

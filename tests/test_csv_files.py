@@ -36,6 +36,15 @@ def test_the_first_file_by_name_gives_the_columns(spark, tmp_path):
     assert bag(rows) == {("1", "2", "a [1].csv"): 1, ("3", "4", "b.csv"): 99}
 
 
+@pytest.mark.parametrize("spelling", ["{}", "{}/", "file:{}", "file://{}", "{}/../é 100%+"])
+def test_a_folder_can_be_named_in_any_way(spark, tmp_path, spelling):
+    folder = write_files(tmp_path / "é 100%+", {"ü 1.csv": ["x", "1"], "a/b.csv": ["x", "2"]})
+
+    rows = CsvFolder(spark, spelling.format(folder)).read(lineage_column="file")
+
+    assert bag(rows) == {("1", "ü 1.csv"): 1}
+
+
 def test_drift_between_files_can_be_made_an_error(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": ["x,y", "1,2"], "b.csv": ["y,x", "3,4"]})
 
