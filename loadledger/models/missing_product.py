@@ -58,15 +58,18 @@ def suggest_products(feed: DataFrame, train_before: date) -> DataFrame:
     rows = first_arrivals(feed.where("price_each is not null")).withColumn(
         "quarter", _quarter(F.least(arrived, last_training_day))
     )
-    # Only training rows show their product here; the others just say what is asked.
-    known_product = F.when(is_training, F.col("product")).alias("product")
-    counts = checkpoint(rows.groupBy(*_SITUATION, known_product).count())
+    # One pass serves both sides: training rows collapse into counts and the others stay whole.
+    taught = F.when(is_training, F.col("product")).alias("product")
+    asked = F.when(~is_training, F.struct(*ORDER_COLUMNS)).alias("asked")
+    counts = checkpoint(rows.groupBy(*_SITUATION, taught, asked).count())
+    questions = counts.where("asked is not null")
     suggestions = (
-        counts.where("product is null")
+        questions.select(*_SITUATION)
+        .distinct()
         .select(*_SITUATION, _contexts())
-        .join(_commonest_products(counts.where("product is not null")), ["level", "context"])
+        .join(_commonest_products(counts.where("asked is null")), ["level", "context"])
         .groupBy(*_SITUATION)
         .agg(F.min_by("suggested_product", "level").alias("suggested_product"))
     )
-    asked = rows.where(~is_training).join(broadcast_if_small(suggestions), _SITUATION, "left")
-    return asked.select(*ORDER_COLUMNS, "suggested_product")
+    answers = questions.join(broadcast_if_small(suggestions), _SITUATION, "left")
+    return answers.select("asked.*", "suggested_product")

@@ -30,12 +30,13 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Compute the smaller side of a join now, and mark it for broadcast if its measured size fits.
 
     Adaptive execution learns such a size only after it has shuffled the large side too. A side
-    that is too large comes back unmarked. Both sides are then shuffled straight into the join,
+    that is too large is marked for a merge join. Both sides are then shuffled straight into it,
     which is the shape in which adaptive execution can split hot keys.
     """
     measured, observation = observed(df, F.sum(_row_bytes(df.schema)))
     side = checkpoint(measured)
-    return F.broadcast(side) if (observation.get["value"] or 0) <= MAX_BROADCAST_BYTES else side
+    fits = (observation.get["value"] or 0) <= MAX_BROADCAST_BYTES
+    return side.hint("broadcast" if fits else "merge")
 
 
 def join_null_safe(
@@ -81,7 +82,7 @@ def varies(value: Column) -> Column:
 
 
 def counts_side_by_side(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Two tables of counts per ``key`` as one, with 0 where a table lacks the key."""
+    """The counts of two tables summed per ``key``, with 0 where a table lacks the key."""
     both = left.unionByName(right, allowMissingColumns=True)
     return both.groupBy(column(key)).agg(
         *(F.coalesce(F.sum(column(n)), F.lit(0)).alias(n) for n in both.columns if n != key)

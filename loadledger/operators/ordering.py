@@ -78,17 +78,16 @@ def with_rank(df: DataFrame, keys: Sequence[str], order: str, name: str) -> Data
 
 
 def exact_percentiles(
-    df: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
+    histogram: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:
     """Per group, the value at place ``percent * n / 100``, taken upwards, among its n values.
 
-    It walks a histogram of the values, whereas Spark's ``percentile`` holds all of a group's
-    values in one task's memory. Nulls are left out.
+    ``histogram`` has one row for each group and non-null value, with that value's ``count``. It is
+    walked in slices, whereas Spark's ``percentile`` holds a group's values in one task's memory.
     """
-    histogram = df.where(F.col(value).isNotNull()).groupBy(*keys, value)
-    counted = histogram.agg(F.count("*").alias("_equal"))
-    placed = with_totals_before(counted, keys, [value], {"_smaller": F.col("_equal")})
-    sizes = broadcast_if_small(placed.groupBy(*keys).agg(F.sum("_equal").alias("_size")))
+    counted = histogram.select(*keys, value, "count")
+    placed = with_totals_before(counted, keys, [value], {"_smaller": F.col("count")})
+    sizes = broadcast_if_small(placed.groupBy(*keys).agg(F.sum("count").alias("_size")))
 
     def percentile(percent: int) -> Column:
         return F.max(F.when(100 * F.col("_smaller") < percent * F.col("_size"), F.col(value)))

@@ -48,6 +48,8 @@ def reload_months(dataset: PartitionedDataset, delivery: DataFrame, delivery_nam
 def unpublished_rows(dataset: PartitionedDataset, delivery: DataFrame) -> DataFrame:
     """The cleansed rows of ``delivery`` that the dataset lacks. Only their months are read."""
     dataset.recover()
+    if not dataset.partitions():
+        return cleanse(delivery)
     rows = delivery.select(*ORDER_COLUMNS)
     months = dataset.partitions_of(with_time_and_month(rows))
     alike, _ = split_by_keys(dataset.read(months), rows, ORDER_COLUMNS, sum(months.values()))

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadledger.operators.joins import counts_side_by_side
 from loadledger.plans import log_upkeep
 from loadledger.queries import sql_parts as sql
 from loadledger.queries.sandbox import Sandbox
 from loadledger.reports import lookup
+from loadledger.scratch import checkpoint
 from loadledger.sources.audit_log import TEXT_PROCESS_LOG, AuditLog
 from loadledger.sources.tables import read_table, table_path
 
@@ -67,14 +69,39 @@ def error_log_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 ERROR_LOG_MIGRATION_SQL = "SELECT * FROM error_logs"
 
 
+def _filled_log(sandbox: Sandbox, data_dir: str) -> AuditLog:
+    """Live audit tables that hold all the stored records unchanged."""
+    log = AuditLog(sandbox.spark, sandbox.audit, TEXT_PROCESS_LOG).ensure()
+    log.process_log.append(read_table(sandbox.spark, data_dir, "process_logs"))
+    log_upkeep.migrate_errors(read_table(sandbox.spark, data_dir, "error_logs"), log)
+    return log
+
+
+def process_log_reset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Empty a full process log, and count both logs' records before and after."""
+    log = _filled_log(Sandbox(spark), data_dir)
+
+    def counts(name: str) -> DataFrame:
+        records = lookup.both_logs(log.steps(), log.errors())
+        return records.groupBy("log_name").agg(F.count("*").alias(name))
+
+    before = checkpoint(counts("records_before"))
+    log.process_log.clear()
+    return counts_side_by_side(before, counts("records_after"), "log_name")
+
+
+PROCESS_LOG_RESET_SQL = """
+    SELECT log_name, count(*) AS records_before,
+           count(*) FILTER (log_name = 'error') AS records_after
+    FROM (SELECT 'process' AS log_name FROM process_logs UNION ALL SELECT 'error' FROM error_logs)
+    GROUP BY log_name"""
+
+
 def audit_log_archive(spark: SparkSession, data_dir: str, cutoff: str = "2024-01-01") -> DataFrame:
     """Archive the runs that ended before ``cutoff``; count the four tables' records by month."""
-    tables = Sandbox(spark).audit
-    live = AuditLog(spark, tables, TEXT_PROCESS_LOG).ensure()
-    archive = AuditLog(spark, tables.for_archive(), TEXT_PROCESS_LOG)
-    live.process_log.append(read_table(spark, data_dir, "process_logs"))
-    log_upkeep.migrate_errors(read_table(spark, data_dir, "error_logs"), live)
-
+    sandbox = Sandbox(spark)
+    live = _filled_log(sandbox, data_dir)
+    archive = AuditLog(spark, sandbox.audit.for_archive(), TEXT_PROCESS_LOG)
     log_upkeep.archive_old_runs(live, archive, cutoff)
 
     kept, moved = (

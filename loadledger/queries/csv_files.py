@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadledger.orders import ORDER_COLUMNS, ORDER_TIME, STANDARD_HEADER
+from loadledger.config import LoadConfig
+from loadledger.orders import MONTH, ORDER_COLUMNS, ORDER_TIME, STANDARD_HEADER
 from loadledger.plans.publishing import publish_by_header_name
 from loadledger.queries import sql_parts as sql
 from loadledger.queries.sandbox import Sandbox
 from loadledger.reports import raw_files
 from loadledger.sources.csv_export import restore_files
 from loadledger.sources.csv_folder import CsvFolder
+from loadledger.sources.dataset import order_dataset
 from loadledger.sources.files import Storage
 from loadledger.sources.tables import read_table
 
@@ -37,6 +39,23 @@ CSV_FOLDER_SCAN_SQL = f"""
     FROM {sql.CSV_LINES} WHERE folder = 'raw/webshop/' AND NOT is_header"""
 
 
+def traced_orders_job(
+    spark: SparkSession, data_dir: str, folder: str = "raw/webshop/"
+) -> DataFrame:
+    """Run the load on a folder with lineage on: each published row names its first file."""
+    sandbox = Sandbox(spark)
+    _restored_folder(sandbox, data_dir, folder)
+    config = sandbox.confine(LoadConfig(folder, "cleansed", lineage_column="source_file"))
+    sandbox.load(config)
+    published = order_dataset(spark, config.cleansed_data_path, "source_file string").read()
+    return published.select(*ORDER_COLUMNS, "source_file", MONTH)
+
+
+TRACED_ORDERS_JOB_SQL = f"""
+    SELECT {sql.SIX}, min(source_file) AS source_file, {sql.ORDER_MONTH} AS report_month
+    FROM ({CSV_FOLDER_SCAN_SQL}) GROUP BY {sql.SIX}"""
+
+
 def load_by_header_name(
     spark: SparkSession, data_dir: str, folder: str = "raw/reseller/"
 ) -> DataFrame:

@@ -1,15 +1,10 @@
 """The audited load, run on stored order deliveries."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadledger import steps
-from loadledger.config import LoadConfig
 from loadledger.operators.joins import counts_side_by_side
 from loadledger.orders import MONTH
-from loadledger.plans.load import attempt_load
 from loadledger.queries import sql_parts as sql
 from loadledger.queries.sandbox import Sandbox
 from loadledger.reports.lookup import load_summaries, trail_of
@@ -21,13 +16,6 @@ from loadledger.sources.tables import read_table
 _DELIVERIES = ("order_feed", "order_resends")
 
 
-def _load(spark: SparkSession, config: LoadConfig) -> None:
-    """Run the load and raise its failure, unless it merely stopped for want of rows."""
-    for failure in attempt_load(spark, config).failures:
-        if failure.message not in (steps.NO_ROWS, steps.NO_ROWS_LEFT):
-            raise failure
-
-
 def load_figures_sql(table: str) -> str:
     """One row with what a load of ``table`` reads, finds and writes."""
     null_columns = ", ".join(
@@ -47,7 +35,7 @@ def load_figures_sql(table: str) -> str:
 def cleanse_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the order feed from CSV files and return the dataset that the load published."""
     sandbox = Sandbox(spark)
-    _load(spark, sandbox.load_of(read_table(spark, data_dir, "order_feed"), "order_feed"))
+    sandbox.load(sandbox.config_for(read_table(spark, data_dir, "order_feed"), "order_feed"))
     return sandbox.orders().read()
 
 
@@ -57,8 +45,8 @@ CLEANSE_ORDERS_JOB_SQL = f"SELECT * FROM {sql.cleansed(sql.through_csv('order_fe
 def cleanse_orders_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the order feed and return the record that each step left in the audit tables."""
     sandbox = Sandbox(spark)
-    config = sandbox.load_of(read_table(spark, data_dir, "order_feed"), "order_feed")
-    run = attempt_load(spark, config)
+    config = sandbox.config_for(read_table(spark, data_dir, "order_feed"), "order_feed")
+    run = sandbox.load(config)
     return trail_of(sandbox.audit_log(), [run.run_id]).select(
         "step_no",
         "uuid",
@@ -95,8 +83,8 @@ def complete_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark)
     feed = read_table(spark, data_dir, "order_feed")
     options = {"drop_nulls": "any", "exact_duplicates": True, "day_column": "order_date_only"}
-    config = sandbox.load_of(feed, "order_feed", **options)
-    _load(spark, config)
+    config = sandbox.config_for(feed, "order_feed", **options)
+    sandbox.load(config)
     return order_dataset(spark, config.cleansed_data_path, "order_date_only date").read()
 
 
@@ -108,10 +96,10 @@ COMPLETE_ORDERS_JOB_SQL = f"""
 def full_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed, then the resends over it, and count each month's rows after either run."""
     sandbox = Sandbox(spark)
-    first, second = (sandbox.load_of(read_table(spark, data_dir, n), n) for n in _DELIVERIES)
-    _load(spark, first)
+    first, second = (sandbox.config_for(read_table(spark, data_dir, n), n) for n in _DELIVERIES)
+    sandbox.load(first)
     before = checkpoint(sandbox.orders().row_counts("rows_before"))
-    _load(spark, second)
+    sandbox.load(second)
     return counts_side_by_side(before, sandbox.orders().row_counts("rows_after"), MONTH)
 
 
@@ -128,10 +116,10 @@ def concurrent_loads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed and the resends at the same time, and sum up both from their shared logs."""
     sandbox = Sandbox(spark)
     configs = [
-        sandbox.load_of(read_table(spark, data_dir, name), name, output=f"cleansed/{name}")
+        sandbox.config_for(read_table(spark, data_dir, name), name, output=f"cleansed/{name}")
         for name in _DELIVERIES
     ]
-    map_concurrently(spark, partial(_load, spark), configs)
+    map_concurrently(spark, sandbox.load, configs)
     return load_summaries(sandbox.audit_log()).select(
         F.col("process_name").alias("input_name"),
         "uuid",

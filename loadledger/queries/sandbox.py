@@ -6,9 +6,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadledger import scratch
+from loadledger import scratch, steps
 from loadledger.config import AuditSettings, LoadConfig
 from loadledger.orders import ORDER_COLUMNS, STANDARD_HEADER, cleanse
+from loadledger.plans.load import LoadResult, attempt_load
 from loadledger.sources.audit_log import AuditLog
 from loadledger.sources.csv_export import export_csv
 from loadledger.sources.dataset import PartitionedDataset, order_dataset
@@ -60,13 +61,22 @@ class Sandbox:
         export_csv(feed.select(*ORDER_COLUMNS).toDF(*STANDARD_HEADER), folder, rows_per_file)
         return folder
 
-    def load_of(
+    def config_for(
         self, feed: DataFrame, name: str, output: str = "cleansed", **options: Any
     ) -> LoadConfig:
         """Deliver ``feed`` and return the settings that load it into ``output``."""
         self.deliver(feed, f"raw/{name}")
         return self.confine(LoadConfig(f"raw/{name}", output, process_name=name, **options))
 
+    def load(self, config: LoadConfig) -> LoadResult:
+        """Run a load and raise its failure, unless there was merely nothing to load."""
+        result = attempt_load(self.spark, config)
+        for failure in result.failures:
+            no_files = isinstance(failure.__cause__, FileNotFoundError)
+            if not no_files and failure.message not in (steps.NO_ROWS, steps.NO_ROWS_LEFT):
+                raise failure
+        return result
+
     def _confined_audit(self, audit: AuditSettings) -> AuditSettings:
         database = f"{audit.database_name}_{self._suffix}"
         return replace(audit, database_name=database, warehouse_location=self.path("warehouse"))

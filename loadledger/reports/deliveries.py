@@ -3,7 +3,7 @@
 ``feed`` has the six order columns, the ``source_file`` of each row and when it ``arrived_at``.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.functions.numbers import whole_number
@@ -15,6 +15,7 @@ from loadledger.operators.joins import (
     counts_side_by_side,
     join_null_safe,
     rows_of_groups,
+    varies,
 )
 from loadledger.operators.ordering import with_previous_row
 from loadledger.orders import (
@@ -39,34 +40,31 @@ def file_scorecard(feed: DataFrame) -> DataFrame:
     """Per file: its empty, header, incomplete and undated rows, and the rows that it repeats.
 
     ``surplus_rows`` are repeats within the file. ``seen_earlier`` counts its distinct rows that a
-    file that arrived before it holds too, which is all of them but those it was first to bring.
+    file that arrived before it holds too. Only rows that occur twice bear on either, so only they
+    are compared by value.
     """
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")))
-
-    rows = feed.groupBy(*ORDER_COLUMNS, "source_file").count()
-    counts = rows.groupBy("source_file").agg(
-        F.sum("count").alias("row_count"),
-        rows_where(is_empty(ORDER_COLUMNS)).alias("empty_rows"),
-        rows_where(is_header_row()).alias("header_rows"),
-        rows_where(has_null(ORDER_COLUMNS)).alias("rows_with_null"),
-        rows_where(has_bad_date()).alias("bad_dates"),
-        F.sum(F.col("count") - 1).alias("surplus_rows"),
+    files = checkpoint(
+        feed.groupBy("source_file").agg(
+            F.min("arrived_at").alias("file_arrival"),
+            F.count("*").alias("row_count"),
+            F.count_if(is_empty(ORDER_COLUMNS)).alias("empty_rows"),
+            F.count_if(is_header_row()).alias("header_rows"),
+            F.count_if(has_null(ORDER_COLUMNS)).alias("rows_with_null"),
+            F.count_if(has_bad_date()).alias("bad_dates"),
+        )
     )
-    arrivals = feed.groupBy("source_file").agg(F.min("arrived_at").alias("file_arrival"))
-    firsts = (
-        feed.join(broadcast_if_small(arrivals), "source_file")
+    repeated = rows_of_groups(feed, row_hash(ORDER_COLUMNS), F.count("*") > 1)
+    copies = checkpoint(repeated.groupBy(*ORDER_COLUMNS, "source_file").count())
+    held = copies.select("source_file", F.col("count") - 1, F.lit(1))
+    brought_first = (
+        copies.join(broadcast_if_small(files["source_file", "file_arrival"]), "source_file")
         .groupBy(*ORDER_COLUMNS)
-        .agg(F.min(F.struct("file_arrival", "source_file"))["source_file"].alias("source_file"))
-        .groupBy("source_file")
-        .agg(F.count("*").alias("brought_first"))
-    )
-    return (
-        counts_side_by_side(counts, firsts, "source_file")
-        .withColumn("seen_earlier", F.expr("row_count - surplus_rows - brought_first"))
-        .drop("brought_first")
+        .agg(F.min(F.struct("file_arrival", "source_file")).alias("first"))
+        .select("first.source_file", F.lit(0), F.lit(-1))
     )
+    # Every file that holds a row has seen it earlier, but for the one that brought it first.
+    repeats = held.union(brought_first).toDF("source_file", "surplus_rows", "seen_earlier")
+    return counts_side_by_side(files.drop("file_arrival"), repeats, "source_file")
 
 
 def redelivered_files(feed: DataFrame) -> DataFrame:
@@ -106,13 +104,10 @@ def overlapping_file_groups(feed: DataFrame) -> DataFrame:
     groups as all pairs would. Empty rows and header lines link nothing.
     """
     lines = feed.where(names_an_order()).select(*ORDER_COLUMNS, "source_file")
-    shared = (
-        lines.groupBy(*ORDER_COLUMNS)
-        .agg(F.min("source_file").alias("first_file"), F.max("source_file").alias("last_file"))
-        .where("first_file != last_file")
-        .drop("last_file")
-    )
-    links = join_null_safe(lines, broadcast_if_small(shared), ORDER_COLUMNS)
+    in_several = rows_of_groups(lines, row_hash(ORDER_COLUMNS), varies(F.xxhash64("source_file")))
+    shared = checkpoint(in_several.distinct())
+    firsts = shared.groupBy(*ORDER_COLUMNS).agg(F.min("source_file").alias("first_file"))
+    links = join_null_safe(shared, broadcast_if_small(firsts), ORDER_COLUMNS)
     files = with_component(
         feed.select("source_file").distinct(), "source_file", links["source_file", "first_file"]
     )

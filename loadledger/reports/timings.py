@@ -9,6 +9,7 @@ from loadledger.functions.times import MICROS_PER_SECOND
 from loadledger.operators import sketches
 from loadledger.operators.ordering import exact_percentiles, with_totals_before
 from loadledger.reports.runs import with_readable_times
+from loadledger.scratch import checkpoint
 
 
 def _timed(step_log: DataFrame) -> DataFrame:
@@ -19,16 +20,22 @@ def step_duration_stats(step_log: DataFrame) -> DataFrame:
     """Each step's exact durations and throughput per month. Equal records count once."""
     keys = ["sub_process_name", "log_month"]
     records = _timed(step_log).distinct().withColumn("log_month", F.substring("ts_start", 1, 7))
-    seconds, rows = F.col("duration_seconds"), F.col("record_insert")
-    measured = rows.isNotNull() & (seconds > 0)
-    totals = records.groupBy(*keys).agg(
-        F.count("*").alias("record_count"),
-        F.avg(seconds).alias("mean_seconds"),
+    seconds, count = F.col("duration_seconds"), F.col("count")
+    rows = F.when(seconds > 0, F.col("record_insert"))
+    histogram = checkpoint(
+        records.groupBy(*keys, seconds).agg(
+            F.count("*").alias("count"), F.sum(rows).alias("rows"), F.count(rows).alias("measured")
+        )
+    )
+    totals = histogram.groupBy(*keys).agg(
+        F.sum(count).alias("record_count"),
+        (F.sum(seconds * count) / F.sum(count)).alias("mean_seconds"),
         F.max(seconds).alias("max_seconds"),
-        (F.sum(F.when(measured, rows)) / F.sum(F.when(measured, seconds))).alias("rows_per_second"),
+        F.try_divide(F.sum("rows"), F.sum(seconds * F.col("measured"))).alias("rows_per_second"),
     )
     percents = {"p50_seconds": 50, "p95_seconds": 95}
-    return totals.join(exact_percentiles(records, keys, "duration_seconds", percents), keys).select(
+    percentiles = exact_percentiles(histogram, keys, "duration_seconds", percents)
+    return totals.join(percentiles, keys).select(
         *keys, "record_count", "mean_seconds", *percents, "max_seconds", "rows_per_second"
     )
 

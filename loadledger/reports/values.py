@@ -103,8 +103,9 @@ def conflicting_orders(feed: DataFrame) -> DataFrame:
 def price_outliers(feed: DataFrame, factor: int = 5) -> DataFrame:
     """The distinct rows whose price is more than ``factor`` times off their product's median."""
     price, median = numbers.price(F.col("price_each")), F.col("median_price")
-    prices = distinct_orders(feed.where("product is not null")).withColumn("price", price)
-    medians = exact_percentiles(prices, ["product"], "price", {"median_price": 50})
+    prices = distinct_orders(feed).groupBy("product", price.alias("price")).count()
+    known = prices.where("product is not null and price is not null")
+    medians = exact_percentiles(known, ["product"], "price", {"median_price": 50})
     direction = F.when(price > median, "high").otherwise("low").alias("direction")
     return (
         feed.join(broadcast_if_small(medians), "product")

@@ -63,7 +63,9 @@ def test_exact_percentiles(table):
         for key, values in groups.items()
     }
 
-    assert set(rows_of(ordering.exact_percentiles(table, ["k"], "v", percents))) == expected
+    found = ordering.exact_percentiles(table.groupBy("k", "v").count(), ["k"], "v", percents)
+
+    assert set(rows_of(found)) == expected
 
 
 @pytest.mark.parametrize(("length", "is_broadcast"), [(10, True), (10_000, False)])
