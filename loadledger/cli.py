@@ -54,8 +54,16 @@ def available_queries() -> dict[str, Query]:
     return found
 
 
+def _settings_file(path: str) -> LoadConfig:
+    """Read settings while the arguments are parsed, so that a mistake shows before Spark starts."""
+    try:
+        return LoadConfig.from_file(path)
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"{path}: {error}") from error
+
+
 def _audit_log(spark: SparkSession, args: argparse.Namespace) -> AuditLog:
-    return AuditLog(spark, LoadConfig.from_file(args.config).audit).ensure()
+    return AuditLog(spark, args.config.audit)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -67,7 +75,7 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the load for each settings file. Exits with 1 if a step of any run failed."""
-    configs = [LoadConfig.from_file(path) for path in args.configs]
+    configs = args.config
     if args.continue_on_error:
         configs = [replace(config, continue_on_error=True) for config in configs]
     results = run_loads(spark, configs, reset_process_logs=args.reset_process_log)
@@ -80,7 +88,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     """Print what the load would find, without writing or logging. Exits with 1 on a finding."""
-    config = LoadConfig.from_file(args.config)
+    config = args.config
     rows = CsvFolder(spark, config.raw_data_path, config.csv_options).read()
     profile = quality.profile(rows, exact=config.exact_duplicates).first()
     findings = [
@@ -94,7 +102,7 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the new rows of order files with the standard header as they land."""
-    config = LoadConfig.from_file(args.config)
+    config = args.config
     start_load(
         CsvFolder(spark, config.raw_data_path, config.csv_options),
         order_dataset(spark, config.cleansed_data_path),
@@ -123,14 +131,14 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the published months' small files as a few large ones."""
-    config = LoadConfig.from_file(args.config)
+    config = args.config
     dataset = PartitionedDataset(spark, config.cleansed_data_path, config.month_column)
     compact(dataset, args.rows_per_file)
 
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Move old runs from the audit tables to archive tables next to them."""
-    archive = AuditLog(spark, LoadConfig.from_file(args.config).audit.for_archive())
+    archive = AuditLog(spark, args.config.audit.for_archive())
     archive_old_runs(_audit_log(spark, args), archive, args.before)
 
 
@@ -144,15 +152,15 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--log-file", help="also write progress and findings to this text file")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(run: Callable, takes_config: bool = True) -> argparse.ArgumentParser:
+    def add(run: Callable, takes_config: bool = True, **config_options) -> argparse.ArgumentParser:
         command = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         if takes_config:
-            command.add_argument("config", help="the load's settings, as YAML or JSON")
+            about = "a load's settings, as a YAML or JSON file"
+            command.add_argument("config", type=_settings_file, help=about, **config_options)
         return command
 
-    load = add(_load, takes_config=False)
-    load.add_argument("configs", nargs="+", metavar="config", help="settings, as YAML or JSON")
+    load = add(_load, nargs="+")
     load.add_argument("--continue-on-error", action="store_true", help="go on after failed steps")
     load.add_argument("--reset-process-log", action="store_true", help="first empty that log")
 

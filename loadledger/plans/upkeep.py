@@ -1,6 +1,9 @@
 """Upkeep of a published dataset: withdrawing bad deliveries, compacting, and proving it right."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadledger import steps
@@ -19,8 +22,6 @@ RECONCILE_STEP = "reconcile months"
 WITHDRAWN_FINDING = "Withdrawn file: "
 UNBALANCED_FINDING = "Months that do not balance: "
 
-_FILES_NEEDED = "_files_needed"
-
 
 def badly_exported_files(feed: DataFrame) -> DataFrame:
     """The ``source_file`` values of which more than half the rows have a null."""
@@ -71,24 +72,30 @@ def folder_sizes(dataset: PartitionedDataset) -> DataFrame:
     )
 
 
+def file_number(group: Column, files_per_group: Mapping[str | None, int], origin: Column) -> Column:
+    """Deal rows out to files numbered from 0, giving each group that many numbers of its own.
+
+    Rows are dealt by their ``origin``, not by value, so even a mass of equal rows spreads evenly.
+    """
+    names, counts = [name or "" for name in files_per_group], list(files_per_group.values())
+    place = F.array_position(F.lit(names), F.coalesce(group, F.lit(""))).cast("int")
+    first = F.element_at(F.lit([0, *accumulate(counts)]), place)
+    return first + F.pmod(F.hash(origin), F.element_at(F.lit(counts), place))
+
+
 def compact(dataset: PartitionedDataset, rows_per_file: int = 500_000) -> DataFrame:
     """Rewrite the partitions that have more files than their rows need; return the sizes before.
 
-    A large partition is written by as many tasks as it gets files. Rows are dealt out by where
-    they lay, not by value, so even a mass of equal rows spreads evenly.
+    Each new file is written by a task of its own, so a large partition takes many.
     """
     dataset.recover()
+    partition = column(dataset.partition_column)
     before = checkpoint(folder_sizes(dataset))
     needed = F.ceil(F.col("rows") / rows_per_file)
-    crowded = before.where(F.col("files") > needed).select(
-        column(dataset.partition_column), needed.alias(_FILES_NEEDED)
-    )
-    partitions = dataset.partitions_of(crowded)
-    rows = dataset.read(partitions, all_columns=True, with_origin=True)
-    sized = join_null_safe(rows, broadcast_if_small(crowded), [dataset.partition_column])
-    number = F.pmod(F.xxhash64(FILE_PATH, ROW_IN_FILE), F.col(_FILES_NEEDED))
-    dealt = sized.withColumn(FILE_NUMBER, number).drop(FILE_PATH, ROW_IN_FILE, _FILES_NEEDED)
-    dataset.rewrite(dealt, partitions)
+    if crowded := dict(before.where(F.col("files") > needed).select(partition, needed).collect()):
+        rows = dataset.read(crowded, all_columns=True, with_origin=True)
+        number = file_number(partition, crowded, F.struct(FILE_PATH, ROW_IN_FILE))
+        dataset.rewrite(rows.withColumn(FILE_NUMBER, number).drop(FILE_PATH, ROW_IN_FILE), crowded)
     return before
 
 

@@ -1,12 +1,10 @@
 """Publishing orders by month, changing what is published, and reading it back."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadledger.functions.times import month_number
 from loadledger.operators.joins import counts_side_by_side
 from loadledger.orders import HEADER_OF, MONTH, ORDER_COLUMNS, has_bad_date, order_month
 from loadledger.plans import publishing, reloads, upkeep
@@ -183,17 +181,14 @@ WITHDRAW_BAD_FILES_SQL = f"""
 
 def _store_by_arrival(feed: DataFrame, path: str) -> None:
     """Leave the files that monthly appends would: each arrival month has write tasks of its own."""
-    arrival = month_number(F.col("arrived_at").cast("date"))
-    loads = feed.groupBy(arrival).agg(F.ceil(F.count("*") / _ROWS_PER_LOAD_TASK)).collect()
-    if not loads:
+    arrival = F.trunc(F.col("arrived_at").cast("date"), "month").cast("string")
+    tasks = dict(feed.groupBy(arrival).agg(F.ceil(F.count("*") / _ROWS_PER_LOAD_TASK)).collect())
+    if not tasks:
         return
-    months, task_counts = map(list, zip(*loads))
-    load = F.array_position(F.lit(months), arrival).cast("int")
-    first_task = F.element_at(F.lit([0, *accumulate(task_counts)]), load)
-    spread = F.hash("_metadata.file_path", "_metadata.row_index")
-    task = first_task + F.pmod(spread, F.element_at(F.lit(task_counts), load))
-    rows = feed.select(*ORDER_COLUMNS, order_month().alias(MONTH), task.alias("task"))
-    placed = rows.repartitionById(sum(task_counts), "task").drop("task")
+    origin = F.struct("_metadata.file_path", "_metadata.row_index")
+    task = upkeep.file_number(arrival, tasks, origin).alias("task")
+    rows = feed.select(*ORDER_COLUMNS, order_month().alias(MONTH), task)
+    placed = rows.repartitionById(sum(tasks.values()), "task").drop("task")
     placed.withColumnsRenamed(HEADER_OF).write.partitionBy(MONTH).parquet(path)
 
 

@@ -47,16 +47,22 @@ class LogTable:
     def __init__(self, spark: SparkSession, settings: AuditSettings, table: str, schema: str):
         self._spark = spark
         self._storage = Storage(spark)
-        self._settings = settings
-        self._table = table
+        self._format = settings.table_format
         self._schema = schema
         self._database = f"{quote(settings.catalog_name)}.{quote(settings.database_name)}"
         self.name = f"{self._database}.{quote(table)}"
+        self._database_home = self._home = None
+        if settings.warehouse_location:
+            warehouse = self._storage.qualified(settings.warehouse_location)
+            self._database_home = join_path(warehouse, settings.database_name)
+            self._home = join_path(self._database_home, table)
 
     def ensure(self) -> "LogTable":
         """Create the table if it is absent. Records already in its folder are kept."""
         if not self._spark.catalog.tableExists(self.name):
-            self._register(f"({self._schema})", self._warehouse_folder(self._table))
+            if self._home:
+                self._storage.make_folder(self._home)
+            self._register(f"({self._schema})", self._home)
         return self
 
     def attach(self, path: str) -> "LogTable":
@@ -65,7 +71,13 @@ class LogTable:
         return self
 
     def read(self) -> DataFrame:
-        """All records, including those that other runs have added since the last read."""
+        """All records, including those that other runs have added since the last read.
+
+        A table that an earlier session left in the warehouse folder is found there, even if the
+        catalog has forgotten it.
+        """
+        if self._home and self._storage.exists(self._home):
+            self.ensure()
         self._spark.catalog.refreshTable(self.name)
         return self._spark.table(self.name)
 
@@ -123,18 +135,11 @@ class LogTable:
     def _journal(self) -> Journal:
         return Journal(self._spark, f"{self._folder}.journal")
 
-    def _warehouse_folder(self, *parts: str) -> str | None:
-        if not self._settings.warehouse_location:
-            return None
-        folder = join_path(self._settings.warehouse_location, self._settings.database_name, *parts)
-        self._storage.make_folder(folder)
-        return self._storage.qualified(folder)
-
     def _register(self, column_list: str, location: str | None) -> None:
         database = f"CREATE DATABASE IF NOT EXISTS {self._database}"
         table = f"CREATE TABLE IF NOT EXISTS {self.name} {column_list}"
-        _create(self._spark, database, self._warehouse_folder())
-        _create(self._spark, f"{table} USING {quote(self._settings.table_format)}", location)
+        _create(self._spark, database, self._database_home)
+        _create(self._spark, f"{table} USING {quote(self._format)}", location)
 
     def _fitted(self, records: DataFrame) -> DataFrame:
         schema = self._spark.table(self.name).schema

@@ -131,7 +131,7 @@ class PartitionedDataset:
 
         Rows that come straight from the dataset already lie by partition and are not shuffled, so
         pass any others through :meth:`arranged`. If ``rows`` have a ``FILE_NUMBER`` column, they
-        are instead shuffled into at most one file per partition and number.
+        are instead shuffled into one task, and so one file, per number.
         """
         if self._folders().keys() & set(partitions):
             self._journal.apply(self._overwrite, rows, list(partitions))
@@ -175,7 +175,8 @@ class PartitionedDataset:
     def _swap_in(self, rows: DataFrame) -> None:
         options = {"partitionOverwriteMode": "dynamic"}
         if FILE_NUMBER in rows.columns:
-            rows = rows.repartition(column(self.partition_column), FILE_NUMBER)
+            last_number = rows.agg(F.max(FILE_NUMBER)).first()[0] or 0
+            rows = rows.repartitionById(last_number + 1, FILE_NUMBER)
             options["maxRecordsPerFile"] = "0"
         self._write(rows, "overwrite", **options)
 

@@ -59,6 +59,14 @@ def test_lookups_are_oldest_first_and_take_any_run_id(spark, audit, log):
     assert "EqualTo(uuid,other)" in physical_plan(lookup.step_history(log, "other"))
 
 
+def test_tables_that_the_catalog_forgot_are_found_by_name(spark, audit, log):
+    record_run(log, "run")
+    for table in (log.process_log, log.error_log):
+        spark.sql(f"DROP TABLE {table.name}")
+
+    assert lookup.look_up_run(spark, audit, "run").count() == 6
+
+
 def test_reports_take_the_live_tables(log):
     record_run(log, "run", ["check null_columns", "write parquet"])
 

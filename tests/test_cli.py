@@ -40,6 +40,15 @@ def test_a_run_can_be_looked_up_from_a_later_session(spark, config, capsys):
     assert "Duplicate rows found: 1" in later.stdout
 
 
+def test_bad_settings_are_refused_before_anything_runs(tmp_path, capsys):
+    (tmp_path / "load.json").write_text('{"raw_path": "in"}')
+
+    with pytest.raises(SystemExit):
+        main(["load", str(tmp_path / "load.json")])
+
+    assert "Unknown settings: raw_path" in capsys.readouterr().err
+
+
 def test_check_is_a_dry_run(spark, config, dataset, log, capsys):
     assert main(["check", config], spark) == 1
 

@@ -204,7 +204,7 @@ def test_compaction_keeps_every_row_and_column(fragmented, many_tasks):
     upkeep.compact(fragmented, rows_per_file=40)
 
     assert everything(fragmented) == before
-    assert len(files_of(fragmented, "2024-01")) in (2, 3)
+    assert len(files_of(fragmented, "2024-01")) == 3
     assert len(files_of(fragmented, "__HIVE_DEFAULT_PARTITION__")) == 1
     assert february <= compacted == data_files(fragmented.path)
     assert not list(Path(fragmented.path, "_journal").iterdir())
