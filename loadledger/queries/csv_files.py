@@ -7,11 +7,10 @@ from loadledger.config import LoadConfig
 from loadledger.orders import MONTH, ORDER_COLUMNS, ORDER_TIME, STANDARD_HEADER
 from loadledger.plans.publishing import publish_by_header_name
 from loadledger.queries import sql_parts as sql
-from loadledger.queries.sandbox import Sandbox
+from loadledger.queries.sandbox import OUTPUT, Sandbox
 from loadledger.reports import raw_files
 from loadledger.sources.csv_export import restore_files
 from loadledger.sources.csv_folder import CsvFolder
-from loadledger.sources.dataset import order_dataset
 from loadledger.sources.files import Storage
 from loadledger.sources.tables import read_table
 
@@ -45,9 +44,8 @@ def traced_orders_job(
     """Run the load on a folder with lineage on: each published row names its first file."""
     sandbox = Sandbox(spark)
     _restored_folder(sandbox, data_dir, folder)
-    config = sandbox.confine(LoadConfig(folder, "cleansed", lineage_column="source_file"))
-    sandbox.load(config)
-    published = order_dataset(spark, config.cleansed_data_path, "source_file string").read()
+    sandbox.load(sandbox.confine(LoadConfig(folder, OUTPUT, lineage_column="source_file")))
+    published = sandbox.orders("source_file string").read()
     return published.select(*ORDER_COLUMNS, "source_file", MONTH)
 
 

@@ -11,7 +11,6 @@ from loadledger.plans import publishing, reloads, upkeep
 from loadledger.queries import sql_parts as sql
 from loadledger.queries.sandbox import Sandbox
 from loadledger.scratch import checkpoint
-from loadledger.sources.dataset import order_dataset
 from loadledger.sources.tables import read_table
 
 _ROWS_PER_LOAD_TASK = 1_000_000
@@ -47,7 +46,7 @@ RELOAD_DIFF_SQL = f"""
 
 def month_overwrite_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the feed, replace the months that were resent, and return the final dataset."""
-    dataset = order_dataset(spark, Sandbox(spark).path("cleansed"), "loaded_from string")
+    dataset = Sandbox(spark).orders("loaded_from string")
     for name in ("order_feed", "order_resends"):
         reloads.reload_months(dataset, read_table(spark, data_dir, name), name)
     return dataset.read().select(*ORDER_COLUMNS, MONTH, "loaded_from")
@@ -74,7 +73,7 @@ INCREMENTAL_APPEND_LOAD_SQL = f"SELECT * FROM {_RESENDS} EXCEPT SELECT * FROM {_
 def order_line_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the resends into the feed's order lines; return each line with what happened to it."""
     sandbox = Sandbox(spark)
-    target = sandbox.orders("order_lines")
+    target = sandbox.orders()
     reloads.publish_lines(target, read_table(spark, data_dir, "order_feed"))
     resends = read_table(spark, data_dir, "order_resends")
     actions = reloads.merge_lines(target, resends, sandbox.audit_log())

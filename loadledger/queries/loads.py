@@ -10,7 +10,6 @@ from loadledger.queries.sandbox import Sandbox
 from loadledger.reports.lookup import load_summaries, trail_of
 from loadledger.scratch import checkpoint
 from loadledger.session import map_concurrently
-from loadledger.sources.dataset import order_dataset
 from loadledger.sources.tables import read_table
 
 _DELIVERIES = ("order_feed", "order_resends")
@@ -35,7 +34,8 @@ def load_figures_sql(table: str) -> str:
 def cleanse_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the order feed from CSV files and return the dataset that the load published."""
     sandbox = Sandbox(spark)
-    sandbox.load(sandbox.config_for(read_table(spark, data_dir, "order_feed"), "order_feed"))
+    with sandbox.delivery(read_table(spark, data_dir, "order_feed")) as config:
+        sandbox.load(config)
     return sandbox.orders().read()
 
 
@@ -45,8 +45,8 @@ CLEANSE_ORDERS_JOB_SQL = f"SELECT * FROM {sql.cleansed(sql.through_csv('order_fe
 def cleanse_orders_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the order feed and return the record that each step left in the audit tables."""
     sandbox = Sandbox(spark)
-    config = sandbox.config_for(read_table(spark, data_dir, "order_feed"), "order_feed")
-    run = sandbox.load(config)
+    with sandbox.delivery(read_table(spark, data_dir, "order_feed")) as config:
+        run = sandbox.load(config)
     return trail_of(sandbox.audit_log(), [run.run_id]).select(
         "step_no",
         "uuid",
@@ -81,11 +81,10 @@ AUDIT_TRAIL_SQL = f"""
 def complete_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load with its stricter options: rows with a null are left out, and the day is added."""
     sandbox = Sandbox(spark)
-    feed = read_table(spark, data_dir, "order_feed")
     options = {"drop_nulls": "any", "exact_duplicates": True, "day_column": "order_date_only"}
-    config = sandbox.config_for(feed, "order_feed", **options)
-    sandbox.load(config)
-    return order_dataset(spark, config.cleansed_data_path, "order_date_only date").read()
+    with sandbox.delivery(read_table(spark, data_dir, "order_feed"), **options) as config:
+        sandbox.load(config)
+    return sandbox.orders("order_date_only date").read()
 
 
 COMPLETE_ORDERS_JOB_SQL = f"""
@@ -96,10 +95,11 @@ COMPLETE_ORDERS_JOB_SQL = f"""
 def full_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed, then the resends over it, and count each month's rows after either run."""
     sandbox = Sandbox(spark)
-    first, second = (sandbox.config_for(read_table(spark, data_dir, n), n) for n in _DELIVERIES)
-    sandbox.load(first)
+    with sandbox.delivery(read_table(spark, data_dir, "order_feed")) as config:
+        sandbox.load(config)
     before = checkpoint(sandbox.orders().row_counts("rows_before"))
-    sandbox.load(second)
+    with sandbox.delivery(read_table(spark, data_dir, "order_resends")) as config:
+        sandbox.load(config)
     return counts_side_by_side(before, sandbox.orders().row_counts("rows_after"), MONTH)
 
 
@@ -115,11 +115,12 @@ FULL_RELOAD_JOB_SQL = f"""
 def concurrent_loads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed and the resends at the same time, and sum up both from their shared logs."""
     sandbox = Sandbox(spark)
-    configs = [
-        sandbox.config_for(read_table(spark, data_dir, name), name, output=f"cleansed/{name}")
+    feed, resends = (
+        sandbox.delivery(read_table(spark, data_dir, name), output=name, process_name=name)
         for name in _DELIVERIES
-    ]
-    map_concurrently(spark, sandbox.load, configs)
+    )
+    with feed as first, resends as second:
+        map_concurrently(spark, sandbox.load, [first, second])
     return load_summaries(sandbox.audit_log()).select(
         F.col("process_name").alias("input_name"),
         "uuid",

@@ -1,6 +1,8 @@
 """A place to run writing jobs on stored tables without touching live outputs or logs."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from typing import Any
 
@@ -13,13 +15,15 @@ from loadledger.plans.load import LoadResult, attempt_load
 from loadledger.sources.audit_log import AuditLog
 from loadledger.sources.csv_export import export_csv
 from loadledger.sources.dataset import PartitionedDataset, order_dataset
-from loadledger.sources.files import path_within
+from loadledger.sources.files import Storage, join_path, path_within
+
+OUTPUT = "cleansed"
 
 
 class Sandbox:
     """A new folder in the cluster's shared scratch space, and database names to go with it.
 
-    The folder is left in place, because the DataFrame that a query returns reads from it.
+    What the jobs write is left in place, because the DataFrame that a query returns reads it.
     """
 
     def __init__(self, spark: SparkSession):
@@ -36,12 +40,12 @@ class Sandbox:
         """The sandbox's own audit tables."""
         return AuditLog(self.spark, self.audit)
 
-    def orders(self, relative: str = "cleansed") -> PartitionedDataset:
-        """A dataset of orders by month."""
-        return order_dataset(self.spark, self.path(relative))
+    def orders(self, *extra_columns: str) -> PartitionedDataset:
+        """The sandbox's own dataset of orders by month."""
+        return order_dataset(self.spark, self.path(OUTPUT), *extra_columns)
 
     def published(self, feed: DataFrame) -> PartitionedDataset:
-        """A dataset that already holds the cleansed rows of ``feed``."""
+        """That dataset, filled with the cleansed rows of ``feed``."""
         dataset = self.orders()
         dataset.replace(cleanse(feed))
         return dataset
@@ -55,18 +59,18 @@ class Sandbox:
             audit=self._confined_audit(config.audit),
         )
 
-    def deliver(self, feed: DataFrame, relative: str, rows_per_file: int = 0) -> str:
-        """Lay out the order columns of ``feed`` as CSV files; return their folder."""
-        folder = self.path(relative)
-        export_csv(feed.select(*ORDER_COLUMNS).toDF(*STANDARD_HEADER), folder, rows_per_file)
-        return folder
-
-    def config_for(
-        self, feed: DataFrame, name: str, output: str = "cleansed", **options: Any
-    ) -> LoadConfig:
-        """Deliver ``feed`` and return the settings that load it into ``output``."""
-        self.deliver(feed, f"raw/{name}")
-        return self.confine(LoadConfig(f"raw/{name}", output, process_name=name, **options))
+    @contextmanager
+    def delivery(
+        self, feed: DataFrame, output: str = OUTPUT, rows_per_file: int = 0, **options: Any
+    ) -> Iterator[LoadConfig]:
+        """Lay out the order columns of ``feed`` as CSV files, which last as long as the block.
+
+        Gives the settings, with any further ``options``, that load those files into ``output``.
+        """
+        with Storage(self.spark).staging_folder(self.root) as staging:
+            folder = join_path(staging, "raw")
+            export_csv(feed.select(*ORDER_COLUMNS).toDF(*STANDARD_HEADER), folder, rows_per_file)
+            yield LoadConfig(folder, self.path(output), audit=self.audit, **options)
 
     def load(self, config: LoadConfig) -> LoadResult:
         """Run a load and raise its failure, unless there was merely nothing to load."""

@@ -45,14 +45,14 @@ def stream_cleanse_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed from CSV files batch by batch and return the published dataset."""
     sandbox = Sandbox(spark)
     feed = read_table(spark, data_dir, "order_feed")
-    folder = sandbox.deliver(feed, "landing", _rows_per_file(feed))
-    start_load(
-        CsvFolder(spark, folder),
-        sandbox.orders(),
-        sandbox.audit_log(),
-        _settings(sandbox),
-        _files_per_batch(spark, folder),
-    ).awaitTermination()
+    with sandbox.delivery(feed, rows_per_file=_rows_per_file(feed)) as config:
+        start_load(
+            CsvFolder(spark, config.raw_data_path),
+            sandbox.orders(),
+            sandbox.audit_log(),
+            _settings(sandbox),
+            _files_per_batch(spark, config.raw_data_path),
+        ).awaitTermination()
     return sandbox.orders().read()
 
 

@@ -196,9 +196,9 @@ def _typed_table():
     return _table(rows, **{"copies": pa.int64(), "a.b": pa.float64(), "row_count": TIME})
 
 
-def write(folder, with_rows=True):
+def write(folder, with_rows=True, seed=7):
     """Write all the tables to ``folder``, or only their schemas; return its path."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
     tables = dict(zip(["order_feed", "order_resends"], _deliveries(rng)))
     tables |= dict(zip(["process_logs", "error_logs"], _logs(rng)))
     tables |= {"csv_lines": _csv_lines(), "feed_configs": _feed_configs()}
