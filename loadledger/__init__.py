@@ -4,7 +4,7 @@ from loadledger.config import AuditSettings, LoadConfig
 from loadledger.plans.load import LoadResult, attempt_load, run_load, run_loads
 from loadledger.plans.trail import AuditTrail, StepFailed
 from loadledger.sources.audit_log import AuditLog
-from loadledger.sources.csv_folder import CsvFolder
+from loadledger.sources.csv_folder import CsvFolder, order_feed
 from loadledger.sources.dataset import PartitionedDataset, order_dataset
 
 __all__ = [
@@ -18,6 +18,7 @@ __all__ = [
     "StepFailed",
     "attempt_load",
     "order_dataset",
+    "order_feed",
     "run_load",
     "run_loads",
 ]

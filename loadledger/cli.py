@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from loadledger import queries, steps
 from loadledger.config import LoadConfig
 from loadledger.operators import quality
+from loadledger.orders import ORDER_COLUMNS
+from loadledger.plans import upkeep
 from loadledger.plans.load import run_loads
 from loadledger.plans.log_upkeep import archive_old_runs
-from loadledger.plans.upkeep import compact
-from loadledger.reports import runs, timings
+from loadledger.plans.reloads import append_new_rows
+from loadledger.reports import deliveries, runs, timings, values
 from loadledger.reports.lookup import error_history, step_history
 from loadledger.session import start_session
 from loadledger.sources.audit_log import AuditLog
-from loadledger.sources.csv_folder import CsvFolder
+from loadledger.sources.csv_folder import CsvFolder, order_feed
 from loadledger.sources.dataset import PartitionedDataset, order_dataset
 from loadledger.streaming.batches import StreamSettings
 from loadledger.streaming.orders import start_load
@@ -28,6 +30,20 @@ from loadledger.streaming.orders import start_load
 Query = Callable[[SparkSession, str], DataFrame]
 
 _SHOWN_CHARACTERS = 60
+_FEED_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "file-scorecard": deliveries.file_scorecard,
+    "redelivered-files": deliveries.redelivered_files,
+    "overlapping-files": deliveries.overlapping_file_groups,
+    "late-arrivals": deliveries.late_arrivals,
+    "order-id-gaps": deliveries.order_id_gaps,
+    "volume-alerts": deliveries.daily_volume_alerts,
+    "column-profile": lambda feed: values.column_profile(feed.select(*ORDER_COLUMNS)),
+    "null-patterns": values.null_patterns,
+    "bad-dates": values.bad_date_shapes,
+    "conflicting-orders": values.conflicting_orders,
+    "price-outliers": values.price_outliers,
+    "near-duplicates": values.near_duplicate_clusters,
+}
 _LOG_REPORTS: dict[str, Callable[[AuditLog], DataFrame]] = {
     "outcomes": lambda log: runs.run_outcomes(log.steps(), log.errors()),
     "row-loss": lambda log: runs.row_loss(log.steps(), log.errors()),
@@ -66,6 +82,14 @@ def _audit_log(spark: SparkSession, args: argparse.Namespace) -> AuditLog:
     return AuditLog(spark, args.config.audit)
 
 
+def _raw_files(spark: SparkSession, args: argparse.Namespace) -> CsvFolder:
+    return CsvFolder(spark, args.config.raw_data_path, args.config.csv_options)
+
+
+def _orders(spark: SparkSession, args: argparse.Namespace) -> PartitionedDataset:
+    return order_dataset(spark, args.config.cleansed_data_path)
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -89,7 +113,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
 def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     """Print what the load would find, without writing or logging. Exits with 1 on a finding."""
     config = args.config
-    rows = CsvFolder(spark, config.raw_data_path, config.csv_options).read()
+    rows = _raw_files(spark, args).read()
     profile = quality.profile(rows, exact=config.exact_duplicates).first()
     findings = [
         quality.missing_columns_finding(rows, config.expected_columns),
@@ -100,18 +124,30 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     return int(any(findings))
 
 
+def _append(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the rows of order files with the standard header that are not published yet."""
+    feed, name = order_feed(_raw_files(spark, args)), args.config.process_name
+    appended = append_new_rows(_orders(spark, args), feed, _audit_log(spark, args), name)
+    print(f"{name}: appended {appended.count()} rows")
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append the new rows of order files with the standard header as they land."""
-    config = args.config
+    """Like append, but remember which files were taken and read only those that land later."""
     start_load(
-        CsvFolder(spark, config.raw_data_path, config.csv_options),
-        order_dataset(spark, config.cleansed_data_path),
-        AuditLog(spark, config.audit),
+        _raw_files(spark, args),
+        _orders(spark, args),
+        _audit_log(spark, args),
         StreamSettings(args.checkpoint, args.every),
-        process_name=config.process_name,
+        process_name=args.config.process_name,
     ).awaitTermination()
 
 
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Balance each published month against the order files; log an error if one is off."""
+    feed = order_feed(_raw_files(spark, args))
+    _deliver(upkeep.reconcile(_orders(spark, args), feed, _audit_log(spark, args)), args)
+
+
 def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the steps and the errors of one run, oldest first."""
     log = _audit_log(spark, args)
@@ -125,15 +161,18 @@ def _errors(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a report on the audit tables."""
-    _deliver(_LOG_REPORTS[args.name](_audit_log(spark, args)), args)
+    """Run a report on the order files or on the audit tables."""
+    if args.name in _FEED_REPORTS:
+        _deliver(_FEED_REPORTS[args.name](order_feed(_raw_files(spark, args))), args)
+    else:
+        _deliver(_LOG_REPORTS[args.name](_audit_log(spark, args)), args)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the published months' small files as a few large ones."""
     config = args.config
     dataset = PartitionedDataset(spark, config.cleansed_data_path, config.month_column)
-    compact(dataset, args.rows_per_file)
+    upkeep.compact(dataset, args.rows_per_file)
 
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -165,13 +204,15 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--reset-process-log", action="store_true", help="first empty that log")
 
     add(_check)
+    add(_append)
+    reconcile = add(_reconcile)
     stream = add(_stream)
     stream.add_argument("--checkpoint", required=True, help="shared folder for the progress")
     stream.add_argument("--every", help="keep running with this pause, such as '1 minute'")
 
     lookup, errors, report = add(_lookup), add(_errors), add(_report)
     lookup.add_argument("run_id")
-    report.add_argument("name", choices=_LOG_REPORTS)
+    report.add_argument("name", choices=[*_FEED_REPORTS, *_LOG_REPORTS])
     add(_compact).add_argument("--rows-per-file", type=int, default=500_000)
     add(_archive).add_argument("--before", required=True, help="a date such as 2024-01-01")
 
@@ -179,9 +220,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(available_queries()), metavar="name")
     query.add_argument("data_dir")
 
-    for command in (report, query):
+    for command in (reconcile, report, query):
         command.add_argument("--output", help="write the whole result to this new Parquet folder")
-    for command in (lookup, errors, report, query):
+    for command in (lookup, errors, reconcile, report, query):
         command.add_argument("--limit", type=int, default=20, help="rows to show")
     return parser
 

@@ -42,7 +42,11 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on ``keys`` with null equal to null. The result has the keys of ``left`` only."""
+    """Join on ``keys`` with null equal to null. The result has the keys of ``left`` only.
+
+    It is also the join to use before grouping by a key that may be hot. The grouping would reuse a
+    plain join's partitioning, and Spark splits no hot key whose partitioning is still needed.
+    """
     aliases = {key: unused_name(left, f"right_key_{i}") for i, key in enumerate(keys)}
     same_keys = all_of(column(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
     return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())

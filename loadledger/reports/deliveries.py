@@ -77,7 +77,7 @@ def redelivered_files(feed: DataFrame) -> DataFrame:
     rough_sum = F.sum(row_hash(ORDER_COLUMNS) % 2**20)
     roughly = feed.groupBy("source_file").agg(F.xxhash64(F.count("*"), rough_sum).alias("rough"))
     alike = rows_of_groups(checkpoint(roughly), F.col("rough"), F.count("*") > 1)
-    digests = feed.join(broadcast_if_small(alike), "source_file", "left_semi").select(
+    digests = join_null_safe(feed, broadcast_if_small(alike), ["source_file"], "left_semi").select(
         "source_file", "arrived_at", row_digest(ORDER_COLUMNS).alias("digest")
     )
     pieces = [F.conv(F.substring("digest", start, 15), 16, 10) for start in (1, 16, 31)]

@@ -108,7 +108,7 @@ def price_outliers(feed: DataFrame, factor: int = 5) -> DataFrame:
     medians = exact_percentiles(known, ["product"], "price", {"median_price": 50})
     direction = F.when(price > median, "high").otherwise("low").alias("direction")
     return (
-        feed.join(broadcast_if_small(medians), "product")
+        join_null_safe(feed, broadcast_if_small(medians), ["product"])
         .where((price > factor * median) | (factor * price < median))
         .select(*ORDER_COLUMNS, median, direction)
         .distinct()

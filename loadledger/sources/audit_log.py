@@ -81,6 +81,10 @@ class LogTable:
         self._spark.catalog.refreshTable(self.name)
         return self._spark.table(self.name)
 
+    def follow(self) -> DataFrame:
+        """The records as a stream. After archiving, those that stayed come once more."""
+        return self._spark.readStream.table(self.ensure().name)
+
     def append(self, records: DataFrame) -> None:
         """Add ``records``, matched to the table's columns by name.
 
@@ -163,14 +167,15 @@ class AuditLog:
         self.error_log.ensure()
         return self
 
-    def steps(self) -> DataFrame:
-        """The process log in the layout that the reports take, with its times as text."""
-        log = self.process_log.read()
+    def steps(self, *, live: bool = False) -> DataFrame:
+        """The process log as the reports take it, with times as text; as a stream if ``live``."""
+        log = self.process_log.follow() if live else self.process_log.read()
         return log.withColumns({name: time_text(log, name) for name in ("ts_start", "ts_end")})
 
-    def errors(self) -> DataFrame:
-        """The error log in the layout that the reports take, its time called ``log_timestamp``."""
-        return self.error_log.read().withColumnRenamed("timestamp", "log_timestamp")
+    def errors(self, *, live: bool = False) -> DataFrame:
+        """The error log as the reports take it, with ``log_timestamp``; as a stream if ``live``."""
+        log = self.error_log.follow() if live else self.error_log.read()
+        return log.withColumnRenamed("timestamp", "log_timestamp")
 
     def add_steps(self, records: Sequence[Mapping[str, Any]]) -> None:
         """Append one run's step records as a single file."""

@@ -14,7 +14,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from loadledger.functions.csv_text import split_fields
 from loadledger.functions.text import ascii_lower
+from loadledger.functions.times import utc_clock
 from loadledger.operators.joins import broadcast_if_small
+from loadledger.orders import ORDER_COLUMNS, STANDARD_HEADER
 from loadledger.sources.files import Storage, literal_path
 
 # Listing recursively keeps Spark from taking a subfolder like ``year=2023`` for a partition, in
@@ -117,3 +119,14 @@ class CsvFolder:
             return scan
         folder_part = F.octet_length("_metadata.file_path") - F.octet_length("_metadata.file_name")
         return scan.where(folder_part == len(f"{self._uri}/".encode()))
+
+
+def order_feed(files: CsvFolder) -> DataFrame:
+    """Order files in the layout that the reports and the reloads take.
+
+    That is the six order columns by position, each row's ``source_file``, and the time at which
+    that file was last changed as ``arrived_at``.
+    """
+    rows = files.read(STANDARD_HEADER, lineage_column="source_file")
+    arrival = utc_clock(F.col("_metadata.file_modification_time"))
+    return rows.select("*", arrival).toDF(*ORDER_COLUMNS, "source_file", "arrived_at")

@@ -58,9 +58,12 @@ def test_check_is_a_dry_run(spark, config, dataset, log, capsys):
     assert not spark.catalog.tableExists(log.error_log.name)
 
 
-def test_reports_run_on_the_tables_that_a_load_wrote(spark, config, capsys):
+def test_reports_run_on_the_files_and_tables_of_a_load(spark, config, capsys):
     main(["load", config], spark)
     expected = {
+        "file-scorecard": "a.csv",
+        "late-arrivals": "2024-04",
+        "column-profile": "Fan",
         "outcomes": "warned",
         "row-loss": "true",
         "finding-columns": "Purchase Address",
@@ -100,6 +103,21 @@ def test_all_commands_share_one_settings_file(spark, config, tmp_path, dataset,
     assert AuditLog(spark, audit.for_archive()).steps().count() == 6
 
 
+def test_append_brings_an_output_back_into_balance(spark, config, tmp_path, log, capsys):
+    def imbalances():
+        assert main(["reconcile", config], spark) == 0
+        return log.errors().where("sub_process_name = 'reconcile months'").count()
+
+    main(["load", config], spark)
+    write_files(tmp_path / "raw", {"b.csv": [HEADER_LINE, FAN, MUG]})
+    assert imbalances() == 1
+
+    main(["append", config], spark)
+
+    assert "appended 1 rows" in capsys.readouterr().out
+    assert imbalances() == 1
+
+
 def test_query_writes_its_result(spark, sample_dir, tmp_path):
     main(["query", "null_profile", sample_dir, "--output", str(tmp_path / "result")], spark)
 

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from loadledger import CsvFolder
+from loadledger import CsvFolder, LoadConfig, attempt_load
 from loadledger.sources.audit_log import TEXT_PROCESS_LOG
 from loadledger.streaming.alerts import FailureAlerts
 from loadledger.streaming.batches import StreamSettings
@@ -110,6 +110,24 @@ def test_the_board_follows_both_logs(spark, tmp_path, catch_up):
     assert rows_of(board.read()) == [("run", 7, 2, "written", True)]
 
 
+def test_board_and_alerts_follow_the_tables_of_running_loads(spark, tmp_path, dataset, audit, log):
+    board = RunBoard(log.steps(live=True), log.errors(live=True), str(tmp_path / "board"))
+    alerts = FailureAlerts(log.errors(live=True), str(tmp_path / "alerts"), str(tmp_path / "past"))
+    raw = write_files(tmp_path / "raw", {"a.csv": [HEADER_LINE, "1,Fan,1,5,04/19/24 08:46,x"]})
+    running = board.start(StreamSettings(str(tmp_path / "board progress"), every="1 second"))
+    try:
+        good = attempt_load(spark, LoadConfig(raw, dataset.path, audit=audit))
+        bad = attempt_load(spark, LoadConfig(raw, dataset.path, ("Coupon",), audit))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    alerts.start(StreamSettings(str(tmp_path / "alert progress"))).awaitTermination()
+
+    statuses = dict(rows_of(board.read().select("uuid", "status")))
+    assert statuses == {good.run_id: "written", bad.run_id: "failed"}
+    assert rows_of(alerts.read().select("process_name", "error_count")) == [("order load", 1)]
+
+
 def test_a_late_error_joins_two_incidents_across_new_year(spark, tmp_path, catch_up):
     error_log = Landing(spark, tmp_path / "errors", ERROR_SCHEMA)
     alerts = FailureAlerts(error_log.stream, str(tmp_path / "alerts"), str(tmp_path / "history"))
