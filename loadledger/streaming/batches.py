@@ -12,6 +12,9 @@ from loadledger.sources.dataset import PartitionedDataset
 
 BUCKET = "bucket"
 
+# Each merge adds a small file to its buckets, so now and then all their rows are laid out anew.
+_BATCHES_PER_TIDY_UP = 16
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -73,12 +76,16 @@ class MergedTable:
         """The current row of every key."""
         return self._dataset.read().drop(BUCKET)
 
-    def merge(self, batch: DataFrame) -> None:
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Combine ``batch`` with the stored rows of the buckets that it touches."""
         self._dataset.recover()
         buckets = self._dataset.partitions_of(batch.withColumn(BUCKET, self._bucket))
         stored = self._dataset.read(buckets)
         touched, untouched = split_by_keys(stored, batch, self._keys, sum(buckets.values()))
         merged = self._combine(touched.drop(BUCKET).unionByName(batch))
-        arranged = self._dataset.arranged(merged.withColumn(BUCKET, self._bucket))
-        self._dataset.rewrite(untouched.unionByName(arranged), buckets)
+        merged = merged.withColumn(BUCKET, self._bucket)
+        if batch_id % _BATCHES_PER_TIDY_UP:
+            rows = untouched.unionByName(self._dataset.arranged(merged))
+        else:
+            rows = self._dataset.arranged(untouched.unionByName(merged))
+        self._dataset.rewrite(rows, buckets)

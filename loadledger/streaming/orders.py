@@ -111,7 +111,7 @@ class CurrentLines:
 
     def start(self, settings: StreamSettings) -> StreamingQuery:
         """Start or resume merging. An older version that comes later never replaces a newer one."""
-        return settings.start(self._feed, lambda batch, _: self._table.merge(batch))
+        return settings.start(self._feed, self._table.merge)
 
     def read(self) -> DataFrame:
         """The order lines so far."""

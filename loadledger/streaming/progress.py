@@ -60,7 +60,7 @@ class RunBoard:
 
     def start(self, settings: StreamSettings) -> StreamingQuery:
         """Start or resume following the logs."""
-        return settings.start(self._records, lambda batch, _: self._table.merge(batch))
+        return settings.start(self._records, self._table.merge)
 
     def read(self) -> DataFrame:
         """The board as it stands."""

@@ -4,14 +4,24 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from loadledger import CsvFolder, LoadConfig, attempt_load
 from loadledger.sources.audit_log import TEXT_PROCESS_LOG
 from loadledger.streaming.alerts import FailureAlerts
-from loadledger.streaming.batches import StreamSettings
+from loadledger.streaming.batches import MergedTable, StreamSettings
 from loadledger.streaming.orders import CurrentLines, QualityCounts, start_load
 from loadledger.streaming.progress import RunBoard
-from tests.helpers import ERROR_SCHEMA, FEED_SCHEMA, HEADER_LINE, frame, line, rows_of, write_files
+from tests.helpers import (
+    ERROR_SCHEMA,
+    FEED_SCHEMA,
+    HEADER_LINE,
+    data_files,
+    frame,
+    line,
+    rows_of,
+    write_files,
+)
 
 
 class StoppingAfterOneBatch(StreamSettings):
@@ -96,6 +106,18 @@ def test_an_older_version_never_replaces_a_newer(spark, tmp_path, catch_up):
     assert sorted(prices) == [("1", "new"), ("2", None), ("7000000", "11.95")]
 
 
+def test_a_merged_table_is_tidied_up_now_and_then(spark, tmp_path):
+    path, like = str(tmp_path), spark.range(0)
+    table = MergedTable(path, like, ["id"], lambda rows: rows.distinct(), F.lit(0), buckets=4)
+
+    for batch_id in (13, 14, 15):
+        table.merge(spark.range(batch_id, batch_id + 1), batch_id)
+    assert len(data_files(tmp_path)) > 1
+    table.merge(spark.range(14), 16)
+
+    assert (len(data_files(tmp_path)), table.read().count()) == (1, 16)
+
+
 def test_the_board_follows_both_logs(spark, tmp_path, catch_up):
     step_log = Landing(spark, tmp_path / "steps", TEXT_PROCESS_LOG)
     error_log = Landing(spark, tmp_path / "errors", ERROR_SCHEMA)
