@@ -34,7 +34,8 @@ def publish_by_header_name(dataset: PartitionedDataset, files: CsvFolder) -> int
 def publish_with_repaired_dates(dataset: PartitionedDataset, feed: DataFrame) -> int:
     """Publish the distinct rows, those with a near-miss date under its month and not the null one.
 
-    The date's text stays as it came, so a repair can always be checked.
+    The date's text stays as it came, so a repair can always be checked. Appends and withdrawals
+    look for a row under its unrepaired month, so keep this output apart from theirs.
     """
     repaired = F.coalesce(order_time(), parse_near_miss(F.col("order_date")))
     timed = distinct_orders(feed).withColumn(ORDER_TIME, repaired)

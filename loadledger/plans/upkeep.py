@@ -1,6 +1,7 @@
 """Upkeep of a published dataset: withdrawing bad deliveries, compacting, and proving it right."""
 
 from collections.abc import Mapping
+from decimal import Decimal
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -111,9 +112,9 @@ def reconcile(
     ``checksum`` of the written files. Months in which the counts don't add up, or in which the
     feed gives another checksum, are named in an error record.
     """
-    # The first 32 bits of each fingerprint, summed as a decimal and folded into a bigint.
-    share = F.conv(F.substring(fingerprint(ORDER_COLUMNS), 1, 8), 16, 10).cast("decimal(20,0)")
-    checksum = (F.sum(share) % F.lit(str(2**63)).cast("decimal(20,0)")).cast("bigint")
+    # The sum of each fingerprint's first 32 bits. Past four billion rows it wraps around at 2^63.
+    share = F.conv(F.substring(fingerprint(ORDER_COLUMNS), 1, 8), 16, 10).cast("bigint")
+    checksum = (F.sum(share.cast("decimal(18,0)")) % F.lit(Decimal(2**63))).cast("bigint")
     copies = feed.groupBy(*ORDER_COLUMNS).count()
     raw = copies.groupBy(order_month().alias(MONTH)).agg(
         F.sum("count").alias("raw_rows"),
