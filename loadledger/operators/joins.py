@@ -10,14 +10,19 @@ from loadledger.functions.columns import column, unused_name
 from loadledger.functions.rows import all_of, row_hash
 from loadledger.scratch import checkpoint, observed
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_LIMIT_SETTING = "spark.loadledger.maxBroadcastBytes"
 
+_DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _BYTES_PER_ROW = 48
 _BYTES_PER_FIELD = 16
 _BYTES_PER_HASH = _BYTES_PER_ROW + _BYTES_PER_FIELD
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
+def _broadcast_limit(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
 def _row_bytes(schema: StructType) -> Column:
     size = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(schema)).cast("bigint")
     for field in schema:
@@ -35,7 +40,7 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     """
     measured, observation = observed(df, F.sum(_row_bytes(df.schema)))
     side = checkpoint(measured)
-    fits = (observation.get["value"] or 0) <= MAX_BROADCAST_BYTES
+    fits = (observation.get["value"] or 0) <= _broadcast_limit(df)
     return side.hint("broadcast" if fits else "merge")
 
 
@@ -60,7 +65,7 @@ def split_by_keys(
     This keeps a large stored table out of the shuffle that merges a small batch into it. If the
     hashes of ``batch_rows`` rows are too many to broadcast, all of ``df`` is in the first part.
     """
-    if batch_rows * _BYTES_PER_HASH > MAX_BROADCAST_BYTES:
+    if batch_rows * _BYTES_PER_HASH > _broadcast_limit(df):
         return df, df.limit(0)
     name = unused_name(df, "batch_key")
     hashes = F.broadcast(batch.select(row_hash(keys).alias(name)))

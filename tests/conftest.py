@@ -40,18 +40,20 @@ def settings(spark):
 
     def change(values):
         for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key))
+            before.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
-def many_tasks(settings, monkeypatch):
+def many_tasks(settings):
     """Makes small tables take the paths of large ones: many partitions and no broadcasts."""
-    monkeypatch.setattr("loadledger.operators.joins.MAX_BROADCAST_BYTES", -1)
     settings(MANY_TASKS)
 
 

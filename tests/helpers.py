@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loadledger.operators.joins import BROADCAST_LIMIT_SETTING
 from loadledger.orders import ORDER_COLUMNS, STANDARD_HEADER
 from loadledger.sources.audit_log import ERROR_LOG
 
@@ -24,6 +25,7 @@ FEED_SCHEMA = (
 MANY_TASKS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_LIMIT_SETTING: "-1",
 }
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loadledger.operators import ordering
-from loadledger.operators.joins import broadcast_if_small
+from loadledger.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small
 from tests.helpers import bag, physical_plan, rows_of
 
 
@@ -69,8 +69,8 @@ def test_exact_percentiles(table):
 
 
 @pytest.mark.parametrize(("length", "is_broadcast"), [(10, True), (10_000, False)])
-def test_a_side_is_broadcast_by_its_measured_size(spark, table, monkeypatch, length, is_broadcast):
-    monkeypatch.setattr("loadledger.operators.joins.MAX_BROADCAST_BYTES", 50_000)
+def test_a_side_is_broadcast_by_its_measured_size(spark, table, settings, length, is_broadcast):
+    settings({BROADCAST_LIMIT_SETTING: "50000"})
     side = spark.range(10).withColumn("text", F.repeat(F.lit("x"), length))
 
     plan = physical_plan(table.join(broadcast_if_small(side), "id"))

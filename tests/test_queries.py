@@ -1,7 +1,7 @@
 """Every query that has a statement in SQL gives exactly that statement's result.
 
 On such small tables a query mostly waits for Spark to plan and schedule it. So the selected cases
-for one set of tables run side by side, and each test reports the outcome of its own.
+run side by side, and each test reports the outcome of its own.
 """
 
 import inspect
@@ -30,44 +30,24 @@ def check(spark, name, data_dir, settings):
     assert not [node for node in UNWANTED_IN_PLANS if node in physical_plan(result)]
 
 
-def start_checks(request, spark, data_dir, settings):
-    selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
-    names = [item.callspec.params["name"] for item in selected]
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(check, spark.newSession(), name, data_dir, settings) for name in names}
+@pytest.fixture(scope="module")
+def outcomes(request, spark, sample_dir, awkward_dir, empty_dir):
+    inputs = {
+        "sample": (sample_dir, {}),
+        "awkward": (awkward_dir, MANY_TASKS),
+        "empty": (empty_dir, {}),
+    }
+    selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (name, tables): pool.submit(check, spark.newSession(), name, *inputs[tables])
+        for name, tables in cases
+    }
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.fixture(scope="class")
-def sample_checks(request, spark, sample_dir):
-    yield from start_checks(request, spark, sample_dir, {})
-
-
-@pytest.fixture(scope="class")
-def awkward_checks(request, spark, awkward_dir):
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr("loadledger.operators.joins.MAX_BROADCAST_BYTES", -1)
-        yield from start_checks(request, spark, awkward_dir, MANY_TASKS)
-
-
-@pytest.fixture(scope="class")
-def empty_checks(request, spark, empty_dir):
-    yield from start_checks(request, spark, empty_dir, {})
-
-
-@pytest.mark.parametrize("name", STATED)
-class TestSampleTables:
-    def test_result(self, sample_checks, name):
-        sample_checks[name].result()
-
-
-@pytest.mark.parametrize("name", STATED)
-class TestAwkwardTablesInManyTasks:
-    def test_result(self, awkward_checks, name):
-        awkward_checks[name].result()
-
-
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-class TestEmptyTables:
-    def test_result(self, empty_checks, name):
-        empty_checks[name].result()
+def test_result_matches_sql(outcomes, name, tables):
+    outcomes[name, tables].result()
