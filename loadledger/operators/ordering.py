@@ -61,13 +61,23 @@ def with_totals_before(
     return summed.withColumns({name: F.coalesce(name, F.lit(0)) for name in totals})
 
 
+def with_max_before(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, Column]
+) -> DataFrame:
+    """Add, under each name in ``values``, that value's maximum over the group's earlier rows.
+
+    Rows that tie in ``keys`` and ``order`` come in any order, and always share one task.
+    """
+    return _with_aggregates_before(df, keys, order, F.max, values)
+
+
 def with_previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add the group's row before each one as the struct ``previous``; null for the first.
 
     ``keys`` and ``order`` together must identify a row.
     """
     others = [name for name in df.columns if name not in (*keys, *order)]
-    return _with_aggregates_before(df, keys, order, F.max, {"previous": F.struct(*order, *others)})
+    return with_max_before(df, keys, order, {"previous": F.struct(*order, *others)})
 
 
 def with_rank(df: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
