@@ -208,13 +208,13 @@ def find_contamination(
     report = partial(_document_hits, window_words=rule.window_words)
     longest = F.col("longest_match")
     longest_first = F.when(longest.isNotNull(), F.struct(-longest["n_words"], longest))
-    n_hit = F.col("n_hit")
+    item_ids, n_hit = F.array_compact(F.flatten(F.collect_set("item_ids"))), F.col("n_hit")
     return (
         _search_shards(docs, benchmark, rule, report, _HITS)
         .groupBy("doc_id", "text_hash", "n_words")
         .agg(
             F.array_sort(F.flatten(F.collect_set("spans"))).alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+            F.array_sort(F.array_distinct(item_ids)).alias("item_ids"),
             F.min_by(longest, longest_first).alias("longest_match"),
         )
         .withColumn("n_hit", _covered(F.col("spans")))
