@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from loadledger.llm.arrays import offsets_of, ranges, runs, sort_keys
+from loadledger.llm.arrays import mix, offsets_of, ranges, runs, sort_keys
 
 # A rule stores two symbols and a length, so it pays from its fourth use.
 _MIN_USES = 4
@@ -56,7 +56,8 @@ def _winning_places(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.
     pairs, places = sort_keys(sequence[:-1] * symbols + sequence[1:])
     starts, counts = runs(pairs)
     frequent = np.flatnonzero(counts >= _MIN_USES)
-    frequent = frequent[np.argsort(counts[frequent], kind="stable")]
+    # Ties go by a hash. In the order of the ids, a rising passage would have just one winner.
+    frequent = frequent[np.lexsort((mix(pairs[starts[frequent]]), counts[frequent]))]
     places = places[ranges(starts[frequent], counts[frequent])]
     ranks = np.repeat(np.arange(1, len(frequent) + 1, dtype=np.int32), counts[frequent])
     # In a run of one symbol all pairs rank alike; the even places then win.
