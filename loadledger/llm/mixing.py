@@ -10,7 +10,6 @@ values fall under the rest of their column, null token counts are 0, and no rows
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from math import prod
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from loadledger.scratch import checkpoint
 _KEYWORD_BYTES = 5
 _MAX_SWEEPS = 1_000
 _TOLERANCE = 1e-9
-_MAX_FACTOR = 1e30
+_NEXT_TO_NOTHING = 1e-300
 
 
 @dataclass(frozen=True)
@@ -49,7 +48,7 @@ class RakedMarginal:
 
     column: str
     values: list[str]
-    factors: np.ndarray
+    log_factors: np.ndarray
     target_tokens: np.ndarray
     expected_tokens: np.ndarray
 
@@ -70,8 +69,8 @@ class Mixture:
 
     def probability(self) -> Column:
         """The chance that a row is sampled."""
-        factors = (F.lit(m.factors.tolist())[_level(m.column, m.values)] for m in self.marginals)
-        return F.least(prod(factors), F.lit(1.0))
+        logs = (F.lit(m.log_factors.tolist())[_level(m.column, m.values)] for m in self.marginals)
+        return F.exp(F.least(sum(logs), F.lit(0.0)))
 
     def sampled(self, seed: int = 0) -> Column:
         """Whether a row is sampled. The draw is a hash of ``doc_id``, so a retry repeats it."""
@@ -97,11 +96,11 @@ def _targets(marginal: Marginal, supply: np.ndarray, budget: float) -> np.ndarra
 def _rake(
     levels: list[np.ndarray], tokens: np.ndarray, targets: list[np.ndarray]
 ) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Each column's factors, and the tokens per level that they are expected to yield."""
-    factors = [np.ones(len(target)) for target in targets]
+    """The logs of each column's factors, and the tokens per level that they should yield."""
+    logs = [np.zeros(len(target)) for target in targets]
 
     def expected(axis: int) -> np.ndarray:
-        chance = np.minimum(prod(factor[level] for factor, level in zip(factors, levels)), 1)
+        chance = np.exp(np.minimum(sum(own[level] for own, level in zip(logs, levels)), 0))
         return np.bincount(levels[axis], tokens * chance, len(targets[axis]))
 
     for _ in range(_MAX_SWEEPS):
@@ -109,11 +108,10 @@ def _rake(
         for axis, target in enumerate(targets):
             got = expected(axis)
             missed += np.abs(got - target).sum()
-            factors[axis] *= np.divide(target, got, out=np.ones(len(got)), where=got > 0)
-            factors[axis] = np.minimum(factors[axis], _MAX_FACTOR)
+            logs[axis] += np.log(target + _NEXT_TO_NOTHING) - np.log(got + _NEXT_TO_NOTHING)
         if missed <= _TOLERANCE * tokens.sum():
             break
-    return factors, [expected(axis) for axis in range(len(targets))]
+    return logs, [expected(axis) for axis in range(len(targets))]
 
 
 def fit_mixture(
@@ -144,9 +142,9 @@ def fit_mixture(
         _targets(marginal, np.bincount(level, supply, len(own) + 1), keep_share * supply.sum())
         for marginal, level, own in zip(marginals, levels, values)
     ]
-    factors, expected = _rake(levels, supply, targets)
+    logs, expected = _rake(levels, supply, targets)
     columns = [marginal.column for marginal in marginals]
-    return Mixture(list(map(RakedMarginal, columns, values, factors, targets, expected)))
+    return Mixture(list(map(RakedMarginal, columns, values, logs, targets, expected)))
 
 
 def text_profile(topics: int = 8) -> Column:
