@@ -7,7 +7,7 @@ most of what is left then get a table over two features in the same way.
 """
 
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 
@@ -52,24 +52,32 @@ class AdditiveModel:
         return _sigmoid(log_odds)
 
 
+def _sides(histogram: np.ndarray) -> list[np.ndarray]:
+    """For every way to cut each axis once, the sums over the two halves or the four quadrants."""
+    sides = [histogram]
+    for axis in range(histogram.ndim):
+        below = [side.cumsum(axis) for side in sides]
+        sides = below + [side.take([-1], axis) - side for side in below]
+    return sides
+
+
 def _tree(
     slope: np.ndarray, curvature: np.ndarray, depth: int, ridge: float
 ) -> tuple[np.ndarray, float]:
-    """The Newton steps of a greedy tree over a histogram, and how much they lower the loss."""
-    total_slope, total_curvature = slope.sum(), curvature.sum()
-    best, cut = total_slope**2 / (total_curvature + ridge), None
-    for axis in range(slope.ndim if depth else 0):
-        others = tuple(other for other in range(slope.ndim) if other != axis)
-        left_slope, left_curvature = (part.sum(others).cumsum()[:-1] for part in (slope, curvature))
-        gains = left_slope**2 / (left_curvature + ridge)
-        gains += (total_slope - left_slope) ** 2 / (total_curvature - left_curvature + ridge)
-        if gains.max(initial=0) > best:
-            best, cut = gains.max(), ([gains.argmax() + 1], axis)
-    if cut is None:
-        return np.full(slope.shape, total_slope / (total_curvature + ridge)), best
-    halves = zip(np.split(slope, *cut), np.split(curvature, *cut))
-    steps, gains = zip(*(_tree(*half, depth - 1, ridge) for half in halves))
-    return np.concatenate(steps, cut[1]), sum(gains)
+    """The Newton steps of a tree over a histogram, and how much they lower the loss.
+
+    The two cuts for a pair are chosen together, as an interaction may show in neither alone.
+    """
+    if depth <= 0 or not slope.size:
+        step = slope.sum() / (curvature.sum() + ridge)
+        return np.full(slope.shape, step), step * slope.sum()
+    gains = sum(s**2 / (c + ridge) for s, c in zip(_sides(slope), _sides(curvature)))
+    cuts = np.unravel_index(gains.argmax(), gains.shape)
+    steps, gain = np.empty(slope.shape), 0.0
+    for side in product(*((slice(cut + 1), slice(cut + 1, None)) for cut in cuts)):
+        steps[side], more = _tree(slope[side], curvature[side], depth - slope.ndim, ridge)
+        gain += more
+    return steps, gain
 
 
 def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
