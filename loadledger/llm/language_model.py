@@ -147,11 +147,11 @@ def _train_round(texts: DataFrame, model: LanguageModel, rate: float) -> None:
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, start = shared.value
         own = replace(start, weights=start.weights.copy())
-        squares, seen = np.ones(len(own.weights), np.float32), 0
+        uses, seen = np.zeros(len(own.weights), np.int64), 0
         for rows in chunks(batches):
             tokens = _Tokens(rows["text"])
             symbols, _ = common.look_up(tokens)
-            own.learn(own.features(symbols, tokens.per_text), symbols, squares, rate)
+            own.learn(own.features(symbols, tokens.per_text), symbols, uses, rate)
             seen += len(symbols)
         if seen:
             blocks = np.array_split((own.weights - start.weights).astype(np.float16), _WEIGHT_BLOCKS)

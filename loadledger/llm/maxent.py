@@ -2,17 +2,18 @@
 
 It follows Goodman, "Classes for fast maximum entropy training" (2001), with the hashed features of
 Mikolov and others, "Strategies for training large scale neural network language models" (2011).
-There are ``width`` classes of ``width`` symbols. One softmax picks the class and a second the
-member, so a prediction reads two short rows of weights per feature.
+There is an even number of classes, each of as many symbols. One softmax picks the class and a second
+the member, so a prediction reads two short rows of weights per feature.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from loadledger.llm.arrays import ranges, runs, sort_keys
+from loadledger.llm.arrays import ranges
 
 _BATCH_TOKENS = 2048
+_FULL_STEPS_PER_BATCH = 4
 _HASH_FACTOR = 1_000_003
 
 
@@ -63,19 +64,25 @@ class MaxEnt:
             result[batch] = np.log10(chosen).reshape(2, -1).sum(axis=0)
         return result
 
-    def learn(self, rows: np.ndarray, symbols: np.ndarray, squares: np.ndarray, rate: float) -> None:
-        """One shuffled pass of AdaGrad; ``squares`` holds each row's squared gradients so far."""
+    def learn(self, rows: np.ndarray, symbols: np.ndarray, uses: np.ndarray, rate: float) -> None:
+        """One shuffled pass of gradient descent in small batches.
+
+        A row's steps shrink with the square root of its ``uses`` so far, and a row that fills a
+        batch moves no further than a few of its uses would take it.
+        """
         order = np.random.default_rng(0).permutation(len(symbols))
+        # Seen as complex numbers, two neighbouring weights are updated by one addition.
+        pairs = self.weights.view(np.complex64)
+        columns = np.tile(np.arange(pairs.shape[1]), 2 * _BATCH_TOKENS)
         for start in range(0, len(symbols), _BATCH_TOKENS):
             batch = order[start : start + _BATCH_TOKENS]
             read, errors, right = self._softmaxes(rows.take(batch, axis=1), symbols[batch])
             errors[np.arange(len(right)), right] -= 1
-            read, reader = sort_keys(read.ravel())
-            starts, counts = runs(read)
-            running = errors.take(reader % len(right), axis=0).view(np.complex64).cumsum(axis=0)
-            totals = running.view(np.float32).take(starts + counts - 1, axis=0)
-            gradient = np.diff(totals, axis=0, prepend=np.float32(0))
-            touched = read[starts]
-            squares[touched] += np.einsum("ij,ij->i", gradient, gradient)
-            gradient *= (rate / np.sqrt(squares[touched]))[:, None]
-            self.weights[touched] = self.weights.take(touched, axis=0) - gradient
+            before = uses[read]
+            np.add.at(uses, read.ravel(), 1)
+            after = uses[read]
+            rates = -rate / np.maximum(np.sqrt(after), (after - before) / _FULL_STEPS_PER_BATCH)
+            for of_kind, scale in zip(read, rates.astype(np.float32)):
+                steps = (errors * scale[:, None]).view(np.complex64).ravel()
+                cells = np.repeat(of_kind * pairs.shape[1], pairs.shape[1]) + columns[: len(steps)]
+                np.add.at(pairs.ravel(), cells, steps)
