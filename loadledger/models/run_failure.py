@@ -6,13 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadledger import steps
+from loadledger.functions.numbers import is_finite
 from loadledger.orders import ORDER_COLUMNS
 from loadledger.reports.lookup import both_logs
 from loadledger.scratch import checkpoint
 
-# A read that takes longer than this says nothing more, and must not outweigh all the others.
-_LONGEST_READ_SECONDS = 3600.0
-
 
 def first_steps(step_log: DataFrame, error_log: DataFrame) -> DataFrame:
     """One row per run that read its input: what that step saw, and whether the run ``failed``."""
@@ -31,10 +29,18 @@ def first_steps(step_log: DataFrame, error_log: DataFrame) -> DataFrame:
 
 
 def _features() -> list[Column]:
-    """A narrow input breaks the column check; slow reads and large inputs go with lost tasks."""
+    """A narrow input breaks the column check; slow reads and large inputs go with lost tasks.
+
+    The double logarithm keeps all durations in order, yet lets no absurd one outweigh the others.
+    """
     is_narrow = F.coalesce(F.col("width") < len(ORDER_COLUMNS), F.lit(False))
-    seconds = F.least(F.greatest("seconds", F.lit(0.0)), F.lit(_LONGEST_READ_SECONDS))
-    return [is_narrow.cast("double"), F.log1p(seconds), F.cbrt(F.greatest("rows", F.lit(0)))]
+    seconds = F.greatest("seconds", F.lit(0.0))
+    return [
+        is_narrow.cast("double"),
+        F.when(is_finite(seconds), F.log1p(F.log1p(seconds))).otherwise(0.0),
+        (~is_finite(seconds)).cast("double"),
+        F.cbrt(F.greatest("rows", F.lit(0))),
+    ]
 
 
 def fit_failure_risk(training: DataFrame) -> Column:

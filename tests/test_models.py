@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loadledger.models.error_causes import cluster_failures
 from loadledger.models.missing_product import suggest_products
+from loadledger.models.run_failure import fit_failure_risk
 from loadledger.models.unusual_files import unusual_files
 from loadledger.models.write_duration import fit_duration_line
 from loadledger.queries import predictions
@@ -68,6 +69,20 @@ def test_failure_risk_ranks_runs_as_well_as_a_rule_of_thumb(spark, data_root):
     assert np.mean(risks) == pytest.approx(np.mean(failed), abs=0.03)
 
 
+def test_failure_risk_follows_reads_that_all_take_hours(spark):
+    rng = np.random.default_rng(0)
+    seconds = rng.uniform(4_000, 40_000, 2_000)
+    failed = rng.random(2_000) < (seconds - 4_000) / 36_000
+    seconds[:3] = np.nan, np.inf, 1e300
+    rows = [(6, 1_000, *run) for run in zip(seconds.tolist(), failed.tolist())]
+    runs = frame(spark, rows, "width int, rows int, seconds double, failed boolean")
+
+    risks = [risk for (risk,) in rows_of(runs.select(fit_failure_risk(runs)))]
+
+    assert all(0 <= risk <= 1 for risk in risks)
+    assert area_under_curve(risks[3:], failed[3:]) > area_under_curve(seconds[3:], failed[3:]) - 0.01
+
+
 @pytest.mark.parametrize(("scale", "margin"), [("sf0.001", -0.02), ("sf0.01", 0.03)])
 def test_product_suggestions_against_the_commonest_per_price(spark, data_root, scale, margin):
     data_dir = str(data_root / scale)
