@@ -1,63 +1,120 @@
 """Finding each text's most popular neighbour within two edits, exactly and without pairing all."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.functions.text import plain_form
-from loadledger.scratch import checkpoint, observed
+from loadledger.operators.joins import broadcast_if_small
+from loadledger.scratch import checkpoint
 
 MAX_EDITS = 2
 
-# Deletion variants grow with the square of the length, so longer texts are matched by segments.
-_LONG_TEXT = 64
+# Deletion variants grow with the square of the length, so longer texts are first cut down.
+_SHORT_TEXT = 40
 _SEGMENTS = MAX_EDITS + 1
+# A bucket is compared pair by pair if one of its sides has no more texts than this.
+_FEW_TEXTS = 16
+
+
+def _without(text: str, place: Column, length: Column | int = 1) -> Column:
+    return F.overlay(F.col(text), F.lit(""), place, F.lit(length))
 
 
-def _without(text: str, place: str) -> Column:
-    return F.overlay(F.col(text), F.lit(""), F.col(place), F.lit(1))
+def _sides(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return entries.where("not is_candidate"), entries.where("is_candidate")
 
 
-def _by_deletions(forms: DataFrame) -> DataFrame:
-    """Candidates that share a variant with at most two characters deleted.
+def _by_deletions(entries: DataFrame) -> DataFrame:
+    """Candidates whose ``rest`` shares a variant with at most two characters deleted.
 
     Whether two texts with a common variant are close enough follows from where each deleted
     (Bocek, Hunt and Stiller, "Fast similarity search in large dictionaries", 2007). So of all
     texts with the same variant and places only the best has to stand as a candidate.
     """
+    variant = F.xxhash64("bucket", _without("shorter", F.col("second"))).alias("variant")
+    # Each text multiplies into hundreds of rows, which adaptive execution cannot foresee.
+    spread = entries.repartition(entries.sparkSession.sparkContext.defaultParallelism)
     # The place just past the end deletes nothing.
-    variants = (
-        forms.withColumn("first", F.explode(F.sequence(F.lit(1), F.length("form") + 1)))
-        .withColumn("shorter", _without("form", "first"))
+    probes, candidates = _sides(
+        spread.withColumn("first", F.explode(F.sequence(F.lit(1), F.length("rest") + 1)))
+        .withColumn("shorter", _without("rest", F.col("first")))
         .withColumn("second", F.explode(F.sequence(F.col("first"), F.length("shorter") + 1)))
-        .select("form", "own", "first", "second", _without("shorter", "second").alias("variant"))
     )
-    candidates = variants.groupBy("variant", "first", "second").agg(F.min("own").alias("candidate"))
-    return variants.join(candidates, "variant").select("form", "own", "candidate")
+    best = candidates.groupBy(variant, "first", "second").agg(F.min("own").alias("candidate"))
+    return probes.select("own", variant).join(best, "variant").select("own", "candidate")
 
 
-def _by_segments(forms: DataFrame) -> DataFrame:
-    """Candidates of which one third stands, slightly shifted at most, in the text.
+def _by_segments(entries: DataFrame) -> DataFrame:
+    """Split each bucket by a third of the text, which is cut from the ``rest`` on both sides.
 
-    Two edits leave at least one of three segments untouched.
+    Two edits leave one of a candidate's three segments untouched and at most slightly shifted.
     """
 
     def each(name: str, low: int, high: int) -> Column:
         return F.explode(F.sequence(F.lit(low), F.lit(high))).alias(name)
 
-    def key(length: Column, shift: Column) -> Column:
-        width = (length / _SEGMENTS).cast("int")
-        start = F.greatest(F.col("segment") * width + shift, F.lit(0)) + 1
-        return F.xxhash64(length, "segment", F.col("form").substr(start, width)).alias("key")
-
-    segments = forms.select("*", each("segment", 0, _SEGMENTS - 1))
-    candidates = segments.select(key(F.length("form"), F.lit(0)), F.col("own").alias("candidate"))
-    probes = (
-        segments.select("*", each("growth", -MAX_EDITS, MAX_EDITS))
+    length, shift = F.length("rest") + F.col("growth"), F.col("shift")
+    width = (length / _SEGMENTS).cast("int")
+    start = F.col("segment") * width + shift + 1
+    allowed = F.when(F.col("is_candidate"), 0).otherwise(MAX_EDITS)
+    return (
+        entries.select("*", each("segment", 0, _SEGMENTS - 1))
+        .select("*", each("growth", -MAX_EDITS, MAX_EDITS))
         .select("*", each("shift", -MAX_EDITS, MAX_EDITS))
-        .where(F.abs("shift") + F.abs(F.col("growth") + F.col("shift")) <= MAX_EDITS)
-        .select("form", "own", key(F.length("form") + F.col("growth"), F.col("shift")))
+        .where((F.abs(shift) + F.abs(F.col("growth") + shift) <= allowed) & (start > 0))
+        .select(
+            F.xxhash64("bucket", length, "segment", F.col("rest").substr(start, width)).alias("bucket"),
+            _without("rest", start, width).alias("rest"),
+            "is_candidate",
+            "own",
+        )
     )
-    return probes.join(candidates, "key").drop("key")
+
+
+def _common_length(texts: Column) -> Column:
+    """An aggregate: how many first characters all texts share. The least and the greatest tell."""
+    least, greatest = F.split(F.min(texts), ""), F.split(F.max(texts), "")
+    same = F.zip_with(least, greatest, lambda a, b: a.eqNullSafe(b))
+    return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
+
+
+def candidate_pairs(forms: DataFrame) -> DataFrame:
+    """Pairs of an ``own`` and a ``candidate`` that include each form's best one within two edits.
+
+    All texts of a bucket agree outside their ``rest``. A crowded bucket loses the start and the end
+    that its texts share, which changes no edit distance. If they are then short they meet by their
+    deletion variants, and otherwise the bucket is split again. So no crowd is ever paired up.
+    """
+    entries = forms.select(
+        F.lit(0).cast("bigint").alias("bucket"),
+        F.col("form").alias("rest"),
+        F.explode(F.array(F.lit(True), F.lit(False))).alias("is_candidate"),
+        "own",
+    )
+    short = [entries.where(F.length("rest") <= _SHORT_TEXT + MAX_EDITS)]
+    pairs, long = [], entries.where(F.length("rest") > _SHORT_TEXT)
+    while not long.isEmpty():
+        split = checkpoint(_by_segments(long).distinct())
+        smaller_side = F.least(F.count_if("is_candidate"), F.count_if(~F.col("is_candidate")))
+        head = _common_length(F.col("rest"))
+        tail = F.least(_common_length(F.reverse("rest")), F.min(F.length("rest")) - head)
+        buckets = split.groupBy("bucket").agg(
+            smaller_side.alias("texts"),
+            head.alias("head"),
+            tail.alias("tail"),
+            (F.max(F.length("rest")) - head - tail <= _SHORT_TEXT).alias("is_short"),
+        )
+        met = split.join(broadcast_if_small(buckets.where("texts > 0")), "bucket")
+        probes, candidates = _sides(met.where(F.col("texts") <= _FEW_TEXTS))
+        candidates = candidates.select("bucket", F.col("own").alias("candidate"))
+        pairs.append(probes.join(candidates, "bucket").select("own", "candidate"))
+        middle = F.expr("substr(rest, head + 1, length(rest) - head - tail)")
+        crowded = met.where(F.col("texts") > _FEW_TEXTS).withColumn("rest", middle)
+        short.append(crowded.where("is_short").select(entries.columns))
+        long = crowded.where("not is_short").select(entries.columns)
+    return reduce(DataFrame.union, pairs, _by_deletions(reduce(DataFrame.union, short)))
 
 
 def suggest_spellings(df: DataFrame, name: str) -> DataFrame:
@@ -70,25 +127,15 @@ def suggest_spellings(df: DataFrame, name: str) -> DataFrame:
     counted = df.select(F.col(name).alias("spelling")).dropna().groupBy("spelling").count()
     # The smallest ``own`` is the best suggestion.
     own = F.struct((-F.col("count")).alias("rarity"), "spelling", "form")
-    spellings, longest = observed(
-        counted.withColumn("form", plain_form(F.col("spelling"))).withColumn("own", own),
-        F.max(F.length("form")),
-    )
-    spellings = checkpoint(spellings)
-    # Each form multiplies into hundreds of rows, which adaptive execution cannot foresee.
-    forms = (
-        spellings.groupBy("form")
-        .agg(F.min("own").alias("own"))
-        .repartition(df.sparkSession.sparkContext.defaultParallelism)
-    )
-    pairs = _by_deletions(forms.where(F.length("form") <= _LONG_TEXT + MAX_EDITS))
-    if (longest.get["value"] or 0) > _LONG_TEXT:
-        pairs = pairs.unionByName(_by_segments(forms.where(F.length("form") > _LONG_TEXT)))
-    edits = F.levenshtein("form", "candidate.form", MAX_EDITS)
+    formed = counted.withColumn("form", plain_form(F.col("spelling")))
+    spellings = checkpoint(formed.withColumn("own", own))
+    forms = spellings.groupBy("form").agg(F.min("own").alias("own"))
+    edits = F.levenshtein("own.form", "candidate.form", MAX_EDITS)
     best = (
-        pairs.where((F.col("candidate") < F.col("own")) & (edits >= 0))
-        .unionByName(forms.withColumn("candidate", F.col("own")))
-        .groupBy("form")
+        candidate_pairs(forms)
+        .where((F.col("candidate") < F.col("own")) & (edits >= 0))
+        .union(forms.select("own", "own"))
+        .groupBy("own.form")
         .agg(F.min("candidate").alias("candidate"))
     )
     return (

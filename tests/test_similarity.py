@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from loadledger.operators.components import connected_components
-from loadledger.operators.spelling import suggest_spellings
+from loadledger.operators.spelling import candidate_pairs, suggest_spellings
 from tests.helpers import frame, rows_of
 
 
@@ -52,7 +52,9 @@ def suggestions_by_brute_force(values):
             yield value, count, best, edits
 
 
-@pytest.mark.parametrize(("lengths", "count"), [((0, 3, 6, 9), 400), ((63, 66, 150), 90)])
+@pytest.mark.parametrize(
+    ("lengths", "count"), [((0, 3, 6, 9), 400), ((39, 42), 120), ((63, 66, 150), 90)]
+)
 def test_spelling_suggestions(spark, lengths, count):
     rng, letters = random.Random(4), "abA é😀"
     names = ["".join(rng.choices("abcé😀", k=length)) for length in lengths]
@@ -71,3 +73,12 @@ def test_spelling_suggestions(spark, lengths, count):
     assert sorted(rows_of(suggest_spellings(table, "name"))) == sorted(
         suggestions_by_brute_force(values)
     )
+
+
+def test_long_names_with_a_common_brand_are_not_all_paired(spark):
+    def candidates(count):
+        name = "concat(repeat('one long brand ', 5), substr(sha2(string(id), 256), 1, 8)) as form"
+        forms = spark.range(count).selectExpr(name).selectExpr("form", "struct(form) as own")
+        return candidate_pairs(forms).count()
+
+    assert candidates(5_000) < 2.2 * candidates(2_500)
