@@ -1,7 +1,9 @@
 """Audited, quality-checked loading of CSV feeds with Spark."""
 
 from loadledger.config import AuditSettings, LoadConfig
-from loadledger.plans.load import LoadResult, attempt_load, run_load, run_loads
+from loadledger.plans.feed import Feed
+from loadledger.plans.intake import FileIntake
+from loadledger.plans.load import LoadResult, attempt_load, run_load, run_loads, undo_load
 from loadledger.plans.trail import AuditTrail, StepFailed
 from loadledger.sources.audit_log import AuditLog
 from loadledger.sources.csv_folder import CsvFolder, order_feed
@@ -12,6 +14,8 @@ __all__ = [
     "AuditSettings",
     "AuditTrail",
     "CsvFolder",
+    "Feed",
+    "FileIntake",
     "LoadConfig",
     "LoadResult",
     "PartitionedDataset",
@@ -21,4 +25,5 @@ __all__ = [
     "order_feed",
     "run_load",
     "run_loads",
+    "undo_load",
 ]

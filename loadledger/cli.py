@@ -5,6 +5,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -13,17 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from loadledger import queries, steps
 from loadledger.config import LoadConfig
 from loadledger.operators import quality
-from loadledger.orders import ORDER_COLUMNS
+from loadledger.orders import DATE_HEADER, DATE_PATTERN, ORDER_COLUMNS
 from loadledger.plans import upkeep
-from loadledger.plans.load import run_loads
+from loadledger.plans.feed import Feed, check_headers
+from loadledger.plans.intake import FileIntake
+from loadledger.plans.load import run_loads, undo_load
 from loadledger.plans.log_upkeep import archive_old_runs
-from loadledger.plans.reloads import append_new_rows
+from loadledger.plans.trail import StepFailed
 from loadledger.reports import deliveries, runs, timings, values
 from loadledger.reports.lookup import error_history, step_history
 from loadledger.session import start_session
 from loadledger.sources.audit_log import AuditLog
-from loadledger.sources.csv_folder import CsvFolder, order_feed
-from loadledger.sources.dataset import PartitionedDataset, order_dataset
+from loadledger.sources.csv_folder import order_feed
 from loadledger.streaming.batches import StreamSettings
 from loadledger.streaming.orders import start_load
 
@@ -82,12 +84,17 @@ def _audit_log(spark: SparkSession, args: argparse.Namespace) -> AuditLog:
     return AuditLog(spark, args.config.audit)
 
 
-def _raw_files(spark: SparkSession, args: argparse.Namespace) -> CsvFolder:
-    return CsvFolder(spark, args.config.raw_data_path, args.config.csv_options)
+def _feed(spark: SparkSession, args: argparse.Namespace) -> Feed:
+    return Feed(spark, args.config)
 
 
-def _orders(spark: SparkSession, args: argparse.Namespace) -> PartitionedDataset:
-    return order_dataset(spark, args.config.cleansed_data_path)
+def _checked_orders(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The raw rows for a report, which knows only the order columns and their date format."""
+    config, files = args.config, _feed(spark, args).files()
+    if (config.date_column, config.date_pattern) != (DATE_HEADER, DATE_PATTERN):
+        raise ValueError(f"Reports on files need {DATE_HEADER!r} in the format {DATE_PATTERN!r}")
+    check_headers(files, config.expected_columns)
+    return order_feed(files)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -113,7 +120,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
 def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     """Print what the load would find, without writing or logging. Exits with 1 on a finding."""
     config = args.config
-    rows = _raw_files(spark, args).read()
+    rows = _feed(spark, args).files().read()
     profile = quality.profile(rows, exact=config.exact_duplicates).first()
     findings = [
         quality.missing_columns_finding(rows, config.expected_columns),
@@ -124,28 +131,31 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     return int(any(findings))
 
 
+def _undo(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring back the output as it was before the latest full load."""
+    undo_load(spark, args.config, args.run_id)
+
+
 def _append(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append the rows of order files with the standard header that are not published yet."""
-    feed, name = order_feed(_raw_files(spark, args)), args.config.process_name
-    appended = append_new_rows(_orders(spark, args), feed, _audit_log(spark, args), name)
-    print(f"{name}: appended {appended.count()} rows")
+    """Append the rows of the files that are not published yet."""
+    print(f"{args.config.process_name}: appended {_feed(spark, args).append_new_rows()} rows")
+
+
+def _intake(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the expected columns of the files that the ledger lacks, rejecting bad headers."""
+    config = args.config
+    names = list(dict.fromkeys([*config.expected_columns, config.date_column]))
+    print(f"{config.process_name}: added {FileIntake(spark, config, args.ledger, names).run()} rows")
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Like append, but remember which files were taken and read only those that land later."""
-    start_load(
-        _raw_files(spark, args),
-        _orders(spark, args),
-        _audit_log(spark, args),
-        StreamSettings(args.checkpoint, args.every),
-        process_name=args.config.process_name,
-    ).awaitTermination()
+    start_load(_feed(spark, args), StreamSettings(args.checkpoint, args.every)).awaitTermination()
 
 
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Balance each published month against the order files; log an error if one is off."""
-    feed = order_feed(_raw_files(spark, args))
-    _deliver(upkeep.reconcile(_orders(spark, args), feed, _audit_log(spark, args)), args)
+    """Balance each published month against the files; log an error if one is off."""
+    _deliver(_feed(spark, args).reconcile(), args)
 
 
 def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -163,16 +173,14 @@ def _errors(spark: SparkSession, args: argparse.Namespace) -> None:
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report on the order files or on the audit tables."""
     if args.name in _FEED_REPORTS:
-        _deliver(_FEED_REPORTS[args.name](order_feed(_raw_files(spark, args))), args)
+        _deliver(_FEED_REPORTS[args.name](_checked_orders(spark, args)), args)
     else:
         _deliver(_LOG_REPORTS[args.name](_audit_log(spark, args)), args)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the published months' small files as a few large ones."""
-    config = args.config
-    dataset = PartitionedDataset(spark, config.cleansed_data_path, config.month_column)
-    upkeep.compact(dataset, args.rows_per_file)
+    upkeep.compact(_feed(spark, args).dataset, args.megabytes_per_file << 20)
 
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -204,7 +212,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--reset-process-log", action="store_true", help="first empty that log")
 
     add(_check)
+    add(_undo).add_argument("run_id")
     add(_append)
+    add(_intake).add_argument("--ledger", required=True, help="folder for the table of seen files")
     reconcile = add(_reconcile)
     stream = add(_stream)
     stream.add_argument("--checkpoint", required=True, help="shared folder for the progress")
@@ -213,7 +223,7 @@ def _parser() -> argparse.ArgumentParser:
     lookup, errors, report = add(_lookup), add(_errors), add(_report)
     lookup.add_argument("run_id")
     report.add_argument("name", choices=[*_FEED_REPORTS, *_LOG_REPORTS])
-    add(_compact).add_argument("--rows-per-file", type=int, default=500_000)
+    add(_compact).add_argument("--megabytes-per-file", type=int, default=384)
     add(_archive).add_argument("--before", required=True, help="a date such as 2024-01-01")
 
     query = add(_query, takes_config=False)
@@ -235,4 +245,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         handlers.append(logging.FileHandler(args.log_file))
     logging.basicConfig(format="[{asctime}] {levelname} {message}", style="{", handlers=handlers)
     logging.getLogger("loadledger").setLevel(logging.INFO)
-    return args.run(spark or start_session(), args) or 0
+    try:
+        return args.run(spark or start_session(), args) or 0
+    except StepFailed as failure:
+        print(failure, file=sys.stderr)
+        return 1

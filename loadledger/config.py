@@ -54,7 +54,9 @@ class LoadConfig:
         exact_duplicates: Count repeated rows instead of repeated fingerprints.
         keep_other_months: Replace only the months in the input instead of the whole output.
         continue_on_error: Record a failed step and go on, where that cannot wipe the output.
-        csv_options: Further options for Spark's CSV reader.
+        stepwise_audit: Time each check on a scan of its own, and store each step's record before
+            the next step begins. That costs up to three more scans.
+        csv_options: Options for Spark's CSV reader, for files in another dialect.
     """
 
     raw_data_path: str
@@ -72,6 +74,7 @@ class LoadConfig:
     exact_duplicates: bool = False
     keep_other_months: bool = False
     continue_on_error: bool = False
+    stepwise_audit: bool = False
     csv_options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self):

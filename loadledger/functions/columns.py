@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -28,6 +28,11 @@ def required_column(df: DataFrame, name: str) -> Column:
     return column(name)
 
 
+def name_key(spark: SparkSession, name: str) -> str:
+    """A text that is the same for all names which the session takes for the same."""
+    return name if spark.conf.get("spark.sql.caseSensitive").lower() == "true" else name.lower()
+
+
 def unused_name(df: DataFrame, wanted: str) -> str:
     """A name for a helper column that clashes with no column of ``df``."""
     taken = {name.lower() for name in df.columns}

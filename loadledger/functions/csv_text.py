@@ -1,14 +1,19 @@
-"""Expressions over raw CSV lines, for checks that need what a CSV reader hides.
+"""Expressions over raw CSV lines, for readers and checks that need what Spark's CSV source hides.
 
-Spark's reader pads short lines and cuts long ones, so it cannot tell how many fields a line had.
+That source pads short lines and cuts long ones, so it cannot tell how many fields a line had.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field and the comma after it. In double quotes, commas are plain and a backslash escapes.
 _FIELD = r'(?s)("(?:[^"\\]++|\\.)*+"|[^,]*+),'
 
+# Spark's CSV parser fails on a line with more fields than this.
+_MAX_PARSED_FIELDS = 20_480
+
 
 def is_csv_file(name: Column) -> Column:
     """True for names that end in ``.csv`` and are not hidden by a leading ``_`` or dot."""
@@ -38,3 +43,21 @@ def field_count(line: Column) -> Column:
 def split_fields(line: Column) -> Column:
     """The line's fields as an array, without their enclosing quotes."""
     return F.transform(_raw_fields(line), _unquote)
+
+
+def parse_line(line: Column, names: Sequence[str]) -> Column:
+    """A struct of the line's first fields, null where empty or absent; see :func:`parsed_text`.
+
+    Spark's parser fails on very many fields, drops a leading U+FEFF and takes U+FFFF for the end.
+    So a long line is cut first, an empty field goes in front, and U+FFFF travels as a carriage
+    return, which no line holds.
+    """
+    cut = F.array_join(F.slice(_raw_fields(line), 1, len(names)), ",")
+    narrow = F.when(F.octet_length(line) < _MAX_PARSED_FIELDS - 1, line).otherwise(cut)
+    schema = ", ".join(f"{name} string" for name in ("in_front", *names))
+    return F.from_csv(F.concat(F.lit(","), F.replace(narrow, F.lit("\uffff"), F.lit("\r"))), schema)
+
+
+def parsed_text(field: Column | str) -> Column:
+    """The text of a field from :func:`parse_line`."""
+    return F.replace(field, F.lit("\r"), F.lit("\uffff"))

@@ -1,9 +1,9 @@
 """The load's repairs and derived columns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.functions.columns import column, columns, required_column
+from loadledger.functions.columns import column, columns, name_key, required_column
 from loadledger.functions.rows import has_null, is_empty
 from loadledger.functions.times import month_key, parse_utc, utc_day
 
@@ -46,16 +46,24 @@ def drop_null_rows(df: DataFrame, how: str = "any", lineage_column: str | None =
     return df.where(~tests[how](_data_columns(df, lineage_column)))
 
 
+def _with_new_column(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column. Spark alone would silently replace one that it takes for the same."""
+    for taken in df.columns:
+        if name_key(df.sparkSession, taken) == name_key(df.sparkSession, name):
+            raise ValueError(f"Cannot add {name!r} beside the input's {taken!r}; set another name")
+    return df.withColumn(name, value)
+
+
 def with_parsed_time(df: DataFrame, source: str, pattern: str, name: str) -> DataFrame:
     """Add the text column ``source`` as an instant; null where it doesn't fit ``pattern``."""
-    return df.withColumn(name, parse_utc(required_column(df, source), pattern))
+    return _with_new_column(df, name, parse_utc(required_column(df, source), pattern))
 
 
 def with_month(df: DataFrame, source: str, name: str) -> DataFrame:
     """Add the month of the time column ``source`` as ``yyyy-MM``."""
-    return df.withColumn(name, month_key(required_column(df, source)))
+    return _with_new_column(df, name, month_key(required_column(df, source)))
 
 
 def with_day(df: DataFrame, source: str, name: str) -> DataFrame:
     """Add the calendar day of the time column ``source``."""
-    return df.withColumn(name, utc_day(required_column(df, source)))
+    return _with_new_column(df, name, utc_day(required_column(df, source)))

@@ -1,6 +1,6 @@
 """The load's checks: expected columns, nulls and repeated rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +48,12 @@ def missing_columns_finding(df: DataFrame, expected: Iterable[str]) -> str | Non
     return steps.MISSING_COLUMNS_FINDING + steps.NAME_SEPARATOR.join(missing) if missing else None
 
 
+def null_columns_finding(null_counts: Mapping[str, int]) -> str | None:
+    """The message that names the columns with a null; None if there are none."""
+    names = [name for name, count in null_counts.items() if count]
+    return steps.NULL_COLUMNS_FINDING + steps.NAME_SEPARATOR.join(names) if names else None
+
+
 def table_shape(df: DataFrame) -> DataFrame:
     """One row with ``row_count`` and ``column_count``."""
     return df.agg(F.count("*").alias("row_count"), F.lit(len(df.columns)).alias("column_count"))

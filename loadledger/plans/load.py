@@ -2,12 +2,12 @@
 
 The input is scanned twice and never cached. The first scan yields every figure that the checks
 need, so all of them are done before the old output is touched. The second scan is the write,
-which counts its own rows.
+which counts its own rows. With ``stepwise_audit`` each check makes a scan of its own instead.
 """
 
 import logging
-from collections.abc import Iterable
-from contextlib import suppress
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from loadledger import steps
 from loadledger.config import LoadConfig
-from loadledger.functions.columns import required_column
 from loadledger.operators import cleansing, quality
-from loadledger.plans.trail import AuditTrail, StepFailed
+from loadledger.plans.feed import output_of
+from loadledger.plans.trail import AuditTrail, Step, StepFailed
 from loadledger.session import map_concurrently
 from loadledger.sources.audit_log import AuditLog
 from loadledger.sources.csv_folder import CsvFolder
@@ -26,6 +26,8 @@ from loadledger.sources.files import Storage
 
 logger = logging.getLogger(__name__)
 
+UNDO_STEP = "undo load"
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -52,10 +54,22 @@ def run_load(spark: SparkSession, config: LoadConfig, run_id: str | None = None)
     return result
 
 
-def attempt_load(spark: SparkSession, config: LoadConfig, run_id: str | None = None) -> LoadResult:
-    """Run one load and return its failures. Only trouble with the audit tables raises."""
+def attempt_load(
+    spark: SparkSession,
+    config: LoadConfig,
+    run_id: str | None = None,
+    *,
+    output: PartitionedDataset | None = None,
+    after_step: Callable[[str], None] = lambda label: None,
+) -> LoadResult:
+    """Run one load and return its failures. Only trouble with the audit tables raises.
+
+    Args:
+        output: The dataset to write through, if not the plain one at the configured path.
+        after_step: Called with the label of each step that has ended, before the next begins.
+    """
     with AuditTrail(AuditLog(spark, config.audit), config.process_name, run_id) as trail:
-        run = _Run(spark, config, trail)
+        run = _Run(config, trail, output or output_of(spark, config), after_step)
         with suppress(StepFailed):
             run.execute()
     return LoadResult(
@@ -74,57 +88,104 @@ def run_loads(
     *,
     reset_process_logs: bool = False,
     max_parallel: int = 8,
+    after_run: Callable[[LoadConfig, LoadResult], None] = lambda config, result: None,
 ) -> list[LoadResult]:
     """Run several loads side by side. They may share audit tables, and one's stop ends no other.
 
+    Loads whose outputs are the same or lie inside one another run in turn, and an outer one leaves
+    the inner ones in place. ``after_run`` sees each load's output before the next can replace it.
     ``reset_process_logs`` first empties their process logs, once. Error logs are always kept.
     """
-    configs = list(configs)
-    storage = Storage(spark)
-    outputs = {storage.qualified(config.cleansed_data_path) for config in configs}
-    if len(outputs) < len(configs):
-        max_parallel = 1
+    configs, storage = list(configs), Storage(spark)
+    paths = [storage.qualified(config.cleansed_data_path) + "/" for config in configs]
+    outermost = [min(filter(path.startswith, paths), key=len) for path in paths]
+    results = {}
+
+    def run_in_turn(folder: str) -> None:
+        for place, (config, path) in enumerate(zip(configs, paths)):
+            if outermost[place] == folder:
+                inner = [other for other in paths if other.startswith(path) and other != path]
+                results[place] = attempt_load(spark, config, output=output_of(spark, config, inner))
+                after_run(config, results[place])
+
     if reset_process_logs:
         for settings in {config.audit for config in configs}:
             AuditLog(spark, settings).process_log.ensure().clear()
-    return map_concurrently(spark, partial(attempt_load, spark), configs, max_parallel)
+    map_concurrently(spark, run_in_turn, dict.fromkeys(outermost), max_parallel)
+    return [results[place] for place in range(len(configs))]
+
+
+def undo_load(spark: SparkSession, config: LoadConfig, run_id: str) -> None:
+    """Bring back the output as it was before the latest full load, which ``run_id`` must name.
+
+    No raw file is read, and undoing the same run again changes nothing. The undo is a run of its
+    own in the audit tables, whose destination names the undone one.
+    """
+    output = output_of(spark, config)
+    with AuditTrail(AuditLog(spark, config.audit), config.process_name) as trail:
+        with trail.step(UNDO_STEP, f"{steps.ON_STORAGE} before run {run_id}") as step:
+            output.undo(run_id)
+            step.rows, step.width = quality.table_shape(output.read()).first()
 
 
 class _Run:
     """The seven steps of one load."""
 
-    def __init__(self, spark: SparkSession, config: LoadConfig, trail: AuditTrail):
+    def __init__(
+        self,
+        config: LoadConfig,
+        trail: AuditTrail,
+        output: PartitionedDataset,
+        after_step: Callable[[str], None],
+    ):
         self.rows_read: int | None = None
         self.rows_written: int | None = None
-        self._spark = spark
+        self._spark = output.spark
         self._config = config
         self._trail = trail
-        self._skippable_step = partial(trail.step, tolerate_failure=config.continue_on_error)
+        self._output = output
+        self._after_step = after_step
+        self._profile: Row | None = None
+        self._skippable_step = partial(self._step, tolerate_failure=config.continue_on_error)
 
     def execute(self) -> None:
-        rows, missing, profile = self._read()
+        rows, missing = self._read()
         self._check_columns(rows, missing)
-        rows = self._check_nulls(rows, profile)
-        rows = self._check_repeats(rows, profile)
+        rows = self._check_repeats(self._check_nulls(rows), checked=rows)
         # The write can take hours. The checks' records should not wait for it, or be lost with it.
         self._trail.flush()
         self._publish(rows)
 
-    def _read(self) -> tuple[DataFrame, str | None, Row]:
+    @contextmanager
+    def _step(self, label: str, *destination: str, **options) -> Iterator[Step]:
+        try:
+            with self._trail.step(label, *destination, **options) as step:
+                yield step
+        finally:
+            if self._config.stepwise_audit:
+                self._trail.flush()
+            self._after_step(label)
+
+    def _data(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(self._config.lineage_column) if self._config.lineage_column else rows
+
+    def _profiled(self, rows: DataFrame) -> Row:
+        if self._profile is None:
+            exact = self._config.exact_duplicates
+            self._profile = quality.profile(self._data(rows), exact=exact).first()
+        return self._profile
+
+    def _read(self) -> tuple[DataFrame, str | None]:
         config = self._config
-        with self._trail.step(steps.READ, failure_destination=config.raw_data_path) as step:
+        with self._step(steps.READ, failure_destination=config.raw_data_path) as step:
             folder = CsvFolder(self._spark, config.raw_data_path, config.csv_options)
             rows = folder.read(lineage_column=config.lineage_column)
-            data = rows.drop(config.lineage_column) if config.lineage_column else rows
-            missing = quality.missing_columns_finding(data, config.expected_columns)
-            if missing and not config.continue_on_error:
-                # The next step ends the run, so a count will do.
-                profile = quality.table_shape(data).first()
-            else:
-                profile = quality.profile(data, exact=config.exact_duplicates).first()
-            step.rows = self.rows_read = profile.row_count
-            step.width = len(rows.columns)
-        return rows, missing, profile
+            missing = quality.missing_columns_finding(self._data(rows), config.expected_columns)
+            # A count will do if the checks scan for themselves, or the next step ends the run.
+            just_count = config.stepwise_audit or missing and not config.continue_on_error
+            self.rows_read = rows.count() if just_count else self._profiled(rows).row_count
+            step.rows, step.width = self.rows_read, len(rows.columns)
+        return rows, missing
 
     def _check_columns(self, rows: DataFrame, missing: str | None) -> None:
         with self._skippable_step(steps.CHECK_COLUMNS) as step:
@@ -132,29 +193,33 @@ class _Run:
             if missing:
                 raise ValueError(missing)
 
-    def _check_nulls(self, rows: DataFrame, profile: Row) -> DataFrame:
+    def _check_nulls(self, rows: DataFrame) -> DataFrame:
         """Having no rows ends even a run that goes on after errors, as it would wipe the output."""
-        config = self._config
-        with self._trail.step(steps.CHECK_NULLS) as step:
+        config, data = self._config, self._data(rows)
+        with self._step(steps.CHECK_NULLS) as step:
             step.rows, step.width = self.rows_read, len(rows.columns)
-            step.finding = profile.null_finding
             if not self.rows_read:
                 raise ValueError(steps.NO_ROWS)
-            if profile.null_finding:
-                logger.info("Nulls per column: %s", dict(zip(rows.columns, profile.null_counts)))
-            if profile.null_finding and config.drop_nulls:
+            if config.stepwise_audit:
+                nulls = dict(quality.null_profile(data).select("column_name", "null_count").collect())
+            else:
+                nulls = dict(zip(data.columns, self._profiled(rows).null_counts))
+            step.finding = quality.null_columns_finding(nulls)
+            if step.finding:
+                logger.info("Nulls per column: %s", nulls)
+            if step.finding and config.drop_nulls:
                 rows = cleansing.drop_null_rows(rows, config.drop_nulls, config.lineage_column)
                 if rows.isEmpty():
                     raise ValueError(steps.NO_ROWS_LEFT)
         return rows
 
-    def _check_repeats(self, rows: DataFrame, profile: Row) -> DataFrame:
+    def _check_repeats(self, rows: DataFrame, checked: DataFrame) -> DataFrame:
         """Equal rows have equal fingerprints, so a feed without a finding skips the shuffle."""
-        label = steps.CHECK_DUPLICATES if profile.duplicate_finding else steps.REMOVE_DUPLICATES
-        with self._trail.step(label) as step:
+        with self._step(steps.REMOVE_DUPLICATES) as step:
             step.rows, step.width = self.rows_read, len(rows.columns)
-            step.finding = profile.duplicate_finding
-            if profile.duplicate_finding:
+            step.finding = self._profiled(checked).duplicate_finding
+            if step.finding:
+                step.label = steps.CHECK_DUPLICATES
                 rows = cleansing.drop_repeats(rows, self._config.lineage_column)
         return rows
 
@@ -164,29 +229,34 @@ class _Run:
             rows = cleansing.with_parsed_time(
                 rows, config.date_column, config.date_pattern, config.time_column
             )
+            parsing.rows = rows.count() if config.stepwise_audit else None
             parsing.width = len(rows.columns)
         with self._skippable_step(steps.DERIVE_MONTH) as deriving:
+            if not parsing.ended:
+                raise ValueError(f"No parsed date in {config.time_column!r}")
             if config.day_column:
                 rows = cleansing.with_day(rows, config.time_column, config.day_column)
             rows = cleansing.with_month(rows, config.time_column, config.month_column)
-            deriving.width = len(rows.columns)
-        with self._trail.step(steps.WRITE, steps.ON_STORAGE, tolerate_failure=True) as writing:
+            deriving.rows, deriving.width = parsing.rows, len(rows.columns)
+        with self._step(steps.WRITE, steps.ON_STORAGE, tolerate_failure=True) as writing:
+            if not deriving.ended:
+                raise ValueError(f"No month in {config.month_column!r} to publish by")
             writing.rows = self.rows_written = self._write(rows)
             writing.width = len(rows.columns)
-        if parsing.ended:
+        if parsing.ended and parsing.rows is None:
             parsing.rows = deriving.rows = self._final_count(rows)
 
     def _write(self, rows: DataFrame) -> int:
         config = self._config
-        required_column(rows, config.month_column)
         storage = Storage(self._spark)
         for kept in filter(None, (config.raw_data_path, config.audit.warehouse_location)):
             if storage.contains(config.cleansed_data_path, kept):
                 raise ValueError(f"Replacing {config.cleansed_data_path} would remove {kept}")
         # Spark would find out that it cannot write only after it has shuffled everything.
         storage.make_folder(config.cleansed_data_path)
-        output = PartitionedDataset(self._spark, config.cleansed_data_path, config.month_column)
-        return output.replace_partitions(rows) if config.keep_other_months else output.replace(rows)
+        if config.keep_other_months:
+            return self._output.replace_partitions(rows)
+        return self._output.replace(rows, self._trail.run_id)
 
     def _final_count(self, rows: DataFrame) -> int | None:
         """The write's own count or, after a failed write, a fresh one if the input allows it."""

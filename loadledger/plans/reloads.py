@@ -1,11 +1,17 @@
 """Bringing a later delivery into published orders: by month, by new row or by order line."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadledger import steps
-from loadledger.operators.comparison import rows_absent_from, unmatched_rows
-from loadledger.operators.joins import broadcast_if_small, split_by_keys
+from loadledger.functions.columns import column, columns
+from loadledger.functions.rows import any_of
+from loadledger.operators.cleansing import drop_repeats
+from loadledger.operators.comparison import unmatched_rows
+from loadledger.operators.joins import broadcast_if_small, join_null_safe, split_by_keys
 from loadledger.orders import (
     MONTH,
     ORDER_COLUMNS,
@@ -25,6 +31,9 @@ MERGE_STEP = "merge order lines"
 LINE_KEY = ["order_id", "product"]
 _LINE_VALUES = [name for name in ORDER_COLUMNS if name not in LINE_KEY]
 
+_MAX_RANGES = 48
+_LONGEST_PREFIX = 16
+
 
 def preview_reload(current: DataFrame, delivery: DataFrame) -> DataFrame:
     """The distinct rows that reloading the delivery's months would have added or removed."""
@@ -45,15 +54,51 @@ def reload_months(dataset: PartitionedDataset, delivery: DataFrame, delivery_nam
     return dataset.replace_partitions(rows)
 
 
-def unpublished_rows(dataset: PartitionedDataset, delivery: DataFrame) -> DataFrame:
-    """The cleansed rows of ``delivery`` that the dataset lacks. Only their months are read."""
+def _within_ranges_of(rows: DataFrame, name: str) -> Column:
+    """A few ranges that hold every value which ``rows`` have in the text column ``name``.
+
+    They group the values by the longest prefix that leaves few enough groups. Parquet's reader
+    checks them against each page's least and greatest value.
+    """
+    value = column(name)
+    length = F.explode(F.sequence(F.lit(0), F.lit(_LONGEST_PREFIX))).alias("length")
+    values = rows.select(value.alias("value")).dropna().distinct().select("value", length)
+    spans = values.groupBy("length", F.left("value", "length")).agg(
+        F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    # Longer prefixes never give fewer groups, so this holds all the lengths that could be chosen.
+    shortest_first = spans.orderBy("length").take((_LONGEST_PREFIX + 1) * (_MAX_RANGES + 1))
+    chosen = []
+    for _, group in groupby(shortest_first, lambda span: span.length):
+        if len(group := list(group)) > _MAX_RANGES:
+            break
+        chosen = group
+    return any_of([value.isNull(), *(value.between(span.low, span.high) for span in chosen)])
+
+
+def unpublished_rows(
+    dataset: PartitionedDataset,
+    rows: DataFrame,
+    as_published: Callable[[DataFrame], DataFrame] = with_time_and_month,
+    lineage_column: str | None = None,
+) -> DataFrame:
+    """The distinct ``rows`` that the dataset lacks, with the columns that ``as_published`` adds.
+
+    ``rows`` are computed once. A stored copy of one has the same month and the same date, so only
+    those months are listed, and of their files only the pages around those dates are read.
+    """
     dataset.recover()
+    rows = drop_repeats(rows, lineage_column)
     if not dataset.partitions():
-        return cleanse(delivery)
-    rows = delivery.select(*ORDER_COLUMNS)
-    months = dataset.partitions_of(with_time_and_month(rows))
-    alike, _ = split_by_keys(dataset.read(months), rows, ORDER_COLUMNS, sum(months.values()))
-    return with_time_and_month(rows_absent_from(rows, alike))
+        return as_published(rows)
+    names = [name for name in rows.columns if name != lineage_column]
+    rows = checkpoint(as_published(rows))
+    months = dataset.partitions_of(rows)
+    stored = dataset.read(months).unionByName(rows.limit(0), allowMissingColumns=True)
+    if dataset.sort_column in names:
+        stored = stored.where(_within_ranges_of(rows, dataset.sort_column))
+    alike, _ = split_by_keys(stored.select(columns(names)), rows, names, sum(months.values()))
+    return join_null_safe(rows, alike, names, "left_anti")
 
 
 def append_new_rows(
@@ -68,7 +113,7 @@ def append_new_rows(
     what is still missing.
     """
     with AuditTrail(log, process_name) as trail, trail.step(APPEND_STEP, steps.ON_STORAGE) as step:
-        new_rows = checkpoint(unpublished_rows(dataset, delivery))
+        new_rows = checkpoint(unpublished_rows(dataset, delivery.select(*ORDER_COLUMNS)))
         step.rows, step.width = dataset.append(new_rows), len(new_rows.columns)
     return new_rows
 

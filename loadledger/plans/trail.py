@@ -107,6 +107,13 @@ class AuditTrail:
             self.findings.append(step.finding)
             self._add_error(step.label, destination, step.finding)
 
+    @contextmanager
+    def gate(self, label: str) -> Iterator[None]:
+        """Like :meth:`step`, for a check that leaves a record only if it ends the run."""
+        with self.step(label) as step:
+            yield
+        self._steps.remove(step)
+
     def report_each(self, label: str, destination: str, messages: DataFrame) -> None:
         """Append one error record per row of ``messages``, which has an ``error_message``."""
         fields = self._error_fields(label, destination)

@@ -1,6 +1,6 @@
 """Upkeep of a published dataset: withdrawing bad deliveries, compacting, and proving it right."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from decimal import Decimal
 from itertools import accumulate
 
@@ -8,15 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadledger import steps
-from loadledger.functions.columns import column
+from loadledger.functions.columns import column, columns, unused_name
 from loadledger.functions.rows import fingerprint, has_null
 from loadledger.operators.comparison import rows_absent_from
 from loadledger.operators.joins import broadcast_if_small, counts_side_by_side, join_null_safe
 from loadledger.orders import MONTH, ORDER_COLUMNS, distinct_orders, order_month
-from loadledger.plans.trail import AuditTrail
+from loadledger.plans.trail import AuditTrail, Step
 from loadledger.scratch import checkpoint
 from loadledger.sources.audit_log import AuditLog
-from loadledger.sources.dataset import FILE_NUMBER, FILE_PATH, ROW_IN_FILE, PartitionedDataset
+from loadledger.sources.dataset import (
+    FILE_BYTES,
+    FILE_NUMBER,
+    FILE_PATH,
+    ROW_IN_FILE,
+    Partition,
+    PartitionedDataset,
+)
 
 WITHDRAW_STEP = "withdraw files"
 RECONCILE_STEP = "reconcile months"
@@ -65,11 +72,11 @@ def withdraw_files(
 
 
 def folder_sizes(dataset: PartitionedDataset) -> DataFrame:
-    """Each partition's number of ``rows``, and of ``files`` that hold any."""
-    return (
-        dataset.read(with_origin=True)
-        .groupBy(column(dataset.partition_column))
-        .agg(F.count("*").alias("rows"), F.count_distinct(FILE_PATH).alias("files"))
+    """Each partition's number of ``rows``, of ``files`` that hold any, and of their ``bytes``."""
+    partition = column(dataset.partition_column)
+    files = dataset.read(with_origin=True).groupBy(partition, FILE_PATH, FILE_BYTES).count()
+    return files.groupBy(partition).agg(
+        F.sum("count").alias("rows"), F.count("*").alias("files"), F.sum(FILE_BYTES).alias("bytes")
     )
 
 
@@ -84,54 +91,86 @@ def file_number(group: Column, files_per_group: Mapping[str | None, int], origin
     return first + F.pmod(F.hash(origin), F.element_at(F.lit(counts), place))
 
 
-def compact(dataset: PartitionedDataset, rows_per_file: int = 500_000) -> DataFrame:
-    """Rewrite the partitions that have more files than their rows need; return the sizes before.
+def _commits(sizes: Mapping[Partition, int], max_bytes: int) -> Iterator[list[Partition]]:
+    """The partitions one by one, except that those which together fit ``max_bytes`` go together."""
+    group, total = [], 0
+    for partition, size in sizes.items():
+        if group and total + size > max_bytes:
+            yield group
+            group, total = [], 0
+        group.append(partition)
+        total += size
+    if group:
+        yield group
+
+
+def compact(
+    dataset: PartitionedDataset, bytes_per_file: int = 384 << 20, min_rows_per_file: int = 500_000
+) -> DataFrame:
+    """Rewrite the partitions that have more files than their size needs; return the sizes before.
 
-    Each new file is written by a task of its own, so a large partition takes many.
+    Partitions are committed one at a time, or a few small ones at once, so a stop redoes at most one
+    partition or one file's worth. Each new file is written by a task of its own.
     """
     dataset.recover()
     partition = column(dataset.partition_column)
     before = checkpoint(folder_sizes(dataset))
-    needed = F.ceil(F.col("rows") / rows_per_file)
-    if crowded := dict(before.where(F.col("files") > needed).select(partition, needed).collect()):
-        rows = dataset.read(crowded, all_columns=True, with_origin=True)
-        number = file_number(partition, crowded, F.struct(FILE_PATH, ROW_IN_FILE))
-        dataset.rewrite(rows.withColumn(FILE_NUMBER, number).drop(FILE_PATH, ROW_IN_FILE), crowded)
+    needed = F.ceil(F.least(F.col("bytes") / bytes_per_file, F.col("rows") / min_rows_per_file))
+    crowded = before.where(F.col("files") > needed).select(partition, needed, "bytes")
+    crowded = crowded.orderBy(partition).collect()
+    files = {name: count for name, count, _ in crowded}
+    for names in _commits({name: size for name, _, size in crowded}, bytes_per_file):
+        rows = dataset.read(names, all_columns=True, with_origin=True)
+        origin = FILE_PATH, FILE_BYTES, ROW_IN_FILE
+        number = file_number(partition, {name: files[name] for name in names}, F.struct(*origin))
+        dataset.rewrite(rows.withColumn(FILE_NUMBER, number).drop(*origin), names)
     return before
 
 
-def reconcile(
-    dataset: PartitionedDataset,
-    feed: DataFrame,
-    log: AuditLog,
-    process_name: str = "load reconciliation",
+def balance_months(
+    dataset: PartitionedDataset, raw_rows: DataFrame, names: Sequence[str], step: Step
 ) -> DataFrame:
-    """Check month by month that the dataset holds the rows of ``feed`` less their repeats.
+    """Check month by month that the dataset holds ``raw_rows`` less their repeats.
 
-    Returns ``raw_rows`` and ``surplus_rows`` of the feed next to ``published_rows`` and a
-    ``checksum`` of the written files. Months in which the counts don't add up, or in which the
-    feed gives another checksum, are named in an error record.
+    The rows are compared on ``names``. Returns ``raw_rows`` and ``surplus_rows`` next to
+    ``published_rows`` and a ``checksum`` of the written files. Months in which the counts don't add
+    up, or in which the raw rows give another checksum, become the finding of ``step``.
+
+    The checksum adds up the first 32 bits of each fingerprint. In a month of over four billion
+    rows it wraps around at 2^63, on both sides alike.
     """
-    # The sum of each fingerprint's first 32 bits. Past four billion rows it wraps around at 2^63.
-    share = F.conv(F.substring(fingerprint(ORDER_COLUMNS), 1, 8), 16, 10).cast("bigint")
+    share = F.conv(F.substring(fingerprint(names), 1, 8), 16, 10).cast("bigint")
     checksum = (F.sum(share.cast("decimal(18,0)")) % F.lit(Decimal(2**63))).cast("bigint")
-    copies = feed.groupBy(*ORDER_COLUMNS).count()
-    raw = copies.groupBy(order_month().alias(MONTH)).agg(
-        F.sum("count").alias("raw_rows"),
-        F.sum(F.col("count") - 1).alias("surplus_rows"),
+    month = column(dataset.partition_column)
+    copies = unused_name(raw_rows, "copies")
+    distinct = raw_rows.groupBy(month, *columns(names)).agg(F.count("*").alias(copies))
+    raw = distinct.groupBy(month).agg(
+        F.sum(copies).alias("raw_rows"),
+        F.sum(F.col(copies) - 1).alias("surplus_rows"),
         checksum.alias("raw_checksum"),
     )
+    stored = dataset.read().unionByName(raw_rows.limit(0), allowMissingColumns=True)
+    published = stored.groupBy(month).agg(
+        F.count("*").alias("published_rows"), checksum.alias("checksum")
+    )
+    months = checkpoint(counts_side_by_side(raw, published, dataset.partition_column))
+    is_off = F.expr("raw_rows != surplus_rows + published_rows or raw_checksum != checksum")
+    off = F.collect_list(F.when(is_off, F.coalesce(month, F.lit("undated"))))
+    step.rows, unbalanced = months.agg(F.sum("published_rows"), F.sort_array(off)).first()
+    step.width = len(stored.columns)
+    if unbalanced:
+        step.finding = UNBALANCED_FINDING + steps.NAME_SEPARATOR.join(unbalanced)
+    return months.drop("raw_checksum")
+
+
+def reconcile(
+    dataset: PartitionedDataset,
+    feed: DataFrame,
+    log: AuditLog,
+    process_name: str = "load reconciliation",
+) -> DataFrame:
+    """Run :func:`balance_months` on published orders and their ``feed``, as an audited run."""
+    raw_rows = feed.select(*ORDER_COLUMNS, order_month().alias(MONTH))
     trail = AuditTrail(log, process_name)
     with trail, trail.step(RECONCILE_STEP, steps.ON_STORAGE) as step:
-        stored = dataset.read()
-        published = stored.groupBy(MONTH).agg(
-            F.count("*").alias("published_rows"), checksum.alias("checksum")
-        )
-        months = checkpoint(counts_side_by_side(raw, published, MONTH))
-        is_off = F.expr("raw_rows != surplus_rows + published_rows or raw_checksum != checksum")
-        names = F.collect_list(F.when(is_off, F.coalesce(MONTH, F.lit("undated"))))
-        step.rows, unbalanced = months.agg(F.sum("published_rows"), F.sort_array(names)).first()
-        step.width = len(stored.columns)
-        if unbalanced:
-            step.finding = UNBALANCED_FINDING + steps.NAME_SEPARATOR.join(unbalanced)
-    return months.drop("raw_checksum")
+        return balance_months(dataset, raw_rows, ORDER_COLUMNS, step)

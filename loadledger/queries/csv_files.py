@@ -10,7 +10,7 @@ from loadledger.queries import sql_parts as sql
 from loadledger.queries.sandbox import OUTPUT, Sandbox
 from loadledger.reports import raw_files
 from loadledger.sources.csv_export import restore_files
-from loadledger.sources.csv_folder import CsvFolder, order_feed
+from loadledger.sources.csv_folder import CsvFolder
 from loadledger.sources.files import Storage
 from loadledger.sources.tables import read_table
 
@@ -26,7 +26,7 @@ def _restored_folder(sandbox: Sandbox, data_dir: str, folder: str) -> CsvFolder:
 def csv_folder_scan(spark: SparkSession, data_dir: str, folder: str = "raw/webshop/") -> DataFrame:
     """Every data line of a folder's CSV files as text, with the name of its file."""
     files = _restored_folder(Sandbox(spark), data_dir, folder)
-    return order_feed(files).select("source_file", *ORDER_COLUMNS)
+    return files.read(ORDER_COLUMNS, "source_file").select("source_file", *ORDER_COLUMNS)
 
 
 CSV_FOLDER_SCAN_SQL = f"""

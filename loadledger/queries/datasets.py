@@ -195,8 +195,8 @@ def compact_month_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feed as successive loads would, compact it, and count rows and files twice."""
     dataset = Sandbox(spark).orders()
     _store_by_arrival(read_table(spark, data_dir, "order_feed"), dataset.path)
-    before = upkeep.compact(dataset).toDF(MONTH, "rows_before", "files_before")
-    after = upkeep.folder_sizes(dataset).toDF(MONTH, "rows_after", "files_after")
+    before = upkeep.compact(dataset).drop("bytes").toDF(MONTH, "rows_before", "files_before")
+    after = upkeep.folder_sizes(dataset).drop("bytes").toDF(MONTH, "rows_after", "files_after")
     return counts_side_by_side(before, after, MONTH).select(
         MONTH, "rows_before", "rows_after", "files_before", "files_after"
     )

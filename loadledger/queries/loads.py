@@ -108,7 +108,10 @@ FULL_RELOAD_JOB_SQL = f"""
            count(*) FILTER (run = 2) AS rows_after
     FROM (SELECT report_month, 1 AS run FROM {sql.cleansed(sql.through_csv("order_feed"))}
           UNION ALL
-          SELECT report_month, 2 FROM {sql.cleansed(sql.through_csv("order_resends"))})
+          SELECT report_month, 2 FROM {sql.cleansed(sql.through_csv("order_resends"))}
+          UNION ALL
+          SELECT report_month, 2 FROM {sql.cleansed(sql.through_csv("order_feed"))}
+          WHERE NOT EXISTS (FROM order_resends))
     GROUP BY report_month"""
 
 

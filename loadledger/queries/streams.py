@@ -4,9 +4,9 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadledger.plans.feed import Feed
 from loadledger.queries import sql_parts as sql
 from loadledger.queries.sandbox import Sandbox
-from loadledger.sources.csv_folder import CsvFolder
 from loadledger.sources.files import Storage
 from loadledger.sources.tables import read_table, table_path
 from loadledger.streaming.alerts import FailureAlerts
@@ -15,7 +15,6 @@ from loadledger.streaming.orders import CurrentLines, QualityCounts, start_load
 from loadledger.streaming.progress import RunBoard
 
 _BATCHES = 3
-_BUCKETS = 8
 
 
 def _rows_per_file(table: DataFrame) -> int:
@@ -46,13 +45,8 @@ def stream_cleanse_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark)
     feed = read_table(spark, data_dir, "order_feed")
     with sandbox.delivery(feed, rows_per_file=_rows_per_file(feed)) as config:
-        start_load(
-            CsvFolder(spark, config.raw_data_path),
-            sandbox.orders(),
-            sandbox.audit_log(),
-            _settings(sandbox),
-            _files_per_batch(spark, config.raw_data_path),
-        ).awaitTermination()
+        files_per_batch = _files_per_batch(spark, config.raw_data_path)
+        start_load(Feed(spark, config), _settings(sandbox), files_per_batch).awaitTermination()
     return sandbox.orders().read()
 
 
@@ -81,7 +75,7 @@ def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed and the resends as one stream and return each order line's newest version."""
     sandbox = Sandbox(spark)
     feed, resends = (_replayed(sandbox, data_dir, name) for name in ("order_feed", "order_resends"))
-    lines = CurrentLines(feed.unionByName(resends), sandbox.path("order_lines"), _BUCKETS)
+    lines = CurrentLines(feed.unionByName(resends), sandbox.path("order_lines"))
     lines.start(_settings(sandbox)).awaitTermination()
     return lines.read()
 
@@ -94,7 +88,7 @@ def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow both audit logs as streams and return the final status board."""
     sandbox = Sandbox(spark)
     logs = [_replayed(sandbox, data_dir, name) for name in ("process_logs", "error_logs")]
-    board = RunBoard(*logs, sandbox.path("board"), _BUCKETS)
+    board = RunBoard(*logs, sandbox.path("board"))
     board.start(_settings(sandbox)).awaitTermination()
     return board.read()
 

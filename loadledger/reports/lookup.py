@@ -2,12 +2,13 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadledger import steps
 from loadledger.config import AuditSettings
 from loadledger.operators.ordering import with_rank
+from loadledger.scratch import checkpoint
 from loadledger.sources.audit_log import AuditLog
 
 
@@ -38,10 +39,9 @@ def error_history(log: AuditLog, run_id: str | None = None, limit: int | None =
 
 
 def numbered_errors(error_log: DataFrame) -> DataFrame:
-    """Every error record with its ``position`` in time, which records of the same time share."""
-    return with_rank(error_log, [], "log_timestamp", "position").select(
-        "position", *error_log.columns
-    )
+    """Every error record, oldest first, with a ``position`` that records of one time share."""
+    ranked = with_rank(error_log, [], "log_timestamp", "position")
+    return ranked.select("position", *error_log.columns).orderBy("position")
 
 
 def look_up_run(spark: SparkSession, tables: AuditSettings, run_id: str | None) -> DataFrame:
@@ -52,7 +52,7 @@ def look_up_run(spark: SparkSession, tables: AuditSettings, run_id: str | None)
     log = AuditLog(spark, tables)
     records = both_logs(log.steps(), log.errors()).where(F.col("uuid") == F.lit(run_id))
     return (
-        with_rank(records, ["log_name"], "logged_at", "position")
+        with_rank(checkpoint(records), ["log_name"], "logged_at", "position")
         .select(
             "log_name",
             "position",
@@ -101,3 +101,20 @@ def load_summaries(log: AuditLog) -> DataFrame:
             steps.rows_after(steps.WRITE).alias("rows_written"),
         )
     )
+
+
+def stored_progress(log: AuditLog, run_id: str, step_no: int) -> DataFrame:
+    """One row with the records that a run has stored by now, and the log and times of one step."""
+    process = log.process_log.read().withColumn("log_name", F.lit("process"))
+    records = process.unionByName(log.errors().withColumn("log_name", F.lit("error")), True)
+
+    def of_step(name: str) -> Column:
+        return F.max(F.when(steps.step_number() == step_no, F.col(name)))
+
+    return records.where(F.col("uuid") == run_id).agg(
+        F.lit(step_no).alias("step_no"),
+        of_step("log_name").alias("log_name"),
+        F.count_if(F.col("log_name") == "process").alias("step_records"),
+        F.count_if(F.col("log_name") == "error").alias("error_records"),
+        *(of_step(name).alias(name) for name in ("ts_start", "ts_end", "duration_seconds")),
+    )

@@ -6,7 +6,8 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -14,6 +15,7 @@ Result = TypeVar("Result")
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -23,6 +25,20 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map=_DEFAULTS | dict(settings or {})).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with some settings changed, which no other thread then sees."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
+def in_session(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` as a frame of ``spark``. Its file scans keep the settings that they were made with."""
+    nothing = spark.range(0).select(*(F.lit(None).alias(name) for name in df.columns))
+    return nothing.where(F.lit(False)).union(df)
+
+
 @contextmanager
 def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a session setting for the length of the block."""

@@ -1,55 +1,101 @@
 """Reading a folder of CSV files as text.
 
 A folder's CSV files lie directly in it, end in ``.csv`` and start with neither ``_`` nor a dot.
-Blank lines are skipped, and a file's first other line is its header. Empty fields are null, short
-lines are padded, long lines are cut, and nothing is trimmed or converted.
+Lines that are empty or only spaces are skipped, and a file's first other line is its header. Empty
+fields are null, short lines are padded, long lines are cut, and nothing is trimmed or converted.
+
+Spark's CSV source would also skip lines of tabs and fail on very wide ones. So files are scanned as
+lines, large ones in many tasks, and each line is parsed by itself.
 """
 
 from collections.abc import Mapping, Sequence
-from urllib.parse import unquote
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from loadledger.functions.csv_text import split_fields
+from loadledger.functions.columns import column, name_key
+from loadledger.functions.csv_text import is_blank, parse_line, parsed_text, split_fields
 from loadledger.functions.text import ascii_lower
 from loadledger.functions.times import utc_clock
 from loadledger.operators.joins import broadcast_if_small
 from loadledger.orders import ORDER_COLUMNS, STANDARD_HEADER
-from loadledger.sources.files import Storage, literal_path
+from loadledger.session import in_session, session_with
+from loadledger.sources.files import Storage, join_path, literal_path
+
+FILE_NAME = "file_name"
 
 # Listing recursively keeps Spark from taking a subfolder like ``year=2023`` for a partition, in
 # which case it would ignore the folder's own files. Deeper files are pruned before they are read.
 _LISTING = {"pathGlobFilter": "[!_.]*.csv", "recursiveFileLookup": "true"}
+_FILE_STATUS = "path string, modificationTime timestamp_ltz, length long, content binary"
 
 
 def _text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def _file_name() -> Column:
-    """The name of the file being read. Spark gives it as part of a URI, where ``+`` is literal."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+def _decoded(name: Column | str) -> Column:
+    """A file's name from its spelling in a URI, where ``+`` is literal."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
 class CsvFolder:
-    """The CSV files of one folder. ``options`` are passed on to Spark's CSV reader."""
+    """The CSV files of one folder as they were when it was first read, or those of ``file_names``.
+
+    ``options`` describe another dialect. Such files go through Spark's CSV source and its rules.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        options: Mapping[str, str] | None = None,
+        file_names: Sequence[str] | None = None,
+    ):
         self._spark = spark
         self._path = path
-        self._options = {"header": "true", **(options or {})}
+        self._options = dict(options or {})
         self._storage = Storage(spark)
         self._uri = self._storage.uri(path).rstrip("/")
+        self._roots = [path] if file_names is None else [join_path(path, n) for n in file_names]
+
+    def only(self, file_names: Sequence[str]) -> "CsvFolder":
+        """Some of the files, at least one. The others are neither listed nor opened."""
+        return CsvFolder(self._spark, self._path, self._options, file_names)
+
+    def file_names(self) -> DataFrame:
+        """Each file's ``file_name``. No file is opened, and the list stays in Spark."""
+        return self._listing.select(FILE_NAME)
+
+    def landing_files(self, files_per_batch: int) -> DataFrame:
+        """A stream with the ``file_name`` of each file as it lands."""
+        reader = self._spark.readStream.format("binaryFile").schema(_FILE_STATUS)
+        (folder,) = self._existing_roots()
+        files = reader.options(**_LISTING, maxFilesPerTrigger=files_per_batch).load(folder)
+        return self._own_files(files).select(_decoded("_metadata.file_name").alias(FILE_NAME))
 
     def header(self) -> list[str]:
         """The column names: the header of the first file, by name, that has one."""
-        for path in sorted(map(unquote, filter(self._is_own, self._lines().inputFiles()))):
-            if names := self._spark.read.options(**self._options).csv(literal_path(path)).columns:
+        name = ""
+        while name := self._listing.where(F.col(FILE_NAME) > name).agg(F.min(FILE_NAME)).first()[0]:
+            if names := self._header_of(literal_path(join_path(self._path, name))):
                 return names
         raise FileNotFoundError(f"No CSV file with a header in {self._path}")
 
+    @cached_property
+    def file_headers(self) -> DataFrame:
+        """One row per file that has a header: its ``file_name`` and its ``header`` as an array.
+
+        In another dialect all files count as having the first one's header, which reading checks.
+        """
+        if self._options:
+            return broadcast_if_small(self._listing.withColumn("header", F.lit(self.header())))
+        first_lines = self._lines().where("is_header")
+        headers = first_lines.select("file", split_fields(F.col("line")).alias("header"))
+        return broadcast_if_small(headers.withColumn(FILE_NAME, _decoded("file")))
+
     def read(
         self, names: Sequence[str] | None = None, lineage_column: str | None = None
     ) -> DataFrame:
@@ -57,76 +103,135 @@ class CsvFolder:
 
         With ``lineage_column``, each row also names the file it came from.
         """
-        reader = self._spark.read.schema(_text_schema(names or self.header()))
-        rows = self._own_files(reader.options(**self._options, **_LISTING).csv(self._existing()))
-        return rows.withColumn(lineage_column, _file_name()) if lineage_column else rows
-
-    def read_stream(self, names: Sequence[str], files_per_batch: int) -> DataFrame:
-        """The rows of files as they land, bound by position to ``names``."""
-        reader = self._spark.readStream.schema(_text_schema(names))
-        reader = reader.options(**self._options, **_LISTING, maxFilesPerTrigger=files_per_batch)
-        return self._own_files(reader.csv(self._existing()))
-
-    def file_headers(self) -> DataFrame:
-        """One row per comma-separated file: its ``file_path`` and its ``header`` as an array."""
-        first_blocks = self._own_files(self._lines()).where("_metadata.file_block_start = 0")
-        # Spark's CSV reader takes a line of spaces and control characters for blank.
-        lines = first_blocks.where(F.col("value").rlike(r"[^\x00-\x20]")).select(
-            "_metadata.file_path", "value", F.monotonically_increasing_id().alias("place")
-        )
-        return lines.groupBy("file_path").agg(
-            split_fields(F.min_by("value", "place")).alias("header")
-        )
-
-    def read_by_name(self, names: Sequence[str]) -> DataFrame:
+        names = names or self.header()
+        values = [F.col("fields")[place] for place in range(len(names))]
+        return _as_table(self._fields(names), names, values, lineage_column)
+
+    def read_by_name(
+        self,
+        names: Sequence[str],
+        lineage_column: str | None = None,
+        *,
+        arrival_column: str | None = None,
+        exact: bool = False,
+    ) -> DataFrame:
         """The columns ``names``, found in each file by that file's own header.
 
-        Names match ignoring ASCII case and outer spaces, and the first match counts. A column
-        that a file lacks is null. However many layouts there are, the rows are parsed in one scan.
+        Unless ``exact``, names match ignoring ASCII case and outer spaces. The first match counts,
+        and a column that a file lacks is null. However many layouts there are, the rows are parsed
+        in one scan. ``arrival_column`` gets the time at which a row's file was last changed.
         """
 
         def comparable(texts: Column) -> Column:
-            return F.transform(texts, lambda name: ascii_lower(F.trim(name)))
+            return texts if exact else F.transform(texts, lambda name: ascii_lower(F.trim(name)))
 
         header = comparable(F.col("header"))
         places = F.transform(comparable(F.lit(list(names))), lambda n: F.array_position(header, n))
-        layouts = broadcast_if_small(
-            self.file_headers().select("file_path", places.cast("array<int>").alias("places"))
-        )
-        width = layouts.agg(F.max(F.array_max("places"))).first()[0] or 1
-        by_position = [f"field_{place}" for place in range(width)]
-        rows = self.read(by_position).select(
-            "_metadata.file_path", F.array(*by_position).alias("fields")
-        )
-        return rows.join(layouts, "file_path").select(
-            *(F.get("fields", F.col("places")[i] - 1).alias(name) for i, name in enumerate(names))
-        )
-
-    def _existing(self) -> str:
+        layouts = self.file_headers.select("file", places.cast("array<int>").alias("places"))
+        if self._options:
+            rows = self._fields(self.header(), enforceSchema="false")
+        else:
+            width = layouts.agg(F.max(F.array_max("places"))).first()[0] or 1
+            rows = self._fields([f"field_{place}" for place in range(width)])
+        values = [F.get("fields", F.col("places")[i] - 1) for i in range(len(names))]
+        return _as_table(rows.join(layouts, "file"), names, values, lineage_column, arrival_column)
+
+    def _header_of(self, file: str) -> list[str]:
+        """One file's column names. One that is empty or repeated gets its place as a suffix."""
+        if self._options:
+            return self._spark.read.options(**{"header": "true"} | self._options).csv(file).columns
+        lines = self._spark.read.text(file).where(~is_blank(F.col("value")))
+        (names,) = lines.select(split_fields(F.col("value"))).first() or ([],)
+        keys = [name_key(self._spark, name) for name in names]
+        return [
+            name if name and keys.index(key) == place else f"{name or '_c'}{place}"
+            for place, (name, key) in enumerate(zip(names, keys))
+        ]
+
+    def _existing_roots(self) -> list[str]:
         if not self._storage.exists(self._path):
             raise FileNotFoundError(f"No folder at {self._path}")
-        return literal_path(self._path)
-
-    def _lines(self) -> DataFrame:
-        return self._spark.read.options(**_LISTING).text(self._existing())
-
-    def _is_own(self, file_uri: str) -> bool:
-        return file_uri.replace(":///", ":/").rpartition("/")[0] == self._uri
+        return list(map(literal_path, self._roots))
+
+    @cached_property
+    def _scan(self) -> DataFrame:
+        """The files' lines, listed once. Opening a file costs a whole task, so no task gets two."""
+        split_bytes = self._spark.conf.get("spark.sql.files.maxPartitionBytes")
+        session = session_with(self._spark, {"spark.sql.files.openCostInBytes": split_bytes})
+        session.conf.unset("spark.sql.files.maxPartitionNum")
+        return session.read.options(**_LISTING).text(self._existing_roots())
+
+    @cached_property
+    def _listing(self) -> DataFrame:
+        jvm = self._spark.sparkContext._jvm
+        uris = self._spark._jsparkSession.createDataset(
+            jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(self._scan._jdf.inputFiles()),
+            jvm.org.apache.spark.sql.Encoders.STRING(),
+        )
+        uri = F.replace("value", F.lit(":///"), F.lit(":/"))
+        return (
+            DataFrame(uris.toDF(), self._spark)
+            .withColumn("file", F.substring_index("value", "/", -1))
+            .where(uri == F.concat(F.lit(f"{self._uri}/"), "file"))
+            .select("file", _decoded("file").alias(FILE_NAME))
+        )
 
     def _own_files(self, scan: DataFrame) -> DataFrame:
         """Leave out subfolders. Spark repeats the test for each row, so it is kept cheap."""
-        if not scan.isStreaming and all(map(self._is_own, scan.inputFiles())):
-            return scan
         folder_part = F.octet_length("_metadata.file_path") - F.octet_length("_metadata.file_name")
         return scan.where(folder_part == len(f"{self._uri}/".encode()))
 
+    def _lines(self) -> DataFrame:
+        """The lines that are not blank. The header is the first in the task that starts a file."""
+        is_first = F.monotonically_increasing_id() % (1 << 33) == 0
+        lines = self._own_files(self._scan).where(~is_blank(F.col("value")))
+        marked = lines.select(
+            *_origin(),
+            F.col("value").alias("line"),
+            (is_first & (F.col("_metadata.file_block_start") == 0)).alias("is_header"),
+        )
+        return in_session(self._spark, marked)
+
+    def _fields(self, names: Sequence[str], **defaults: str) -> DataFrame:
+        """Each data line's origin and its ``fields``, as many as there are ``names``."""
+        if self._options:
+            options = {"header": "true"} | defaults | self._options | _LISTING
+            reader = self._spark.read.schema(_text_schema(names)).options(**options)
+            rows = self._own_files(reader.csv(self._existing_roots()))
+            return rows.select(*_origin(), F.array(*map(column, names)).alias("fields"))
+        places = [f"field_{place}" for place in range(len(names))]
+        parsed = parse_line(F.col("line"), places)
+        # A generator keeps filters on single columns from each parsing the line again.
+        rows = self._lines().where("not is_header").select("*", F.inline(F.array(parsed)))
+        return rows.select("file", "changed_at", F.array(*map(parsed_text, places)).alias("fields"))
+
+
+def _origin() -> list[Column]:
+    return [
+        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_modification_time").alias("changed_at"),
+    ]
+
+
+def _as_table(
+    rows: DataFrame,
+    names: Sequence[str],
+    values: Sequence[Column],
+    lineage_column: str | None,
+    arrival_column: str | None = None,
+) -> DataFrame:
+    origin = [(lineage_column, _decoded("file")), (arrival_column, utc_clock(F.col("changed_at")))]
+    wanted = [*zip(names, values), *((name, value) for name, value in origin if name)]
+    if lineage_column in names:
+        raise ValueError(f"The files have a column {lineage_column!r} of their own")
+    return rows.select(*(value.alias(name) for name, value in wanted))
+
 
 def order_feed(files: CsvFolder) -> DataFrame:
     """Order files in the layout that the reports and the reloads take.
 
-    That is the six order columns by position, each row's ``source_file``, and the time at which
-    that file was last changed as ``arrived_at``.
+    That is the six order columns, found by each file's own header, each row's ``source_file``, and
+    the time at which that file was last changed as ``arrived_at``.
     """
-    rows = files.read(STANDARD_HEADER, lineage_column="source_file")
-    arrival = utc_clock(F.col("_metadata.file_modification_time"))
-    return rows.select("*", arrival).toDF(*ORDER_COLUMNS, "source_file", "arrived_at")
+    rows = files.read_by_name(STANDARD_HEADER, "source_file", arrival_column="arrived_at", exact=True)
+    return rows.toDF(*ORDER_COLUMNS, "source_file", "arrived_at")

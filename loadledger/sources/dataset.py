@@ -1,7 +1,7 @@
 """A Parquet dataset with one subfolder per value of a partition column."""
 
 import secrets
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -14,11 +14,13 @@ from loadledger.functions.columns import column
 from loadledger.scratch import observed
 from loadledger.sources.files import Storage, join_path, literal_path
 from loadledger.sources.journal import Journal
+from loadledger.sources.versions import Versions
 
 Partition = str | None
 
 FILE_PATH = "_file_path"
 ROW_IN_FILE = "_row_in_file"
+FILE_BYTES = "_file_bytes"
 FILE_NUMBER = "_file_number"
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -33,6 +35,8 @@ class PartitionedDataset:
     Args:
         schema: The columns to report while the dataset has no files.
         stored_names: Columns that go by another name in the files.
+        sort_column: Files are ordered by it, so that a filter on it skips most of their pages.
+        spared: Other datasets inside this one's folder, which :meth:`replace` leaves in place.
     """
 
     def __init__(
@@ -42,14 +46,18 @@ class PartitionedDataset:
         partition_column: str,
         schema: StructType | str | None = None,
         stored_names: Mapping[str, str] | None = None,
+        sort_column: str | None = None,
+        spared: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.partition_column = partition_column
+        self.sort_column = sort_column
         self._schema = schema or StructType().add(partition_column, "string")
         self._stored_names = dict(stored_names or {})
         self._storage = Storage(spark)
         self._journal = Journal(spark, join_path(path, "_journal"))
+        self._versions = Versions(spark, path, spared)
 
     def read(
         self,
@@ -63,15 +71,17 @@ class PartitionedDataset:
         Args:
             all_columns: Look at every file's schema instead of one. A rewrite needs this, or it
                 would drop columns that only some loads brought.
-            with_origin: Add each row's file and place in it as ``FILE_PATH`` and ``ROW_IN_FILE``.
+            with_origin: Add each row's ``FILE_PATH``, ``FILE_BYTES`` and ``ROW_IN_FILE``.
         """
         rows = self._scan(partitions, all_columns)
         if rows is None:
             rows = self.spark.createDataFrame([], self._schema).limit(0)
-            origin = {FILE_PATH: F.lit(""), ROW_IN_FILE: F.lit(0).cast("bigint")}
+            zero = F.lit(0).cast("bigint")
+            origin = {FILE_PATH: F.lit(""), FILE_BYTES: zero, ROW_IN_FILE: zero}
         else:
             origin = {
                 FILE_PATH: F.col("_metadata.file_path"),
+                FILE_BYTES: F.col("_metadata.file_size"),
                 ROW_IN_FILE: F.col("_metadata.row_index"),
             }
         as_text = {self.partition_column: column(self.partition_column).cast("string")}
@@ -104,11 +114,20 @@ class PartitionedDataset:
         Adaptive execution splits large partitions and merges small ones, so a hot month is still
         written by many tasks.
         """
-        return rows.hint("rebalance", column(self.partition_column))
+        return self._sorted(rows.hint("rebalance", column(self.partition_column)))
 
-    def replace(self, rows: DataFrame) -> int:
-        """Make ``rows``, which must come from elsewhere, the whole dataset; return their number."""
-        return self._write(self.arranged(rows), "overwrite", partitionOverwriteMode="static")
+    def replace(self, rows: DataFrame, run_id: str = "") -> int:
+        """Make ``rows`` the whole dataset; return their number.
+
+        The old files stay in place until all new ones are written, and are then kept aside for
+        :meth:`undo`.
+        """
+        with self._versions.replacement(run_id) as path:
+            return self._write(self.arranged(rows), "error", path)
+
+    def undo(self, run_id: str) -> None:
+        """Bring back the dataset as it was before the latest :meth:`replace`, that of ``run_id``."""
+        self._versions.undo(run_id)
 
     def replace_partitions(self, rows: DataFrame) -> int:
         """Replace the partitions that ``rows`` hold and leave the files of all others alone."""
@@ -139,9 +158,15 @@ class PartitionedDataset:
             self._swap_in(rows)
 
     def recover(self) -> None:
-        """Complete a rewrite that an earlier run began."""
+        """Complete a rewrite, a replacement or an undo that an earlier run began."""
+        self._versions.recover()
         self._journal.recover(self._overwrite)
 
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        if self.sort_column not in rows.columns:
+            return rows
+        return rows.sortWithinPartitions(column(self.partition_column), column(self.sort_column))
+
     def _folders(self) -> dict[Partition, str]:
         folders = {}
         for name in self._storage.names_in(self.path):
@@ -176,14 +201,14 @@ class PartitionedDataset:
         options = {"partitionOverwriteMode": "dynamic"}
         if FILE_NUMBER in rows.columns:
             last_number = rows.agg(F.max(FILE_NUMBER)).first()[0] or 0
-            rows = rows.repartitionById(last_number + 1, FILE_NUMBER)
+            rows = self._sorted(rows.repartitionById(last_number + 1, FILE_NUMBER))
             options["maxRecordsPerFile"] = "0"
         self._write(rows, "overwrite", **options)
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
+    def _write(self, rows: DataFrame, mode: str, path: str | None = None, **options: str) -> int:
         counted, observation = observed(self._as_stored(rows), F.count("*"))
         writer = counted.write.mode(mode).options(**options)
-        writer.partitionBy(self.partition_column).parquet(self.path)
+        writer.partitionBy(self.partition_column).parquet(path or self.path)
         return observation.get["value"]
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
@@ -198,4 +223,4 @@ def order_dataset(spark: SparkSession, path: str, *extra_columns: str) -> Partit
     texts = [f"{name} string" for name in orders.ORDER_COLUMNS]
     derived = [f"{orders.ORDER_TIME} timestamp_ltz", *extra_columns, f"{orders.MONTH} string"]
     schema = ", ".join(texts + derived)
-    return PartitionedDataset(spark, path, orders.MONTH, schema, orders.HEADER_OF)
+    return PartitionedDataset(spark, path, orders.MONTH, schema, orders.HEADER_OF, "order_date")

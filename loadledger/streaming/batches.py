@@ -3,17 +3,18 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadledger.operators.joins import split_by_keys
 from loadledger.sources.dataset import PartitionedDataset
 
-BUCKET = "bucket"
+LAYER = "layer"
 
-# Each merge adds a small file to its buckets, so now and then all their rows are laid out anew.
-_BATCHES_PER_TIDY_UP = 16
+_BATCH_ID = "_batch_id"
+_BATCH_LAYERS = 16
+_MAX_GROWTH = 4
 
 
 @dataclass(frozen=True)
@@ -47,14 +48,15 @@ class MergedTable:
     The table is the stream's whole state. Keys that can come back at any time would otherwise sit
     in a state store for ever, as a second copy.
 
+    A batch writes only its own rows, as a layer that reading combines with the others. Every
+    sixteen batches their layers are folded into one, along with any older layer that is at most four
+    times as large. So there are logarithmically many layers, and a row is rewritten as rarely.
+
     Args:
         like: Any frame with the columns of a batch.
         keys: The columns that make up the key.
         combine: Reduces rows to one per key and keeps their columns. Order and repeats of its
             input must not matter, which is what makes a replayed batch harmless.
-        neighbourhood: A function of the key. Keys that agree in it share a bucket, and only the
-            buckets that a batch touches are rewritten.
-        buckets: How many there are. It must stay the same for the life of the table.
     """
 
     def __init__(
@@ -63,29 +65,44 @@ class MergedTable:
         like: DataFrame,
         keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
-        neighbourhood: Column,
-        buckets: int,
     ):
         self._keys = keys
         self._combine = combine
-        self._bucket = F.pmod(F.xxhash64(neighbourhood), F.lit(buckets)).cast("string")
-        schema = like.withColumn(BUCKET, self._bucket).schema
-        self._dataset = PartitionedDataset(like.sparkSession, path, BUCKET, schema)
+        schema = _as_layer(like, "", 0).schema
+        self._layers = PartitionedDataset(like.sparkSession, path, LAYER, schema)
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._dataset.read().drop(BUCKET)
+        """The current row of every key. Untouched rows of the largest layer are not shuffled."""
+        sizes = self._sizes()
+        *smaller, largest = sorted(sizes, key=sizes.get) or [None]
+        changes, changed_rows = self._rows_of(smaller), sum(sizes[name] for name in smaller)
+        touched, untouched = split_by_keys(self._rows_of([largest]), changes, self._keys, changed_rows)
+        return untouched.unionByName(self._combine(touched.unionByName(changes)))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Combine ``batch`` with the stored rows of the buckets that it touches."""
-        self._dataset.recover()
-        buckets = self._dataset.partitions_of(batch.withColumn(BUCKET, self._bucket))
-        stored = self._dataset.read(buckets)
-        touched, untouched = split_by_keys(stored, batch, self._keys, sum(buckets.values()))
-        merged = self._combine(touched.drop(BUCKET).unionByName(batch))
-        merged = merged.withColumn(BUCKET, self._bucket)
-        if batch_id % _BATCHES_PER_TIDY_UP:
-            rows = untouched.unionByName(self._dataset.arranged(merged))
-        else:
-            rows = self._dataset.arranged(untouched.unionByName(merged))
-        self._dataset.rewrite(rows, buckets)
+        """Store ``batch``. A replay of it replaces its own layer with the same rows."""
+        self._layers.recover()
+        layer = f"batch-{batch_id % _BATCH_LAYERS}"
+        if not self._layers.read([layer]).where(F.col(_BATCH_ID) != batch_id).isEmpty():
+            self._fold(batch_id)
+        self._layers.replace_partitions(_as_layer(self._combine(batch), layer, batch_id))
+
+    def _sizes(self) -> dict[str, int]:
+        return self._layers.partitions_of(self._layers.read())
+
+    def _rows_of(self, layers: Sequence[str]) -> DataFrame:
+        return self._layers.read(layers).drop(LAYER, _BATCH_ID)
+
+    def _fold(self, batch_id: int) -> None:
+        sizes = self._sizes()
+        folded = [name for name in sizes if name.startswith("batch-")]
+        older = sorted(sizes.keys() - folded)
+        while older and sizes[older[-1]] <= _MAX_GROWTH * sum(sizes[name] for name in folded):
+            folded.append(older.pop())
+        layer = f"level-{len(older):02d}"
+        rows = _as_layer(self._combine(self._rows_of(folded)), layer, batch_id)
+        self._layers.rewrite(rows, {layer, *folded})
+
+
+def _as_layer(rows: DataFrame, layer: str, batch_id: int) -> DataFrame:
+    return rows.withColumns({_BATCH_ID: F.lit(batch_id).cast("bigint"), LAYER: F.lit(layer)})

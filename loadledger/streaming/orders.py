@@ -7,45 +7,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadledger import steps
 from loadledger.functions.rows import has_null, is_empty
 from loadledger.functions.times import utc_clock
-from loadledger.orders import ORDER_COLUMNS, STANDARD_HEADER, order_time
-from loadledger.plans.reloads import APPEND_STEP, LINE_KEY, latest_lines, unpublished_rows
+from loadledger.orders import ORDER_COLUMNS, order_time
+from loadledger.plans.feed import Feed
+from loadledger.plans.reloads import LINE_KEY, latest_lines
 from loadledger.plans.trail import AuditTrail
 from loadledger.session import temporary_setting
-from loadledger.sources.audit_log import AuditLog
-from loadledger.sources.csv_folder import CsvFolder
-from loadledger.sources.dataset import PartitionedDataset
 from loadledger.streaming.batches import MergedTable, StreamSettings
 
 
-def start_load(
-    files: CsvFolder,
-    dataset: PartitionedDataset,
-    log: AuditLog,
-    settings: StreamSettings,
-    files_per_batch: int = 1000,
-    process_name: str = "streaming order load",
-) -> StreamingQuery:
-    """Take order CSV files as they land and append their new rows to ``dataset``.
+def start_load(feed: Feed, settings: StreamSettings, files_per_batch: int = 1000) -> StreamingQuery:
+    """Take the feed's CSV files as they land and append their new rows to its dataset.
 
     A row is new if its month's folder lacks it. So copies are caught however far apart they come,
     also those that a batch load published, and a replayed batch adds only what is still missing.
-    Each batch leaves one step record, under a run id that stays the same when it is replayed.
+    Each batch leaves one step record, under a run id that stays the same when it is replayed. A
+    file without an expected column stops the stream with an error record.
     """
-    batches_since_start = itertools.count()
+    files, batches_since_start = feed.files(), itertools.count()
 
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
+    def load_batch(landed: DataFrame, batch_id: int) -> None:
         run_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{settings.checkpoint_location}#{batch_id}")
         is_first = next(batches_since_start) == 0
-        trail = AuditTrail(log, process_name, str(run_id), may_be_replay=is_first)
-        with trail, trail.step(APPEND_STEP, steps.ON_STORAGE) as step:
-            new_rows = unpublished_rows(dataset, batch)
-            step.rows, step.width = dataset.append(new_rows), len(new_rows.columns)
+        trail = AuditTrail(feed.log, feed.config.process_name, str(run_id), may_be_replay=is_first)
+        if names := [name for (name,) in landed.collect()]:
+            feed.append_new_rows(files.only(names), trail)
 
-    rows = files.read_stream(STANDARD_HEADER, files_per_batch).toDF(*ORDER_COLUMNS)
-    return settings.start(rows, load_batch)
+    return settings.start(files.landing_files(files_per_batch), load_batch)
 
 
 def daily_quality(feed: DataFrame, late_after_hours: int = 336) -> DataFrame:
@@ -98,16 +87,11 @@ class QualityCounts:
 
 
 class CurrentLines:
-    """Keeps the newest version of each order line of the streaming ``feed`` at ``path``.
+    """Keeps the newest version of each order line of the streaming ``feed`` at ``path``."""
 
-    Order ids count up, so those that differ only in their last five digits share a bucket, and a
-    batch of recent orders rewrites few of the ``buckets``.
-    """
-
-    def __init__(self, feed: DataFrame, path: str, buckets: int = 1024):
+    def __init__(self, feed: DataFrame, path: str):
         self._feed = feed.select(*ORDER_COLUMNS, "arrived_at")
-        id_range = F.left("order_id", F.greatest(F.length("order_id") - 5, F.lit(1)))
-        self._table = MergedTable(path, self._feed, LINE_KEY, latest_lines, id_range, buckets)
+        self._table = MergedTable(path, self._feed, LINE_KEY, latest_lines)
 
     def start(self, settings: StreamSettings) -> StreamingQuery:
         """Start or resume merging. An older version that comes later never replaces a newer one."""

@@ -53,10 +53,10 @@ class RunBoard:
     replayed records need no special care.
     """
 
-    def __init__(self, step_log: DataFrame, error_log: DataFrame, path: str, buckets: int = 256):
+    def __init__(self, step_log: DataFrame, error_log: DataFrame, path: str):
         records = _as_progress(step_log, False).union(_as_progress(error_log, True))
         self._records = _with_status(records)
-        self._table = MergedTable(path, self._records, ["uuid"], _combined, F.col("uuid"), buckets)
+        self._table = MergedTable(path, self._records, ["uuid"], _combined)
 
     def start(self, settings: StreamSettings) -> StreamingQuery:
         """Start or resume following the logs."""

@@ -140,3 +140,9 @@ def assert_matches_sql(df, statement, data_dir):
     assert len(surplus) == len(missing), f"surplus: {surplus[:3]}, missing: {missing[:3]}"
     for left, right in zip(surplus, missing):
         assert all(map(_same, left, right)), f"got {left}, expected {right}"
+
+
+def bytes_read(spark):
+    """All bytes that the session has read from local files so far."""
+    file_system = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem
+    return file_system.getGlobalStorageStatistics().get("file").getLong("bytesRead")

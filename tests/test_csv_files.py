@@ -16,6 +16,7 @@ LINES = "folder string, file_name string, line_no bigint, line_text string"
 def test_any_one_line_text_survives_export_and_reading(spark, tmp_path):
     rng = random.Random(3)
     characters = ["a", " ", '"', "\\", ",", "#", "\t", "\0", "\ufeff", "é", "'", "\u2028", "😀"]
+    characters.append("\uffff")
 
     def value():
         return "".join(rng.choices(characters, k=rng.randrange(6))) or None
@@ -26,6 +27,23 @@ def test_any_one_line_text_survives_export_and_reading(spark, tmp_path):
     assert bag(CsvFolder(spark, str(tmp_path / "out")).read()) == Counter(rows)
 
 
+def test_no_data_line_is_lost_and_any_width_is_cut(spark, tmp_path):
+    wide = '"a,\\"b",,c' + ",x" * 25_000
+    files = {"a.csv": [" ", "x,y,z", "\t", "   ", "\x01 ", wide, "x,y,z"], "b.csv": ["x,y,z", ","]}
+
+    rows = CsvFolder(spark, write_files(tmp_path, files)).read()
+
+    expected = [("\t", None, None), ("\x01 ", None, None), ('a,"b', None, "c"), ("x", "y", "z")]
+    assert bag(rows) == Counter([*expected, (None, None, None)])
+
+
+def test_every_file_loses_its_header_however_tasks_are_packed(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionNum": "1"})
+    folder = write_files(tmp_path, {f"{n}.csv": ["x", "1"] for n in range(20)})
+
+    assert bag(CsvFolder(spark, folder).read().coalesce(1)) == {("1",): 20}
+
+
 def test_the_first_file_by_name_gives_the_columns(spark, tmp_path):
     files = {"0.csv": [], "a [1].csv": ["", "x,y", "1,2"], "b.csv": ["y,x,z", *["3,4,5"] * 99]}
     files |= {"A/deep.csv": ["p", "6"], "k=v/deep.csv": ["p", "7"], "_a.csv": ["p", "8"]}

@@ -15,6 +15,7 @@ from loadledger.queries import datasets
 from tests.helpers import (
     assert_matches_sql,
     bag,
+    bytes_read,
     data_files,
     feed,
     line,
@@ -199,9 +200,9 @@ def everything(dataset):
 def test_compaction_keeps_every_row_and_column(fragmented, many_tasks):
     before, february = everything(fragmented), files_of(fragmented, "2024-02")
 
-    upkeep.compact(fragmented, rows_per_file=40)
+    upkeep.compact(fragmented, bytes_per_file=1, min_rows_per_file=40)
     compacted = data_files(fragmented.path)
-    upkeep.compact(fragmented, rows_per_file=40)
+    upkeep.compact(fragmented, bytes_per_file=1, min_rows_per_file=40)
 
     assert everything(fragmented) == before
     assert len(files_of(fragmented, "2024-01")) == 3
@@ -222,6 +223,42 @@ def test_a_stopped_compaction_loses_nothing(spark, fragmented, log, stop_during_
     assert len(data_files(fragmented.path)) == 3
 
 
+def many_orders(spark, count, months=1):
+    """Orders at scattered minutes of the first months of 2024, with addresses that don't compress."""
+    date = f"format_string('%02d/%02d/24 %02d:%02d', id % {months} + 1, id % 27 + 1, id % 23, id % 59)"
+    values = "string(id)", "'Fan'", "'1'", "'5'", date, "sha2(string(id), 256)"
+    return spark.range(count).selectExpr(*values).toDF(*ORDER_COLUMNS)
+
+
+def test_files_are_sized_by_bytes_and_committed_month_by_month(spark, dataset, settings, monkeypatch):
+    settings({"spark.sql.files.maxRecordsPerFile": "1000"})
+    dataset.replace(with_time_and_month(many_orders(spark, 40_000, months=2)))
+    rewrite, commits = dataset.rewrite, []
+    monkeypatch.setattr(dataset, "rewrite", lambda *args: commits.append(args[1]) or rewrite(*args))
+
+    upkeep.compact(dataset, bytes_per_file=500_000, min_rows_per_file=1)
+
+    sizes = [Path(dataset.path, name).stat().st_size for name in data_files(dataset.path)]
+    assert commits == [["2024-01"], ["2024-02"]]
+    assert 250_000 < min(sizes) <= max(sizes) < 550_000
+    assert dataset.read().count() == 40_000
+
+
+def test_a_small_delivery_does_not_scan_its_whole_month(spark, dataset, settings):
+    # Hadoop's statistics miss vectored reads.
+    settings({"parquet.hadoop.vectored.io.enabled": "false"})
+    orders = many_orders(spark, 600_000)
+    dataset.replace(with_time_and_month(orders))
+    delivery = many_orders(spark, 1).union(feed(spark, line("new", JANUARY)).select(orders.columns))
+    before = bytes_read(spark)
+
+    new_rows = rows_of(reloads.unpublished_rows(dataset, delivery).select("order_id"))
+
+    stored = sum(Path(dataset.path, name).stat().st_size for name in data_files(dataset.path))
+    assert new_rows == [("new",)]
+    assert stored / 100 < bytes_read(spark) - before < stored / 4
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_compacting_the_stored_feed(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -8,13 +8,22 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from loadledger import LoadConfig, StepFailed, order_dataset, steps
+from loadledger import LoadConfig, PartitionedDataset, StepFailed, order_dataset, steps
 from loadledger.orders import STANDARD_HEADER
-from loadledger.plans.load import attempt_load, run_load, run_loads
-from loadledger.queries import loads
+from loadledger.plans.load import attempt_load, run_load, run_loads, undo_load
+from loadledger.queries import feeds, loads
 from loadledger.reports.lookup import trail_of
 from loadledger.sources.csv_export import export_csv
-from tests.helpers import HEADER_LINE, assert_matches_sql, bag, data_files, rows_of, write_files
+from loadledger.sources.files import Storage
+from tests.helpers import (
+    HEADER_LINE,
+    assert_matches_sql,
+    bag,
+    bytes_read,
+    data_files,
+    rows_of,
+    write_files,
+)
 
 LAMP = '1001,Desk Lamp,2,11.95,04/19/19 08:46,"1 Oak St, Springfield"'
 TOASTER = '1004,Toaster,1,30.00,01/01/20 00:00,"4 Fir St, Ogdenville"'
@@ -256,14 +265,12 @@ def test_a_year_of_sales_is_read_twice_and_counted_by_group(spark, dataset, audi
     headers = spark.range(355).select(*map(F.lit, STANDARD_HEADER))
     raw = tmp_path / "raw"
     export_csv(sales.union(empty).union(headers), str(raw))
-    file_system = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem
-    statistics = file_system.getGlobalStorageStatistics().get("file")
-    before = statistics.getLong("bytesRead")
+    before = bytes_read(spark)
 
     result = run_load(spark, LoadConfig(str(raw), dataset.path, audit=audit))
 
     input_bytes = sum(path.stat().st_size for path in raw.glob("*.csv"))
-    assert 2 <= (statistics.getLong("bytesRead") - before) / input_bytes < 2.5
+    assert 2 <= (bytes_read(spark) - before) / input_bytes < 2.5
     assert (result.rows_read, result.rows_written) == (186_850, 185_688)
     assert result.findings[1] == "Duplicate rows found: 266"
 
@@ -284,3 +291,105 @@ def test_stored_deliveries_leave_the_stated_records(spark, request, tables, quer
 def test_an_empty_delivery_leaves_the_stated_records(spark, empty_dir):
     trail = loads.cleanse_orders_audit(spark, empty_dir)
     assert_matches_sql(trail.drop("uuid"), loads.AUDIT_TRAIL_SQL, empty_dir)
+
+
+def test_a_line_of_one_tab_is_a_row_with_nulls(spark, load_of):
+    result = run_load(spark, load_of({"a.csv": [HEADER_LINE, LAMP, "\t", "  "]}))
+
+    assert (result.rows_read, result.rows_written) == (2, 2)
+    assert result.findings == ("Null columns: " + "|".join(STANDARD_HEADER[1:]),)
+
+
+@pytest.mark.parametrize(("name", "failing"), [("order date new", [5, 6, 7]), ("Report_Month", [6, 7])])
+def test_an_input_column_is_never_replaced_by_a_derived_one(spark, load_of, dataset, log, name, failing):
+    files = {"a.csv": [f"{HEADER_LINE},{name}", f"{LAMP},mine", f"{LAMP},yours"]}
+
+    refused = run_load(spark, load_of(files, continue_on_error=True))
+    renamed = run_load(spark, load_of(files, time_column="at", month_column="month"))
+
+    assert sorted(errors(log, refused.run_id)) == failing and name in refused.failures[0].message
+    assert step_shapes(log, renamed.run_id)[7] == (2, 9)
+    assert sorted(rows_of(spark.read.parquet(dataset.path).select(name))) == [("mine",), ("yours",)]
+
+
+class FailingWrite(PartitionedDataset):
+    def arranged(self, rows):
+        return super().arranged(rows).where("assert_true(monotonically_increasing_id() < 3) is null")
+
+
+def test_a_write_that_fails_midway_leaves_the_old_dataset(spark, load_of, dataset, log):
+    run_load(spark, load_of(CLEAN))
+    before = data_files(dataset.path)
+
+    failing = FailingWrite(spark, dataset.path, "report_month")
+    result = attempt_load(spark, load_of(DIRTY), output=failing)
+
+    assert 7 in errors(log, result.run_id)
+    assert (data_files(dataset.path), dataset.read().count()) == (before, 2)
+
+
+def test_loads_are_undone_latest_first_and_only_once(spark, load_of, dataset, log):
+    config = replace(load_of(CLEAN), raw_data_path="/no/files/here")
+    first = run_load(spark, load_of(CLEAN), run_id="first/run")
+    before = data_files(dataset.path)
+    second = run_load(spark, load_of(DIRTY))
+
+    with pytest.raises(StepFailed, match="not the latest"):
+        undo_load(spark, config, first.run_id)
+    for _ in range(2):
+        undo_load(spark, config, second.run_id)
+        assert data_files(dataset.path) == before
+    undo_load(spark, config, first.run_id)
+
+    undos = log.steps().where("sub_process_name = 'undo load'").orderBy("ts_start")
+    assert rows_of(undos.select("record_insert")) == [(2,), (2,), (0,)]
+    assert len(step_shapes(log, second.run_id)) == 5
+
+
+@pytest.mark.parametrize("moves_before_the_stop", [0, 1])
+def test_a_stopped_undo_is_completed_by_the_next(spark, load_of, dataset, monkeypatch, moves_before_the_stop):
+    run_load(spark, load_of(CLEAN))
+    run_id = run_load(spark, load_of(DIRTY)).run_id
+    moves = [Storage.move] * moves_before_the_stop
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(Storage, "move", lambda *args: moves.pop()(*args))
+        dataset.undo(run_id)
+
+    dataset.undo(run_id)
+
+    assert months(dataset) == {"2019-04": 1, "2020-01": 1}
+
+
+def test_an_outer_output_leaves_an_inner_one_in_place(spark, load_of, dataset):
+    inner = replace(load_of(CLEAN), cleansed_data_path=f"{dataset.path}/shops/a")
+
+    results = run_loads(spark, [inner, load_of(DIRTY)])
+
+    assert [result.rows_written for result in results] == [2, 7]
+    assert order_dataset(spark, inner.cleansed_data_path).read().count() == 2
+    assert dataset.read().count() == 7
+
+
+def test_a_stepwise_run_has_stored_six_records_when_its_write_begins(spark, load_of, log):
+    stored = {}
+
+    def look(label):
+        stored[label] = step_shapes(log, "run"), sorted(errors(log, "run"))
+
+    attempt_load(spark, load_of(DIRTY, stepwise_audit=True), "run", after_step=look)
+
+    assert stored[steps.READ] == ({1: (10, 6)}, [])
+    assert stored[steps.DERIVE_MONTH] == ({1: (10, 6), 2: (10, 6), 5: (7, 7), 6: (7, 8)}, [3, 4])
+
+
+def test_stored_folders_are_audited_step_by_step(spark, sample_dir):
+    folders = {"raw/kiosk/": 7, "raw/phone/": 2, "raw/absent/": 1}
+
+    rows = sorted(feeds.stepwise_audit_job(spark, sample_dir, list(folders)).collect())
+
+    assert Counter(row.folder for row in rows) == folders
+    assert all(row.step_records + row.error_records == row.step_no for row in rows)
+    assert [row[:2] for row in rows if row.log_name == "error"] == [("raw/absent/", 1), ("raw/phone/", 2)]
+    clean = [row for row in rows if row.folder == "raw/kiosk/"]
+    assert all(row.ts_end <= later.ts_start for row, later in zip(clean, clean[1:]))
+    assert all(clean[step_no - 1].duration_seconds > 0.01 for step_no in (3, 4, 7))

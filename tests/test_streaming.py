@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from loadledger import CsvFolder, LoadConfig, attempt_load
+from loadledger import Feed, LoadConfig, attempt_load
 from loadledger.sources.audit_log import TEXT_PROCESS_LOG
 from loadledger.streaming.alerts import FailureAlerts
 from loadledger.streaming.batches import MergedTable, StreamSettings
@@ -61,13 +61,13 @@ def catch_up(tmp_path):
     return run
 
 
-def test_the_load_repeats_neither_rows_nor_records(spark, tmp_path, dataset, log, catch_up):
+def test_the_load_repeats_neither_rows_nor_records(spark, tmp_path, dataset, audit, log, catch_up):
     fan, mug = "1,Fan,1,5,04/19/24 08:46,x", "2,Mug,1,5,never,"
     files = {"a.csv": [HEADER_LINE, fan, fan], "old/b.csv": ["h", "9"]}
     folder = write_files(tmp_path / "raw", files)
 
     def start(settings):
-        return start_load(CsvFolder(spark, folder), dataset, log, settings, files_per_batch=10)
+        return start_load(Feed(spark, LoadConfig(folder, dataset.path, audit=audit)), settings, 10)
 
     catch_up(start)
     write_files(folder, {"b.csv": [HEADER_LINE, fan, mug], "c.csv.tmp": [HEADER_LINE, "3"]})
@@ -106,16 +106,39 @@ def test_an_older_version_never_replaces_a_newer(spark, tmp_path, catch_up):
     assert sorted(prices) == [("1", "new"), ("2", None), ("7000000", "11.95")]
 
 
-def test_a_merged_table_is_tidied_up_now_and_then(spark, tmp_path):
-    path, like = str(tmp_path), spark.range(0)
-    table = MergedTable(path, like, ["id"], lambda rows: rows.distinct(), F.lit(0), buckets=4)
+def highest_versions(rows):
+    return rows.groupBy("id").agg(F.max("version").alias("version"))
 
-    for batch_id in (13, 14, 15):
-        table.merge(spark.range(batch_id, batch_id + 1), batch_id)
-    assert len(data_files(tmp_path)) > 1
-    table.merge(spark.range(14), 16)
 
-    assert (len(data_files(tmp_path)), table.read().count()) == (1, 16)
+def versions(spark, start, stop, version):
+    return spark.range(start, stop, numPartitions=1).withColumn("version", F.lit(version))
+
+
+def test_a_merge_writes_what_its_batch_holds_and_leaves_the_rest_alone(spark, tmp_path):
+    table = MergedTable(str(tmp_path), versions(spark, 0, 0, 0), ["id"], highest_versions)
+    table.merge(versions(spark, 0, 200_000, 0), 0)
+    before = data_files(tmp_path)
+
+    for _ in ("first time", "replay"):
+        table.merge(versions(spark, 199_975, 200_025, 1), 1)
+
+    new_files = [str(tmp_path / name) for name in data_files(tmp_path) - before]
+    assert before < data_files(tmp_path) and spark.read.parquet(*new_files).count() == 50
+    assert dict(rows_of(table.read().groupBy("version").count())) == {0: 199_975, 1: 50}
+
+
+def test_layers_are_folded_only_into_one_of_their_own_size(spark, tmp_path):
+    table = MergedTable(str(tmp_path), versions(spark, 0, 0, 0), ["id"], highest_versions)
+
+    def layers_after(batch_id, rows):
+        table.merge(versions(spark, 0, rows, batch_id), batch_id)
+        return dict(rows_of(spark.read.parquet(str(tmp_path)).groupBy("layer").count()))
+
+    assert layers_after(0, 1_000) == {"batch-0": 1_000}
+    assert layers_after(16, 10) == {"level-00": 1_000, "batch-0": 10}
+    assert layers_after(32, 300) == {"level-00": 1_000, "level-01": 10, "batch-0": 300}
+    assert layers_after(48, 1) == {"level-00": 1_000, "batch-0": 1}
+    assert dict(rows_of(table.read().groupBy("version").count())) == {0: 700, 32: 299, 48: 1}
 
 
 def test_the_board_follows_both_logs(spark, tmp_path, catch_up):
