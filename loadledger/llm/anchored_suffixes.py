@@ -52,7 +52,7 @@ def _minimizers(data: np.ndarray, window: int) -> np.ndarray:
 
 
 class AnchoredSuffixes:
-    """The suffix at ``anchors[i]`` stands for the windows ``least[i]`` to ``most[i]`` bytes before."""
+    """Each of ``anchors`` stands for the windows from ``least`` to ``most`` bytes before it."""
 
     def __init__(self, rows: pa.RecordBatch, window: int):
         self.window, self.lead = window, lead_bytes(window)

@@ -227,7 +227,7 @@ def find_contamination(
 def longest_matches(
     docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
 ) -> DataFrame:
-    """For each item, the longest run of its words in the corpus, however short, and one place of it.
+    """For each item, its longest run of words in the corpus, however short, and one place of it.
 
     An item that shares no word with the corpus has no row.
     """

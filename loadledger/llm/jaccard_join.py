@@ -8,7 +8,8 @@
 
 No pair at or above the threshold is missed, short of a collision of 64-bit hashes. Words are runs
 of anything but ASCII white space, with A-Z in lower case. A null or blank text has no shingles and
-links with nothing. Rows with the same ``doc_id`` and text are one document, and a null id sorts last.
+links with nothing. Rows with the same ``doc_id`` and text are one document, and a null id sorts
+last.
 """
 
 from collections.abc import Callable, Iterator
@@ -128,7 +129,7 @@ class _Join:
         )
 
     def _rarest_signatures(self) -> DataFrame:
-        """The shared signatures in each set's prefix, with how ``typical`` of its kind the set is."""
+        """The shared signatures in each set's prefix, with how ``typical`` the set is."""
         scheme = self._scheme
 
         def sign_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +163,7 @@ class _Join:
         )
 
     def _with_leaders(self) -> DataFrame:
-        """Each set that shares a prefix signature, with the most typical set that it meets there."""
+        """Each set that shares a prefix signature, with the most typical set it meets there."""
         best = self._prefixes.groupBy("key").agg(
             F.max_by("set_id", "typical").alias("leader"),
             F.max("typical").alias("best"),
@@ -172,7 +173,7 @@ class _Join:
         return met.groupBy("set_id", "size").agg(F.max_by("leader", "best").alias("leader"))
 
     def in_blocks(self, sets: DataFrame, *keys: str) -> DataFrame:
-        """Add the struct ``block``, which splits the sets with the same ``keys`` into small parts."""
+        """Add the struct ``block``, which cuts the sets with equal ``keys`` into small parts."""
         weight = F.greatest(F.col("size") / _USUAL_SHINGLES, F.lit(1))
         large = sets.groupBy(*keys).agg(F.ceil(F.sum(weight) / self._block_sets).alias("blocks"))
         counted = sets.join(broadcast_if_small(large.where("blocks > 1")), list(keys), "left")
@@ -259,7 +260,8 @@ def near_duplicate_groups(
     """
     with work_tables(docs.sparkSession) as store:
         join = _Join(docs, scheme, block_sets, store)
-        components = join.sets.select("set_id", "digest").join(_set_components(join, store), "set_id")
+        digests = join.sets.select("set_id", "digest")
+        components = digests.join(_set_components(join, store), "set_id")
         alone = F.concat_ws(" ", F.lit("alone"), "doc_id", "text_hash").cast("binary")
         group = F.when(F.col("n_shingles") == 0, alone).otherwise(
             F.coalesce(F.concat(F.lit("linked "), "component").cast("binary"), "digest")
@@ -307,7 +309,7 @@ def similar_pairs(
 
 
 def drop_near_duplicates(docs: DataFrame, scheme: PartEnum = PartEnum()) -> DataFrame:
-    """One row of ``docs`` from each group, that with the smallest ``doc_id``, with all its columns."""
+    """One row of ``docs`` from each group, that with the smallest ``doc_id``, unchanged."""
     groups = near_duplicate_groups(docs, scheme)
     surplus = groups.where("not keep or n_rows > 1").select("doc_id", "text_hash")
     repeated = groups.where("keep and n_rows > 1").select("doc_id", "text_hash")

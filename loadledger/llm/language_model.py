@@ -2,8 +2,8 @@
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end token per text.
 The commonest words are symbols of the model by themselves. Any other word shares a symbol with the
-words that begin and end like it, and takes a part of that symbol's probability by its exact count in
-the corpus. So the model covers the whole vocabulary, and one unseen word per shared symbol.
+words that begin and end like it, and takes a part of that symbol's probability by its exact count
+in the corpus. So the model covers the whole vocabulary, and one unseen word per shared symbol.
 
 A null text is empty and has just the end token. Every row counts, repeated ones and null ids too.
 Words are told apart by 64-bit hashes.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from loadledger.llm.arrays import mix, offsets_of, row_sums, to_lists
 from loadledger.llm.exchange import PARCELS, for_each_bucket
-from loadledger.llm.frames import Shared, block_of, freeing_shuffles, work_tables
+from loadledger.llm.frames import Shared, block_of, freeing_shuffles, texts_of, work_tables
 from loadledger.llm.maxent import MaxEnt
 from loadledger.llm.words import chunks, split_words, utf8
 from loadledger.scratch import checkpoint
@@ -154,9 +154,12 @@ def _train_round(texts: DataFrame, model: LanguageModel, rate: float) -> None:
             own.learn(own.features(symbols, tokens.per_text), symbols, uses, rate)
             seen += len(symbols)
         if seen:
-            blocks = np.array_split((own.weights - start.weights).astype(np.float16), _WEIGHT_BLOCKS)
+            update = (own.weights - start.weights).astype(np.float16)
+            blocks = np.array_split(update, _WEIGHT_BLOCKS)
             packed = [seen.to_bytes(8, "little") + block.tobytes() for block in blocks]
-            yield pa.record_batch({"bucket": np.arange(len(blocks), dtype=np.int32), "parcel": packed})
+            yield pa.record_batch(
+                {"bucket": np.arange(len(blocks), dtype=np.int32), "parcel": packed}
+            )
 
     dealt = texts.select("text").mapInArrow(descend, PARCELS)
     updates = for_each_bucket(dealt, _WEIGHT_BLOCKS, _mean_update, "block long, update binary")
@@ -208,7 +211,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     log_total = math.log10(model.train_tokens + SMOOTHING * (model.distinct_tokens + 1))
     with work_tables(docs.sparkSession) as store:
-        scored = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(score_texts, _SCORED)
+        scored = texts_of(docs).drop("text_hash").mapInArrow(score_texts, _SCORED)
         scored = store(scored.withColumn("row", F.monotonically_increasing_id()))
         shared.release()
         rare = store(

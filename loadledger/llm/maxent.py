@@ -2,8 +2,8 @@
 
 It follows Goodman, "Classes for fast maximum entropy training" (2001), with the hashed features of
 Mikolov and others, "Strategies for training large scale neural network language models" (2011).
-There is an even number of classes, each of as many symbols. One softmax picks the class and a second
-the member, so a prediction reads two short rows of weights per feature.
+There is an even number of classes, each of as many symbols. One softmax picks the class and a
+second the member, so a prediction reads two short rows of weights per feature.
 """
 
 from dataclasses import dataclass
@@ -22,7 +22,8 @@ class MaxEnt:
     """Weights on top of a unigram ``prior``, which has the mass of each class and member.
 
     Each entry of ``contexts`` is one kind of feature, as the distances back to the symbols in it:
-    ``(1, 2)`` is a trigram and ``(3,)`` skips two. Each kind hashes into its own rows of ``weights``.
+    ``(1, 2)`` is a trigram and ``(3,)`` skips two. Each kind hashes into its own rows of
+    ``weights``.
     """
 
     contexts: tuple[tuple[int, ...], ...]
@@ -45,7 +46,7 @@ class MaxEnt:
         return rows
 
     def _softmaxes(self, rows: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The rows read, the probabilities and the right choice: first of classes, then of members."""
+        """The rows read, the probabilities and the right choices: of classes, then of members."""
         classes, members = np.divmod(symbols, len(self.prior))
         rows = np.concatenate([rows, rows + 1 + classes], axis=1)
         chances = np.exp(sum(self.weights.take(of_kind, axis=0) for of_kind in rows))

@@ -117,7 +117,7 @@ def _rake(
 def fit_mixture(
     docs: DataFrame, marginals: Sequence[Marginal], tokens: str, keep_share: float
 ) -> Mixture:
-    """Rake a sample of ``keep_share`` of all tokens, counted in column ``tokens``, to the marginals.
+    """Rake a ``keep_share`` of all tokens, counted in column ``tokens``, to the marginals.
 
     The fit needs only the tokens per combination of weighted values, whose number the marginals
     bound whatever the size of the corpus.

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.llm.arrays import from_lists, owners, ranges, runs, to_lists
@@ -77,9 +77,8 @@ def _best_matches(queries: pa.Table, rows: pa.Table, dimensions: int, k: int) ->
         best = np.lexsort((ids[row], -score, query))
         best = best[_first_of_runs(query[best], k)]
         matches = {"query_id": asking[query[best]], "vec_id": ids[row[best]]}
-        found.append(
-            pa.table(matches | {"partition": rows["partition"].take(row[best]), "score": score[best]})
-        )
+        matches |= {"partition": rows["partition"].take(row[best]), "score": score[best]}
+        found.append(pa.table(matches))
     return pa.concat_tables(found)
 
 
@@ -119,15 +118,16 @@ class PartitionIndex:
         def home_partition(embeddings: pa.Array) -> pa.Array:
             return pa.array(router.ranked_partitions(_matrix(embeddings, dimensions))[:, 0])
 
-        rows = usable.withColumn("partition", home_partition("embedding"))
-        return cls(rows := checkpoint(rows), router, _rows_per_partition(rows, len(router.bias)))
+        rows = checkpoint(usable.withColumn("partition", home_partition("embedding")))
+        return cls(rows, router, _rows_per_partition(rows, len(router.bias)))
 
     def recall_by_probes(self, queries: DataFrame, k: int, sample_rows: int = 256) -> np.ndarray:
         """The share of true neighbours in a query's first 1, 2, ... partitions.
 
         It is measured on up to ``sample_rows`` queries, by brute force against every row.
         """
-        sample, dimensions = _sample(_usable(queries), sample_rows, seed=1), len(self.router.weights)
+        sample = _sample(_usable(queries), sample_rows, seed=1)
+        dimensions = len(self.router.weights)
         if not len(sample):
             return np.ones(len(self.sizes))
         shared = Shared(queries.sparkSession, sample)
@@ -144,7 +144,7 @@ class PartitionIndex:
         return np.bincount(found_at, minlength=len(self.sizes)).cumsum() / len(found_at)
 
     def _routed(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
-        """Each query with each ``partition`` to visit: ``probes``, or more to reach ``k`` others."""
+        """Each query with each ``partition`` to visit: ``probes``, or more to reach k rows."""
         router, sizes = self.router, self.sizes
 
         @F.arrow_udf("array<long>")
@@ -161,7 +161,7 @@ class PartitionIndex:
     def search(
         self, queries: DataFrame, k: int, target_recall: float = 0.96, block_rows: int = 8192
     ) -> DataFrame:
-        """The ``k`` nearest rows found for each query, as ``query_id``, ``rank``, ``vec_id``, ``score``.
+        """The ``k`` nearest found per query, as ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         Ties go to the smaller id, and a query never finds the row with its own id. A task compares
         about ``block_rows`` queries with as many rows at most, however full a partition is.
@@ -173,7 +173,7 @@ class PartitionIndex:
             for counts in (self.sizes, _rows_per_partition(routed, len(self.sizes)))
         )
 
-        def in_tiles(df: DataFrame, own: str, own_blocks, other: str, other_blocks):
+        def in_tiles(df: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column):
             every = F.explode(F.sequence(F.lit(0).cast("bigint"), other_blocks - 1))
             dealt = df.where(other_blocks > 0).withColumn(own, block_of("vec_id", own_blocks))
             return dealt.withColumn(other, every).groupBy("partition", "row_block", "query_block")

@@ -64,16 +64,16 @@ class Signatures:
 
 @dataclass(frozen=True)
 class PartEnum:
-    """Links sets of ``shingle_words``-word shingles whose Jaccard similarity reaches ``percent``."""
+    """Links sets of shingles of ``shingle_words`` words whose similarity reaches ``percent``."""
 
     shingle_words: int = 5
     percent: int = 80
     parts: int = 3
 
     def shingle_sets(self, texts: pa.Array) -> ShingleSets:
-        """Each text's distinct shingles. A shorter text is one shingle; one without words has none."""
+        """Each text's distinct shingles. A shorter text is one shingle; a blank one has none."""
         words = split_words(texts)
-        padding = np.where(words.per_text > 0, np.maximum(self.shingle_words - words.per_text, 0), 0)
+        padding = np.maximum(self.shingle_words - words.per_text, 0) * (words.per_text > 0)
         ends = np.repeat(offsets_of(words.per_text)[1:], padding)
         hashes = np.insert(words.vocabulary_hashes()[words.ids], ends, 1)
         lengths = words.per_text + padding

@@ -68,7 +68,8 @@ def _without_local_copies(
     sent: set[bytes] = set()
     for rows in chunks(batches, _CHUNK_BYTES):
         suffixes = AnchoredSuffixes(rows, window)
-        contexts = suffixes.contexts(np.arange(len(suffixes.anchors)), suffixes.least, suffixes.most)
+        every = np.arange(len(suffixes.anchors))
+        contexts = suffixes.contexts(every, suffixes.least, suffixes.most)
         distinct = {context: place for place, context in enumerate(contexts) if context not in sent}
         sent.update(context for context, count in Counter(contexts).items() if count > 1)
         repeated = np.flatnonzero([context in sent for context in contexts])
@@ -175,7 +176,7 @@ def _bytes_outside(content: Column, spans: Column) -> Column:
     ends = F.array_append(spans["start"], F.octet_length(content).cast("bigint"))
 
     def gap(start: Column, end: Column) -> Column:
-        return F.substring(content, (start + 1).cast("int"), (end - start).cast("int")).cast("string")
+        return content.substr((start + 1).cast("int"), (end - start).cast("int")).cast("string")
 
     return F.array_join(F.zip_with(starts, ends, gap), "").cast("binary")
 
@@ -185,11 +186,13 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut from every text the bytes of each ``window``-byte string that also starts elsewhere.
 
-    Each row of ``docs`` gives its ``doc_id``, its ``n_bytes`` in UTF-8, the maximal removed ``spans``
-    and the ``kept`` bytes. ``text`` has the same, with U+FFFD for any character that a cut split.
+    Each row of ``docs`` gives its ``doc_id``, its ``n_bytes`` in UTF-8, the maximal removed
+    ``spans`` and the ``kept`` bytes. ``text`` has the same, with U+FFFD for any character that a
+    cut split.
 
-    A bucket sorts the suffixes of about ``bucket_bytes`` of text. There are fewer than ``max_ranges``
-    splitters; a corpus that needs more buckets divides each range by a hash of the leading bytes.
+    A bucket sorts the suffixes of about ``bucket_bytes`` of text. There are fewer than
+    ``max_ranges`` splitters; a corpus that needs more buckets divides each range by a hash of the
+    leading bytes.
     """
     texts = texts_of(docs).withColumn("given_id", F.col("doc_id")).fillna({"doc_id": 0})
     with work_tables(docs.sparkSession) as store:

@@ -1,8 +1,8 @@
 """Learning a partition of a vector space from a bounded sample.
 
 The method is from Dong, Indyk, Razenshteyn and Wagner, "Learning space partitions for nearest
-neighbor search" (2020): cut the sample's neighbour graph into balanced parts, then extend the cut to
-the whole space with a classifier.
+neighbor search" (2020): cut the sample's neighbour graph into balanced parts, then extend the cut
+to the whole space with a classifier.
 """
 
 from dataclasses import dataclass
@@ -40,8 +40,8 @@ def neighbour_graph(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Edges, in both directions, between each vector and those closest to it in direction."""
     unit, degree = _unit(vectors), min(_GRAPH_DEGREE + 1, len(vectors))
     closest = [
-        np.argpartition(unit[start : start + _GRAPH_ROWS_AT_ONCE] @ unit.T, -degree)[:, -degree:].copy()
-        for start in range(0, len(unit), _GRAPH_ROWS_AT_ONCE)
+        np.argpartition(some @ unit.T, -degree)[:, -degree:].copy()
+        for some in np.array_split(unit, len(unit) // _GRAPH_ROWS_AT_ONCE + 1)
     ]
     a, b = np.repeat(np.arange(len(unit)), degree), np.concatenate(closest).ravel()
     return np.append(a, b), np.append(b, a)

@@ -52,7 +52,12 @@ class _SortedStrings:
 
 
 def repeated_offsets(
-    data: np.ndarray, anchors: np.ndarray, least: np.ndarray, most: np.ndarray, window: int, lead: int
+    data: np.ndarray,
+    anchors: np.ndarray,
+    least: np.ndarray,
+    most: np.ndarray,
+    window: int,
+    lead: int,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The suffixes that stand for a repeated window, and the least and the greatest such offset.
 

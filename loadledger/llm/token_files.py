@@ -5,8 +5,8 @@ system will do:
 
 ``shards``
     One row per shard: its documents' ids and token counts, and a Re-Pair grammar. The grammar's
-    ``left``, ``right``, ``lengths`` and ``sequence`` are binary: one byte that gives the width, then
-    little-endian unsigned integers of that many bytes.
+    ``left``, ``right``, ``lengths`` and ``sequence`` are binary: one byte that gives the width,
+    then little-endian unsigned integers of that many bytes.
 ``index``
     Each shard's ``start`` in the stream and its ``n_tokens``. It is written last.
 """
@@ -133,7 +133,9 @@ class TokenFiles:
                 )
 
         placed = self._table("shards").join(broadcast_if_small(self._starts()), "shard")
-        return placed.mapInArrow(decode_shards, "doc_id long, start long, n_tokens long, ids binary")
+        return placed.mapInArrow(
+            decode_shards, "doc_id long, start long, n_tokens long, ids binary"
+        )
 
     def _starts(self) -> DataFrame:
         end = F.col("start") + F.col("n_tokens")

@@ -2,8 +2,8 @@
 
 List changes are rows of ``list_name``, ``effect`` (``block`` or ``allow``), ``pattern``, ``action``
 (``add`` or ``remove``) and ``effective_at``. A pattern is a domain with an optional path. It covers
-the domain's subdomains, and everything at or below the path in whole segments. Schemes, users, ports,
-queries, fragments and the case of the host do not matter.
+the domain's subdomains, and everything at or below the path in whole segments. Schemes, users,
+ports, queries, fragments and the case of the host do not matter.
 
 Only Spark's built-in functions are used. A host with very many captures or an entry with very many
 changes is cut into slices of time, and no capture is ever paired with all intervals of an entry.
@@ -130,7 +130,7 @@ def evaluate_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def drop_blocked(captures: DataFrame, changes: DataFrame) -> DataFrame:
-    """The rows of ``captures`` that were not blocked at their fetch time, with all their columns."""
+    """The rows of ``captures`` that were not blocked at their fetch time, unchanged."""
     verdicts = _verdicts(captures, checkpoint(validity_intervals(changes)))
     blocked = broadcast_if_small(verdicts.where(~F.col("deciding.allows")).select(*_CAPTURE))
     return join_null_safe(captures, blocked, _CAPTURE, "left_anti")

@@ -51,7 +51,9 @@ def test_a_scarce_source_is_kept_whole_and_the_others_make_up_for_it(spark):
     rows = [(1, "a", "", 10), (2, "b", "", 500), (3, "c", "", 490), (4, "unwanted", "", 1_000)]
     docs = frame(spark, rows, CELLS)
 
-    mixture = fit_mixture(docs, [Marginal("source", {"a": 0.5, "b": 0.25, "c": 0.25})], "tokens", 0.25)
+    mixture = fit_mixture(
+        docs, [Marginal("source", {"a": 0.5, "b": 0.25, "c": 0.25})], "tokens", 0.25
+    )
 
     chances = dict(rows_of(docs.select("source", mixture.probability())))
     assert chances == pytest.approx({"a": 1, "b": 0.49, "c": 0.5, "unwanted": 0})
@@ -72,7 +74,9 @@ def test_values_beyond_the_largest_are_weighted_together(spark):
 
     mixture = fit_mixture(docs, [Marginal("source", exponent=0, max_values=1)], "tokens", 0.3)
 
-    chances = [chance for (chance,) in rows_of(docs.orderBy("doc_id").select(mixture.probability()))]
+    chances = [
+        chance for (chance,) in rows_of(docs.orderBy("doc_id").select(mixture.probability()))
+    ]
     assert chances == pytest.approx([0.2] + [0.6] * 10)
 
 
@@ -85,7 +89,9 @@ def test_odd_rows_and_no_rows(spark):
 
     decided = rows_of(profiled.select("doc_id", "n_tokens_", "topic", mixture.sampled()))
     assert set(Counter(decided).values()) == {2}
-    assert {row[:3] for row in decided} == {(r[0], len(brute_force.words(r[1])), "mine") for r in rows}
+    assert {row[:3] for row in decided} == {
+        (r[0], len(brute_force.words(r[1])), "mine") for r in rows
+    }
     profiled, mixture = recipes.balanced_mixture(docs.limit(0))
     assert profiled.where(mixture.sampled()).isEmpty()
 

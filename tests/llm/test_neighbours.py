@@ -86,7 +86,9 @@ def test_nothing_to_find(spark, rows, asking):
 
 def test_query_reaches_its_recall_on_the_sample_tables(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    vectors = [row[0] for row in sql_rows("SELECT embedding FROM embeddings ORDER BY vec_id", data_dir)]
+    vectors = [
+        row[0] for row in sql_rows("SELECT embedding FROM embeddings ORDER BY vec_id", data_dir)
+    ]
 
     result = queries.nearest_embeddings(spark, data_dir)
 

@@ -69,7 +69,9 @@ def test_held_out_labels_teach_nothing(labelled):
     docs, labels = labelled
     flipped = F.when(recipes.held_out_label(), 1 - F.col("quality")).otherwise(F.col("quality"))
 
-    models = [recipes.quality_model(docs, t) for t in (labels, labels.withColumn("quality", flipped))]
+    models = [
+        recipes.quality_model(docs, t) for t in (labels, labels.withColumn("quality", flipped))
+    ]
 
     assert scores(docs, models[0]) == scores(docs, models[1])
 

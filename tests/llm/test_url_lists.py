@@ -9,7 +9,9 @@ from tests.helpers import bag, frame, physical_plan, rows_of
 from tests.llm.corpora import with_clashing_columns
 
 CAPTURES = "page_id bigint, url string, fetched_at timestamp_ntz"
-CHANGES = "list_name string, effect string, pattern string, action string, effective_at timestamp_ntz"
+CHANGES = (
+    "list_name string, effect string, pattern string, action string, effective_at timestamp_ntz"
+)
 
 
 def day(number):
@@ -17,8 +19,8 @@ def day(number):
 
 
 def test_changes_become_intervals(spark):
-    actions = "remove 0, add 1, add 2, add 2, remove 3, remove 4, add 5, remove 5, add 6".split(", ")
-    rows = [("l", "block", "Bad.test/", a.split()[0], day(int(a.split()[1]))) for a in actions]
+    days = {"add": (1, 2, 2, 5, 6), "remove": (0, 3, 4, 5)}
+    rows = [("l", "block", "Bad.test/", action, day(n)) for action in days for n in days[action]]
     rows += [("l", "block", None, "add", day(1)), ("l", None, "x.test", "add", day(1))]
     rows += [("l", "block", "x.test", None, day(1)), ("l", "block", "x.test", "add", None)]
 
@@ -33,20 +35,18 @@ def test_verdicts_equal_a_replay_of_the_lists(spark, many_tasks):
     rng = random.Random(10)
     hosts, paths = ["a.test", "x.a.test", "y.x.a.test", "xa.test"], ["", "/p", "/p/q", "/pq"]
     lists = [("one", "block"), (None, "block"), ("two", "allow")]
-    history = [
-        (*rng.choice(lists), rng.choice(hosts), rng.choice(paths), rng.random() < 0.6, rng.randrange(30))
-        for _ in range(300)
-    ]
+    entries = [(*rng.choice(lists), rng.choice(hosts), rng.choice(paths)) for _ in range(300)]
+    history = [(*entry, rng.random() < 0.6, rng.randrange(30)) for entry in entries]
+    in_order = sorted(history, key=lambda change: (change[5], change[4]))
     pages = [(n, rng.choice(hosts), rng.choice(paths), rng.randrange(32)) for n in range(600)]
 
     def replay(host, path, time):
-        listed = {}
-        for *entry, removed, _ in sorted((c for c in history if c[5] <= time), key=lambda c: c[:3:-1]):
-            listed[tuple(entry)] = not removed
+        listed = {tuple(entry): not removed for *entry, removed, at in in_order if at <= time}
         active = [
             (domain.count("."), prefix.count("/"), effect == "allow")
             for (_, effect, domain, prefix), is_listed in listed.items()
-            if is_listed and f".{host}".endswith(f".{domain}") and f"{path}/".startswith(f"{prefix}/")
+            if is_listed and f".{host}".endswith(f".{domain}")
+            if f"{path}/".startswith(f"{prefix}/")
         ]
         return bool(active) and not max(active)[2], len(active)
 
