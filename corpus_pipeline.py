@@ -1,4 +1,4 @@
-"""From raw documents to a token stream for training: filter, deduplicate, decontaminate, mix, encode.
+"""From raw documents to a token stream: filter, deduplicate, decontaminate, mix, encode.
 
 Every stage takes ``(spark, docs, data_dir)``, where ``data_dir`` holds the tables ``documents``,
 ``labels`` and ``benchmark``. All but the last return the rows of ``docs`` that they keep, with all
@@ -18,7 +18,7 @@ from loadledger.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep what the quality classifier accepts. Without any label to learn from, that is nothing."""
+    """Keep what the quality classifier accepts. Without any labels, that is nothing."""
     model = recipes.quality_model(docs, read_table(spark, data_dir, "labels"))
     return keep_good_documents(docs, model, recipes.MIN_QUALITY)
 
