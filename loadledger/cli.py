@@ -145,7 +145,8 @@ def _intake(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the expected columns of the files that the ledger lacks, rejecting bad headers."""
     config = args.config
     names = list(dict.fromkeys([*config.expected_columns, config.date_column]))
-    print(f"{config.process_name}: added {FileIntake(spark, config, args.ledger, names).run()} rows")
+    added = FileIntake(spark, config, args.ledger, names).run()
+    print(f"{config.process_name}: added {added} rows")
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:

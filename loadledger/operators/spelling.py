@@ -58,6 +58,7 @@ def _by_segments(entries: DataFrame) -> DataFrame:
     length, shift = F.length("rest") + F.col("growth"), F.col("shift")
     width = (length / _SEGMENTS).cast("int")
     start = F.col("segment") * width + shift + 1
+    bucket = F.xxhash64("bucket", length, "segment", F.col("rest").substr(start, width))
     allowed = F.when(F.col("is_candidate"), 0).otherwise(MAX_EDITS)
     return (
         entries.select("*", each("segment", 0, _SEGMENTS - 1))
@@ -65,7 +66,7 @@ def _by_segments(entries: DataFrame) -> DataFrame:
         .select("*", each("shift", -MAX_EDITS, MAX_EDITS))
         .where((F.abs(shift) + F.abs(F.col("growth") + shift) <= allowed) & (start > 0))
         .select(
-            F.xxhash64("bucket", length, "segment", F.col("rest").substr(start, width)).alias("bucket"),
+            bucket.alias("bucket"),
             _without("rest", start, width).alias("rest"),
             "is_candidate",
             "own",

@@ -29,7 +29,7 @@ def output_of(
 
 
 def missing_per_file(files: CsvFolder, expected: Iterable[str]) -> DataFrame:
-    """Each file's ``file_name``, its ``header`` and the expected names that are ``missing`` there."""
+    """Each file's ``file_name``, its ``header`` and the ``missing`` expected names."""
     header = F.coalesce("header", F.array())
     names = F.lit(list(expected)).cast("array<string>")
     missing = F.filter(names, lambda name: ~F.array_contains(header, name))
@@ -76,7 +76,9 @@ class Feed:
         """The distinct ``rows`` that the dataset lacks, ready to be appended."""
         return unpublished_rows(self.dataset, rows, self.as_published, self.config.lineage_column)
 
-    def append_new_rows(self, files: CsvFolder | None = None, trail: AuditTrail | None = None) -> int:
+    def append_new_rows(
+        self, files: CsvFolder | None = None, trail: AuditTrail | None = None
+    ) -> int:
         """Append the rows of ``files``, or of all, that are not published yet; return their number.
 
         A file without an expected column ends the run with an error record, before any write.

@@ -32,7 +32,8 @@ class FileIntake:
     """Appends the new rows of a feed's new files to its dataset, and notes each file in a ledger.
 
     A file is rejected if its header lacks an expected column or the date. The others give the
-    columns ``names``, matched exactly. Files are taken in name order, ``files_per_batch`` at a time.
+    columns ``names``, matched exactly. Files are taken in name order, ``files_per_batch`` at a
+    time.
     """
 
     def __init__(
@@ -54,7 +55,9 @@ class FileIntake:
     def ledger(self) -> DataFrame:
         """Each file seen so far: the run that took it, its status, and its rows read and added."""
         entries = self._ledger.read()
-        return entries.select(FILE_NAME, "run_no", "status", "missing_names", "rows_read", "rows_added")
+        return entries.select(
+            FILE_NAME, "run_no", "status", "missing_names", "rows_read", "rows_added"
+        )
 
     def run(self, run_no: int | None = None) -> int:
         """Take the files that the ledger lacks, and return the number of rows added.
@@ -89,7 +92,8 @@ class FileIntake:
             return
         files, after = self._feed.files(), ""
         unseen = checkpoint(files.file_names().join(self.ledger(), FILE_NAME, "left_anti"))
-        while rows := unseen.where(F.col(FILE_NAME) > after).sort(FILE_NAME).take(self._files_per_batch):
+        in_order = unseen.orderBy(FILE_NAME)
+        while rows := in_order.where(F.col(FILE_NAME) > after).take(self._files_per_batch):
             yield files.only([name for (name,) in rows])
             (after,) = rows[-1]
 
@@ -112,7 +116,8 @@ class FileIntake:
         self, batch: CsvFolder, verdicts: DataFrame, new_rows: DataFrame | None, run_no: int
     ) -> DataFrame:
         lines = batch.read(["first_field"], FILE_NAME).select(FILE_NAME)
-        added = lines.limit(0) if new_rows is None else new_rows.select(self._feed.config.lineage_column)
+        source = self._feed.config.lineage_column
+        added = lines.limit(0) if new_rows is None else new_rows.select(source)
         for name, files in {"rows_read": lines, "rows_added": added.toDF(FILE_NAME)}.items():
             counts = files.groupBy(FILE_NAME).agg(F.count("*").alias(name))
             verdicts = verdicts.join(counts, FILE_NAME, "left").fillna(0, name)

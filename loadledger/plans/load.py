@@ -201,7 +201,8 @@ class _Run:
             if not self.rows_read:
                 raise ValueError(steps.NO_ROWS)
             if config.stepwise_audit:
-                nulls = dict(quality.null_profile(data).select("column_name", "null_count").collect())
+                per_column = quality.null_profile(data)
+                nulls = dict(per_column.select("column_name", "null_count").collect())
             else:
                 nulls = dict(zip(data.columns, self._profiled(rows).null_counts))
             step.finding = quality.null_columns_finding(nulls)

@@ -109,8 +109,8 @@ def compact(
 ) -> DataFrame:
     """Rewrite the partitions that have more files than their size needs; return the sizes before.
 
-    Partitions are committed one at a time, or a few small ones at once, so a stop redoes at most one
-    partition or one file's worth. Each new file is written by a task of its own.
+    Partitions are committed one at a time, or a few small ones at once, so a stop redoes at most
+    one partition or one file's worth. Each new file is written by a task of its own.
     """
     dataset.recover()
     partition = column(dataset.partition_column)

@@ -35,8 +35,10 @@ def price_history(feed: DataFrame) -> DataFrame:
     )
     by_day = Window.partitionBy("product").orderBy("day")
     lines_before = F.sum("lines").over(by_day) - F.col("lines")
+    lines_left = F.sum("lines").over(Window.partitionBy("product")) - lines_before
+    line_count = F.col("lines_left") - F.lead("lines_left", default=0).over(by_day)
     return (
-        days.withColumn("lines_left", F.sum("lines").over(Window.partitionBy("product")) - lines_before)
+        days.withColumn("lines_left", lines_left)
         .withColumn("goes_on", F.lag("usual_price").over(by_day).eqNullSafe(F.col("usual_price")))
         .where("not goes_on")
         .select(
@@ -44,7 +46,7 @@ def price_history(feed: DataFrame) -> DataFrame:
             F.col("day").alias("valid_from"),
             F.lead("day").over(by_day).alias("valid_to"),
             "usual_price",
-            (F.col("lines_left") - F.lead("lines_left", default=0).over(by_day)).alias("line_count"),
+            line_count.alias("line_count"),
         )
     )
 

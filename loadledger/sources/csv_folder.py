@@ -233,5 +233,7 @@ def order_feed(files: CsvFolder) -> DataFrame:
     That is the six order columns, found by each file's own header, each row's ``source_file``, and
     the time at which that file was last changed as ``arrived_at``.
     """
-    rows = files.read_by_name(STANDARD_HEADER, "source_file", arrival_column="arrived_at", exact=True)
+    rows = files.read_by_name(
+        STANDARD_HEADER, "source_file", arrival_column="arrived_at", exact=True
+    )
     return rows.toDF(*ORDER_COLUMNS, "source_file", "arrived_at")

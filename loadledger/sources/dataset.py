@@ -126,7 +126,7 @@ class PartitionedDataset:
             return self._write(self.arranged(rows), "error", path)
 
     def undo(self, run_id: str) -> None:
-        """Bring back the dataset as it was before the latest :meth:`replace`, that of ``run_id``."""
+        """Bring back the dataset from before the latest :meth:`replace`, that of ``run_id``."""
         self._versions.undo(run_id)
 
     def replace_partitions(self, rows: DataFrame) -> int:

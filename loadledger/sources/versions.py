@@ -69,7 +69,8 @@ class Versions:
 
     def _complete_entries(self) -> Iterator[str]:
         """The newest first."""
-        entries = (join_path(self._folder, n) for n in reversed(self._storage.names_in(self._folder)))
+        names = self._storage.names_in(self._folder)
+        entries = (join_path(self._folder, name) for name in reversed(names))
         return (entry for entry in entries if self._has(entry, _IS_COMPLETE))
 
     def _has(self, entry: str, name: str) -> bool:
@@ -81,6 +82,8 @@ class Versions:
         if not self._has(entry, outgoing) and self._storage.exists(self._path):
             for inner in sorted(self._spared):
                 if self._has(self._path, inner):
-                    self._storage.move(join_path(self._path, inner), join_path(entry, incoming, inner))
+                    self._storage.move(
+                        join_path(self._path, inner), join_path(entry, incoming, inner)
+                    )
             self._storage.move(self._path, join_path(entry, outgoing))
         self._storage.move(join_path(entry, incoming), self._path)

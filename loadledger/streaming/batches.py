@@ -49,8 +49,8 @@ class MergedTable:
     in a state store for ever, as a second copy.
 
     A batch writes only its own rows, as a layer that reading combines with the others. Every
-    sixteen batches their layers are folded into one, along with any older layer that is at most four
-    times as large. So there are logarithmically many layers, and a row is rewritten as rarely.
+    sixteen batches their layers are folded into one, along with any older layer that is at most
+    four times as large. So there are logarithmically many layers, and a row is rewritten as rarely.
 
     Args:
         like: Any frame with the columns of a batch.
@@ -76,7 +76,9 @@ class MergedTable:
         sizes = self._sizes()
         *smaller, largest = sorted(sizes, key=sizes.get) or [None]
         changes, changed_rows = self._rows_of(smaller), sum(sizes[name] for name in smaller)
-        touched, untouched = split_by_keys(self._rows_of([largest]), changes, self._keys, changed_rows)
+        touched, untouched = split_by_keys(
+            self._rows_of([largest]), changes, self._keys, changed_rows
+        )
         return untouched.unionByName(self._combine(touched.unionByName(changes)))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:

@@ -131,8 +131,14 @@ def with_settings(config, **settings):
 @pytest.mark.parametrize(
     ("lines", "settings"),
     [
-        (["Product,Order Date,Order ID", "Lamp,04/19/24 08:46,1"], {"expected_columns": ["Order ID"]}),
-        ([HEADER_LINE, FAN, MUG], {"drop_nulls": "any", "lineage_column": "file", "day_column": "day"}),
+        (
+            ["Product,Order Date,Order ID", "Lamp,04/19/24 08:46,1"],
+            {"expected_columns": ["Order ID"]},
+        ),
+        (
+            [HEADER_LINE, FAN, MUG],
+            {"drop_nulls": "any", "lineage_column": "file", "day_column": "day"},
+        ),
         (
             ["Meter;Day", "7;2024-03-31"],
             {
@@ -145,17 +151,22 @@ def with_settings(config, **settings):
         ),
     ],
 )
-def test_append_and_reconcile_follow_the_settings(spark, config, tmp_path, log, capsys, lines, settings):
+def test_append_and_reconcile_follow_the_settings(
+    spark, config, tmp_path, log, capsys, lines, settings
+):
     write_files(tmp_path / "raw", {"a.csv": lines})
     with_settings(config, **settings)
 
-    assert [main([command, config], spark) for command in ("load", "append", "reconcile")] == [0] * 3
+    for command in ("load", "append", "reconcile"):
+        assert main([command, config], spark) == 0
 
     assert "appended 0 rows" in capsys.readouterr().out
     assert log.errors().where("sub_process_name = 'reconcile months'").isEmpty()
 
 
-def test_later_files_are_bound_and_checked_by_their_own_headers(spark, config, tmp_path, dataset, log):
+def test_later_files_are_bound_and_checked_by_their_own_headers(
+    spark, config, tmp_path, dataset, log
+):
     main(["load", config], spark)
     backwards = [",".join(text.split(",")[::-1]) for text in (HEADER_LINE, FAN, MUG)]
     write_files(tmp_path / "raw", {"b.csv": backwards})
@@ -163,9 +174,15 @@ def test_later_files_are_bound_and_checked_by_their_own_headers(spark, config, t
     write_files(tmp_path / "raw", {"c.csv": [HEADER_LINE.replace("Product", "Item"), "3,Pan"]})
 
     assert main(["append", config], spark) == main(["reconcile", config], spark) == 1
-    for arguments in (["report", "bad-dates"], ["stream", "--checkpoint", str(tmp_path / "progress")]):
+    for arguments in (
+        ["report", "bad-dates"],
+        ["stream", "--checkpoint", str(tmp_path / "progress")],
+    ):
         with pytest.raises(Exception, match="Missing columns: Product"):
             main([arguments[0], config, *arguments[1:]], spark)
 
-    assert sorted(dataset.read().select("order_id", "product").collect()) == [("1", "Fan"), ("2", "Mug")]
+    assert sorted(dataset.read().select("order_id", "product").collect()) == [
+        ("1", "Fan"),
+        ("2", "Mug"),
+    ]
     assert log.errors().where("error_message = 'Missing columns: Product'").count() == 3

@@ -224,13 +224,16 @@ def test_a_stopped_compaction_loses_nothing(spark, fragmented, log, stop_during_
 
 
 def many_orders(spark, count, months=1):
-    """Orders at scattered minutes of the first months of 2024, with addresses that don't compress."""
-    date = f"format_string('%02d/%02d/24 %02d:%02d', id % {months} + 1, id % 27 + 1, id % 23, id % 59)"
+    """Orders at scattered minutes of early 2024, with addresses that don't compress."""
+    fields = f"id % {months} + 1, id % 27 + 1, id % 23, id % 59"
+    date = f"format_string('%02d/%02d/24 %02d:%02d', {fields})"
     values = "string(id)", "'Fan'", "'1'", "'5'", date, "sha2(string(id), 256)"
     return spark.range(count).selectExpr(*values).toDF(*ORDER_COLUMNS)
 
 
-def test_files_are_sized_by_bytes_and_committed_month_by_month(spark, dataset, settings, monkeypatch):
+def test_files_are_sized_by_bytes_and_committed_month_by_month(
+    spark, dataset, settings, monkeypatch
+):
     settings({"spark.sql.files.maxRecordsPerFile": "1000"})
     dataset.replace(with_time_and_month(many_orders(spark, 40_000, months=2)))
     rewrite, commits = dataset.rewrite, []

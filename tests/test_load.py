@@ -300,8 +300,12 @@ def test_a_line_of_one_tab_is_a_row_with_nulls(spark, load_of):
     assert result.findings == ("Null columns: " + "|".join(STANDARD_HEADER[1:]),)
 
 
-@pytest.mark.parametrize(("name", "failing"), [("order date new", [5, 6, 7]), ("Report_Month", [6, 7])])
-def test_an_input_column_is_never_replaced_by_a_derived_one(spark, load_of, dataset, log, name, failing):
+@pytest.mark.parametrize(
+    ("name", "failing"), [("order date new", [5, 6, 7]), ("Report_Month", [6, 7])]
+)
+def test_an_input_column_is_never_replaced_by_a_derived_one(
+    spark, load_of, dataset, log, name, failing
+):
     files = {"a.csv": [f"{HEADER_LINE},{name}", f"{LAMP},mine", f"{LAMP},yours"]}
 
     refused = run_load(spark, load_of(files, continue_on_error=True))
@@ -314,7 +318,9 @@ def test_an_input_column_is_never_replaced_by_a_derived_one(spark, load_of, data
 
 class FailingWrite(PartitionedDataset):
     def arranged(self, rows):
-        return super().arranged(rows).where("assert_true(monotonically_increasing_id() < 3) is null")
+        return super().arranged(rows).where(
+            "assert_true(monotonically_increasing_id() < 3) is null"
+        )
 
 
 def test_a_write_that_fails_midway_leaves_the_old_dataset(spark, load_of, dataset, log):
@@ -347,7 +353,9 @@ def test_loads_are_undone_latest_first_and_only_once(spark, load_of, dataset, lo
 
 
 @pytest.mark.parametrize("moves_before_the_stop", [0, 1])
-def test_a_stopped_undo_is_completed_by_the_next(spark, load_of, dataset, monkeypatch, moves_before_the_stop):
+def test_a_stopped_undo_is_completed_by_the_next(
+    spark, load_of, dataset, monkeypatch, moves_before_the_stop
+):
     run_load(spark, load_of(CLEAN))
     run_id = run_load(spark, load_of(DIRTY)).run_id
     moves = [Storage.move] * moves_before_the_stop
@@ -389,7 +397,10 @@ def test_stored_folders_are_audited_step_by_step(spark, sample_dir):
 
     assert Counter(row.folder for row in rows) == folders
     assert all(row.step_records + row.error_records == row.step_no for row in rows)
-    assert [row[:2] for row in rows if row.log_name == "error"] == [("raw/absent/", 1), ("raw/phone/", 2)]
+    assert [row[:2] for row in rows if row.log_name == "error"] == [
+        ("raw/absent/", 1),
+        ("raw/phone/", 2),
+    ]
     clean = [row for row in rows if row.folder == "raw/kiosk/"]
     assert all(row.ts_end <= later.ts_start for row, later in zip(clean, clean[1:]))
     assert all(clean[step_no - 1].duration_seconds > 0.01 for step_no in (3, 4, 7))

@@ -80,7 +80,8 @@ def test_failure_risk_follows_reads_that_all_take_hours(spark):
     risks = [risk for (risk,) in rows_of(runs.select(fit_failure_risk(runs)))]
 
     assert all(0 <= risk <= 1 for risk in risks)
-    assert area_under_curve(risks[3:], failed[3:]) > area_under_curve(seconds[3:], failed[3:]) - 0.01
+    baseline = area_under_curve(seconds[3:], failed[3:])
+    assert area_under_curve(risks[3:], failed[3:]) > baseline - 0.01
 
 
 @pytest.mark.parametrize(("scale", "margin"), [("sf0.001", -0.02), ("sf0.01", 0.03)])

@@ -78,7 +78,9 @@ def test_file_scorecard(run):
 
 def test_redelivered_files_need_the_same_number_of_each_row(run):
     files = {"a": "112", "b": "211", "c": "122", "d": "12", "e": "121"}
-    rows = [sent(line(i), name, JULY if name == "a" else JUNE) for name in files for i in files[name]]
+    rows = [
+        sent(line(i), name, JULY if name == "a" else JUNE) for name in files for i in files[name]
+    ]
 
     assert_rows(run("redelivered_files", order_feed=rows), ("a", "b", 3), ("e", "b", 3))
 
@@ -174,7 +176,13 @@ def test_bad_date_shapes(run):
 
 
 def test_conflicting_orders(run):
-    rows = [line("1"), line("1"), line("1", None, product="Fan"), line("2"), line("2", price_each="1")]
+    rows = [
+        line("1"),
+        line("1"),
+        line("1", None, product="Fan"),
+        line("2"),
+        line("2", price_each="1"),
+    ]
     rows += [line("3", product=None), line("3", "later", product=None, purchase_address="x")]
 
     assert_rows(run("conflicting_orders", order_feed=rows), ("2", 2, 1, 1, 1), ("3", 2, 2, 2, 0))
@@ -237,11 +245,14 @@ def test_finding_columns(run):
 
 
 def test_error_signatures(run):
-    errors = [error("1", "Task 12.0 lost\n\tat x")] * 2 + [error("1", "Task 7.33 lost", 9, process="b")]
+    errors = [error("1", "Task 12.0 lost\n\tat x")] * 2
+    errors += [error("1", "Task 7.33 lost", 9, process="b")]
 
     result = run("error_signatures", error_logs=errors)
 
-    assert_rows(result, (steps.WRITE, "Task #.# lost", 2, 1, 2, at(0).isoformat(), at(9).isoformat()))
+    assert_rows(
+        result, (steps.WRITE, "Task #.# lost", 2, 1, 2, at(0).isoformat(), at(9).isoformat())
+    )
 
 
 def test_failure_streaks(run):
@@ -257,7 +268,9 @@ def test_audit_trail_faults(run):
     labels = [steps.READ, steps.READ, steps.CHECK_NULLS, steps.REMOVE_DUPLICATES, "other"]
     errors = [error("r", "x", label=steps.CHECK_DUPLICATES)]
 
-    result = run("audit_trail_faults", process_logs=[step("r", x) for x in labels], error_logs=errors)
+    result = run(
+        "audit_trail_faults", process_logs=[step("r", x) for x in labels], error_logs=errors
+    )
 
     assert_rows(result, ("r", 1, 2, "repeated"), ("r", 2, 0, "missing"), ("r", 4, 2, "rerun"))
 
@@ -284,7 +297,8 @@ def test_step_duration_stats(run):
 
 
 def test_slowest_runs(run):
-    records = [step(name, "only") for name in "fedcb"] + [step("z", "y", 0, 2), step("z", "x", 8, 2)] * 2
+    records = [step(name, "only") for name in "fedcb"]
+    records += [step("z", "y", 0, 2), step("z", "x", 8, 2)] * 2
 
     result = run("slowest_runs", process_logs=records)
 
