@@ -153,7 +153,8 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int, max_ranges
     def sort_bucket(bucket: int, contents: Iterator[bytes]) -> pa.RecordBatch:
         return _spans_in_bucket(contents, shared.value[: bucket // shelves][-1:], window)
 
-    dealt = texts.mapInArrow(deal_suffixes, PARCELS)
+    # What a task sends depends on its row order, which a retry must therefore repeat.
+    dealt = texts.sortWithinPartitions("text_hash", "doc_id").mapInArrow(deal_suffixes, PARCELS)
     return for_each_bucket(dealt, shelves * (len(splitters) + 1), sort_bucket, _SPANS)
 
 
