@@ -93,7 +93,7 @@ def _links_by_trace(failures: DataFrame) -> DataFrame:
         .where("is_usual")
     )
     anchors = usual.groupBy("trace").agg(F.min("wording").alias("anchor"))
-    return usual.join(anchors, "trace").select("wording", "anchor")
+    return usual.join(broadcast_if_small(anchors), "trace").select("wording", "anchor")
 
 
 def cluster_failures(error_log: DataFrame) -> DataFrame:
@@ -113,7 +113,8 @@ def cluster_failures(error_log: DataFrame) -> DataFrame:
     clusters = members.groupBy("component").agg(
         _commonest_wording().alias("cause"), F.sum("count").alias("cluster_size")
     )
-    causes = members.join(clusters, "component").select("wording", "cause", "cluster_size")
+    named = members.join(broadcast_if_small(clusters), "component")
+    causes = named.select("wording", "cause", "cluster_size")
     return failures.join(broadcast_if_small(causes), "wording").select(
         "log_timestamp",
         "uuid",

@@ -140,7 +140,7 @@ def suggest_spellings(df: DataFrame, name: str) -> DataFrame:
         .agg(F.min("candidate").alias("candidate"))
     )
     return (
-        spellings.join(best, "form")
+        spellings.join(broadcast_if_small(best), "form")
         .where(F.col("candidate") < F.col("own"))
         .select(
             "spelling",

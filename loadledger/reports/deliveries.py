@@ -90,8 +90,9 @@ def redelivered_files(feed: DataFrame) -> DataFrame:
         )
     )
     original = F.min(F.struct("arrived_at", "source_file"))["source_file"].alias("original_file")
+    originals = broadcast_if_small(files.groupBy("content", "row_count").agg(original))
     return (
-        files.join(files.groupBy("content", "row_count").agg(original), ["content", "row_count"])
+        files.join(originals, ["content", "row_count"])
         .where("source_file != original_file")
         .select("source_file", "original_file", "row_count")
     )

@@ -15,6 +15,7 @@ from loadledger.config import AuditSettings
 from loadledger.functions.columns import columns, quote
 from loadledger.functions.times import time_text
 from loadledger.operators.comparison import copies_missing_from
+from loadledger.session import map_concurrently
 from loadledger.sources.files import Storage, join_path
 from loadledger.sources.journal import Journal
 
@@ -98,8 +99,7 @@ class LogTable:
             return
         with self._storage.staging_folder(self._folder) as staging:
             records.write.parquet(staging)
-            for part in self._storage.part_files(staging):
-                self._storage.move(part, join_path(self._folder, part.rpartition("/")[2]))
+            map_concurrently(self._spark, self._move_in, self._storage.part_files(staging))
         self._spark.catalog.refreshTable(self.name)
 
     def has_run(self, run_id: str) -> bool:
@@ -136,6 +136,9 @@ class LogTable:
         plain = details.get("Provider") == "parquet" and "# Partition Information" not in details
         return details["Location"] if plain else None
 
+    def _move_in(self, part: str) -> None:
+        self._storage.move(part, join_path(self._folder, part.rpartition("/")[2]))
+
     def _journal(self) -> Journal:
         return Journal(self._spark, f"{self._folder}.journal")
 

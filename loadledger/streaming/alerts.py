@@ -92,10 +92,13 @@ class FailureAlerts:
         self._alerts.recover()
         alerts = self._alerts.read()
         reopened = broadcast_if_small(self._reopen_from(batch, alerts))
-        first_year = int(reopened.agg(_year(F.timestamp_micros(F.min("since")))).first()[0])
-        years = [year for year in self._history.partitions() if int(year) >= first_year]
+        earliest = F.min("since")
+        since, first_year = reopened.agg(earliest, _year(F.timestamp_micros(earliest))).first()
+        years = [year for year in self._history.partitions() if int(year) >= int(first_year)]
 
-        recent = self._history.read(years).join(reopened, "process_name").where("micros >= since")
+        # The constant bound lets the scan skip the files of all earlier batches.
+        history = self._history.read(years).where(F.col("micros") >= since)
+        recent = history.join(reopened, "process_name").where("micros >= since")
         renewed = incidents(recent, self._gap).select("*", _year(F.col("first_error_at")))
         closed = (
             alerts.where(self._alerts.is_in(years))
