@@ -25,12 +25,9 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map=_DEFAULTS | dict(settings or {})).getOrCreate()
 
 
-def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A copy of the session with some settings changed, which no other thread then sees."""
-    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    for key, value in settings.items():
-        session.conf.set(key, value)
-    return session
+def session_copy(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, which can then be changed without affecting ``spark``."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
 
 
 def in_session(spark: SparkSession, df: DataFrame) -> DataFrame:

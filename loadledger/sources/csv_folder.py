@@ -21,7 +21,7 @@ from loadledger.functions.text import ascii_lower
 from loadledger.functions.times import utc_clock
 from loadledger.operators.joins import broadcast_if_small
 from loadledger.orders import ORDER_COLUMNS, STANDARD_HEADER
-from loadledger.session import in_session, session_with
+from loadledger.session import in_session, session_copy
 from loadledger.sources.files import Storage, join_path, literal_path
 
 FILE_NAME = "file_name"
@@ -29,6 +29,7 @@ FILE_NAME = "file_name"
 # Listing recursively keeps Spark from taking a subfolder like ``year=2023`` for a partition, in
 # which case it would ignore the folder's own files. Deeper files are pruned before they are read.
 _LISTING = {"pathGlobFilter": "[!_.]*.csv", "recursiveFileLookup": "true"}
+_SMALLEST_PIECE = 4 << 20
 _FILE_STATUS = "path string, modificationTime timestamp_ltz, length long, content binary"
 
 
@@ -78,8 +79,9 @@ class CsvFolder:
 
     def header(self) -> list[str]:
         """The column names: the header of the first file, by name, that has one."""
-        name = ""
-        while name := self._listing.where(F.col(FILE_NAME) > name).agg(F.min(FILE_NAME)).first()[0]:
+        in_order, name = self.file_names().orderBy(FILE_NAME), ""
+        while first := in_order.where(F.col(FILE_NAME) > name).first():
+            (name,) = first
             if names := self._header_of(literal_path(join_path(self._path, name))):
                 return names
         raise FileNotFoundError(f"No CSV file with a header in {self._path}")
@@ -155,11 +157,21 @@ class CsvFolder:
 
     @cached_property
     def _scan(self) -> DataFrame:
-        """The files' lines, listed once. Opening a file costs a whole task, so no task gets two."""
-        split_bytes = self._spark.conf.get("spark.sql.files.maxPartitionBytes")
-        session = session_with(self._spark, {"spark.sql.files.openCostInBytes": split_bytes})
-        session.conf.unset("spark.sql.files.maxPartitionNum")
-        return session.read.options(**_LISTING).text(self._existing_roots())
+        """The files' lines, listed once.
+
+        Files are cut as Spark would cut them, but opening one is made to cost a whole task, so that
+        no task gets two pieces. Spark reads these settings only when it plans the scan.
+        """
+        session = session_copy(self._spark)
+        scan = session.read.options(**_LISTING).text(self._existing_roots())
+        limits = session._jsparkSession.sessionState().conf()
+        total_bytes = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+        per_core = total_bytes // self._spark.sparkContext.defaultParallelism
+        piece = min(limits.filesMaxPartitionBytes(), max(per_core, _SMALLEST_PIECE))
+        for setting in ("maxPartitionBytes", "openCostInBytes"):
+            session.conf.set(f"spark.sql.files.{setting}", piece)
+        session.conf.set("spark.sql.files.maxPartitionNum", 2**31 - 1)
+        return scan
 
     @cached_property
     def _listing(self) -> DataFrame:
