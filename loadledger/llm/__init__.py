@@ -2,7 +2,7 @@
 
 Documents are rows with an integer ``doc_id`` and a ``text``. The numerical steps run on Arrow
 batches inside Spark tasks. Their code travels with each task, so executors need numpy, pyarrow,
-xxhash and tokenizers, but no copy of this package.
+xxhash, zstandard and tokenizers, but no copy of this package.
 """
 
 import sys

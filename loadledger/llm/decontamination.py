@@ -6,7 +6,9 @@ broadcast in blocks of measured size, and the corpus is read once per block.
 
 Words are runs of letters, digits and non-ASCII characters, with A-Z in lower case. A null text has
 none, in either table. Rows with the same ``doc_id`` and text are one document, and a null id is an
-id like any other. An item without an id still hits words but is not listed.
+id like any other. An item without an id still hits words but is not listed. A text of any length
+lies whole in one shard. Of equally long matches the first in the document is reported. Other
+columns are ignored, and no documents give no rows.
 """
 
 import math

@@ -6,7 +6,8 @@ words that begin and end like it, and takes a part of that symbol's probability
 in the corpus. So the model covers the whole vocabulary, and one unseen word per shared symbol.
 
 A null text is empty and has just the end token. Every row counts, repeated ones and null ids too.
-Words are told apart by 64-bit hashes.
+Words are told apart by 64-bit hashes. Words with equal counts rank by that hash. Texts of any
+length are scored whole, other columns are ignored, and no rows give no rows.
 """
 
 import math

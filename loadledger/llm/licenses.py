@@ -5,7 +5,9 @@ lines, list numbers and all punctuation are gone, and equivalent spellings are u
 licence only if its entire form is a known one, so an altered clause never passes for the original.
 
 A null or empty text matches nothing. Rows with the same ``doc_id`` and text are one document, and a
-null id is an id like any other.
+null id is an id like any other. Texts of any length are read whole. Of several licences with one
+digest the smallest id is reported. Other columns are ignored, no documents give no rows, and an
+empty catalogue finds nothing.
 """
 
 from collections.abc import Iterable

@@ -6,6 +6,7 @@ twice. The corpus is only aggregated and filtered, never shuffled.
 
 Every row counts, repeated ones too, and rows with the same ``doc_id`` share one random draw. Null
 values fall under the rest of their column, null token counts are 0, and no rows give no rows.
+Values of equal size rank by name. Other columns are neither read nor changed.
 """
 
 from collections.abc import Mapping, Sequence

@@ -6,7 +6,8 @@ brute-force search, so the recall holds on any data; data without clusters just
 
 Tables have a ``vec_id`` and an ``embedding``. A row takes no part if its id is null, or its vector
 is null, zero, or holds a null or a number that is not finite. A repeated id counts once, with its
-smallest vector. Shorter vectors are padded with zeros.
+smallest vector. Shorter vectors are padded with zeros. Other columns are ignored, and an empty
+index or no queries give no rows.
 """
 
 from collections.abc import Iterator

@@ -1,7 +1,8 @@
 """A quality classifier whose every decision can be read from a few lookup tables.
 
 A score depends on the text alone. A null text scores like an empty one, equal texts score alike,
-and other columns are neither read nor changed.
+and other columns are neither read nor changed. A text of any length is measured whole, repeated
+rows stay repeated, and no rows give no rows.
 """
 
 from collections.abc import Callable

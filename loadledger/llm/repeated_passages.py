@@ -7,7 +7,9 @@
    across the boundary.
 
 Windows are compared byte by byte; hashes only choose suffixes. A null text is empty. Every row
-counts as a document, so a repeated row is a copy like any other, and a null id is allowed.
+counts as a document, so a repeated row is a copy like any other, and a null id is allowed. No copy
+is favoured: all of them go. Texts of any length are searched whole, other columns are ignored, and
+no rows give no rows.
 """
 
 import math

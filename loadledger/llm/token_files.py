@@ -84,7 +84,8 @@ class TokenFiles:
 
         A null text is empty and leaves just the end id. Every row is written, repeated ones too.
         Null ids come first, and rows with the same id follow a hash of their text. A shard holds
-        about ``shard_bytes`` of text. The folder must not hold a stream yet.
+        about ``shard_bytes`` of text, and never splits a longer one. Other columns are ignored, and
+        no rows give an empty stream. The folder must not hold a stream yet.
         """
         definition = Path(tokenizer_file or default_tokenizer_file()).read_text(encoding="utf-8")
         encoder = Shared(self.spark, Encoder(definition))

@@ -7,6 +7,7 @@ ports, queries, fragments and the case of the host do not matter.
 
 Only Spark's built-in functions are used. A host with very many captures or an entry with very many
 changes is cut into slices of time, and no capture is ever paired with all intervals of an entry.
+Other columns are ignored, no captures give no rows, and an empty history blocks nothing.
 """
 
 from pyspark.sql import Column, DataFrame
