@@ -1,8 +1,9 @@
 """Grouping failures by their likely cause.
 
 A message is first reduced to its wording, without what differs from one occurrence to the next.
-Two wordings have the same cause if most of their telling words agree, or if both usually come
-with the same stack trace. The step in which a failure happened plays no part.
+Two wordings have the same cause if both are usually raised in the same package or, where no trace
+tells, if most of their words agree. A wording that is raised all over the place says nothing, so
+its records go by their own trace or by the rest of their run. The step plays no part.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from loadledger.scratch import checkpoint
 
 # A line of a Java or Python stack trace, or the note that such lines were left out.
 _FRAME = r'(?m)^[ \t]+(?:at |File "|\.\.\. \d+ more).*$'
+_FRAME_NAME = r"(?m)^[ \t]+at ([\w.$]+)"
+_CLASS_AND_METHOD = r"(\.[^.]*){1,2}\z"
 
 # What varies between occurrences of one failure, and what stands in for it, in order.
 _PARTICULARS = (
@@ -24,7 +27,7 @@ _PARTICULARS = (
     (r"(?<!\w)('[^'\n]*'|\"[^\"\n]*\"|`[^`\n]*`)", "<value>"),
     (r"\b\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\b", "<id>"),
     (r"\b[a-z]++-\d++\.[\w.-]*\w", "<host>"),
-    (r"\d+", "#"),
+    (r"\b\p{XDigit}{8,}\b|\d+", "#"),
     (r"\s+", " "),
 )
 
@@ -33,7 +36,9 @@ _FILLERS = ["and", "are", "caused", "could", "for", "from", "has", "the", "was",
 
 _MIN_OVERLAP = 0.5
 _BANDS = 24
-_MIN_FRAMES = 3
+# A package is a site of failures if it is innermost in this share of the traces that name it.
+_MIN_INNERMOST_SHARE = 0.9
+_MIN_SITES_OF_VAGUE_WORDING = 3
 
 
 def wording_of(message: Column) -> Column:
@@ -44,11 +49,24 @@ def wording_of(message: Column) -> Column:
     return F.trim(text)
 
 
-def _trace_of(message: Column) -> Column:
-    """A hash of the stack frames without line numbers; null if they are too few to tell much."""
-    frames = F.regexp_extract_all(message, F.lit(_FRAME), 0)
-    path = F.regexp_replace(F.array_join(frames, ""), r"\d+", "")
-    return F.when(F.size(frames) >= _MIN_FRAMES, F.xxhash64(path))
+def _with_packages(failures: DataFrame) -> DataFrame:
+    """Turn ``frames`` into their ``packages`` and the innermost ``site`` outside a retry loop."""
+    frames = F.col("frames")
+    distinct, others = F.array_distinct(frames), F.size(frames) - 1
+    once = F.filter(distinct, lambda frame: F.size(F.array_remove(frames, frame)) == others)
+    packages = F.transform(distinct, lambda frame: F.regexp_replace(frame, _CLASS_AND_METHOD, ""))
+    site = F.regexp_replace(F.get(once, 0), _CLASS_AND_METHOD, "")
+    described = failures.withColumns({"packages": F.array_distinct(packages), "site": site})
+    return described.drop("frames")
+
+
+def _sited(failures: DataFrame) -> DataFrame:
+    """The ``count`` of each wording at each site. Packages that mostly call others are none."""
+    innermost = F.avg(F.col("package").eqNullSafe(F.col("site")).cast("int")).alias("share")
+    passed = failures.select("site", F.explode("packages").alias("package"))
+    sites = passed.groupBy("package").agg(innermost).where(F.col("share") >= _MIN_INNERMOST_SHARE)
+    counts = failures.groupBy("wording", "site").count()
+    return counts.join(broadcast_if_small(sites.toDF("site", "share")), "site", "left_semi")
 
 
 def _commonest_wording() -> Column:
@@ -69,31 +87,38 @@ def _links_by_words(wordings: DataFrame) -> DataFrame:
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
         .withColumn("bucket", F.xxhash64(least_hash(1), least_hash(2)))
     )
-    anchor = F.min(F.struct(-F.col("count"), "wording", "words")).alias("anchor")
+    anchor = F.min(F.struct(-F.col("count"), "wording", "words", "site")).alias("anchor")
     shared = F.size(F.array_intersect("words", "anchor.words"))
     either = F.size(F.array_union("words", "anchor.words"))
     return (
         bucketed.join(broadcast_if_small(bucketed.groupBy("bucket").agg(anchor)), "bucket")
-        .where(shared >= _MIN_OVERLAP * either)
+        .where((shared >= _MIN_OVERLAP * either) & F.expr("site is null or anchor.site is null"))
         .select("wording", "anchor.wording")
     )
 
 
-def _links_by_trace(failures: DataFrame) -> DataFrame:
-    """A wording's usual trace is one that most of its traced records have."""
-    usual = (
-        failures.where("trace is not null")
-        .groupBy("wording", "trace")
-        .count()
-        .groupBy("wording")
-        .agg(
-            F.max_by("trace", "count").alias("trace"),
-            (2 * F.max("count") > F.sum("count")).alias("is_usual"),
-        )
-        .where("is_usual")
+def _wordings(failures: DataFrame) -> DataFrame:
+    """Each wording's ``count``, the ``site`` that most of its traces name, and ``is_vague``."""
+    has_usual = 2 * F.max("count") > F.sum("count")
+    by_wording = _sited(failures).groupBy("wording")
+    sites = by_wording.agg(
+        F.when(has_usual, F.max_by("site", "count")).alias("site"),
+        (~has_usual & (F.count("*") >= _MIN_SITES_OF_VAGUE_WORDING)).alias("is_vague"),
     )
-    anchors = usual.groupBy("trace").agg(F.min("wording").alias("anchor"))
-    return usual.join(broadcast_if_small(anchors), "trace").select("wording", "anchor")
+    return failures.groupBy("wording").count().join(sites, "wording", "left").fillna(False)
+
+
+def _with_telling_wording(
+    failures: DataFrame, wordings: DataFrame, anchors: DataFrame
+) -> DataFrame:
+    """Add ``telling``: a record's wording or, if that is vague, one of its site or its run."""
+    vague = broadcast_if_small(wordings.where("is_vague").select("wording", "is_vague"))
+    own = F.when(F.col("is_vague"), F.col("anchor")).otherwise(F.col("wording"))
+    placed = failures.join(vague, "wording", "left").join(anchors, "site", "left")
+    per_run = placed.groupBy("uuid", own.alias("wording")).count().dropna(subset="wording")
+    of_run = per_run.groupBy("uuid").agg(_commonest_wording().alias("of_run"))
+    telling = F.coalesce(own, "of_run", "wording")
+    return placed.join(broadcast_if_small(of_run), "uuid", "left").withColumn("telling", telling)
 
 
 def cluster_failures(error_log: DataFrame) -> DataFrame:
@@ -103,19 +128,26 @@ def cluster_failures(error_log: DataFrame) -> DataFrame:
     ``cluster_size`` the cluster's number of records.
     """
     message = F.col("error_message")
-    described = error_log.where(steps.is_fatal()).withColumns(
-        {"wording": wording_of(message), "trace": _trace_of(message)}
+    frames = F.regexp_extract_all(message, F.lit(_FRAME_NAME))
+    fatal = error_log.where(steps.is_fatal())
+    described = _with_packages(
+        fatal.withColumns({"wording": wording_of(message), "frames": frames})
     )
     failures = checkpoint(with_short_messages(described).distinct().drop("error_message"))
-    wordings = checkpoint(failures.groupBy("wording").count())
-    links = _links_by_words(wordings).union(_links_by_trace(failures))
-    members = with_component(wordings, "wording", links)
+    wordings = checkpoint(_wordings(failures))
+    by_site = wordings.dropna(subset="site").groupBy("site")
+    anchors = broadcast_if_small(by_site.agg(_commonest_wording().alias("anchor")))
+    site_links = wordings.join(anchors, "site").select("wording", "anchor")
+    links = _links_by_words(wordings.where("not is_vague")).union(site_links)
+    failures = _with_telling_wording(failures, wordings, anchors)
+    counts = failures.groupBy(F.col("telling").alias("wording")).count()
+    members = checkpoint(with_component(counts, "wording", links))
     clusters = members.groupBy("component").agg(
         _commonest_wording().alias("cause"), F.sum("count").alias("cluster_size")
     )
     named = members.join(broadcast_if_small(clusters), "component")
-    causes = named.select("wording", "cause", "cluster_size")
-    return failures.join(broadcast_if_small(causes), "wording").select(
+    causes = named.select(F.col("wording").alias("telling"), "cause", "cluster_size")
+    return failures.join(broadcast_if_small(causes), "telling").select(
         "log_timestamp",
         "uuid",
         "process_name",

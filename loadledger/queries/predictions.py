@@ -43,3 +43,13 @@ def unusual_files_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_cause_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each failure in the error log with the cluster of its likely cause."""
     return cluster_failures(read_table(spark, data_dir, "error_logs"))
+
+
+def partner_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each failed attempt of the partners' loads with the cluster of its likely cause."""
+    return cluster_failures(read_table(spark, data_dir, "failure_logs"))
+
+
+def partner_unusual_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each of the partners' daily files is, and why."""
+    return unusual_files(read_table(spark, data_dir, "partner_feed"))

@@ -191,3 +191,16 @@ def test_models_cope_with_odd_and_empty_tables(spark, request, tables, query, is
     verdicts = rows_of(query(spark, request.getfixturevalue(tables)).selectExpr(is_sound))
 
     assert set(verdicts) == (set() if tables == "empty_dir" else {(True,)})
+
+
+def test_partner_failures_cluster_by_where_they_were_raised(spark, data_root):
+    """A run's cause is read here from the innermost frames that are no retries."""
+    data_dir = str(data_root / "sf0.1")
+    frame_of = r"regexp_extract(replace(error_message, 'at loader.retry', ''), 'at loader\.\w+')"
+    statement = f"SELECT uuid, mode(nullif({frame_of}, '')) FROM failure_logs GROUP BY uuid"
+    cause_of = dict(sql_rows(statement, data_dir))
+
+    found = predictions.partner_failure_causes(spark, data_dir).toPandas()
+
+    table = pd.crosstab(found.cluster_id, found.uuid.map(cause_of)).to_numpy()
+    assert min(table.max(axis=0).sum(), table.max(axis=1).sum()) > 0.96 * table.sum()
