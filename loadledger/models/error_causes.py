@@ -27,7 +27,7 @@ _PARTICULARS = (
     (r"(?<!\w)('[^'\n]*'|\"[^\"\n]*\"|`[^`\n]*`)", "<value>"),
     (r"\b\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\b", "<id>"),
     (r"\b[a-z]++-\d++\.[\w.-]*\w", "<host>"),
-    (r"\b\p{XDigit}{8,}\b|\d+", "#"),
+    (r"\b\p{XDigit}{8,}\b|(?<![Ss]tatus |\d)\d+", "#"),
     (r"\s+", " "),
 )
 
@@ -111,9 +111,9 @@ def _wordings(failures: DataFrame) -> DataFrame:
 def _with_telling_wording(
     failures: DataFrame, wordings: DataFrame, anchors: DataFrame
 ) -> DataFrame:
-    """Add ``telling``: a record's wording or, if that is vague, one of its site or its run."""
+    """Add ``telling``: the wording of a record's site, else its own or, if vague, its run's."""
     vague = broadcast_if_small(wordings.where("is_vague").select("wording", "is_vague"))
-    own = F.when(F.col("is_vague"), F.col("anchor")).otherwise(F.col("wording"))
+    own = F.coalesce("anchor", F.when(F.col("is_vague").isNull(), F.col("wording")))
     placed = failures.join(vague, "wording", "left").join(anchors, "site", "left")
     per_run = placed.groupBy("uuid", own.alias("wording")).count().dropna(subset="wording")
     of_run = per_run.groupBy("uuid").agg(_commonest_wording().alias("of_run"))

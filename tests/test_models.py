@@ -194,13 +194,14 @@ def test_models_cope_with_odd_and_empty_tables(spark, request, tables, query, is
 
 
 def test_partner_failures_cluster_by_where_they_were_raised(spark, data_root):
-    """A run's cause is read here from the innermost frames that are no retries."""
+    """A record's true cause is read here from its innermost frame that is no retry."""
     data_dir = str(data_root / "sf0.1")
-    frame_of = r"regexp_extract(replace(error_message, 'at loader.retry', ''), 'at loader\.\w+')"
-    statement = f"SELECT uuid, mode(nullif({frame_of}, '')) FROM failure_logs GROUP BY uuid"
+    origin = r"regexp_extract(replace(error_message, 'at loader.retry', ''), 'at loader\.\w+')"
+    statement = f"SELECT uuid || log_timestamp, nullif({origin}, '') FROM failure_logs"
     cause_of = dict(sql_rows(statement, data_dir))
 
     found = predictions.partner_failure_causes(spark, data_dir).toPandas()
 
-    table = pd.crosstab(found.cluster_id, found.uuid.map(cause_of)).to_numpy()
-    assert min(table.max(axis=0).sum(), table.max(axis=1).sum()) > 0.96 * table.sum()
+    table = pd.crosstab(found.cluster_id, (found.uuid + found.log_timestamp).map(cause_of))
+    assert min(table.max(axis=0).sum(), table.max(axis=1).sum()) > 0.99 * table.sum().sum()
+    assert found.cluster_id.isin(table.index).mean() > 0.99
