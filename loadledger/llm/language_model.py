@@ -15,8 +15,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,16 +79,16 @@ class _Tokens:
 class _CommonWords:
     """Words by falling count. The first ``own_symbols`` of them are symbols by themselves."""
 
-    words: pa.Array
+    words: pd.Index
     counts: np.ndarray
     own_symbols: int
     symbols: int
 
     def look_up(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
         """Each token's symbol, and its count if it is a common word, else 0."""
-        rank = pc.index_in(tokens.words, self.words).fill_null(len(self.words)).to_numpy()
+        rank = self.words.get_indexer(tokens.words)
         shared = self.own_symbols + tokens.shapes % (self.symbols - self.own_symbols)
-        symbols = np.where(rank < self.own_symbols, rank, shared)
+        symbols = np.where((rank >= 0) & (rank < self.own_symbols), rank, shared)
         return symbols[tokens.ids], np.append(self.counts, 0)[rank][tokens.ids]
 
 
@@ -126,7 +126,7 @@ def _untrained(texts: DataFrame, training: Training) -> LanguageModel:
         mass[symbol] += count + SMOOTHING * words
     shape = len(training.contexts) * training.rows_per_context, training.width
     prior = mass.reshape(training.width, -1).astype(np.float32)
-    common = _CommonWords(frequent["word"].combine_chunks(), counts, own, symbols)
+    common = _CommonWords(pd.Index(frequent["word"].to_numpy()), counts, own, symbols)
     maxent = MaxEnt(training.contexts, prior, np.zeros(shape, np.float32))
     return LanguageModel(vocabulary, total, distinct, common, maxent)
 
@@ -148,7 +148,7 @@ def _train_round(texts: DataFrame, model: LanguageModel, rate: float) -> None:
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, start = shared.value
         own = replace(start, weights=start.weights.copy())
-        uses, seen = np.zeros(len(own.weights), np.int64), 0
+        uses, seen = np.zeros(len(own.weights), np.float32), 0
         for rows in chunks(batches):
             tokens = _Tokens(rows["text"])
             symbols, _ = common.look_up(tokens)

@@ -2,17 +2,22 @@
 
 It follows Goodman, "Classes for fast maximum entropy training" (2001), with the hashed features of
 Mikolov and others, "Strategies for training large scale neural network language models" (2011).
-There is an even number of classes, each of as many symbols. One softmax picks the class and a
+There are as many classes as symbols in each. One softmax picks the class and a
 second the member, so a prediction reads two short rows of weights per feature.
 """
 
 from dataclasses import dataclass
+from functools import cached_property, reduce
+from itertools import chain
 
 import numpy as np
 
 from loadledger.llm.arrays import ranges
 
 _BATCH_TOKENS = 2048
+_SCORING_TOKENS = 1024
+_RIVALS = 3
+_QUANTILES = 1 << 13
 _FULL_STEPS_PER_BATCH = 4
 _HASH_FACTOR = 1_000_003
 
@@ -34,56 +39,77 @@ class MaxEnt:
         """For each kind and place, the row that scores the classes; those for members follow it."""
         rows_per_feature = len(self.prior) + 1
         rows_per_kind = len(self.weights) // len(self.contexts)
-        place = ranges(0, lengths)
-        rows = np.empty((len(self.contexts), len(symbols)), np.int64)
+        place, slots = ranges(0, lengths), rows_per_kind - rows_per_feature
+        earlier = {
+            distance: np.where(place >= distance, np.roll(symbols, distance), self.prior.size)
+            for distance in set(chain(*self.contexts))
+        }
+        rows = np.empty((len(self.contexts), len(symbols)), np.int32)
         for kind, distances in enumerate(self.contexts):
-            hashed = np.zeros(len(symbols), np.int64)
-            for distance in distances:
-                earlier = np.where(place >= distance, np.roll(symbols, distance), self.prior.size)
-                hashed = hashed * _HASH_FACTOR + earlier
-            hashed = hashed * rows_per_feature % (rows_per_kind - rows_per_feature)
-            rows[kind] = kind * rows_per_kind + hashed
+            hashed = reduce(lambda a, b: a * _HASH_FACTOR + b, map(earlier.get, distances))
+            hashed = hashed * rows_per_feature
+            # Numpy divides by a constant much faster than it takes a remainder.
+            rows[kind] = hashed - hashed // slots * slots + kind * rows_per_kind
         return rows
 
-    def _softmaxes(self, rows: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The rows read, the probabilities and the right choices: of classes, then of members."""
-        classes, members = np.divmod(symbols, len(self.prior))
-        rows = np.concatenate([rows, rows + 1 + classes], axis=1)
-        chances = np.exp(sum(self.weights.take(of_kind, axis=0) for of_kind in rows))
-        chances[: len(symbols)] *= self.prior.sum(axis=1)
-        chances[len(symbols) :] *= self.prior.take(classes, axis=0)
-        chances /= (chances @ np.ones(len(self.prior), np.float32))[:, None]
-        return rows, chances, np.append(classes, members)
+    def _both_levels(self, rows: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The rows of weights, the row of the prior and the right choice: classes, then members."""
+        classes = symbols // len(self.prior)
+        return (
+            np.concatenate([rows, rows + 1 + classes], axis=1),
+            np.append(np.zeros_like(classes), 1 + classes),
+            np.append(classes, symbols - classes * len(self.prior)),
+        )
+
+    def _priors(self) -> np.ndarray:
+        return np.vstack([self.prior.sum(axis=1), self.prior])
 
     def log10_probabilities(self, rows: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """The log probability of each symbol, given its features."""
-        result = np.empty(len(symbols))
-        for start in range(0, len(symbols), _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
-            _, chances, right = self._softmaxes(rows[:, batch], symbols[batch])
-            chosen = chances[np.arange(len(right)), right].astype(np.float64)
-            result[batch] = np.log10(chosen).reshape(2, -1).sum(axis=0)
-        return result
+        """The exactly normalised log probability of each symbol, given its features."""
+        result, priors = np.empty(len(symbols)), self._priors()
+        for start in range(0, len(symbols), _SCORING_TOKENS):
+            batch = slice(start, start + _SCORING_TOKENS)
+            read, prior_row, right = self._both_levels(rows[:, batch], symbols[batch])
+            mass = self.weights.take(read[0], axis=0)
+            for of_kind in read[1:]:
+                mass += self.weights.take(of_kind, axis=0)
+            np.exp(mass, out=mass)
+            mass *= priors.take(prior_row, axis=0)
+            chosen = mass.take(np.arange(0, mass.size, len(self.prior)) + right)
+            chances = chosen / (mass @ np.ones(len(self.prior), np.float32))
+            result[batch] = chances.reshape(2, -1).prod(axis=0, dtype=np.float64)
+        return np.log10(result)
+
+    @cached_property
+    def _quantiles(self) -> np.ndarray:
+        """For each row of the prior, its choices at evenly spaced quantiles, to draw from."""
+        reach = self._priors().cumsum(axis=1, dtype=np.float64)
+        points = (np.arange(_QUANTILES) + 0.5) / _QUANTILES
+        return np.array([np.searchsorted(row, row[-1] * points) for row in reach], np.uint16)
 
     def learn(self, rows: np.ndarray, symbols: np.ndarray, uses: np.ndarray, rate: float) -> None:
-        """One shuffled pass of gradient descent in small batches.
+        """One shuffled pass of gradient descent over all symbols, in small batches.
 
-        A row's steps shrink with the square root of its ``uses`` so far, and a row that fills a
-        batch moves no further than a few of its uses would take it.
+        Each softmax is taken over the right choice and a few rivals drawn from the prior, which
+        then cancels (Bengio and Senécal, 2003). A row's steps shrink with the square root of its
+        ``uses`` so far, and a row that fills a batch moves no further than a few uses would take
+        it.
         """
-        order = np.random.default_rng(0).permutation(len(symbols))
-        # Seen as complex numbers, two neighbouring weights are updated by one addition.
-        pairs = self.weights.view(np.complex64)
-        columns = np.tile(np.arange(pairs.shape[1]), 2 * _BATCH_TOKENS)
+        random = np.random.default_rng(len(symbols))
+        order = random.permutation(len(symbols))
+        # An unpickled array has a type object of its own, which makes ``add.at`` ten times slower.
+        weights = self.weights.view(np.float32).reshape(-1)
         for start in range(0, len(symbols), _BATCH_TOKENS):
             batch = order[start : start + _BATCH_TOKENS]
-            read, errors, right = self._softmaxes(rows.take(batch, axis=1), symbols[batch])
-            errors[np.arange(len(right)), right] -= 1
-            before = uses[read]
-            np.add.at(uses, read.ravel(), 1)
-            after = uses[read]
+            read, prior_row, right = self._both_levels(rows.take(batch, axis=1), symbols[batch])
+            draws = random.integers(_QUANTILES, size=(_RIVALS, len(right)), dtype=np.uint16)
+            choices = np.vstack([right, self._quantiles.take(prior_row * _QUANTILES + draws)])
+            cells = read[:, None] * len(self.prior) + choices
+            errors = np.exp(weights.take(cells).sum(axis=0))
+            errors /= errors.sum(axis=0)
+            errors[0] -= 1
+            before = uses.take(read)
+            np.add.at(uses, read.ravel(), np.float32(1))
+            after = uses.take(read)
             rates = -rate / np.maximum(np.sqrt(after), (after - before) / _FULL_STEPS_PER_BATCH)
-            for of_kind, scale in zip(read, rates.astype(np.float32)):
-                steps = (errors * scale[:, None]).view(np.complex64).ravel()
-                cells = np.repeat(of_kind * pairs.shape[1], pairs.shape[1]) + columns[: len(steps)]
-                np.add.at(pairs.ravel(), cells, steps)
+            np.add.at(weights, cells.ravel(), (rates[:, None] * errors).ravel())
