@@ -30,7 +30,9 @@ def owners(lengths: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The ranges of these starts and lengths, one after the other."""
     offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+    places = np.arange(offsets[-1])
+    places += np.repeat(starts - offsets[:-1], lengths)
+    return places
 
 
 def row_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -69,7 +71,9 @@ def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     packed <<= place_bits
     packed |= np.arange(len(keys))
     packed.sort()
-    return packed >> place_bits, packed & ((1 << place_bits) - 1)
+    places = packed & ((1 << place_bits) - 1)
+    packed >>= place_bits
+    return packed, places
 
 
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,35 +1,75 @@
 """Turning texts into token ids with a ``tokenizers`` file, without encoding any word twice."""
 
 import json
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from loadledger.llm.arrays import offsets_of, ranges, row_sums
+from loadledger.llm.arrays import ranges, row_sums
 from loadledger.llm.words import Words, utf8
 
-_REMEMBERED_PIECES = 500_000
-_REMEMBERED_PIECE_BYTES = 32
-_PIECES_PER_CALL = 2_000
+_MEMO_IDS = 4_000_000
+_MEMO_SLOTS = 1 << 23
+_PIECES_PER_CALL = 200
+# Latin letters after an optional space, which the byte-level split pattern leaves in one piece.
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏ]+\z"
+# How a byte-level vocabulary spells the NUL byte.
+_NUL_SYMBOL = "Ā"
+_WHOLE_WORD_OPTIONS = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """True before each byte at which the byte-level split pattern is sure to end a word.
 
-    That is after an ASCII letter that other ASCII follows, and before a space that follows a
-    visible character. Two-byte characters from U+00C0 on are all visible.
+    That is after a Latin-1 letter that other ASCII follows, before a space or a line feed that
+    follows visible ASCII, and after such a line feed if a letter comes next.
     """
-    letter = ((data | 0x20) - np.uint8(ord("a"))) < 26
-    visible = (data > 0x20) & (data < 0x7F)
-    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    ascii_letter, accent = ((data | 0x20) - np.uint8(ord("a"))) < 26, data == 0xC3
+    ends_letter = ascii_letter.copy()
+    # The signs for times and division are the only characters with that first byte but no letters.
+    ends_letter[1:] |= accent[:-1] & ((data[1:] | 0x20) != 0xB7)
+    after_visible = (data[:-1] - np.uint8(0x21)) < 0x5E
+    line_end = after_visible & (data[1:] == 0x0A)
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80) | visible[:-1] & (data[1:] == 0x20)
+    cuts[1:-1] = ends_letter[:-1] & ~ascii_letter[1:] & (data[1:] < 0x80)
+    cuts[1:-1] |= after_visible & (data[1:] == 0x20) | line_end
+    cuts[2:-1] |= line_end[:-1] & (ascii_letter | accent)[2:]
     return cuts
 
 
+class _Memo:
+    """Pieces with their ids. A hash table proposes a piece's number, and its bytes confirm it."""
+
+    def __init__(self):
+        self._slots = np.zeros(_MEMO_SLOTS, np.int32)
+        self._pieces = pa.array([b""], pa.large_binary())
+        self.ids, self.offsets = np.empty(0, np.uint32), np.zeros(2, np.int32)
+
+    def numbers(self, words: Words, encode: Callable) -> np.ndarray:
+        """The number of each vocabulary entry, whose ids then lie between two of the offsets.
+
+        Once the memo is full it keeps its first pieces, among which the frequent ones are.
+        """
+        kept = np.searchsorted(self.offsets, np.int32(_MEMO_IDS), "right") - 1
+        slots = (words.vocabulary_hashes() % np.uint64(_MEMO_SLOTS)).view(np.int64)
+        numbers = np.minimum(self._slots[slots], kept - 1)
+        new = np.flatnonzero(pc.not_equal(self._pieces.take(numbers), words.vocabulary))
+        order, ids, counts = encode(words.vocabulary.take(new))
+        new, end = new[order], self.offsets[kept]
+        numbers[new] = kept + np.arange(len(new))
+        free = new[self._slots[slots[new]] == 0]
+        self._slots[slots[free]] = numbers[free]
+        self._pieces = pa.concat_arrays([self._pieces[:kept], words.vocabulary.take(new)])
+        self.ids = np.append(self.ids[:end], ids)
+        self.offsets = np.append(self.offsets[: kept + 1], end + counts.cumsum(dtype=np.int32))
+        return numbers
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
@@ -41,15 +81,20 @@ class Encoder:
     def __init__(self, definition: str):
         self._definition = definition
         settings = json.loads(definition)
-        splitter = settings["pre_tokenizer"] or {}
+        splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
         self._added_tokens = [token["content"] for token in settings["added_tokens"]]
         self._encodes_words_alone = (
             settings["normalizer"] is None
-            and splitter.get("type") == "ByteLevel"
+            and (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
+            and not any(model.get(option) for option in _WHOLE_WORD_OPTIONS)
+            and [token for token in model["vocab"] if _NUL_SYMBOL in token] == [_NUL_SYMBOL]
         )
-        self._seen: dict[bytes, bytes] = {}
+
+    @cached_property
+    def _memo(self) -> _Memo:
+        return _Memo()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -58,6 +103,13 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _merger(self) -> Tokenizer:
+        """The same merges without the split pattern, which takes half of the library's time."""
+        merger = Tokenizer(self._tokenizer.model)
+        merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        return merger
+
     def _pieces(self, texts: pa.Array) -> Words:
         data, offsets = utf8(texts)
         cuts = _safe_cuts(np.frombuffer(data, np.uint8)) & self._encodes_words_alone
@@ -69,31 +121,39 @@ class Encoder:
         cuts = np.flatnonzero(cuts)
         return Words.between(data, cuts, np.diff(np.searchsorted(cuts, offsets)))
 
-    def _encode_new(self, pieces: list[bytes]) -> list[bytes]:
-        """The ids of each piece, as the bytes of 32-bit integers."""
-        encoding = self._tokenizer.encode(
-            [piece.decode() for piece in pieces], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoding.ids, np.uint32).tobytes()
-        ends = (4 * np.searchsorted(encoding.word_ids, np.arange(len(pieces) + 1))).tolist()
-        encoded = [ids[start:end] for start, end in zip(ends, ends[1:])]
-        if len(self._seen) < _REMEMBERED_PIECES:
-            pairs = zip(pieces, encoded)
-            self._seen.update(pair for pair in pairs if len(pair[0]) <= _REMEMBERED_PIECE_BYTES)
-        return encoded
+    def _encode_any(self, pieces: np.ndarray) -> tuple[list[int], np.ndarray]:
+        texts = [piece.decode() for piece in pieces]
+        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        return encoding.ids, np.bincount(np.array(encoding.word_ids, int), minlength=len(pieces))
+
+    def _encode_plain_words(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One call serves many words, kept apart by NUL bytes, which merge with nothing."""
+        (encoding,) = self._merger.encode_batch_fast([b"\0".join([*pieces, b""]).decode()])
+        ids = np.array(encoding.ids, np.uint32)
+        is_nul = ids == self._merger.token_to_id(_NUL_SYMBOL)
+        return ids[~is_nul], np.diff(np.flatnonzero(is_nul), prepend=-1) - 1
+
+    def _encode_new(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The order in which the pieces were encoded, their ids, and how many each has."""
+        texts = pieces.cast(pa.large_string())
+        plain = np.array(pc.match_substring_regex(texts, _PLAIN_WORD)) & self._encodes_words_alone
+        for token in filter(lambda token: token.strip().isalpha(), self._added_tokens):
+            plain &= ~np.array(pc.match_substring(texts, token))
+        pieces = pieces.to_numpy(zero_copy_only=False)
+        kinds = (self._encode_plain_words, pieces[plain]), (self._encode_any, pieces[~plain])
+        ids, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+        for encode, of_kind in kinds:
+            for start in range(0, len(of_kind), _PIECES_PER_CALL):
+                some_ids, their_counts = encode(of_kind[start : start + _PIECES_PER_CALL])
+                ids.append(np.asarray(some_ids, np.uint32))
+                counts.append(their_counts)
+        return np.argsort(~plain, kind="stable"), np.concatenate(ids), np.concatenate(counts)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the number that each text has."""
         words = self._pieces(texts)
-        pieces = words.vocabulary.to_numpy(zero_copy_only=False)
-        encoded = list(map(self._seen.get, pieces))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(new), _PIECES_PER_CALL):
-            places = new[start : start + _PIECES_PER_CALL]
-            for place, ids in zip(places, self._encode_new(pieces[places].tolist())):
-                encoded[place] = ids
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        per_word = sizes[words.ids]
-        table = np.frombuffer(b"".join(encoded), np.uint32)
-        ids = table[ranges(offsets_of(sizes)[words.ids], per_word)]
-        return ids, row_sums(per_word, words.per_text)
+        numbers = self._memo.numbers(words, self._encode_new)
+        ids, offsets = self._memo.ids, self._memo.offsets
+        starts, counts = offsets[numbers], offsets[numbers + 1] - offsets[numbers]
+        per_word = counts.astype(np.int64)[words.ids]
+        return ids[ranges(starts[words.ids], per_word)], row_sums(per_word, words.per_text)

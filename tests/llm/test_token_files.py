@@ -24,7 +24,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 
-PARTS = [*"ast 1'.\n\t×é語😀 \u0085 \x1c\x7f`{@[", "'ll", "  ", "<|endoftext|>"]
+PARTS = [*"ast 1'.\n\t×÷é語😀 \u0085 \x1c\x7f`{@[", "'ll", "  ", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
