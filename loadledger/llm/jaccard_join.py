@@ -30,9 +30,9 @@ from loadledger.operators.joins import broadcast_if_small, varies
 from loadledger.scratch import checkpoint
 
 # A block holds about this many sets, or fewer where they have more shingles than the usual number.
-BLOCK_SETS = 500
+BLOCK_SETS = 100
 
-_USUAL_SHINGLES = 500
+_USUAL_SHINGLES = 2_500
 _DESCRIBED = (
     "doc_id long, text_hash long, n_shingles long, digest binary, "
     "signings array<struct<holder: long, prefix: long>>"
@@ -187,23 +187,26 @@ class _Join:
         return followers.select(F.col("block").alias("tile"), members).distinct()
 
     def meeting_tiles(self, sets: DataFrame) -> DataFrame:
-        """For each two blocks, the sets by which they share a prefix signature.
+        """The sets of each two blocks that share a prefix signature, a block and itself included.
 
         ``sets`` has a ``block`` and a known ``component``. A signature within one component is
         skipped, and so are two blocks that are both ``settled`` in the same one.
         """
+        sets = sets.withColumn("home", F.when(F.col("settled"), F.col("component")))
         placed = self._prefixes.select("key", "set_id").join(sets, "set_id")
         open_keys = placed.groupBy("key").agg(varies(F.col("component")).alias("open"))
-        placed = self._store(placed.join(self._store(open_keys.where("open")), "key"))
-        settled_in = F.when(F.col("settled"), F.col("component"))
-        blocks = placed.select("key", "block", settled_in).distinct().toDF("key", "other", "home")
-        tile = F.struct(F.least("block", "other"), F.greatest("block", "other"))
-        return (
-            placed.join(blocks, "key")
-            .where(~F.coalesce(settled_in == F.col("home"), F.lit(False)))
-            .select(tile.alias("tile"), "set_id")
+        placed = placed.join(self._store(open_keys.where("open")), "key")
+        placed = self._store(placed.select("key", "set_id", "block", "home"))
+        blocks = placed.select("key", "block", "home").distinct()
+        meetings = (
+            blocks.join(blocks.toDF("key", "other", "other_home"), "key")
+            .where("block <= other and not coalesce(home = other_home, false)")
+            .select(F.struct("block", "other").alias("tile"))
             .distinct()
+            .withColumn("block", F.explode(F.array_distinct(F.array("tile.block", "tile.other"))))
         )
+        members = placed.select("block", "set_id").distinct()
+        return meetings.join(members, "block").select("tile", "set_id")
 
     def compare(self, tiles: DataFrame, report: _Report) -> DataFrame:
         """Intersect the sets of each tile, and return the pairs that ``report`` picks."""
