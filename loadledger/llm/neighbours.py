@@ -3,6 +3,7 @@
 Every row is indexed in its most probable partition. A query visits its most probable few, and the
 rows there are ranked by their exact inner product. How many it visits is measured against a
 brute-force search, so the recall holds on any data; data without clusters just costs more visits.
+Crowded regions are divided again, so the number of partitions grows with the table.
 
 Tables have a ``vec_id`` and an ``embedding``. A row takes no part if its id is null, or its vector
 is null, zero, or holds a null or a number that is not finite. A repeated id counts once, with its
@@ -20,10 +21,9 @@ from pyspark.sql import functions as F
 
 from loadledger.llm.arrays import from_lists, owners, ranges, runs, to_lists
 from loadledger.llm.frames import Shared, block_of
-from loadledger.llm.routing import Router, learn_router
+from loadledger.llm.routing import Router, RouterTree, learn_router
 from loadledger.scratch import checkpoint
 
-_SAMPLE_ROWS_PER_PARTITION = 32
 _QUERIES_AT_ONCE = 256
 _ROUNDING = 1e-12
 _MATCHES = "query_id long, vec_id long, partition long, score double"
@@ -93,34 +93,81 @@ def _rows_per_partition(df: DataFrame, partitions: int) -> np.ndarray:
     return np.array([counts.get(partition, 0) for partition in range(partitions)])
 
 
+def _of_partition(values: np.ndarray) -> Column:
+    """The one of ``values`` that a row's ``partition`` numbers. They travel as a single literal."""
+    listed = F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+    return listed[F.col("partition").cast("int")]
+
+
+def _placed(vectors: DataFrame, router: RouterTree) -> DataFrame:
+    @F.arrow_udf("long")
+    def home_partition(embeddings: pa.Array) -> pa.Array:
+        return pa.array(router.home_partitions(_matrix(embeddings, router.dimensions)))
+
+    return vectors.withColumn("partition", home_partition("embedding"))
+
+
+def _crowded_region_routers(
+    vectors: DataFrame, regions: RouterTree, sample_rows: int, partition_rows: int
+) -> dict[int, Router]:
+    """A router for each region of over ``partition_rows``, learnt in a task from its own sample."""
+    placed, dimensions = _placed(vectors, regions), regions.dimensions
+    sizes = _rows_per_partition(placed, regions.partitions)
+    crowded = np.flatnonzero(sizes > partition_rows).tolist()
+    if not crowded:
+        return {}
+
+    def learn_region(rows: pa.Table) -> pa.Table:
+        region = rows["partition"][0].as_py()
+        sample = _matrix(rows.sort_by("vec_id")["embedding"][:sample_rows], dimensions)
+        router = learn_router(sample, int(2 * sizes[region] // partition_rows))
+        return pa.table(
+            {"region": [region], "weights": [router.weights.ravel()], "bias": [router.bias]}
+        )
+
+    learnt = (
+        placed.where(F.col("partition").isin(crowded))
+        .where(block_of("vec_id", _of_partition(sizes // sample_rows + 1)) == 0)
+        .groupBy("partition")
+        .applyInArrow(learn_region, "region long, weights array<double>, bias array<double>")
+        .toArrow()
+    )
+    return {
+        region.as_py(): Router(np.array(weights.values).reshape(dimensions, -1), np.array(b.values))
+        for region, weights, b in zip(*learnt.columns)
+    }
+
+
 @dataclass(frozen=True)
 class PartitionIndex:
     """All usable ``rows`` with their ``partition``, and the router that put them there."""
 
     rows: DataFrame
-    router: Router
+    router: RouterTree
     sizes: np.ndarray
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, partitions: int = 64, sample_rows: int = 10_000
+        cls,
+        vectors: DataFrame,
+        partitions: int = 64,
+        sample_rows: int = 10_000,
+        partition_rows: int = 8192,
     ) -> "PartitionIndex":
-        """Learn the partitions from at most ``sample_rows`` rows, and index every row.
+        """Learn up to ``partitions`` regions, divide the crowded ones, and index every row.
 
-        ``partitions`` is rounded down to a power of two that leaves each 32 rows of the sample.
+        Each cut is learnt from at most ``sample_rows`` rows and has at most one part per 32 of
+        them, which bounds the router. Within that bound, a region is cut into parts that average
+        at most ``partition_rows``. The defaults allow 16,384 partitions.
         """
         usable = checkpoint(_usable(vectors))
         dimensions = usable.agg(F.max(F.size("embedding"))).first()[0] or 1
         sample = _matrix(_sample(usable, sample_rows, seed=0)["embedding"], dimensions)
-        partitions = max(1, min(partitions, len(sample) // _SAMPLE_ROWS_PER_PARTITION))
-        router = learn_router(sample, partitions.bit_length() - 1)
-
-        @F.arrow_udf("long")
-        def home_partition(embeddings: pa.Array) -> pa.Array:
-            return pa.array(router.ranked_partitions(_matrix(embeddings, dimensions))[:, 0])
-
-        rows = checkpoint(usable.withColumn("partition", home_partition("embedding")))
-        return cls(rows, router, _rows_per_partition(rows, len(router.bias)))
+        top = learn_router(sample, partitions)
+        divided = _crowded_region_routers(usable, RouterTree(top, {}), sample_rows, partition_rows)
+        router = RouterTree(top, divided)
+        rows = checkpoint(_placed(usable, router))
+        return cls(rows, router, _rows_per_partition(rows, router.partitions))
 
     def recall_by_probes(self, queries: DataFrame, k: int, sample_rows: int = 256) -> np.ndarray:
         """The share of true neighbours in a query's first 1, 2, ... partitions.
@@ -128,7 +175,7 @@ class PartitionIndex:
         It is measured on up to ``sample_rows`` queries, by brute force against every row.
         """
         sample = _sample(_usable(queries), sample_rows, seed=1)
-        dimensions = len(self.router.weights)
+        dimensions = self.router.dimensions
         if not len(sample):
             return np.ones(len(self.sizes))
         shared = Shared(queries.sparkSession, sample)
@@ -148,14 +195,18 @@ class PartitionIndex:
         """Each query with each ``partition`` to visit: ``probes``, or more to reach k rows."""
         router, sizes = self.router, self.sizes
 
-        @F.arrow_udf("array<long>")
-        def partitions_to_visit(embeddings: pa.Array) -> pa.Array:
-            ranked = router.ranked_partitions(_matrix(embeddings, len(router.weights)))
+        def route(embeddings: pa.Array) -> pa.Array:
+            ranked = router.ranked_partitions(_matrix(embeddings, router.dimensions))
             visit = sizes[ranked].cumsum(axis=1) - sizes[ranked] <= k
             visit[:, :probes] = True
             visit &= sizes[ranked] > 0
             return to_lists(ranked[visit], visit.sum(axis=1))
 
+        @F.arrow_udf("array<long>")
+        def partitions_to_visit(embeddings: pa.Array) -> pa.Array:
+            starts = range(0, len(embeddings), _QUERIES_AT_ONCE)
+            return pa.concat_arrays([route(embeddings.slice(i, _QUERIES_AT_ONCE)) for i in starts])
+
         routed = checkpoint(_usable(queries).withColumn("visit", partitions_to_visit("embedding")))
         return routed.select("vec_id", "embedding", F.explode("visit").alias("partition"))
 
@@ -168,9 +219,9 @@ class PartitionIndex:
         about ``block_rows`` queries with as many rows at most, however full a partition is.
         """
         probes = 1 + int(np.argmax(self.recall_by_probes(queries, k) >= target_recall))
-        routed, dimensions = self._routed(queries, k, probes), len(self.router.weights)
+        routed, dimensions = self._routed(queries, k, probes), self.router.dimensions
         row_blocks, query_blocks = (
-            F.lit((-(-counts // block_rows)).tolist())[F.col("partition").cast("int")]
+            _of_partition(-(-counts // block_rows))
             for counts in (self.sizes, _rows_per_partition(routed, len(self.sizes)))
         )
 

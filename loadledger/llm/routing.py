@@ -2,15 +2,17 @@
 
 The method is from Dong, Indyk, Razenshteyn and Wagner, "Learning space partitions for nearest
 neighbor search" (2020): cut the sample's neighbour graph into balanced parts, then extend the cut
-to the whole space with a classifier.
+to the whole space with a classifier. As in that paper, large parts are cut once more the same way.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 
-from loadledger.llm.arrays import ranges, runs
+from loadledger.llm.arrays import offsets_of, ranges, runs
 
+_SAMPLE_ROWS_PER_PART = 32
 _GRAPH_DEGREE = 10
 _GRAPH_ROWS_AT_ONCE = 512
 _SMOOTHING_STEPS = 40
@@ -26,14 +28,52 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Router:
-    """A softmax classifier from a vector's direction to the partitions."""
+    """A softmax classifier from a vector's direction to the parts of a cut."""
 
     weights: np.ndarray
     bias: np.ndarray
 
+    @classmethod
+    def undivided(cls, dimensions: int) -> "Router":
+        """Sends everything to one part."""
+        return cls(np.zeros((dimensions, 1)), np.zeros(1))
+
+    def log_chances(self, directions: np.ndarray) -> np.ndarray:
+        """For each unit vector, the log probability of each part."""
+        logits = directions @ self.weights + self.bias
+        logits -= logits.max(axis=1, keepdims=True)
+        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+
+
+class RouterTree:
+    """A ``top`` router to regions, of which those in ``divided`` have a router of their own.
+
+    The partitions are the parts of all regions, numbered region by region.
+    """
+
+    def __init__(self, top: Router, divided: Mapping[int, Router]):
+        self.dimensions, regions = top.weights.shape
+        whole = Router.undivided(self.dimensions)
+        self._top, self._below = top, [divided.get(region, whole) for region in range(regions)]
+        self._firsts = offsets_of(np.array([len(router.bias) for router in self._below]))
+        self.partitions = int(self._firsts[-1])
+
+    def home_partitions(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector, the most probable partition of its most probable region."""
+        directions = _unit(vectors)
+        regions = self._top.log_chances(directions).argmax(axis=1)
+        homes = self._firsts[regions]
+        for region in np.unique(regions):
+            inside = regions == region
+            homes[inside] += self._below[region].log_chances(directions[inside]).argmax(axis=1)
+        return homes
+
     def ranked_partitions(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector all partitions, the most probable first."""
-        return np.argsort(-(_unit(vectors) @ self.weights + self.bias), axis=1, kind="stable")
+        directions = _unit(vectors)
+        of_region = np.repeat(self._top.log_chances(directions), np.diff(self._firsts), axis=1)
+        in_region = np.hstack([router.log_chances(directions) for router in self._below])
+        return np.argsort(-(of_region + in_region), axis=1, kind="stable")
 
 
 def neighbour_graph(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,10 +130,14 @@ def partition_graph(a: np.ndarray, b: np.ndarray, nodes: int, levels: int) -> np
     return part
 
 
-def learn_router(sample: np.ndarray, levels: int) -> Router:
-    """Partition the sample's graph, and learn to predict the parts of a vector's neighbours."""
-    if not levels:
-        return Router(np.zeros((sample.shape[1], 1)), np.zeros(1))
+def learn_router(sample: np.ndarray, parts: int) -> Router:
+    """Partition the sample's graph, and learn to predict the parts of a vector's neighbours.
+
+    ``parts`` is rounded down to a power of two that leaves each 32 rows of the sample.
+    """
+    levels = min(parts, len(sample) // _SAMPLE_ROWS_PER_PART).bit_length() - 1
+    if levels < 1:
+        return Router.undivided(sample.shape[1])
     a, b = neighbour_graph(sample)
     votes = _votes(a, b, partition_graph(a, b, len(sample), levels), 1 << levels)
     wanted = (votes / votes.sum(axis=1, keepdims=True)).astype(np.float32)

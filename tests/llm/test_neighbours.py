@@ -54,6 +54,30 @@ def test_clustered_vectors_need_few_probes(spark):
     assert recall(index.search(asking, 10), vectors, 10) >= 0.9
 
 
+def test_crowded_regions_are_divided_so_that_queries_read_less(spark):
+    vectors = clustered(8_000, clusters=64)
+    table = frame(spark, enumerate(vectors.tolist()), VECTORS)
+    asking = table.where("vec_id % 20 = 0")
+
+    index = PartitionIndex.build(table, partitions=4, sample_rows=1_000, partition_rows=200)
+
+    assert index.sizes.sum() == 8_000
+    assert index.sizes.mean() <= 200 and index.sizes.max() <= 600
+    assert index.recall_by_probes(asking, 10)[len(index.sizes) // 10] >= 0.96
+    assert recall(index.search(asking, 10), vectors, 10) >= 0.9
+
+
+def test_a_region_of_equal_vectors_cannot_be_divided_and_stays_searchable(spark):
+    vectors = clustered(1_500)
+    vectors[::3] = vectors[0]
+    table = frame(spark, enumerate(vectors.tolist()), VECTORS)
+
+    index = PartitionIndex.build(table, partitions=4, partition_rows=100)
+
+    assert index.sizes.sum() == 1_500 and index.sizes.max() >= 500
+    assert recall(index.search(table.where("vec_id % 20 = 0"), 20), vectors, 20) >= 0.9
+
+
 def test_a_third_of_equal_vectors_and_unequal_lengths_in_small_blocks(spark):
     rng = np.random.default_rng(1)
     vectors = (rng.normal(size=(1_500, 16)) * rng.uniform(0.2, 3, (1_500, 1))).astype("f4")
