@@ -1,7 +1,6 @@
 """Bringing a later delivery into published orders: by month, by new row or by order line."""
 
 from collections.abc import Callable
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,23 +56,17 @@ def reload_months(dataset: PartitionedDataset, delivery: DataFrame, delivery_nam
 def _within_ranges_of(rows: DataFrame, name: str) -> Column:
     """A few ranges that hold every value which ``rows`` have in the text column ``name``.
 
-    They group the values by the longest prefix that leaves few enough groups. Parquet's reader
-    checks them against each page's least and greatest value.
+    They group the values by the longest prefix that leaves few enough groups, as counted by
+    sketches, which are all but exact for so few. Parquet's reader checks the ranges against each
+    page's least and greatest value.
     """
     value = column(name)
-    length = F.explode(F.sequence(F.lit(0), F.lit(_LONGEST_PREFIX))).alias("length")
-    values = rows.select(value.alias("value")).dropna().distinct().select("value", length)
-    spans = values.groupBy("length", F.left("value", "length")).agg(
-        F.min("value").alias("low"), F.max("value").alias("high")
-    )
-    # Longer prefixes never give fewer groups, so this holds all the lengths that could be chosen.
-    shortest_first = spans.orderBy("length").take((_LONGEST_PREFIX + 1) * (_MAX_RANGES + 1))
-    chosen = []
-    for _, group in groupby(shortest_first, lambda span: span.length):
-        if len(group := list(group)) > _MAX_RANGES:
-            break
-        chosen = group
-    return any_of([value.isNull(), *(value.between(span.low, span.high) for span in chosen)])
+    values = rows.select(value).where(value.isNotNull())
+    prefixes = [F.substring(value, 1, length) for length in range(1, _LONGEST_PREFIX + 1)]
+    groups = values.agg(*(F.hll_sketch_estimate(F.hll_sketch_agg(p)) for p in prefixes)).first()
+    length = sum(count <= _MAX_RANGES for count in groups)
+    spans = values.groupBy(F.substring(value, 1, length)).agg(F.min(value), F.max(value)).collect()
+    return any_of([value.isNull(), *(value.between(low, high) for _, low, high in spans)])
 
 
 def unpublished_rows(

@@ -262,6 +262,26 @@ def test_a_small_delivery_does_not_scan_its_whole_month(spark, dataset, settings
     assert stored / 100 < bytes_read(spark) - before < stored / 4
 
 
+@pytest.mark.parametrize(
+    "dates",
+    [
+        [None],
+        [None, "", "1", JANUARY, FEBRUARY],
+        [f"01/{day:02d}/24 {hour:02d}:00" for day in range(1, 29) for hour in range(3)],
+        [chr(0x4E00 + n) for n in range(60)],
+    ],
+    ids=["null", "few", "many in a month", "no common prefix"],
+)
+def test_a_stored_row_is_found_however_the_dates_are_spread(spark, dataset, dates):
+    old, new = (
+        feed(spark, *(line(order_id, date) for date in dates)).select(*ORDER_COLUMNS)
+        for order_id in ("old", "new")
+    )
+    dataset.replace(with_time_and_month(old))
+
+    assert bag(reloads.unpublished_rows(dataset, old.union(new))) == bag(with_time_and_month(new))
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_compacting_the_stored_feed(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
