@@ -2,11 +2,12 @@
 
 Iterative proportional fitting (Deming and Stephan, 1940) finds one factor per value of each column.
 A document's sampling probability is the product of its factors, cut off at 1, so nothing is drawn
-twice. The corpus is only aggregated and filtered, never shuffled.
+twice. The corpus is aggregated and then joined to the factors, which shuffles it only for a column
+with too many values to broadcast.
 
 Every row counts, repeated ones too, and rows with the same ``doc_id`` share one random draw. Null
-values fall under the rest of their column, null token counts are 0, and no rows give no rows.
-Values of equal size rank by name. Other columns are neither read nor changed.
+is a value like any other, null token counts are 0, and no rows give no rows. Other columns are
+neither read nor changed.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,11 +15,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.functions.columns import column
+from loadledger.functions.columns import column, unused_name
+from loadledger.llm.frames import work_tables
 from loadledger.llm.words import chunks, split_words
+from loadledger.operators.joins import broadcast_if_small, join_null_safe
 from loadledger.scratch import checkpoint
 
 _KEYWORD_BYTES = 5
@@ -33,119 +37,155 @@ class Marginal:
 
     With ``shares``, the values named there get those shares and the rest gets what they leave of 1.
     Otherwise each value's share follows its tokens to the power of ``exponent``: 1 keeps the mix,
-    and 0 evens it out. The ``max_values`` largest values are then weighted one by one, and all
-    others together as the rest.
+    and 0 evens it out.
     """
 
     column: str
     shares: Mapping[str, float] | None = None
     exponent: float = 1.0
-    max_values: int = 200
 
-
-@dataclass(frozen=True)
-class RakedMarginal:
-    """A column's factors and tokens. Place 0 of each array is the rest, and ``values`` follow."""
-
-    column: str
-    values: list[str]
-    log_factors: np.ndarray
-    target_tokens: np.ndarray
-    expected_tokens: np.ndarray
+    def level(self) -> Column:
+        """The value under which a row is weighted. With ``shares``, null stands for the rest."""
+        value = column(self.column).cast("string")
+        return value if self.shares is None else F.when(value.isin(list(self.shares)), value)
 
 
-def _level(name: str, values: list[str]) -> Column:
-    place = F.array_position(F.lit(values).cast("array<string>"), column(name).cast("string"))
-    return F.coalesce(place, F.lit(0)).cast("int")
+def _with_probability(
+    rows: DataFrame, keys: Sequence[Column], levels: Sequence[DataFrame], name: str
+) -> DataFrame:
+    rows = rows.withColumn(name, F.lit(0.0))
+    value, log = unused_name(rows, "level_value"), unused_name(rows, "level_log_factor")
+    for key, level in zip(keys, levels):
+        factors = level.select(F.col("value").alias(value), F.col("log_factor").alias(log))
+        rows = rows.join(factors, key.eqNullSafe(F.col(value)), "left")
+        rows = rows.withColumn(name, F.col(name) + F.coalesce(log, F.lit(0.0))).drop(value, log)
+    return rows.withColumn(name, F.exp(F.least(name, F.lit(0.0))))
 
 
 @dataclass(frozen=True)
 class Mixture:
     """Calibrated sampling probabilities.
 
-    If no sample can meet all targets, each marginal's ``expected_tokens`` shows what is missed.
+    ``levels`` has a table for each marginal, with the ``log_factor``, ``target_tokens`` and
+    ``expected_tokens`` of every ``value``. If no sample can meet all targets, the last two show
+    what is missed.
     """
 
-    marginals: list[RakedMarginal]
+    marginals: list[Marginal]
+    levels: list[DataFrame]
+    probability_column: str
+
+    def weigh(self, docs: DataFrame) -> DataFrame:
+        """``docs`` with the ``probability_column``. A value new to the fit has a factor of 1."""
+        keys = [marginal.level() for marginal in self.marginals]
+        return _with_probability(docs, keys, self.levels, self.probability_column)
 
     def probability(self) -> Column:
-        """The chance that a row is sampled."""
-        logs = (F.lit(m.log_factors.tolist())[_level(m.column, m.values)] for m in self.marginals)
-        return F.exp(F.least(sum(logs), F.lit(0.0)))
+        """The chance that a row from :meth:`weigh` is sampled."""
+        return F.col(self.probability_column)
 
     def sampled(self, seed: int = 0) -> Column:
-        """Whether a row is sampled. The draw is a hash of ``doc_id``, so a retry repeats it."""
+        """Whether such a row is sampled. The draw hashes ``doc_id``, so a retry repeats it."""
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / float(1 << 53)
         return draw < self.probability()
 
 
-def _targets(marginal: Marginal, supply: np.ndarray, budget: float) -> np.ndarray:
+def _targets(marginal: Marginal, cells: DataFrame, name: str, budget: float) -> DataFrame:
     """Tokens per level. One that has too few gives all, and the others make up for it."""
+    value, supply = F.col("value"), F.col("supply")
+    levels = cells.groupBy(F.col(name).alias("value")).agg(F.sum("tokens").alias("supply"))
     if marginal.shares is None:
-        weights = np.where(supply > 0, supply**marginal.exponent, 0)
+        weight = F.when(supply > 0, supply**marginal.exponent).otherwise(0.0)
     else:
-        weights = np.array([max(1 - sum(marginal.shares.values()), 0), *marginal.shares.values()])
-    spent = supply == 0
-    while (open_weight := weights[~spent].sum()) > 0:
-        targets = np.where(spent, supply, weights * (budget - supply[spent].sum()) / open_weight)
-        if (targets <= supply).all():
-            return targets
-        spent |= targets > supply
-    return np.where(spent, supply, 0)
-
-
-def _rake(
-    levels: list[np.ndarray], tokens: np.ndarray, targets: list[np.ndarray]
-) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """The logs of each column's factors, and the tokens per level that they should yield."""
-    logs = [np.zeros(len(target)) for target in targets]
+        named = (F.when(value == own, float(share)) for own, share in marginal.shares.items())
+        weight = F.coalesce(*named, F.lit(max(1.0 - sum(marginal.shares.values()), 0.0)))
+    scale = 0.0
+    while True:
+        spent = supply <= weight * scale
+        sums = F.sum(F.when(spent, supply).otherwise(0.0)), F.sum(F.when(~spent, weight))
+        given, open_weight = levels.agg(*sums).first()
+        if not open_weight or (budget - given) / open_weight <= scale:
+            return levels.select(value, F.least(supply, weight * scale).alias("target_tokens"))
+        scale = (budget - given) / open_weight
+
+
+def _rake_in_memory(
+    cells: DataFrame, names: list[str], targets: list[DataFrame], tolerance: float
+) -> list[DataFrame]:
+    """The ``targets`` with the log of each factor, and the tokens that the factors should yield."""
+    table = cells.toArrow().sort_by([(name, "ascending") for name in names])
+    wanted = [target.toArrow().sort_by("value") for target in targets]
+    places = [pc.index_in(table[name], own["value"]).to_numpy() for name, own in zip(names, wanted)]
+    tokens, logs = table["tokens"].to_numpy(), [np.zeros(len(own)) for own in wanted]
 
     def expected(axis: int) -> np.ndarray:
-        chance = np.exp(np.minimum(sum(own[level] for own, level in zip(logs, levels)), 0))
-        return np.bincount(levels[axis], tokens * chance, len(targets[axis]))
+        chance = np.exp(np.minimum(sum(own[place] for own, place in zip(logs, places)), 0))
+        return np.bincount(places[axis], tokens * chance, len(wanted[axis])).astype(np.float64)
+
+    def raked(axis: int) -> DataFrame:
+        level = wanted[axis].append_column("log_factor", pa.array(logs[axis]))
+        level = level.append_column("expected_tokens", pa.array(expected(axis)))
+        return broadcast_if_small(cells.sparkSession.createDataFrame(level))
 
     for _ in range(_MAX_SWEEPS):
         missed = 0.0
-        for axis, target in enumerate(targets):
-            got = expected(axis)
+        for axis, own in enumerate(wanted):
+            got, target = expected(axis), own["target_tokens"].to_numpy()
             missed += np.abs(got - target).sum()
             logs[axis] += np.log(target + _NEXT_TO_NOTHING) - np.log(got + _NEXT_TO_NOTHING)
-        if missed <= _TOLERANCE * tokens.sum():
+        if missed <= tolerance:
             break
-    return logs, [expected(axis) for axis in range(len(targets))]
+    return [raked(axis) for axis in range(len(names))]
+
+
+def _rake_in_spark(
+    cells: DataFrame, names: list[str], targets: list[DataFrame], tolerance: float
+) -> list[DataFrame]:
+    """The same sweeps as :func:`_rake_in_memory`, with no cell or level leaving the cluster."""
+    keys, got, target = list(map(F.col, names)), F.col("expected_tokens"), F.col("target_tokens")
+    levels = [broadcast_if_small(own.withColumn("log_factor", F.lit(0.0))) for own in targets]
+    step = F.log(target + _NEXT_TO_NOTHING) - F.log(got + _NEXT_TO_NOTHING)
+
+    def expected(axis: int) -> DataFrame:
+        weighed = _with_probability(cells, keys, levels, "chance")
+        tokens = F.sum(F.col("tokens") * F.col("chance")).alias("expected_tokens")
+        sums = weighed.groupBy(keys[axis].alias("value")).agg(tokens)
+        return join_null_safe(sums, levels[axis].drop("expected_tokens"), ["value"])
+
+    # A written table has its true size; the estimates of chained joins would grow without bound.
+    with work_tables(cells.sparkSession) as store:
+        for _ in range(_MAX_SWEEPS):
+            missed = 0.0
+            for axis in range(len(names)):
+                moved = store(expected(axis).withColumn("log_factor", F.col("log_factor") + step))
+                missed += moved.agg(F.sum(F.abs(got - target))).first()[0]
+                levels[axis] = broadcast_if_small(moved)
+            if missed <= tolerance:
+                break
+        return [broadcast_if_small(expected(axis)) for axis in range(len(names))]
 
 
 def fit_mixture(
-    docs: DataFrame, marginals: Sequence[Marginal], tokens: str, keep_share: float
+    docs: DataFrame,
+    marginals: Sequence[Marginal],
+    tokens: str,
+    keep_share: float,
+    cells_in_memory: int = 1_000_000,
 ) -> Mixture:
     """Rake a ``keep_share`` of all tokens, counted in column ``tokens``, to the marginals.
 
-    The fit needs only the tokens per combination of weighted values, whose number the marginals
-    bound whatever the size of the corpus.
+    The fit needs only the tokens per combination of values. Up to ``cells_in_memory`` of those are
+    collected, which saves several jobs per sweep; more are raked in Spark, with the same result.
     """
     names = [f"value_{axis}" for axis in range(len(marginals))]
-    groups = (column(m.column).cast("string").alias(name) for m, name in zip(marginals, names))
+    groups = (marginal.level().alias(name) for marginal, name in zip(marginals, names))
     total = F.coalesce(F.sum(column(tokens)), F.lit(0)).cast("double")
     cells = checkpoint(docs.groupBy(*groups).agg(total.alias("tokens")))
-
-    def weighted_values(marginal: Marginal, name: str) -> list[str]:
-        if marginal.shares is not None:
-            return list(marginal.shares)
-        sums = cells.dropna(subset=name).groupBy(name).agg(F.sum("tokens").alias("tokens"))
-        return [row[name] for row in sums.orderBy(F.desc("tokens"), name).take(marginal.max_values)]
-
-    values = [weighted_values(marginal, name) for marginal, name in zip(marginals, names)]
-    by_level = cells.groupBy(*(_level(name, own).alias(name) for name, own in zip(names, values)))
-    table = by_level.agg(F.sum("tokens").alias("tokens")).toArrow()
-    table = table.sort_by([(name, "ascending") for name in names])
-    levels, supply = [table[name].to_numpy() for name in names], table["tokens"].to_numpy()
-    targets = [
-        _targets(marginal, np.bincount(level, supply, len(own) + 1), keep_share * supply.sum())
-        for marginal, level, own in zip(marginals, levels, values)
-    ]
-    logs, expected = _rake(levels, supply, targets)
-    columns = [marginal.column for marginal in marginals]
-    return Mixture(list(map(RakedMarginal, columns, values, logs, targets, expected)))
+    n_cells, supply = cells.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(0.0))).first()
+    targets = [_targets(m, cells, name, keep_share * supply) for m, name in zip(marginals, names)]
+    rake = _rake_in_memory if n_cells <= cells_in_memory else _rake_in_spark
+    levels = rake(cells, names, targets, _TOLERANCE * supply)
+    return Mixture(list(marginals), levels, unused_name(docs, "probability"))
 
 
 def text_profile(topics: int = 8) -> Column:

@@ -27,7 +27,7 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> AdditiveModel:
 
 
 def balanced_mixture(docs: DataFrame) -> tuple[DataFrame, Mixture]:
-    """``docs`` with two more columns, its tokens and topic, and a mix of half of those tokens.
+    """``docs`` with its tokens, topic and sampling probability, and that mix of half the tokens.
 
     Sources get shares by the square root of their size. Languages and topics are evened out less.
     """
@@ -39,7 +39,8 @@ def balanced_mixture(docs: DataFrame) -> tuple[DataFrame, Mixture]:
         Marginal("lang", exponent=0.7),
         Marginal(topic, exponent=0.7),
     ]
-    return profiled, fit_mixture(profiled, marginals, tokens, KEEP_SHARE)
+    mixture = fit_mixture(profiled, marginals, tokens, KEEP_SHARE)
+    return mixture.weigh(profiled), mixture
 
 
 def written_token_stream(docs: DataFrame, path: str | None = None) -> DataFrame:

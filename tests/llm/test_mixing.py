@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loadledger.llm import queries, recipes
 from loadledger.llm.mixing import Marginal, fit_mixture
+from loadledger.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.helpers import frame, rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, with_clashing_columns
@@ -38,6 +39,7 @@ def test_three_correlated_marginals_are_met_at_once(spark):
 
     mixture = fit_mixture(docs, marginals, "tokens", keep_share=0.3)
 
+    docs = mixture.weigh(docs)
     sample = docs.where(mixture.sampled())
     for name, split in wanted.items():
         assert shares(docs, name, mixture.probability() * F.col("tokens")) == pytest.approx(split)
@@ -55,7 +57,7 @@ def test_a_scarce_source_is_kept_whole_and_the_others_make_up_for_it(spark):
         docs, [Marginal("source", {"a": 0.5, "b": 0.25, "c": 0.25})], "tokens", 0.25
     )
 
-    chances = dict(rows_of(docs.select("source", mixture.probability())))
+    chances = dict(rows_of(mixture.weigh(docs).select("source", mixture.probability())))
     assert chances == pytest.approx({"a": 1, "b": 0.49, "c": 0.5, "unwanted": 0})
 
 
@@ -63,21 +65,45 @@ def test_targets_that_contradict_each_other_show_what_is_missed(spark):
     docs = frame(spark, [(1, "a", "en", 100), (2, "b", "de", 100), (3, "b", "de", None)], CELLS)
     marginals = [Marginal("source", {"a": 0.9, "b": 0.1}), Marginal("lang", {"en": 0.5, "de": 0.5})]
 
-    by_source, _ = fit_mixture(docs, marginals, "tokens", 0.5).marginals
+    by_source, _ = fit_mixture(docs, marginals, "tokens", 0.5).levels
 
-    assert by_source.target_tokens == pytest.approx([0, 90, 10])
-    assert by_source.expected_tokens == pytest.approx([0, 50, 50])
+    tokens = by_source.toPandas().set_index("value")
+    assert tokens.target_tokens.to_dict() == pytest.approx({"a": 90, "b": 10})
+    assert tokens.expected_tokens.to_dict() == pytest.approx({"a": 50, "b": 50})
 
 
-def test_values_beyond_the_largest_are_weighted_together(spark):
-    docs = frame(spark, [(n, f"s{n}", "", 10 if n else 300) for n in range(11)], CELLS)
+def test_hundreds_of_equal_sources_each_keep_half(spark):
+    docs = spark.range(300).selectExpr(
+        "id as doc_id", "'two words' as text", "concat('s', id) as source", "'en' as lang"
+    )
+
+    profiled, mixture = recipes.balanced_mixture(docs)
 
-    mixture = fit_mixture(docs, [Marginal("source", exponent=0, max_values=1)], "tokens", 0.3)
+    chances = [chance for (chance,) in rows_of(profiled.select(mixture.probability()))]
+    assert chances == pytest.approx([0.5] * 300)
 
-    chances = [
-        chance for (chance,) in rows_of(docs.orderBy("doc_id").select(mixture.probability()))
+
+@pytest.mark.parametrize("cells_in_memory", [1_000, 0])
+def test_every_value_meets_a_target_of_its_own(spark, settings, cells_in_memory):
+    settings({BROADCAST_LIMIT_SETTING: "1000"})
+    rows = [
+        (n, f"s{n}" if n else None, lang, 100 + n + extra * (n % 3))
+        for n in range(250)
+        for extra, lang in enumerate(["en", None])
     ]
-    assert chances == pytest.approx([0.2] + [0.6] * 10)
+    docs = frame(spark, rows, CELLS)
+    marginals = [Marginal("source", exponent=0.5), Marginal("lang", exponent=0)]
+
+    mixture = fit_mixture(docs, marginals, "tokens", 0.3, cells_in_memory)
+
+    result = mixture.weigh(docs).toPandas()
+    result["expected"] = result.tokens * result.probability
+    assert len(result) == len(rows)
+    for marginal in marginals:
+        totals = result.groupby(marginal.column, dropna=False)[["tokens", "expected"]].sum()
+        weights = totals.tokens**marginal.exponent
+        wanted = 0.3 * result.tokens.sum() * weights / weights.sum()
+        assert totals.expected.tolist() == pytest.approx(wanted.tolist())
 
 
 def test_odd_rows_and_no_rows(spark):
