@@ -3,8 +3,8 @@
 1. Every window of the corpus is tied to one suffix inside it, see :mod:`anchored_suffixes`.
 2. Splitters drawn from a sample range-partition the suffixes by their leading bytes.
 3. Each bucket is sorted by multikey quicksort, which brings equal windows together.
-4. A bucket also holds the last window of the bucket before, so a run of equal windows is seen
-   across the boundary.
+4. A bucket also holds the splitters around it, so a run of equal windows is seen across both of
+   its boundaries.
 
 Windows are compared byte by byte; hashes only choose suffixes. A null text is empty. Every row
 counts as a document, so a repeated row is a copy like any other, and a null id is allowed. No copy
@@ -122,14 +122,25 @@ def _deal(
     return parcels(buckets, pack)
 
 
+def _splitters_around(splitters: list[WindowKey], number: int) -> list[WindowKey]:
+    """The splitter before a range, the one that closes it, and the next.
+
+    A task may send a copy in place of a splitter's own window, and that copy can fall into any
+    later range. The next range may then get nothing, so its splitter is compared here as well.
+    """
+    return splitters[max(number - 1, 0) : number + 2]
+
+
 def _spans_in_bucket(
     contents: Iterator[bytes], boundary: list[WindowKey], window: int
 ) -> pa.RecordBatch:
-    carried = [
-        _pack(np.empty((0, _FIELDS), np.int64), np.array([[*place, offset, offset]]), [content])
-        for _, offset, content, *place in boundary
-    ]
-    known, records, data = map(np.concatenate, zip(*map(_unpack, [*carried, *contents])))
+    known, records, data = map(np.concatenate, zip(*map(_unpack, contents)))
+    for _, offset, content, *place in boundary:
+        own = records[(records[:, :3] == place).all(axis=1)]
+        # A window that is here already must not be taken for a copy of itself.
+        if not ((own[:, 3] <= offset) & (offset <= own[:, 4])).any():
+            records = np.vstack([records, [*place, offset, offset]])
+            data = np.append(data, np.frombuffer(content, np.uint8))
     least, most = records[:, 3], records[:, 4]
     anchors = offsets_of(most - least + window)[:-1] + most
     found, *offsets = repeated_offsets(data, anchors, least, most, window, lead_bytes(window))
@@ -153,7 +164,8 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int, max_ranges
             yield _deal(*chunk, shared.value, shelves)
 
     def sort_bucket(bucket: int, contents: Iterator[bytes]) -> pa.RecordBatch:
-        return _spans_in_bucket(contents, shared.value[: bucket // shelves][-1:], window)
+        boundary = _splitters_around(shared.value, bucket // shelves)
+        return _spans_in_bucket(contents, boundary, window)
 
     # What a task sends depends on its row order, which a retry must therefore repeat.
     dealt = texts.sortWithinPartitions("text_hash", "doc_id").mapInArrow(deal_suffixes, PARCELS)

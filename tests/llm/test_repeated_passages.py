@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loadledger.llm import queries
+from loadledger.llm import queries, repeated_passages
 from loadledger.llm.anchored_suffixes import AnchoredSuffixes
 from loadledger.llm.repeated_passages import remove_repeated_passages
 from loadledger.llm.suffix_sort import multikey_quicksort
@@ -77,6 +77,25 @@ def test_equal_windows_meet_across_a_bucket_boundary(spark):
     assert bag(result.select("text")) == {("",): 12}
 
 
+@pytest.mark.parametrize("split_at", [[2], [1, 2]])
+def test_a_window_meets_a_splitter_that_was_sent_as_its_copy(spark, monkeypatch, split_at):
+    passage = "".join(random.Random(4).choices("abcdefgh", k=400))
+    texts = {1: passage, 2: f"{passage}xyz", 3: f"{passage}xyz", 4: passage[::-1]}
+
+    def first_windows(rows, window, *_):
+        keys = []
+        for row in rows.where(rows.doc_id.isin([*split_at, 4])).collect():
+            suffixes = AnchoredSuffixes(pa.RecordBatch.from_pylist([row.asDict()]), window)
+            keys.append(suffixes.key(0, suffixes.most[0]))
+        return sorted(keys)
+
+    monkeypatch.setattr(repeated_passages, "_splitters", first_windows)
+
+    result = remove_repeated_passages(frame(spark, texts.items(), DOCUMENTS).coalesce(1))
+
+    assert dict(rows_of(result.select("doc_id", "text"))) == {1: "", 2: "", 3: "", 4: texts[4]}
+
+
 def test_a_frequent_passage_is_spread_over_the_ranges():
     rng = random.Random(5)
     passage = prose(rng, 78)
