@@ -13,8 +13,6 @@ from loadledger.llm.arrays import mix, offsets_of, ranges, runs, sort_keys
 
 # A rule stores two symbols and a length, so it pays from its fourth use.
 _MIN_USES = 4
-# Rounds go on while they shorten the sequence by this share.
-_MIN_GAIN = 0.02
 
 
 @dataclass(frozen=True)
@@ -51,42 +49,60 @@ class Grammar:
         return ids[start - offsets[first] : stop - offsets[first]]
 
 
-def _winning_places(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where pairs are to be replaced, grouped by pair, and how many places each pair has."""
-    pairs, places = sort_keys(sequence[:-1] * symbols + sequence[1:])
+def _frequent_places(
+    sequence: np.ndarray, candidates: np.ndarray, symbols: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``candidates`` whose pair has enough uses for a rule, by rising rank, and those ranks."""
+    pairs, order = sort_keys(sequence[candidates] * symbols + sequence[1:][candidates])
     starts, counts = runs(pairs)
     frequent = np.flatnonzero(counts >= _MIN_USES)
     # Ties go by a hash. In the order of the ids, a rising passage would have just one winner.
     frequent = frequent[np.lexsort((mix(pairs[starts[frequent]]), counts[frequent]))]
-    places = places[ranges(starts[frequent], counts[frequent])]
-    ranks = np.repeat(np.arange(1, len(frequent) + 1, dtype=np.int32), counts[frequent])
-    # In a run of one symbol all pairs rank alike; the even places then win.
-    precedence = np.zeros(len(sequence) + 1, np.int32)
-    precedence[1:][places] = 2 * ranks
-    precedence[1::2] += 1
-    wins = (precedence[1:-1] > precedence[:-2]) & (precedence[1:-1] > precedence[2:])
-    won = np.flatnonzero(wins[places])
+    places = candidates[order[ranges(starts[frequent], counts[frequent])]]
+    return places, np.repeat(np.arange(1, len(frequent) + 1, dtype=np.int32), counts[frequent])
+
+
+def _candidates(sequence: np.ndarray, is_open: np.ndarray) -> np.ndarray:
+    """The places to count. The pairs in a run of one symbol overlap, so every second one counts."""
+    counted = is_open[:-1].copy()
+    doubles = np.flatnonzero(sequence[:-1] == sequence[1:])
+    counted[doubles] = ranges(0, runs(doubles - np.arange(len(doubles)))[1]) % 2 == 0
+    return np.flatnonzero(counted)
+
+
+def _winning_places(
+    places: np.ndarray, ranks: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where pairs are to be replaced, grouped by pair, and how many places each pair has."""
+    precedence = np.zeros(length + 1, np.int32)
+    precedence[1:][places] = ranks
+    won = np.flatnonzero((ranks > precedence[places]) & (ranks > precedence[2:][places]))
     starts, uses = runs(ranks[won])
     pays = uses >= _MIN_USES
     return places[won[ranges(starts[pays], uses[pays])]], uses[pays]
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """A grammar that expands to exactly ``ids``."""
+    """A grammar that expands to exactly ``ids``, with no pair left that would pay for a rule."""
     sequence = ids.astype(np.int64)
     terminals = int(sequence.max(initial=0)) + 1
     left = right = np.empty(0, np.int64)
     length_of = np.ones(terminals, np.int64)
-    worthwhile = len(sequence) > _MIN_USES
-    while worthwhile:
-        places, uses = _winning_places(sequence, len(length_of))
+    is_open = np.ones(len(sequence), bool)
+    while True:
+        frequent, ranks = _frequent_places(sequence, _candidates(sequence, is_open), len(length_of))
+        if not len(frequent):
+            return Grammar(terminals, left, right, length_of[terminals:], sequence)
+        # The top pair wins all its places, so the sequence always gets shorter.
+        places, uses = _winning_places(frequent, ranks, len(sequence))
         examples = places[offsets_of(uses)[:-1]]
         firsts, seconds = sequence[examples], sequence[examples + 1]
         sequence[places] = np.repeat(len(length_of) + np.arange(len(uses)), uses)
         left, right = np.append(left, firsts), np.append(right, seconds)
         length_of = np.append(length_of, length_of[firsts] + length_of[seconds])
-        worthwhile = len(places) >= _MIN_GAIN * len(sequence)
+        # A pair of old symbols gains no uses, so a rare one need not be counted again.
+        is_open = np.zeros(len(sequence), bool)
+        is_open[frequent] = is_open[places - 1] = True
         kept = np.ones(len(sequence), bool)
         kept[places + 1] = False
-        sequence = sequence[np.flatnonzero(kept)]
-    return Grammar(terminals, left, right, length_of[terminals:], sequence)
+        sequence, is_open = sequence[kept], is_open[kept]

@@ -69,6 +69,25 @@ def test_repeats_become_nested_rules():
     assert grammar.lengths.max() >= 64
 
 
+def test_a_passage_that_is_a_small_part_of_a_shard_is_folded_whole():
+    passage, others = np.arange(500), np.split(np.arange(500, 100_500), 4)
+    ids = np.concatenate([part for other in others for part in (passage, other)])
+
+    grammar = compress(ids)
+
+    assert (len(grammar.sequence), grammar.lengths.max()) == (100_004, 500)
+    assert np.array_equal(grammar.expand(), ids)
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 3), max_size=200), st.integers(1, 6))
+def test_no_pair_with_four_uses_is_left(ids, repeats):
+    grammar = compress(np.array(ids * repeats, np.uint32))
+
+    symbols = "".join(map(chr, grammar.sequence))
+    assert all(symbols.count(symbols[i : i + 2]) < 4 for i in range(len(symbols) - 1))
+
+
 def test_files_give_back_every_document_and_any_range(spark, tmp_path, ids_of, many_tasks):
     rng = random.Random(6)
     texts = numbered([*ODD_TEXTS, prose(rng, 50_000), *(prose(rng, n) for n in range(90))])
