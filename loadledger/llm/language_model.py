@@ -1,9 +1,10 @@
 """Training a maximum-entropy language model on a corpus, and scoring documents with it.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end token per text.
-The commonest words are symbols of the model by themselves. Any other word shares a symbol with the
-words that begin and end like it, and takes a part of that symbol's probability by its exact count
-in the corpus. So the model covers the whole vocabulary, and one unseen word per shared symbol.
+Contexts are made of the words themselves, and each word is predicted as a symbol of its own. Only
+where the vocabulary outgrows the memory that :class:`Training` allows do the rarest share a symbol
+with words that begin and end like them, each taking a part of its probability by its exact count.
+So the model covers the whole vocabulary, and one unseen word per shared symbol.
 
 A null text is empty and has just the end token. Every row counts, repeated ones and null ids too.
 Words are told apart by 64-bit hashes. Words with equal counts rank by that hash. Texts of any
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 
 from loadledger.llm.arrays import mix, offsets_of, row_sums, to_lists
 from loadledger.llm.exchange import PARCELS, for_each_bucket
-from loadledger.llm.frames import Shared, block_of, freeing_shuffles, texts_of, work_tables
-from loadledger.llm.maxent import MaxEnt
+from loadledger.llm.frames import Shared, block_of, texts_of, work_tables
+from loadledger.llm.maxent import Classes, MaxEnt
 from loadledger.llm.words import chunks, split_words, utf8
 from loadledger.scratch import checkpoint
 
@@ -45,9 +46,12 @@ class Training:
 
     Each of the ``rounds`` covers its own part of the corpus, so every token is learnt from once.
     Tasks start from the same weights, each descends over about ``tokens_per_task`` tokens, or more
-    where that would take over ``max_tasks`` tasks, and their updates are averaged. Words with at
-    least one in ``broadcast_words`` tokens are broadcast with their counts, so there are at most
-    that many; all others are looked up by a join.
+    where that would take over ``max_tasks`` tasks, and their updates are averaged.
+
+    The model grows with the vocabulary. Up to ``broadcast_words`` words, the commonest, are symbols
+    and are broadcast with their counts; any others are looked up by a join. Each context gets one
+    row of weights per distinct word, but at least ``rows_per_context``, and no more than fit into
+    ``max_weight_bytes`` in all.
     """
 
     contexts: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
@@ -58,6 +62,7 @@ class Training:
     tokens_per_task: int = 2_000_000
     max_tasks: int = 2_000
     broadcast_words: int = 1 << 21
+    max_weight_bytes: int = 64 << 20
 
 
 class _Tokens:
@@ -70,26 +75,28 @@ class _Tokens:
         first, last = offsets[:-1], offsets[1:] - 1
         shapes = data[first] << 16 | data[np.minimum(first + 1, last)] << 8 | data[last]
         self.words = np.append(words.vocabulary_hashes(), np.uint64(_END)).view(np.int64)
-        self.shapes = (mix(np.append(shapes, 0)) >> np.uint64(40)).view(np.int64)
+        shapes = np.append(shapes, 0).astype(np.int64)
+        # The high bits sort words by spelling, and the low ones spread them evenly.
+        self.shapes = shapes << 24 | (mix(shapes) >> np.uint64(40)).view(np.int64)
         self.ids = np.insert(words.ids, offsets_of(words.per_text)[1:], len(words.vocabulary))
         self.per_text = words.per_text + 1
 
 
 @dataclass(frozen=True)
 class _CommonWords:
-    """Words by falling count. The first ``own_symbols`` of them are symbols by themselves."""
+    """Words by falling count. Each is a symbol by itself, and the shared symbols follow."""
 
     words: pd.Index
     counts: np.ndarray
-    own_symbols: int
-    symbols: int
+    shared_symbols: int
 
     def look_up(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
         """Each token's symbol, and its count if it is a common word, else 0."""
         rank = self.words.get_indexer(tokens.words)
-        shared = self.own_symbols + tokens.shapes % (self.symbols - self.own_symbols)
-        symbols = np.where((rank >= 0) & (rank < self.own_symbols), rank, shared)
-        return symbols[tokens.ids], np.append(self.counts, 0)[rank][tokens.ids]
+        found, counts = rank >= 0, np.zeros(len(rank), np.int64)
+        counts[found] = self.counts[rank[found]]
+        symbols = np.where(found, rank, len(self.words) + tokens.shapes % self.shared_symbols)
+        return symbols[tokens.ids], counts[tokens.ids]
 
 
 @dataclass(frozen=True)
@@ -113,21 +120,27 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _untrained(texts: DataFrame, training: Training) -> LanguageModel:
     counted = texts.select("text").mapInArrow(_count_words, "word long, shape long, count long")
     vocabulary = checkpoint(counted.groupBy("word", "shape").agg(F.sum("count").alias("count")))
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    frequent = vocabulary.where(F.col("count") >= total / training.broadcast_words).toArrow()
+    total = distinct = too_rare = 0
+    by_count = vocabulary.groupBy("count").agg(F.count("*")).collect()
+    for count, words in sorted(by_count, reverse=True):
+        total, distinct = total + count * words, distinct + words
+        if distinct > training.broadcast_words:
+            too_rare = max(too_rare, count)
+    frequent = vocabulary.where(F.col("count") > too_rare).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-    counts, symbols = frequent["count"].to_numpy(), training.width**2
-    own = min(len(counts), symbols // 2)
+    counts, shared = frequent["count"].to_numpy(), training.width**2
 
-    mass = np.append(counts[:own], np.zeros(symbols - own)) + SMOOTHING
-    others = vocabulary.where(~F.col("word").isin(frequent["word"][:own].to_pylist()))
-    by_symbol = others.groupBy(own + F.col("shape") % (symbols - own))
+    mass = np.append(counts, np.zeros(shared)) + SMOOTHING
+    others = vocabulary.where(F.col("count") <= too_rare)
+    by_symbol = others.groupBy(len(counts) + F.col("shape") % shared)
     for symbol, count, words in by_symbol.agg(F.sum("count"), F.count("*")).collect():
         mass[symbol] += count + SMOOTHING * words
-    shape = len(training.contexts) * training.rows_per_context, training.width
-    prior = mass.reshape(training.width, -1).astype(np.float32)
-    common = _CommonWords(pd.Index(frequent["word"].to_numpy()), counts, own, symbols)
-    maxent = MaxEnt(training.contexts, prior, np.zeros(shape, np.float32))
+    classes = Classes(mass, np.pad(frequent["shape"].to_numpy(), (0, shared)), training.width)
+    rows = len(training.contexts) * max(distinct, training.rows_per_context)
+    rows = min(rows, training.max_weight_bytes // (training.width * np.float32().itemsize))
+    weights = np.zeros((rows, training.width), np.float32)
+    common = _CommonWords(pd.Index(frequent["word"].to_numpy()), counts, shared)
+    maxent = MaxEnt(training.contexts, mass.astype(np.float32), weights, classes)
     return LanguageModel(vocabulary, total, distinct, common, maxent)
 
 
@@ -137,7 +150,7 @@ def _mean_update(block: int, contents: Iterator[bytes]) -> pa.RecordBatch:
         tokens = int.from_bytes(parcel[:8], "little")
         total += tokens * np.frombuffer(parcel, np.float16, offset=8).astype(np.float64)
         all_tokens += tokens
-    update = (total / all_tokens).astype(np.float32).tobytes()
+    update = (total / all_tokens).astype(np.float16).tobytes()
     return pa.record_batch({"block": [block], "update": [update]})
 
 
@@ -152,23 +165,23 @@ def _train_round(texts: DataFrame, model: LanguageModel, rate: float) -> None:
         for rows in chunks(batches):
             tokens = _Tokens(rows["text"])
             symbols, _ = common.look_up(tokens)
-            own.learn(own.features(symbols, tokens.per_text), symbols, uses, rate)
+            own.learn(own.features(tokens.words[tokens.ids], tokens.per_text), symbols, uses, rate)
             seen += len(symbols)
         if seen:
-            update = (own.weights - start.weights).astype(np.float16)
-            blocks = np.array_split(update, _WEIGHT_BLOCKS)
-            packed = [seen.to_bytes(8, "little") + block.tobytes() for block in blocks]
-            yield pa.record_batch(
-                {"bucket": np.arange(len(blocks), dtype=np.int32), "parcel": packed}
-            )
+            own.weights -= start.weights
+            for number, block in enumerate(np.array_split(own.weights, _WEIGHT_BLOCKS)):
+                packed = seen.to_bytes(8, "little") + block.astype(np.float16).tobytes()
+                yield pa.record_batch({"bucket": np.array([number], np.int32), "parcel": [packed]})
 
     dealt = texts.select("text").mapInArrow(descend, PARCELS)
     updates = for_each_bucket(dealt, _WEIGHT_BLOCKS, _mean_update, "block long, update binary")
     blocks = np.array_split(model.maxent.weights, _WEIGHT_BLOCKS)
-    with freeing_shuffles(texts.sparkSession):
-        for block, update in updates.collect():
-            blocks[block] += np.frombuffer(update, np.float32).reshape(blocks[block].shape)
-    shared.release()
+    with work_tables(texts.sparkSession) as store:
+        updates = store(updates)
+        shared.release()
+        # Collecting all blocks at once would hold several more copies of the weights.
+        for block, update in updates.toLocalIterator():
+            blocks[block] += np.frombuffer(update, np.float16).reshape(blocks[block].shape)
 
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
@@ -193,12 +206,13 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, maxent = shared.value
-        log_mass = np.log10(maxent.prior.ravel(), dtype=np.float64)
+        log_mass = np.log10(maxent.prior, dtype=np.float64)
         for rows in chunks(batches):
             tokens = _Tokens(rows["text"])
             symbols, counts = common.look_up(tokens)
             lengths, rare = tokens.per_text, counts == 0
-            in_context = maxent.log10_probabilities(maxent.features(symbols, lengths), symbols)
+            features = maxent.features(tokens.words[tokens.ids], lengths)
+            in_context = maxent.log10_probabilities(features, symbols)
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"],

@@ -2,110 +2,143 @@
 
 It follows Goodman, "Classes for fast maximum entropy training" (2001), with the hashed features of
 Mikolov and others, "Strategies for training large scale neural network language models" (2011).
-There are as many classes as symbols in each. One softmax picks the class and a
-second the member, so a prediction reads two short rows of weights per feature.
+Classes nest as deep as the number of symbols requires, with the frequent symbols near the top. One
+softmax per class picks the member, so a prediction reads a few short rows of weights per feature.
 """
 
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 from itertools import chain
 
 import numpy as np
 
-from loadledger.llm.arrays import ranges
+from loadledger.llm.arrays import mix, ranges
 
 _BATCH_TOKENS = 2048
 _SCORING_TOKENS = 1024
 _RIVALS = 3
-_QUANTILES = 1 << 13
 _FULL_STEPS_PER_BATCH = 4
 _HASH_FACTOR = 1_000_003
+_BEFORE_THE_TEXT = -1
+
+
+class Classes:
+    """A tree over the symbols, in which each class has ``width`` symbols or classes as members.
+
+    As in a Huffman code, the lightest are joined first. Among those of like ``mass``, neighbours in
+    ``likeness`` share a class. A seat is the number of a class times ``width``, plus a member's.
+    """
+
+    def __init__(self, mass: np.ndarray, likeness: np.ndarray, width: int):
+        unused = -(len(mass) - 1) % (width - 1)
+        mass, likeness = np.pad(mass, (0, unused)).astype(np.float64), np.pad(likeness, (0, unused))
+        symbols = made = len(mass)
+        waiting, members, priors = np.arange(symbols), [], []
+        while len(waiting) > 1:
+            order = np.argsort(mass, kind="stable")
+            light = np.count_nonzero(mass <= mass[order[:width]].sum()) // width * width
+            joined, rest = np.split(order, [light])
+            joined = joined[np.argsort(likeness[joined], kind="stable")].reshape(-1, width)
+            members.append(waiting[joined].ravel())
+            priors.append(mass[joined])
+            waiting = np.append(waiting[rest], made + np.arange(len(joined)))
+            mass = np.append(mass[rest], priors[-1].sum(axis=1))
+            likeness = np.append(likeness[rest], likeness[joined[:, 0]])
+            made += len(joined)
+        seats = np.full(made, -1, np.int32)
+        seats[np.concatenate(members)] = np.arange(made - 1)
+        self._symbol_seats, self._class_seats = np.split(seats, [symbols])
+        self.priors = np.concatenate(priors, dtype=np.float32)
+
+    def choices(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every choice on the way to one of ``symbols``: its place there, class and member."""
+        width = self.priors.shape[1]
+        places, seats = [np.arange(len(symbols))], [self._symbol_seats.take(symbols)]
+        while len(places[-1]):
+            above = self._class_seats.take(seats[-1] // width)
+            seated = np.flatnonzero(above >= 0)
+            places.append(places[-1].take(seated))
+            seats.append(above.take(seated))
+        seats = np.concatenate(seats)
+        classes = seats // width
+        return np.concatenate(places), classes, seats - classes * width
 
 
 @dataclass
 class MaxEnt:
-    """Weights on top of a unigram ``prior``, which has the mass of each class and member.
+    """Weights on top of a unigram ``prior``, which has the mass of each symbol.
 
-    Each entry of ``contexts`` is one kind of feature, as the distances back to the symbols in it:
+    Each entry of ``contexts`` is one kind of feature, as the distances back to the words in it:
     ``(1, 2)`` is a trigram and ``(3,)`` skips two. Each kind hashes into its own rows of
-    ``weights``.
+    ``weights``. Unless given, the ``classes`` are formed by mass alone.
     """
 
     contexts: tuple[tuple[int, ...], ...]
     prior: np.ndarray
     weights: np.ndarray
+    classes: Classes | None = None
+
+    def __post_init__(self):
+        mass = self.prior.ravel()
+        self.classes = self.classes or Classes(mass, mass, self.weights.shape[1])
 
-    def features(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """For each kind and place, the row that scores the classes; those for members follow it."""
-        rows_per_feature = len(self.prior) + 1
-        rows_per_kind = len(self.weights) // len(self.contexts)
-        place, slots = ranges(0, lengths), rows_per_kind - rows_per_feature
+    def features(self, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For each kind and place, the row that scores the first class; the others follow it."""
+        place, slots = ranges(0, lengths), len(self.weights) // len(self.contexts)
         earlier = {
-            distance: np.where(place >= distance, np.roll(symbols, distance), self.prior.size)
+            distance: np.where(place >= distance, np.roll(words, distance), _BEFORE_THE_TEXT)
             for distance in set(chain(*self.contexts))
         }
-        rows = np.empty((len(self.contexts), len(symbols)), np.int32)
+        rows = np.empty((len(self.contexts), len(words)), np.int32)
         for kind, distances in enumerate(self.contexts):
-            hashed = reduce(lambda a, b: a * _HASH_FACTOR + b, map(earlier.get, distances))
-            hashed = hashed * rows_per_feature
+            hashed = mix(reduce(lambda a, b: a * _HASH_FACTOR + b, map(earlier.get, distances)))
             # Numpy divides by a constant much faster than it takes a remainder.
-            rows[kind] = hashed - hashed // slots * slots + kind * rows_per_kind
+            rows[kind] = hashed - hashed // slots * slots
         return rows
 
-    def _both_levels(self, rows: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The rows of weights, the row of the prior and the right choice: classes, then members."""
-        classes = symbols // len(self.prior)
-        return (
-            np.concatenate([rows, rows + 1 + classes], axis=1),
-            np.append(np.zeros_like(classes), 1 + classes),
-            np.append(classes, symbols - classes * len(self.prior)),
-        )
-
-    def _priors(self) -> np.ndarray:
-        return np.vstack([self.prior.sum(axis=1), self.prior])
+    def _all_levels(self, rows: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For every choice, the rows of weights, the symbol's place, the class and the member."""
+        places, classes, right = self.classes.choices(symbols)
+        slots = len(self.weights) // len(self.contexts)
+        read = rows.take(places, axis=1) + classes
+        read += (np.arange(len(rows), dtype=np.int32)[:, None] - read // slots) * slots
+        return read.astype(np.intp), places, classes, right
 
     def log10_probabilities(self, rows: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The exactly normalised log probability of each symbol, given its features."""
-        result, priors = np.empty(len(symbols)), self._priors()
+        result, width = np.empty(len(symbols)), self.weights.shape[1]
         for start in range(0, len(symbols), _SCORING_TOKENS):
             batch = slice(start, start + _SCORING_TOKENS)
-            read, prior_row, right = self._both_levels(rows[:, batch], symbols[batch])
+            read, places, classes, right = self._all_levels(rows[:, batch], symbols[batch])
             mass = self.weights.take(read[0], axis=0)
             for of_kind in read[1:]:
                 mass += self.weights.take(of_kind, axis=0)
             np.exp(mass, out=mass)
-            mass *= priors.take(prior_row, axis=0)
-            chosen = mass.take(np.arange(0, mass.size, len(self.prior)) + right)
-            chances = chosen / (mass @ np.ones(len(self.prior), np.float32))
-            result[batch] = chances.reshape(2, -1).prod(axis=0, dtype=np.float64)
-        return np.log10(result)
-
-    @cached_property
-    def _quantiles(self) -> np.ndarray:
-        """For each row of the prior, its choices at evenly spaced quantiles, to draw from."""
-        reach = self._priors().cumsum(axis=1, dtype=np.float64)
-        points = (np.arange(_QUANTILES) + 0.5) / _QUANTILES
-        return np.array([np.searchsorted(row, row[-1] * points) for row in reach], np.uint16)
+            mass *= self.classes.priors.take(classes, axis=0)
+            chosen = mass.take(np.arange(0, mass.size, width) + right)
+            chances = chosen / (mass @ np.ones(width, np.float32))
+            result[batch] = np.bincount(places, np.log10(chances, dtype=np.float64))
+        return result
 
     def learn(self, rows: np.ndarray, symbols: np.ndarray, uses: np.ndarray, rate: float) -> None:
         """One shuffled pass of gradient descent over all symbols, in small batches.
 
-        Each softmax is taken over the right choice and a few rivals drawn from the prior, which
-        then cancels (Bengio and Senécal, 2003). A row's steps shrink with the square root of its
-        ``uses`` so far, and a row that fills a batch moves no further than a few uses would take
-        it.
+        Each softmax is taken over the right choice and a few rivals drawn evenly from its class
+        (Bengio and Senécal, 2003). A row's steps shrink with the square root of its ``uses`` so
+        far, and a row that fills a batch moves no further than a few uses would take it.
         """
         random = np.random.default_rng(len(symbols))
-        order = random.permutation(len(symbols))
+        order, width = random.permutation(len(symbols)), self.weights.shape[1]
         # An unpickled array has a type object of its own, which makes ``add.at`` ten times slower.
         weights = self.weights.view(np.float32).reshape(-1)
         for start in range(0, len(symbols), _BATCH_TOKENS):
             batch = order[start : start + _BATCH_TOKENS]
-            read, prior_row, right = self._both_levels(rows.take(batch, axis=1), symbols[batch])
-            draws = random.integers(_QUANTILES, size=(_RIVALS, len(right)), dtype=np.uint16)
-            choices = np.vstack([right, self._quantiles.take(prior_row * _QUANTILES + draws)])
-            cells = read[:, None] * len(self.prior) + choices
+            read, _, classes, right = self._all_levels(rows.take(batch, axis=1), symbols[batch])
+            rivals = random.integers(width, size=(_RIVALS, len(right)), dtype=np.uint16)
+            choices = np.vstack([right, rivals], dtype=np.intp)
+            cells = read[:, None] * width + choices
             errors = np.exp(weights.take(cells).sum(axis=0))
+            errors *= self.classes.priors.take(classes * width + choices)
             errors /= errors.sum(axis=0)
             errors[0] -= 1
             before = uses.take(read)

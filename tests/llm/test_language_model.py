@@ -72,6 +72,30 @@ def test_a_dependence_across_a_gap_is_learnt(spark, model):
     assert right.score > wrong.score + 50
 
 
+def test_rarer_words_that_are_spelt_alike_have_ngrams_of_their_own(spark):
+    rng = random.Random(9)
+    commoner = [f"common{n}" for n in range(600)] * 2
+    parts = [*commoner, *(f"ke{n}y va{n}l" for n in range(8))]
+    texts = numbered([" ".join(rng.sample(parts, len(parts))) for _ in range(100)])
+    model = train_language_model(documents(spark, texts))
+    new = {shift: " ".join(f"ke{n}y va{(n + shift) % 8}l" for n in range(8)) for shift in (0, 1)}
+
+    right, wrong = sorted(score_documents(documents(spark, new), model).collect())
+
+    assert right.base_score == pytest.approx(wrong.base_score)
+    assert right.score > wrong.score + 3
+
+
+@pytest.mark.parametrize(("max_weight_bytes", "rows"), [(1 << 20, 4 * 1_001), (1 << 17, 1_024)])
+def test_the_model_grows_with_the_vocabulary_within_its_memory(spark, max_weight_bytes, rows):
+    docs = documents(spark, {1: " ".join(f"word{n}" for n in range(1_000))})
+    training = Training(rows_per_context=10, rounds=1, max_weight_bytes=max_weight_bytes)
+
+    model = train_language_model(docs, training)
+
+    assert (len(model.common.words), len(model.maxent.weights)) == (1_001, rows)
+
+
 def test_every_row_is_scored_by_its_text_alone(spark, model):
     rows = [(1, "ka1 rare9"), (1, "ka1 rare9"), (None, "KA1\nrare9"), (2, None), (3, "")]
 
