@@ -11,7 +11,12 @@ from loadledger import steps
 from loadledger.functions.columns import column, columns, unused_name
 from loadledger.functions.rows import fingerprint, has_null
 from loadledger.operators.comparison import rows_absent_from
-from loadledger.operators.joins import broadcast_if_small, counts_side_by_side, join_null_safe
+from loadledger.operators.joins import (
+    broadcast_if_small,
+    counts_side_by_side,
+    join_null_safe,
+    split_by_keys,
+)
 from loadledger.orders import MONTH, ORDER_COLUMNS, distinct_orders, order_month
 from loadledger.plans.trail import AuditTrail, Step
 from loadledger.scratch import checkpoint
@@ -38,9 +43,9 @@ def badly_exported_files(feed: DataFrame) -> DataFrame:
 
 
 def _rows_only_in(files: DataFrame, feed: DataFrame) -> DataFrame:
-    suspect = broadcast_if_small(distinct_orders(feed.join(files, "source_file", "left_semi")))
-    elsewhere = feed.join(files, "source_file", "left_anti")
-    return rows_absent_from(suspect, join_null_safe(elsewhere, suspect, ORDER_COLUMNS, "left_semi"))
+    suspect = checkpoint(distinct_orders(feed.join(files, "source_file", "left_semi")))
+    alike, _ = split_by_keys(feed, suspect, ORDER_COLUMNS, suspect.count())
+    return rows_absent_from(suspect, alike.join(files, "source_file", "left_anti"))
 
 
 def withdraw_files(
@@ -62,12 +67,16 @@ def withdraw_files(
         message = F.concat(F.lit(WITHDRAWN_FINDING), "source_file").alias("error_message")
         trail.report_each(WITHDRAW_STEP, steps.ON_STORAGE, files.select(message))
 
-        unwanted = broadcast_if_small(_rows_only_in(files, feed))
-        stored = dataset.read(dataset.partitions_of(unwanted.withColumn(MONTH, order_month())))
+        unwanted = checkpoint(_rows_only_in(files, feed))
+        months = dataset.partitions_of(unwanted.withColumn(MONTH, order_month()))
+        unwanted_rows = sum(months.values())
+        stored, _ = split_by_keys(dataset.read(months), unwanted, ORDER_COLUMNS, unwanted_rows)
         still_there = join_null_safe(stored, unwanted, ORDER_COLUMNS, "left_semi")
         losses = dataset.partitions_of(still_there)
         affected = dataset.read(losses, all_columns=True)
-        dataset.rewrite(join_null_safe(affected, unwanted, ORDER_COLUMNS, "left_anti"), losses)
+        alike, others = split_by_keys(affected, unwanted, ORDER_COLUMNS, unwanted_rows)
+        spared = join_null_safe(alike, unwanted, ORDER_COLUMNS, "left_anti")
+        dataset.rewrite(others.unionByName(dataset.arranged(spared)), losses)
         step.rows, step.width = sum(losses.values()), len(affected.columns)
 
 

@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadledger.scratch import write_table
+from loadledger.session import PIECE_BYTES, read_in_pieces
 from loadledger.sources.files import Storage, join_path, literal_path
 
 Change = Callable[[DataFrame, Any], None]
@@ -20,6 +20,7 @@ _ROWS = "rows"
 _DRAFT = "draft.json"
 _PENDING = "pending.json"
 _DONE = "done.json"
+_FILE_FORMAT = {"compression": "zstd", "parquet.block.size": PIECE_BYTES}
 
 
 class Journal:
@@ -33,10 +34,10 @@ class Journal:
     def apply(self, change: Change, rows: DataFrame, note: Any = None) -> None:
         """Save ``rows`` and a small JSON ``note``, then call ``change`` on the saved copy."""
         with self._storage.staging_folder(self._folder) as entry:
-            saved, _ = write_table(rows, join_path(entry, _ROWS))
+            rows.write.options(**_FILE_FORMAT).parquet(join_path(entry, _ROWS))
             self._storage.write_text(join_path(entry, _DRAFT), json.dumps(note))
             self._advance(entry, _DRAFT, _PENDING)
-            change(saved, note)
+            change(self._saved_rows(entry), note)
             self._advance(entry, _PENDING, _DONE)
 
     def recover(self, change: Change) -> None:
@@ -48,8 +49,12 @@ class Journal:
             entry = join_path(self._folder, name)
             if self._storage.exists(join_path(entry, _PENDING)):
                 note = json.loads(self._storage.read_text(join_path(entry, _PENDING)))
-                change(self._spark.read.parquet(literal_path(join_path(entry, _ROWS))), note)
+                change(self._saved_rows(entry), note)
                 self._advance(entry, _PENDING, _DONE)
 
+    def _saved_rows(self, entry: str) -> DataFrame:
+        path = literal_path(join_path(entry, _ROWS))
+        return read_in_pieces(self._spark, lambda reader: reader.parquet(path))
+
     def _advance(self, entry: str, state: str, next_state: str) -> None:
         self._storage.move(join_path(entry, state), join_path(entry, next_state))
