@@ -10,7 +10,12 @@ from loadledger.functions.columns import column, columns
 from loadledger.functions.rows import any_of
 from loadledger.operators.cleansing import drop_repeats
 from loadledger.operators.comparison import unmatched_rows
-from loadledger.operators.joins import broadcast_if_small, join_null_safe, split_by_keys
+from loadledger.operators.joins import (
+    broadcast_if_small,
+    join_null_safe,
+    split_by_keys,
+    split_repeated,
+)
 from loadledger.orders import (
     MONTH,
     ORDER_COLUMNS,
@@ -111,6 +116,10 @@ def append_new_rows(
     return new_rows
 
 
+def _keyed_lines(feed: DataFrame) -> DataFrame:
+    return feed.where(names_an_order() & F.col("product").isNotNull())
+
+
 def latest_lines(feed: DataFrame) -> DataFrame:
     """The newest version of each order line, taken whole, with its ``arrived_at``.
 
@@ -118,7 +127,7 @@ def latest_lines(feed: DataFrame) -> DataFrame:
     row order. Rows without a full key, and header lines, are left out.
     """
     return (
-        feed.where(names_an_order() & F.col("product").isNotNull())
+        _keyed_lines(feed)
         .groupBy(*LINE_KEY)
         .agg(F.max(F.struct("arrived_at", *_LINE_VALUES)).alias("newest"))
         .select(*LINE_KEY, *(f"newest.{name}" for name in (*_LINE_VALUES, "arrived_at")))
@@ -138,7 +147,9 @@ def _changes(stored: DataFrame, versions: DataFrame) -> DataFrame:
 
 def publish_lines(target: PartitionedDataset, feed: DataFrame) -> int:
     """Start a current-state table with the newest version of each order line in ``feed``."""
-    return target.replace(with_time_and_month(latest_lines(feed).drop("arrived_at")))
+    versioned, single = split_repeated(_keyed_lines(feed), LINE_KEY)
+    lines = latest_lines(versioned).drop("arrived_at").unionByName(single.select(*ORDER_COLUMNS))
+    return target.replace(with_time_and_month(lines))
 
 
 def merge_lines(
@@ -160,8 +171,17 @@ def merge_lines(
         incoming = with_time_and_month(changes.select(*ORDER_COLUMNS))
         vacated = changes.where("action = 'updated'").select("old_month")
         months = target.partitions_of(incoming.select(MONTH).union(vacated))
-        kept = target.read(months, all_columns=True).join(actions, LINE_KEY, "left_anti")
-        merged = kept.unionByName(target.arranged(incoming), allowMissingColumns=True)
-        target.rewrite(merged, months)
-        step.rows, step.width = actions.count(), len(incoming.columns)
+        affected, changed_lines = target.read(months, all_columns=True), actions.count()
+        alike, others = split_by_keys(affected, changes, LINE_KEY, changed_lines)
+        kept = alike.join(actions, LINE_KEY, "left_anti")
+        moved = target.arranged(kept.unionByName(incoming, allowMissingColumns=True))
+        target.rewrite(others.unionByName(moved, allowMissingColumns=True), months)
+        step.rows, step.width = changed_lines, len(incoming.columns)
     return actions
+
+
+def with_actions(lines: DataFrame, actions: DataFrame) -> DataFrame:
+    """Each of ``lines`` with the ``action`` that :func:`merge_lines` took, or ``unchanged``."""
+    alike, others = split_by_keys(lines, actions, LINE_KEY, actions.count())
+    marked = alike.join(actions, LINE_KEY, "left").unionByName(others, allowMissingColumns=True)
+    return marked.fillna({"action": "unchanged"})

@@ -11,7 +11,7 @@ from loadledger.plans import publishing, reloads, upkeep
 from loadledger.queries import sql_parts as sql
 from loadledger.queries.sandbox import Sandbox
 from loadledger.scratch import checkpoint
-from loadledger.sources.tables import read_table
+from loadledger.sources.tables import read_orders, read_table
 
 _ROWS_PER_LOAD_TASK = 1_000_000
 
@@ -74,11 +74,10 @@ def order_line_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the resends into the feed's order lines; return each line with what happened to it."""
     sandbox = Sandbox(spark)
     target = sandbox.orders()
-    reloads.publish_lines(target, read_table(spark, data_dir, "order_feed"))
-    resends = read_table(spark, data_dir, "order_resends")
+    reloads.publish_lines(target, read_orders(spark, data_dir, "order_feed"))
+    resends = read_orders(spark, data_dir, "order_resends")
     actions = reloads.merge_lines(target, resends, sandbox.audit_log())
-    lines = target.read().join(actions, reloads.LINE_KEY, "left")
-    return lines.select(*ORDER_COLUMNS, MONTH, "action").fillna({"action": "unchanged"})
+    return reloads.with_actions(target.read(), actions).select(*ORDER_COLUMNS, MONTH, "action")
 
 
 ORDER_LINE_UPSERT_SQL = f"""
@@ -160,7 +159,7 @@ GOLD_MONTHLY_SALES_SQL = f"""
 def withdraw_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the feed, withdraw its mostly incomplete files, and count what each month lost."""
     sandbox = Sandbox(spark)
-    feed = read_table(spark, data_dir, "order_feed")
+    feed = read_orders(spark, data_dir, "order_feed")
     dataset = sandbox.published(feed)
     before = checkpoint(dataset.row_counts("rows_before"))
     upkeep.withdraw_files(dataset, feed, upkeep.badly_exported_files(feed), sandbox.audit_log())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadledger.operators.joins import BROADCAST_LIMIT_SETTING, split_by_keys
 from loadledger.orders import cleanse
-from loadledger.plans import upkeep
+from loadledger.plans import reloads, upkeep
 from tests.helpers import bag, feed, line
 
 ROWS = 20_000
@@ -77,3 +77,21 @@ def test_a_large_withdrawal_does_not_shuffle_the_dataset(spark, dataset, log, sm
 
     assert sum(map(sum, written)) < FEED_BYTES / 2
     assert bag(dataset.read()) == bag(cleanse(sound))
+
+
+def test_a_large_merge_shuffles_each_unchanged_line_once(spark, dataset, log, small_broadcasts):
+    lines = orders(spark, 0, ROWS).union(orders(spark, 0, 400, quantity_ordered="2"))
+    resent = orders(spark, ROWS - 300, ROWS + 100, quantity_ordered="3")
+
+    with shuffles(spark) as written:
+        reloads.publish_lines(dataset, lines)
+        actions = reloads.merge_lines(dataset, resent, log)
+        merged = reloads.with_actions(dataset.read(), actions).checkpoint()
+
+    assert sum(map(sum, written)) < 1.6 * FEED_BYTES
+    assert bag(merged["action", "quantity_ordered"]) == {
+        ("unchanged", "1"): ROWS - 700,
+        ("unchanged", "2"): 400,
+        ("updated", "3"): 300,
+        ("inserted", "3"): 100,
+    }
