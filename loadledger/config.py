@@ -57,6 +57,7 @@ class LoadConfig:
         stepwise_audit: Time each check on a scan of its own, and store each step's record before
             the next step begins. That costs up to three more scans.
         csv_options: Options for Spark's CSV reader, for files in another dialect.
+        file_suffix: How the files' names end, such as ``.csv.gz`` for compressed deliveries.
     """
 
     raw_data_path: str
@@ -76,6 +77,7 @@ class LoadConfig:
     continue_on_error: bool = False
     stepwise_audit: bool = False
     csv_options: Mapping[str, str] = field(default_factory=dict)
+    file_suffix: str = ".csv"
 
     def __post_init__(self):
         if self.drop_nulls not in (None, "any", "all"):

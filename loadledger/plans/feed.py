@@ -20,6 +20,11 @@ from loadledger.sources.csv_folder import FILE_NAME, CsvFolder
 from loadledger.sources.dataset import PartitionedDataset
 
 
+def files_of(spark: SparkSession, config: LoadConfig) -> CsvFolder:
+    """The files that ``config`` loads."""
+    return CsvFolder(spark, config.raw_data_path, config.csv_options, suffix=config.file_suffix)
+
+
 def output_of(
     spark: SparkSession, config: LoadConfig, spared: Sequence[str] = ()
 ) -> PartitionedDataset:
@@ -54,7 +59,7 @@ class Feed:
 
     def files(self) -> CsvFolder:
         """The files that are there now."""
-        return CsvFolder(self.log.spark, self.config.raw_data_path, self.config.csv_options)
+        return files_of(self.log.spark, self.config)
 
     def rows_in(self, files: CsvFolder, names: Sequence[str] | None = None) -> DataFrame:
         """The rows that the settings let through, repeats included."""

@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from loadledger import steps
 from loadledger.config import LoadConfig
 from loadledger.operators import cleansing, quality
-from loadledger.plans.feed import output_of
+from loadledger.plans.feed import files_of, output_of
 from loadledger.plans.trail import AuditTrail, Step, StepFailed
 from loadledger.session import map_concurrently
 from loadledger.sources.audit_log import AuditLog
-from loadledger.sources.csv_folder import CsvFolder
 from loadledger.sources.dataset import PartitionedDataset
 from loadledger.sources.files import Storage
 
@@ -178,8 +177,7 @@ class _Run:
     def _read(self) -> tuple[DataFrame, str | None]:
         config = self._config
         with self._step(steps.READ, failure_destination=config.raw_data_path) as step:
-            folder = CsvFolder(self._spark, config.raw_data_path, config.csv_options)
-            rows = folder.read(lineage_column=config.lineage_column)
+            rows = files_of(self._spark, config).read(lineage_column=config.lineage_column)
             missing = quality.missing_columns_finding(self._data(rows), config.expected_columns)
             # A count will do if the checks scan for themselves, or the next step ends the run.
             just_count = config.stepwise_audit or missing and not config.continue_on_error

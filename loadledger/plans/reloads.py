@@ -83,7 +83,8 @@ def unpublished_rows(
     """The distinct ``rows`` that the dataset lacks, with the columns that ``as_published`` adds.
 
     ``rows`` are computed once. A stored copy of one has the same month and the same date, so only
-    those months are listed, and of their files only the pages around those dates are read.
+    those months are listed, and of their files only the pages around those dates are read. Of
+    either side, only rows that may have a copy in the other are shuffled to be compared.
     """
     dataset.recover()
     rows = drop_repeats(rows, lineage_column)
@@ -96,7 +97,9 @@ def unpublished_rows(
     if dataset.sort_column in names:
         stored = stored.where(_within_ranges_of(rows, dataset.sort_column))
     alike, _ = split_by_keys(stored.select(columns(names)), rows, names, sum(months.values()))
-    return join_null_safe(rows, alike, names, "left_anti")
+    alike = checkpoint(alike)
+    doubtful, new = split_by_keys(rows, alike, names, alike.count())
+    return new.union(join_null_safe(doubtful, alike, names, "left_anti"))
 
 
 def append_new_rows(

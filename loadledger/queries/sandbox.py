@@ -19,6 +19,8 @@ from loadledger.sources.files import Storage, join_path, path_within
 
 OUTPUT = "cleansed"
 
+_MIN_ROWS_PER_FILE, _MAX_ROWS_PER_FILE = 50_000, 500_000
+
 
 class Sandbox:
     """A new folder in the cluster's shared scratch space, and database names to go with it.
@@ -66,11 +68,21 @@ class Sandbox:
         """Lay out the order columns of ``feed`` as CSV files, which last as long as the block.
 
         Gives the settings, with any further ``options``, that load those files into ``output``.
+        The files are compressed, so each is read by one task and must be small enough for that.
         """
+        per_core = feed.count() // self.spark.sparkContext.defaultParallelism + 1
+        rows_per_file = min(
+            rows_per_file or _MAX_ROWS_PER_FILE,
+            max(per_core, _MIN_ROWS_PER_FILE),
+            _MAX_ROWS_PER_FILE,
+        )
+        lines = feed.select(*ORDER_COLUMNS).toDF(*STANDARD_HEADER)
         with Storage(self.spark).staging_folder(self.root) as staging:
             folder = join_path(staging, "raw")
-            export_csv(feed.select(*ORDER_COLUMNS).toDF(*STANDARD_HEADER), folder, rows_per_file)
-            yield LoadConfig(folder, self.path(output), audit=self.audit, **options)
+            export_csv(lines, folder, rows_per_file, gzip=True)
+            yield LoadConfig(
+                folder, self.path(output), audit=self.audit, file_suffix=".csv.gz", **options
+            )
 
     def load(self, config: LoadConfig) -> LoadResult:
         """Run a load and raise its failure, unless there was merely nothing to load."""

@@ -9,17 +9,21 @@ from pyspark.sql import functions as F
 from loadledger.session import map_concurrently
 from loadledger.sources.files import Storage, join_path, path_within
 
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
-def export_csv(df: DataFrame, folder: str, rows_per_file: int = 0) -> None:
+
+def export_csv(df: DataFrame, folder: str, rows_per_file: int = 0, *, gzip: bool = False) -> None:
     """Write ``df`` to a new folder as CSV files with headers, keeping outer spaces.
 
-    ``rows_per_file`` limits the size of each file; 0 gives one file per task.
+    ``rows_per_file`` limits the size of each file; 0 gives one file per task. With ``gzip`` they
+    are compressed and end in ``.csv.gz``.
     """
     df.write.options(
         header=True,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=rows_per_file,
+        **(_FAST_GZIP if gzip else {}),
     ).csv(folder)
 
 

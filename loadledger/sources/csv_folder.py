@@ -28,7 +28,7 @@ FILE_NAME = "file_name"
 
 # Listing recursively keeps Spark from taking a subfolder like ``year=2023`` for a partition, in
 # which case it would ignore the folder's own files. Deeper files are pruned before they are read.
-_LISTING = {"pathGlobFilter": "[!_.]*.csv", "recursiveFileLookup": "true"}
+_LISTING = {"recursiveFileLookup": "true"}
 _SMALLEST_PIECE = 4 << 20
 _FILE_STATUS = "path string, modificationTime timestamp_ltz, length long, content binary"
 
@@ -46,6 +46,8 @@ class CsvFolder:
     """The CSV files of one folder as they were when it was first read, or those of ``file_names``.
 
     ``options`` describe another dialect. Such files go through Spark's CSV source and its rules.
+    ``suffix`` picks files with another ending. Those like ``.csv.gz`` are unpacked as they are
+    read, each by one task.
     """
 
     def __init__(
@@ -54,17 +56,20 @@ class CsvFolder:
         path: str,
         options: Mapping[str, str] | None = None,
         file_names: Sequence[str] | None = None,
+        suffix: str = ".csv",
     ):
         self._spark = spark
         self._path = path
         self._options = dict(options or {})
+        self._suffix = suffix
+        self._choice = _LISTING | {"pathGlobFilter": f"[!_.]*{literal_path(suffix)}"}
         self._storage = Storage(spark)
         self._uri = self._storage.uri(path).rstrip("/")
         self._roots = [path] if file_names is None else [join_path(path, n) for n in file_names]
 
     def only(self, file_names: Sequence[str]) -> "CsvFolder":
         """Some of the files, at least one. The others are neither listed nor opened."""
-        return CsvFolder(self._spark, self._path, self._options, file_names)
+        return CsvFolder(self._spark, self._path, self._options, file_names, self._suffix)
 
     def file_names(self) -> DataFrame:
         """Each file's ``file_name``. No file is opened, and the list stays in Spark."""
@@ -74,7 +79,7 @@ class CsvFolder:
         """A stream with the ``file_name`` of each file as it lands."""
         reader = self._spark.readStream.format("binaryFile").schema(_FILE_STATUS)
         (folder,) = self._existing_roots()
-        files = reader.options(**_LISTING, maxFilesPerTrigger=files_per_batch).load(folder)
+        files = reader.options(**self._choice, maxFilesPerTrigger=files_per_batch).load(folder)
         return self._own_files(files).select(_decoded("_metadata.file_name").alias(FILE_NAME))
 
     def header(self) -> list[str]:
@@ -163,7 +168,7 @@ class CsvFolder:
         no task gets two pieces. Spark reads these settings only when it plans the scan.
         """
         session = session_copy(self._spark)
-        scan = session.read.options(**_LISTING).text(self._existing_roots())
+        scan = session.read.options(**self._choice).text(self._existing_roots())
         limits = session._jsparkSession.sessionState().conf()
         total_bytes = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
         per_core = total_bytes // self._spark.sparkContext.defaultParallelism
@@ -207,7 +212,7 @@ class CsvFolder:
     def _fields(self, names: Sequence[str], **defaults: str) -> DataFrame:
         """Each data line's origin and its ``fields``, as many as there are ``names``."""
         if self._options:
-            options = {"header": "true"} | defaults | self._options | _LISTING
+            options = {"header": "true"} | defaults | self._options | self._choice
             reader = self._spark.read.schema(_text_schema(names)).options(**options)
             rows = self._own_files(reader.csv(self._existing_roots()))
             return rows.select(*_origin(), F.array(*map(column, names)).alias("fields"))

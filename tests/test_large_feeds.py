@@ -8,8 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadledger.operators.joins import BROADCAST_LIMIT_SETTING, split_by_keys
-from loadledger.orders import cleanse
+from loadledger.orders import ORDER_COLUMNS, cleanse
 from loadledger.plans import reloads, upkeep
+from loadledger.plans.feed import Feed
+from loadledger.queries.sandbox import Sandbox
+from loadledger.sources.files import Storage
 from tests.helpers import bag, feed, line
 
 ROWS = 20_000
@@ -95,3 +98,25 @@ def test_a_large_merge_shuffles_each_unchanged_line_once(spark, dataset, log, sm
         ("updated", "3"): 300,
         ("inserted", "3"): 100,
     }
+
+
+def test_a_large_batch_is_compared_only_with_its_likes(spark, dataset, small_broadcasts):
+    dataset.replace(cleanse(orders(spark, 0, ROWS)))
+    batch = orders(spark, ROWS - 400, ROWS + 4_000).select(*ORDER_COLUMNS)
+
+    with shuffles(spark) as written:
+        new = bag(reloads.unpublished_rows(dataset, batch))
+
+    assert sum(map(sum, written)) < FEED_BYTES / 2
+    assert new == bag(cleanse(orders(spark, ROWS, ROWS + 4_000)))
+
+
+def test_a_stored_delivery_is_replayed_from_compressed_files(spark):
+    lines = orders(spark, 0, 100)
+
+    with Sandbox(spark).delivery(lines, rows_per_file=25) as config:
+        source = Feed(spark, config)
+        names = Storage(spark).part_files(config.raw_data_path)
+
+        assert [name.endswith(".csv.gz") for name in names] == [True] * 4
+        assert bag(source.rows_in(source.files())) == bag(lines.select(*ORDER_COLUMNS))
