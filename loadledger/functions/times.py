@@ -33,24 +33,39 @@ _NEAR_MISS_FORMS = (
 )
 
 
+def is_positional(pattern: str) -> bool:
+    """Whether ``pattern`` has just the five two-digit fields, so that each has a fixed place."""
+    return sorted(re.split("[-/: ]", pattern)) == sorted(_TWO_DIGIT_FIELDS)
+
+
 def parse_utc(text: Column, pattern: str) -> Column:
     """The instant that ``text`` names in exactly the zone-less ``pattern``, else null."""
-    if sorted(re.split("[-/: ]", pattern)) == sorted(_TWO_DIGIT_FIELDS):
+    if is_positional(pattern):
         return _parse_by_position(text, pattern)
     return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(pattern + "X"))
 
 
+def written_month(text: Column, pattern: str) -> Column:
+    """The digits ``yyMM`` as a number, where ``text`` has the shape of a positional ``pattern``."""
+    digits = F.concat(*(F.substring(text, pattern.index(name) + 1, 2) for name in ("yy", "MM")))
+    return F.when(_has_shape(text, pattern), digits.try_cast("int"))
+
+
+def _has_shape(text: Column, pattern: str) -> Column:
+    shape = re.sub(r"\w\w", lambda found: _TWO_DIGIT_FIELDS[found.group()], pattern)
+    return text.rlike(rf"\A{shape}\z")
+
+
 def _parse_by_position(text: Column, pattern: str) -> Column:
     """Spark's general parser is slow with a zone, and throws an exception for every bad value."""
 
     def field(name: str) -> Column:
         return F.substring(text, pattern.index(name) + 1, 2)
 
-    shape = re.sub(r"\w\w", lambda found: _TWO_DIGIT_FIELDS[found.group()], pattern)
     day = F.concat(F.lit("20"), F.concat_ws("-", field("yy"), field("MM"), field("dd")))
     midnight = F.unix_date(day.try_cast("date")).cast("bigint") * _SECONDS_PER_DAY
     minutes = field("HH").try_cast("int") * 60 + field("mm").try_cast("int")
-    return F.when(text.rlike(rf"\A{shape}\z"), F.timestamp_seconds(midnight + minutes * 60))
+    return F.when(_has_shape(text, pattern), F.timestamp_seconds(midnight + minutes * 60))
 
 
 def parse_near_miss(text: Column) -> Column:

@@ -3,20 +3,29 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.functions.columns import column, columns, name_key, required_column
-from loadledger.functions.rows import has_null, is_empty
+from loadledger.functions.columns import column, columns, name_key, required_column, unused_name
+from loadledger.functions.rows import has_null, is_empty, row_hash
 from loadledger.functions.times import month_key, parse_utc, utc_day
+from loadledger.operators.placement import Placement
 
 
 def _data_columns(df: DataFrame, lineage_column: str | None) -> list[str]:
     return [name for name in df.columns if name != lineage_column]
 
 
-def drop_repeats(df: DataFrame, lineage_column: str | None = None) -> DataFrame:
+def drop_repeats(
+    df: DataFrame, lineage_column: str | None = None, placement: Placement | None = None
+) -> DataFrame:
     """Keep each row once. Values are compared, never fingerprints, and null equals null.
 
     A ``lineage_column`` has no say in whether rows are equal; its smallest value is kept.
+    With a ``placement``, the one shuffle also leaves the rows in its tasks. Copies then collapse
+    only after the shuffle, so it does not suit a table that is largely copies of one row.
     """
+    if placement:
+        task = unused_name(df, "task")
+        dealt = placement.deal(df, row_hash(_data_columns(df, lineage_column)), task)
+        return drop_repeats(dealt, lineage_column).drop(task)
     if lineage_column is None:
         return df.distinct()
     first_source = F.min(column(lineage_column)).alias(lineage_column)

@@ -82,30 +82,52 @@ def repeated_fingerprints(df: DataFrame) -> DataFrame:
     )
 
 
-def profile(df: DataFrame, *, exact: bool = False) -> DataFrame:
+def _over_all_parts(parts: DataFrame, width: int) -> DataFrame:
+    null_counts = (_total(F.get("null_counts", place)) for place in range(width))
+    sizes = F.sort_array(F.collect_list(F.struct("part", "row_count")))
+    return parts.agg(
+        _total("row_count").alias("row_count"),
+        F.array(*null_counts).alias("null_counts"),
+        _total("duplicate_groups").alias("duplicate_groups"),
+        _total("surplus_rows").alias("surplus_rows"),
+        F.max("most_copies").alias("most_copies"),
+        F.map_from_entries(sizes).alias("part_sizes"),
+    )
+
+
+def profile(df: DataFrame, *, exact: bool = False, part: Column | None = None) -> DataFrame:
     """Everything the load's checks need, as one row, from one scan and one shuffle.
 
     Rows are grouped by fingerprint, which keeps the shuffle narrow however wide they are, or by
     value if ``exact``. The result has ``row_count``, ``null_counts`` (one per column),
     ``duplicate_groups`` (a row present five times adds 1), ``surplus_rows`` (that row adds 4),
     and the messages ``null_finding`` and ``duplicate_finding``, which are null if all is well.
+
+    ``part`` is an integer with few values and no nulls. It adds ``part_sizes``, a map of the rows
+    per value in which each group counts under its greatest, and the ``most_copies`` in any group.
     """
-    rows = _by_position(df)
+    names = _by_position(df).columns
+    rows = df.select("*", F.lit(0) if part is None else part).toDF(*names, "part")
+    per_group = F.count("*").alias("copies"), F.max("part").alias("part")
     if exact:
-        groups = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-        nulls = [null_indicator(F.col(name)) * F.col("copies") for name in rows.columns]
+        groups = rows.groupBy(*names).agg(*per_group)
+        nulls = [null_indicator(F.col(name)) * F.col("copies") for name in names]
     else:
-        groups = rows.groupBy(F.unhex(fingerprint(rows.columns)).alias("digest")).agg(
-            F.count("*").alias("copies"),
-            *(F.sum(null_indicator(F.col(name))).alias(name) for name in rows.columns),
+        groups = rows.groupBy(F.unhex(fingerprint(names)).alias("digest")).agg(
+            *per_group, *(F.sum(null_indicator(F.col(name))).alias(name) for name in names)
         )
-        nulls = rows.columns
-    totals = groups.agg(
+        nulls = names
+    figures = (
         _total("copies").alias("row_count"),
         F.array(*map(_total, nulls)).alias("null_counts"),
         F.count_if(F.col("copies") > 1).alias("duplicate_groups"),
         _total(F.col("copies") - 1).alias("surplus_rows"),
     )
+    if part is None:
+        totals = groups.agg(*figures)
+    else:
+        parts = groups.groupBy("part").agg(*figures, F.max("copies").alias("most_copies"))
+        totals = _over_all_parts(parts, len(names))
     with_nulls = F.filter(F.lit(df.columns), lambda _, place: F.get("null_counts", place) > 0)
     null_names = F.array_join(with_nulls, steps.NAME_SEPARATOR)
     repeats = F.col("duplicate_groups")

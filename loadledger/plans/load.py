@@ -3,6 +3,8 @@
 The input is scanned twice and never cached. The first scan yields every figure that the checks
 need, so all of them are done before the old output is touched. The second scan is the write,
 which counts its own rows. With ``stepwise_audit`` each check makes a scan of its own instead.
+
+The first scan also sizes the months. One shuffle then both removes repeats and gathers the months.
 """
 
 import logging
@@ -11,11 +13,15 @@ from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from loadledger import steps
 from loadledger.config import LoadConfig
+from loadledger.functions.columns import column
+from loadledger.functions.times import is_positional, written_month
 from loadledger.operators import cleansing, quality
+from loadledger.operators.placement import Placement
 from loadledger.plans.feed import files_of, output_of
 from loadledger.plans.trail import AuditTrail, Step, StepFailed
 from loadledger.session import map_concurrently
@@ -27,6 +33,9 @@ logger = logging.getLogger(__name__)
 
 UNDO_STEP = "undo load"
 
+_UNDATED = -1
+_MAX_SHARE_OF_ONE_ROW = 0.01
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -145,6 +154,7 @@ class _Run:
         self._output = output
         self._after_step = after_step
         self._profile: Row | None = None
+        self._placement: Placement | None = None
         self._skippable_step = partial(self._step, tolerate_failure=config.continue_on_error)
 
     def execute(self) -> None:
@@ -168,12 +178,26 @@ class _Run:
     def _data(self, rows: DataFrame) -> DataFrame:
         return rows.drop(self._config.lineage_column) if self._config.lineage_column else rows
 
+    def _month(self, rows: DataFrame) -> Column | None:
+        """Each row's month as a number; None where that could fail, which is for a later step."""
+        name, pattern = self._config.date_column, self._config.date_pattern
+        if name not in self._data(rows).columns or not is_positional(pattern):
+            return None
+        return F.coalesce(written_month(column(name), pattern), F.lit(_UNDATED))
+
     def _profiled(self, rows: DataFrame) -> Row:
         if self._profile is None:
-            exact = self._config.exact_duplicates
-            self._profile = quality.profile(self._data(rows), exact=exact).first()
+            exact, month = self._config.exact_duplicates, self._month(rows)
+            self._profile = quality.profile(self._data(rows), exact=exact, part=month).first()
         return self._profile
 
+    def _by_month(self, rows: DataFrame) -> Placement | None:
+        """None where one row has so many copies that they must collapse before any shuffle."""
+        month, profile = self._month(rows), self._profiled(rows)
+        if month is None or profile.most_copies > _MAX_SHARE_OF_ONE_ROW * profile.row_count:
+            return None
+        return Placement(month, profile.part_sizes)
+
     def _read(self) -> tuple[DataFrame, str | None]:
         config = self._config
         with self._step(steps.READ, failure_destination=config.raw_data_path) as step:
@@ -219,7 +243,8 @@ class _Run:
             step.finding = self._profiled(checked).duplicate_finding
             if step.finding:
                 step.label = steps.CHECK_DUPLICATES
-                rows = cleansing.drop_repeats(rows, self._config.lineage_column)
+                self._placement = self._by_month(checked)
+                rows = cleansing.drop_repeats(rows, self._config.lineage_column, self._placement)
         return rows
 
     def _publish(self, rows: DataFrame) -> None:
@@ -253,9 +278,10 @@ class _Run:
                 raise ValueError(f"Replacing {config.cleansed_data_path} would remove {kept}")
         # Spark would find out that it cannot write only after it has shuffled everything.
         storage.make_folder(config.cleansed_data_path)
+        output = self._output.for_placed_rows() if self._placement else self._output
         if config.keep_other_months:
-            return self._output.replace_partitions(rows)
-        return self._output.replace(rows, self._trail.run_id)
+            return output.replace_partitions(rows)
+        return output.replace(rows, self._trail.run_id)
 
     def _final_count(self, rows: DataFrame) -> int | None:
         """The write's own count or, after a failed write, a fresh one if the input allows it."""

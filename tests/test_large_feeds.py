@@ -7,13 +7,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from loadledger.operators.cleansing import drop_repeats
 from loadledger.operators.joins import BROADCAST_LIMIT_SETTING, split_by_keys
+from loadledger.operators.placement import Placement
 from loadledger.orders import ORDER_COLUMNS, cleanse
 from loadledger.plans import reloads, upkeep
 from loadledger.plans.feed import Feed
 from loadledger.queries.sandbox import Sandbox
 from loadledger.sources.files import Storage
-from tests.helpers import bag, feed, line
+from tests.helpers import bag, feed, line, rows_of
 
 ROWS = 20_000
 ADDRESS_BYTES = 512
@@ -120,3 +122,31 @@ def test_a_stored_delivery_is_replayed_from_compressed_files(spark):
 
         assert [name.endswith(".csv.gz") for name in names] == [True] * 4
         assert bag(source.rows_in(source.files())) == bag(lines.select(*ORDER_COLUMNS))
+
+
+@pytest.fixture
+def repeating(spark):
+    return orders(spark, 0, ROWS).union(orders(spark, 0, 500))
+
+
+def test_a_load_shuffles_its_rows_once(spark, repeating):
+    sandbox = Sandbox(spark)
+
+    with sandbox.delivery(repeating) as config, shuffles(spark) as written:
+        sandbox.load(config)
+
+    assert sum(map(sum, written)) < 1.5 * FEED_BYTES
+    assert bag(sandbox.orders().read()) == bag(cleanse(repeating))
+    assert len(sandbox.orders().read().inputFiles()) == 2
+
+
+def test_a_large_part_gets_several_tasks_and_an_unexpected_one_is_kept(spark):
+    rows = spark.range(1_000).selectExpr("id", "int(id div 900) + int(id div 990) as part")
+    copies = rows.withColumn("file", F.explode(F.lit(["b", "a"])))
+    placement = Placement(F.col("part"), {0: 1_800, 1: 180}, rows_per_task=600)
+
+    kept = drop_repeats(copies, "file", placement).checkpoint()
+
+    assert bag(kept) == bag(rows.withColumn("file", F.lit("a")))
+    tasks = kept.select("part", F.spark_partition_id()).where("part < 2")
+    assert set(rows_of(tasks)) == {(0, 0), (0, 1), (0, 2), (1, 3)}
