@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadledger import steps
 from loadledger.functions.columns import columns
-from loadledger.functions.rows import fingerprint, null_indicator, row_hash, row_text
+from loadledger.functions.rows import fingerprint, null_indicator, row_digest, row_hash, row_text
 from loadledger.operators.joins import broadcast_if_small, rows_of_groups, varies
 from loadledger.scratch import checkpoint
 
@@ -59,6 +59,11 @@ def table_shape(df: DataFrame) -> DataFrame:
     return df.agg(F.count("*").alias("row_count"), F.lit(len(df.columns)).alias("column_count"))
 
 
+def count_distinct_rows(df: DataFrame) -> int:
+    """The number of different rows. Only their digests are shuffled, however wide they are."""
+    return df.select(F.unhex(row_digest(df.columns))).distinct().count()
+
+
 def null_profile(df: DataFrame) -> DataFrame:
     """One row per column with its ``null_count`` and the table's ``row_count``, from one scan."""
     null_counts = F.array(*(_total(null_indicator(value)) for value in columns(df.columns)))

@@ -155,6 +155,7 @@ class _Run:
         self._after_step = after_step
         self._profile: Row | None = None
         self._placement: Placement | None = None
+        self._with_repeats: DataFrame | None = None
         self._skippable_step = partial(self._step, tolerate_failure=config.continue_on_error)
 
     def execute(self) -> None:
@@ -243,7 +244,7 @@ class _Run:
             step.finding = self._profiled(checked).duplicate_finding
             if step.finding:
                 step.label = steps.CHECK_DUPLICATES
-                self._placement = self._by_month(checked)
+                self._with_repeats, self._placement = rows, self._by_month(checked)
                 rows = cleansing.drop_repeats(rows, self._config.lineage_column, self._placement)
         return rows
 
@@ -287,5 +288,7 @@ class _Run:
         """The write's own count or, after a failed write, a fresh one if the input allows it."""
         if self.rows_written is None:
             with suppress(Exception):
-                return rows.count()
+                if self._with_repeats is None:
+                    return rows.count()
+                return quality.count_distinct_rows(self._data(self._with_repeats))
         return self.rows_written

@@ -2,11 +2,13 @@
 
 from collections import defaultdict
 from contextlib import contextmanager, suppress
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from loadledger import attempt_load, steps
 from loadledger.operators.cleansing import drop_repeats
 from loadledger.operators.joins import BROADCAST_LIMIT_SETTING, split_by_keys
 from loadledger.operators.placement import Placement
@@ -14,6 +16,7 @@ from loadledger.orders import ORDER_COLUMNS, cleanse
 from loadledger.plans import reloads, upkeep
 from loadledger.plans.feed import Feed
 from loadledger.queries.sandbox import Sandbox
+from loadledger.reports.lookup import trail_of
 from loadledger.sources.files import Storage
 from tests.helpers import bag, feed, line, rows_of
 
@@ -150,3 +153,18 @@ def test_a_large_part_gets_several_tasks_and_an_unexpected_one_is_kept(spark):
     assert bag(kept) == bag(rows.withColumn("file", F.lit("a")))
     tasks = kept.select("part", F.spark_partition_id()).where("part < 2")
     assert set(rows_of(tasks)) == {(0, 0), (0, 1), (0, 2), (1, 3)}
+
+
+def test_rows_are_counted_after_a_failed_write_without_being_shuffled(spark, repeating):
+    sandbox = Sandbox(spark)
+    same_text = line("x", product=None), line(None, product="x")
+    Storage(spark).write_text(sandbox.path("file"), "")
+
+    with sandbox.delivery(repeating.union(feed(spark, *same_text))) as config:
+        with shuffles(spark) as written:
+            run = attempt_load(spark, replace(config, cleansed_data_path=sandbox.path("file/out")))
+
+    trail = trail_of(sandbox.audit_log(), [run.run_id])["sub_process_name", "record_insert"]
+    assert not run.published
+    assert dict(rows_of(trail))[steps.PARSE_DATE] == ROWS + 2
+    assert sum(map(sum, written)) < FEED_BYTES / 2
