@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadledger.queries import sql_parts as sql
 from loadledger.reports import deliveries
-from loadledger.sources.tables import read_table
+from loadledger.sources.tables import read_orders, read_table
 
 
 def file_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality checks for each delivered file."""
-    return deliveries.file_scorecard(read_table(spark, data_dir, "order_feed"))
+    return deliveries.file_scorecard(read_orders(spark, data_dir, "order_feed"))
 
 
 FILE_SCORECARD_SQL = f"""

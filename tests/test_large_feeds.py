@@ -16,6 +16,7 @@ from loadledger.orders import ORDER_COLUMNS, cleanse
 from loadledger.plans import reloads, upkeep
 from loadledger.plans.feed import Feed
 from loadledger.queries.sandbox import Sandbox
+from loadledger.reports.deliveries import file_scorecard
 from loadledger.reports.lookup import trail_of
 from loadledger.sources.files import Storage
 from tests.helpers import bag, feed, line, rows_of
@@ -168,3 +169,14 @@ def test_rows_are_counted_after_a_failed_write_without_being_shuffled(spark, rep
     assert not run.published
     assert dict(rows_of(trail))[steps.PARSE_DATE] == ROWS + 2
     assert sum(map(sum, written)) < FEED_BYTES / 2
+
+
+def test_many_repeats_do_not_make_the_scorecard_shuffle_the_feed(spark, small_broadcasts):
+    lines = orders(spark, 0, ROWS).union(orders(spark, 0, 50))
+    lines = lines.union(orders(spark, 0, 400, source_file="b.csv"))
+
+    with shuffles(spark) as written:
+        files = rows_of(file_scorecard(lines)["source_file", "surplus_rows", "seen_earlier"])
+
+    assert sum(map(sum, written)) < FEED_BYTES / 2
+    assert sorted(files) == [("a.csv", 50, 0), ("b.csv", 0, 400)]
