@@ -15,6 +15,7 @@ from loadledger.operators.placement import Placement
 from loadledger.orders import ORDER_COLUMNS, cleanse
 from loadledger.plans import reloads, upkeep
 from loadledger.plans.feed import Feed
+from loadledger.queries import loads
 from loadledger.queries.sandbox import Sandbox
 from loadledger.reports.deliveries import file_scorecard
 from loadledger.reports.lookup import trail_of
@@ -180,3 +181,18 @@ def test_many_repeats_do_not_make_the_scorecard_shuffle_the_feed(spark, small_br
 
     assert sum(map(sum, written)) < FEED_BYTES / 2
     assert sorted(files) == [("a.csv", 50, 0), ("b.csv", 0, 400)]
+
+
+@pytest.fixture
+def stored_dir(spark, repeating, tmp_path):
+    repeating.repartition(12).write.parquet(str(tmp_path / "order_feed.parquet"))
+    orders(spark, 0, 10).write.parquet(str(tmp_path / "order_resends.parquet"))
+    return str(tmp_path)
+
+
+def test_concurrent_loads_shuffle_their_rows_once(spark, stored_dir):
+    with shuffles(spark) as written:
+        runs = loads.concurrent_loads_job(spark, stored_dir)["input_name", "rows_written"]
+
+    assert sum(map(sum, written)) < 1.5 * FEED_BYTES
+    assert dict(rows_of(runs)) == {"order_feed": ROWS, "order_resends": 10}
