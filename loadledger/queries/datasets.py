@@ -118,7 +118,7 @@ QUARANTINE_LOAD_SQL = f"""
 def date_repair_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the feed with near-miss dates repaired; return the rows that needed a repair."""
     dataset = Sandbox(spark).orders()
-    publishing.publish_with_repaired_dates(dataset, read_table(spark, data_dir, "order_feed"))
+    publishing.publish_with_repaired_dates(dataset, read_orders(spark, data_dir, "order_feed"))
     return dataset.read().where(has_bad_date())
 
 

@@ -15,7 +15,7 @@ from loadledger.operators.placement import Placement
 from loadledger.orders import ORDER_COLUMNS, cleanse
 from loadledger.plans import reloads, upkeep
 from loadledger.plans.feed import Feed
-from loadledger.queries import loads
+from loadledger.queries import datasets, loads
 from loadledger.queries.sandbox import Sandbox
 from loadledger.reports.deliveries import file_scorecard
 from loadledger.reports.lookup import trail_of
@@ -196,3 +196,18 @@ def test_concurrent_loads_shuffle_their_rows_once(spark, stored_dir):
 
     assert sum(map(sum, written)) < 1.5 * FEED_BYTES
     assert dict(rows_of(runs)) == {"order_feed": ROWS, "order_resends": 10}
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        datasets.date_repair_load,
+    ],
+)
+def test_no_task_groups_a_whole_share_of_the_feed(spark, stored_dir, settings, query):
+    settings({"spark.sql.files.minPartitionNum": "1"})
+
+    with shuffles(spark) as written:
+        query(spark, stored_dir).collect()
+
+    assert any(max(tasks) < FEED_BYTES / 2 < sum(tasks) for tasks in written)
