@@ -211,3 +211,11 @@ def test_no_task_groups_a_whole_share_of_the_feed(spark, stored_dir, settings, q
         query(spark, stored_dir).collect()
 
     assert any(max(tasks) < FEED_BYTES / 2 < sum(tasks) for tasks in written)
+
+
+def test_a_full_reload_shuffles_its_rows_once(spark, stored_dir):
+    with shuffles(spark) as written:
+        months = loads.full_reload_job(spark, stored_dir)
+
+    assert sum(map(sum, written)) < 1.5 * FEED_BYTES
+    assert sorted(rows_of(months)) == [("2024-01", ROWS // 2, 5), ("2024-02", ROWS // 2, 5)]
