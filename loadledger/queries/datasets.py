@@ -48,7 +48,7 @@ def month_overwrite_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the feed, replace the months that were resent, and return the final dataset."""
     dataset = Sandbox(spark).orders("loaded_from string")
     for name in ("order_feed", "order_resends"):
-        reloads.reload_months(dataset, read_table(spark, data_dir, name), name)
+        reloads.reload_months(dataset, read_orders(spark, data_dir, name), name)
     return dataset.read().select(*ORDER_COLUMNS, MONTH, "loaded_from")
 
 
