@@ -24,7 +24,7 @@ def month_pruned_read(
     spark: SparkSession, data_dir: str, months: Sequence[str] = ("2024-01", "2024-02", "2024-03")
 ) -> DataFrame:
     """Publish the whole feed, then read some months back without opening the others."""
-    return Sandbox(spark).published(read_table(spark, data_dir, "order_feed")).read(months)
+    return Sandbox(spark).published(read_orders(spark, data_dir, "order_feed")).read(months)
 
 
 MONTH_PRUNED_READ_SQL = f"""
@@ -33,8 +33,8 @@ MONTH_PRUNED_READ_SQL = f"""
 
 def reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that reloading the resent months would add and remove."""
-    feed = read_table(spark, data_dir, "order_feed")
-    return reloads.preview_reload(feed, read_table(spark, data_dir, "order_resends"))
+    feed = read_orders(spark, data_dir, "order_feed")
+    return reloads.preview_reload(feed, read_orders(spark, data_dir, "order_resends"))
 
 
 RELOAD_DIFF_SQL = f"""
@@ -62,8 +62,8 @@ MONTH_OVERWRITE_LOAD_SQL = f"""
 def incremental_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the feed, append what is new in the resends, and return the appended rows."""
     sandbox = Sandbox(spark)
-    dataset = sandbox.published(read_table(spark, data_dir, "order_feed"))
-    resends = read_table(spark, data_dir, "order_resends")
+    dataset = sandbox.published(read_orders(spark, data_dir, "order_feed"))
+    resends = read_orders(spark, data_dir, "order_resends")
     return reloads.append_new_rows(dataset, resends, sandbox.audit_log())
 
 
@@ -142,7 +142,7 @@ DATE_REPAIR_LOAD_SQL = f"""
 def gold_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the feed, build the monthly sales table from it, and return that table."""
     sandbox = Sandbox(spark)
-    dataset = sandbox.published(read_table(spark, data_dir, "order_feed"))
+    dataset = sandbox.published(read_orders(spark, data_dir, "order_feed"))
     sales = publishing.publish_monthly_sales(dataset, sandbox.path("monthly_sales")).read()
     return sales.select(MONTH, "product", "line_count", "order_count", "units", "revenue")
 
@@ -210,7 +210,7 @@ RAW_ROWS_PER_MONTH_SQL = f"""
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the feed and balance each month's written rows against the raw ones."""
     sandbox = Sandbox(spark)
-    feed = read_table(spark, data_dir, "order_feed")
+    feed = read_orders(spark, data_dir, "order_feed")
     return upkeep.reconcile(sandbox.published(feed), feed, sandbox.audit_log())
 
 

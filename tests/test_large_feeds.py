@@ -203,6 +203,7 @@ def test_concurrent_loads_shuffle_their_rows_once(spark, stored_dir):
     [
         datasets.date_repair_load,
         datasets.month_overwrite_load,
+        datasets.month_pruned_read,
     ],
 )
 def test_no_task_groups_a_whole_share_of_the_feed(spark, stored_dir, settings, query):
