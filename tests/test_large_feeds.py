@@ -204,6 +204,7 @@ def test_concurrent_loads_shuffle_their_rows_once(spark, stored_dir):
         datasets.date_repair_load,
         datasets.month_overwrite_load,
         datasets.month_pruned_read,
+        datasets.quarantine_load,
     ],
 )
 def test_no_task_groups_a_whole_share_of_the_feed(spark, stored_dir, settings, query):
