@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from loadledger.operators import cleansing, quality
 from loadledger.orders import ORDER_COLUMNS
 from loadledger.queries import sql_parts as sql
-from loadledger.sources.tables import read_table
+from loadledger.sources.tables import read_orders, read_table
 
 _TYPED_TABLES = ("lineitem", "orders", "events", "process_logs")
 
 
 def _order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "order_feed").select(*ORDER_COLUMNS)
+    return read_orders(spark, data_dir, "order_feed").select(*ORDER_COLUMNS)
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ FINGERPRINT_COLLISIONS_SQL = f"""
 
 def source_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's distinct rows, each with its first file and how often it was delivered."""
-    rows = read_table(spark, data_dir, "order_feed").select(*ORDER_COLUMNS, "source_file")
+    rows = read_orders(spark, data_dir, "order_feed").select(*ORDER_COLUMNS, "source_file")
     return cleansing.trace_repeats(rows, "source_file")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadledger.queries import sql_parts as sql
 from loadledger.reports import deliveries
-from loadledger.sources.tables import read_orders, read_table
+from loadledger.sources.tables import read_orders
 
 
 def file_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ FILE_SCORECARD_SQL = f"""
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that were delivered again under another name."""
-    return deliveries.redelivered_files(read_table(spark, data_dir, "order_feed"))
+    return deliveries.redelivered_files(read_orders(spark, data_dir, "order_feed"))
 
 
 REDELIVERED_FILES_SQL = f"""
@@ -44,7 +44,7 @@ REDELIVERED_FILES_SQL = f"""
 
 def overlapping_file_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of files that share order lines, to be reloaded or withdrawn together."""
-    return deliveries.overlapping_file_groups(read_table(spark, data_dir, "order_feed"))
+    return deliveries.overlapping_file_groups(read_orders(spark, data_dir, "order_feed"))
 
 
 OVERLAPPING_FILE_GROUPS_SQL = f"""
@@ -62,7 +62,7 @@ OVERLAPPING_FILE_GROUPS_SQL = f"""
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each month kept receiving rows."""
-    return deliveries.late_arrivals(read_table(spark, data_dir, "order_feed"))
+    return deliveries.late_arrivals(read_orders(spark, data_dir, "order_feed"))
 
 
 LATE_ARRIVALS_SQL = f"""
@@ -77,7 +77,7 @@ LATE_ARRIVALS_SQL = f"""
 
 def order_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of order numbers that never arrived."""
-    return deliveries.order_id_gaps(read_table(spark, data_dir, "order_feed"))
+    return deliveries.order_id_gaps(read_orders(spark, data_dir, "order_feed"))
 
 
 ORDER_ID_GAPS_SQL = """
@@ -90,7 +90,7 @@ ORDER_ID_GAPS_SQL = """
 
 def rows_per_order_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of cleansed rows on each order day."""
-    return deliveries.rows_per_order_day(read_table(spark, data_dir, "order_feed"))
+    return deliveries.rows_per_order_day(read_orders(spark, data_dir, "order_feed"))
 
 
 ROWS_PER_ORDER_DAY_SQL = f"""
@@ -100,7 +100,7 @@ ROWS_PER_ORDER_DAY_SQL = f"""
 
 def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order days with far fewer or far more rows than the four weeks before."""
-    return deliveries.daily_volume_alerts(read_table(spark, data_dir, "order_feed"))
+    return deliveries.daily_volume_alerts(read_orders(spark, data_dir, "order_feed"))
 
 
 DAILY_VOLUME_ALERTS_SQL = f"""

@@ -7,12 +7,12 @@ from loadledger.orders import ORDER_COLUMNS, distinct_orders
 from loadledger.queries.sandbox import Sandbox
 from loadledger.reports.timings import duration_quantiles
 from loadledger.reports.values import monthly_cardinality
-from loadledger.sources.tables import read_table
+from loadledger.sources.tables import read_orders, read_table
 
 
 def approx_month_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct rows, orders and addresses of the feed, per month and overall."""
-    return monthly_cardinality(read_table(spark, data_dir, "order_feed"))
+    return monthly_cardinality(read_orders(spark, data_dir, "order_feed"))
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,14 +22,14 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that fill at least a thousandth of an order column, with estimated counts."""
-    feed = read_table(spark, data_dir, "order_feed")
+    feed = read_orders(spark, data_dir, "order_feed")
     return sketches.frequent_values(feed.select(*ORDER_COLUMNS))
 
 
 def approx_already_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a compact summary of the feed, and tell from it which resent rows are surely new."""
     summary = Sandbox(spark).path("loaded_rows")
-    feed = read_table(spark, data_dir, "order_feed")
+    feed = read_orders(spark, data_dir, "order_feed")
     membership.write_summary(feed.select(*ORDER_COLUMNS), summary)
-    resent = distinct_orders(read_table(spark, data_dir, "order_resends"))
+    resent = distinct_orders(read_orders(spark, data_dir, "order_resends"))
     return membership.screen(resent, summary, "maybe_loaded")

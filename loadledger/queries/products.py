@@ -6,12 +6,12 @@ from loadledger.queries import sql_parts as sql
 from loadledger.queries.sandbox import Sandbox
 from loadledger.reports.products import bought_together, price_history
 from loadledger.scratch import write_table
-from loadledger.sources.tables import read_table
+from loadledger.sources.tables import read_orders
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each product's usual prices with the periods in which they held; return that table."""
-    history = price_history(read_table(spark, data_dir, "order_feed"))
+    history = price_history(read_orders(spark, data_dir, "order_feed"))
     return write_table(history, Sandbox(spark).path("price_history"))[0]
 
 
@@ -41,7 +41,7 @@ PRODUCT_PRICE_HISTORY_SQL = rf"""
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that are ordered together, and how much more often than by chance."""
-    return bought_together(read_table(spark, data_dir, "order_feed"))
+    return bought_together(read_orders(spark, data_dir, "order_feed"))
 
 
 PRODUCTS_BOUGHT_TOGETHER_SQL = """

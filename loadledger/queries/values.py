@@ -6,12 +6,12 @@ from loadledger.operators.spelling import suggest_spellings
 from loadledger.orders import ORDER_COLUMNS
 from loadledger.queries import sql_parts as sql
 from loadledger.reports import values
-from loadledger.sources.tables import read_table
+from loadledger.sources.tables import read_orders
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variety, hidden blanks, padding, lengths and commonest value of each order column."""
-    return values.column_profile(read_table(spark, data_dir, "order_feed").select(*ORDER_COLUMNS))
+    return values.column_profile(read_orders(spark, data_dir, "order_feed").select(*ORDER_COLUMNS))
 
 
 COLUMN_PROFILE_SQL = " UNION ALL ".join(
@@ -30,7 +30,7 @@ COLUMN_PROFILE_SQL = " UNION ALL ".join(
 
 def null_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of order columns that go missing together."""
-    return values.null_patterns(read_table(spark, data_dir, "order_feed"))
+    return values.null_patterns(read_orders(spark, data_dir, "order_feed"))
 
 
 NULL_PATTERNS_SQL = f"""
@@ -44,7 +44,7 @@ NULL_PATTERNS_SQL = f"""
 
 def bad_date_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ways in which unreadable order dates are written."""
-    return values.bad_date_shapes(read_table(spark, data_dir, "order_feed"))
+    return values.bad_date_shapes(read_orders(spark, data_dir, "order_feed"))
 
 
 BAD_DATE_SHAPES_SQL = f"""
@@ -57,7 +57,7 @@ BAD_DATE_SHAPES_SQL = f"""
 
 def conflicting_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose lines contradict each other."""
-    return values.conflicting_orders(read_table(spark, data_dir, "order_feed"))
+    return values.conflicting_orders(read_orders(spark, data_dir, "order_feed"))
 
 
 CONFLICTING_ORDERS_SQL = f"""
@@ -71,7 +71,7 @@ CONFLICTING_ORDERS_SQL = f"""
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows priced at over five times, or under a fifth of, their product's median."""
-    return values.price_outliers(read_table(spark, data_dir, "order_feed"))
+    return values.price_outliers(read_orders(spark, data_dir, "order_feed"))
 
 
 PRICE_OUTLIERS_SQL = f"""
@@ -87,7 +87,7 @@ PRICE_OUTLIERS_SQL = f"""
 
 def product_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual spelling for each product name that is within two edits of a commoner one."""
-    suggestions = suggest_spellings(read_table(spark, data_dir, "order_feed"), "product")
+    suggestions = suggest_spellings(read_orders(spark, data_dir, "order_feed"), "product")
     return suggestions.toDF("product", "row_count", "suggested_product", "edit_count")
 
 
@@ -115,7 +115,7 @@ PRODUCT_SPELLINGS_SQL = r"""
 
 def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusters of amended versions of one order line."""
-    return values.near_duplicate_clusters(read_table(spark, data_dir, "order_feed"))
+    return values.near_duplicate_clusters(read_orders(spark, data_dir, "order_feed"))
 
 
 NEAR_DUPLICATE_CLUSTERS_SQL = f"""
@@ -142,7 +142,7 @@ NEAR_DUPLICATE_CLUSTERS_SQL = f"""
 
 def month_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 100 cleansed rows from every month, to be looked over by hand."""
-    return values.monthly_sample(read_table(spark, data_dir, "order_feed"))
+    return values.monthly_sample(read_orders(spark, data_dir, "order_feed"))
 
 
 MONTH_REVIEW_SAMPLE_SQL = f"""

@@ -15,7 +15,7 @@ from loadledger.operators.placement import Placement
 from loadledger.orders import ORDER_COLUMNS, cleanse
 from loadledger.plans import reloads, upkeep
 from loadledger.plans.feed import Feed
-from loadledger.queries import datasets, loads
+from loadledger.queries import datasets, deliveries, loads
 from loadledger.queries.sandbox import Sandbox
 from loadledger.reports.deliveries import file_scorecard
 from loadledger.reports.lookup import trail_of
@@ -205,6 +205,7 @@ def test_concurrent_loads_shuffle_their_rows_once(spark, stored_dir):
         datasets.month_overwrite_load,
         datasets.month_pruned_read,
         datasets.quarantine_load,
+        deliveries.daily_volume_alerts,
     ],
 )
 def test_no_task_groups_a_whole_share_of_the_feed(spark, stored_dir, settings, query):
