@@ -223,3 +223,11 @@ def test_a_full_reload_shuffles_its_rows_once(spark, stored_dir):
 
     assert sum(map(sum, written)) < 1.5 * FEED_BYTES
     assert sorted(rows_of(months)) == [("2024-01", ROWS // 2, 5), ("2024-02", ROWS // 2, 5)]
+
+
+def test_counting_repeats_by_value_adds_just_one_shuffle_of_the_rows(spark, stored_dir):
+    with shuffles(spark) as written:
+        published = loads.complete_orders_job(spark, stored_dir)
+
+    assert sum(map(sum, written)) < 2.5 * FEED_BYTES
+    assert published.count() == ROWS
