@@ -1,13 +1,14 @@
 import math
 import random
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from loadledger.llm import queries
 from loadledger.llm.language_model import Training, score_documents, train_language_model
-from loadledger.llm.maxent import MaxEnt
+from loadledger.llm.maxent import MaxEnt, Scorer
 from tests.helpers import frame, sql_rows
 from tests.llm import brute_force
 from tests.llm.corpora import (
@@ -51,6 +52,35 @@ def test_the_symbols_after_any_context_sum_to_one():
     assert scores[::4] == pytest.approx(scores[0])
 
 
+def test_scoring_takes_one_exponential_per_weight(monkeypatch):
+    rng = np.random.default_rng(0)
+    prior, weights = rng.random(4, np.float32), rng.standard_normal((200, 4), np.float32)
+    scorer, symbols = Scorer(MaxEnt(((1,), (2,)), prior, weights)), rng.integers(4, size=5_000)
+    exp, sizes = np.exp, []
+    monkeypatch.setattr(np, "exp", lambda values: sizes.append(values.size) or exp(values))
+
+    rows = scorer.features(symbols, np.array([5_000]))
+    scores = [scorer.log10_probabilities(rows, symbols) for _ in range(2)]
+
+    seats = prior.argsort().argsort()
+    mass = prior * exp(weights[rows[0]] + weights[100 + rows[1]])[:, seats]
+    expected = np.log10(mass[np.arange(5_000), symbols] / mass.sum(axis=1))
+    assert sizes == [weights.size]
+    assert all(np.allclose(found, expected, atol=1e-6) for found in scores)
+
+
+def test_no_word_is_looked_up_where_all_were_broadcast(spark):
+    texts = {1: "a b a", 2: "a new word"}
+    model = train_language_model(documents(spark, {1: texts[1]}), Training(rounds=1))
+
+    rows = score_documents(documents(spark, texts), replace(model, vocabulary=None)).collect()
+
+    expected = brute_force.unigram_scores(texts, [texts[1]])
+    assert len(rows) == 2
+    for row in rows:
+        assert (row.n_tokens, row.n_known, row.base_score) == pytest.approx(expected[row.doc_id])
+
+
 def test_counts_and_base_scores_are_exact_for_common_and_rare_words(spark, texts, model):
     unseen = {1: "never seen RARE7 ka1", 2: "rare8 " * 60_000}
 
