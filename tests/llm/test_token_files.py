@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 import zlib
 from itertools import accumulate
 from pathlib import Path
@@ -10,10 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from loadledger.llm import queries
+from loadledger.llm import encoding, queries
 from loadledger.llm.encoding import Encoder
-from loadledger.llm.grammar import compress
+from loadledger.llm.grammar import _sorted_pairs, compress
 from loadledger.llm.token_files import TokenFiles, default_tokenizer_file
+from loadledger.llm.words import split_words
 from tests.helpers import frame, rows_of, sql_rows
 from tests.llm.corpora import (
     DOCUMENTS,
@@ -88,6 +90,51 @@ def test_no_pair_with_four_uses_is_left(ids, repeats):
     assert all(symbols.count(symbols[i : i + 2]) < 4 for i in range(len(symbols) - 1))
 
 
+def test_later_passes_skip_symbols_that_cannot_be_folded(monkeypatch):
+    ids = np.concatenate([np.tile(np.arange(500), 4), np.arange(500, 100_500)])
+    flatnonzero, sizes = np.flatnonzero, []
+    monkeypatch.setattr(np, "flatnonzero", lambda of: sizes.append(len(of)) or flatnonzero(of))
+
+    grammar = compress(ids)
+
+    assert len(grammar.sequence) == 100_004
+    assert sum(sizes) < 10 * len(ids)
+
+
+def test_the_widest_pairs_are_sorted_like_any_others():
+    sequence, counted = np.array([3, 1, 2, 0, 5]), np.array([True, True, False, True])
+
+    for symbols in (6, 1 << 31):
+        pairs, places = _sorted_pairs(sequence, counted, symbols)
+        assert (pairs.tolist(), places.tolist()) == ([5, symbols + 2, 3 * symbols + 1], [3, 1, 0])
+
+
+def test_a_new_word_does_not_copy_those_remembered():
+    def encode(pieces):
+        return np.arange(len(pieces)), np.ones(9 * len(pieces), np.uint32), np.full(len(pieces), 9)
+
+    memo = encoding._Memo()
+    memo.numbers(split_words(pa.array([f"word{n}" for n in range(50_000)])), encode)
+
+    tracemalloc.start()
+    numbers = memo.numbers(split_words(pa.array(["another"])), encode)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert numbers.tolist() == [50_001]
+    assert peak < memo.ids.nbytes / 10
+
+
+def test_ids_stay_right_once_the_memo_is_full(monkeypatch, ids_of):
+    monkeypatch.setattr(encoding, "_MEMO_IDS", 150)
+    monkeypatch.setattr(encoding, "_MEMO_SLOTS", 64)
+    encoder, rng = Encoder(Path(default_tokenizer_file()).read_text()), random.Random(3)
+    letters = [chr(code) for code in range(0x250) if chr(code).isalpha()]
+
+    for text in [*(prose(rng, 5 * n) for n in range(20)), " ".join(letters), "".join(letters)]:
+        assert [*encoder.encode(pa.array([text]))[0], 2] == ids_of(text)
+
+
 def test_files_give_back_every_document_and_any_range(spark, tmp_path, ids_of, many_tasks):
     rng = random.Random(6)
     texts = numbered([*ODD_TEXTS, prose(rng, 50_000), *(prose(rng, n) for n in range(90))])
