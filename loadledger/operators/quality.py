@@ -11,6 +11,9 @@ from loadledger.functions.rows import fingerprint, null_indicator, row_digest, r
 from loadledger.operators.joins import broadcast_if_small, rows_of_groups, varies
 from loadledger.scratch import checkpoint
 
+# With 128 bits, the chance that any two of a trillion rows are taken for one is below 1e-14.
+_KEY_BYTES = 16
+
 
 def _total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
@@ -104,7 +107,9 @@ def profile(df: DataFrame, *, exact: bool = False, part: Column | None = None) -
     """Everything the load's checks need, as one row, from one scan and one shuffle.
 
     Rows are grouped by fingerprint, which keeps the shuffle narrow however wide they are, or by
-    value if ``exact``. The result has ``row_count``, ``null_counts`` (one per column),
+    value if ``exact``. Of a fingerprint only the first 128 bits are shuffled.
+
+    The result has ``row_count``, ``null_counts`` (one per column),
     ``duplicate_groups`` (a row present five times adds 1), ``surplus_rows`` (that row adds 4),
     and the messages ``null_finding`` and ``duplicate_finding``, which are null if all is well.
 
@@ -118,7 +123,8 @@ def profile(df: DataFrame, *, exact: bool = False, part: Column | None = None) -
         groups = rows.groupBy(*names).agg(*per_group)
         nulls = [null_indicator(F.col(name)) * F.col("copies") for name in names]
     else:
-        groups = rows.groupBy(F.unhex(fingerprint(names)).alias("digest")).agg(
+        digest = F.unhex(fingerprint(names))
+        groups = rows.groupBy(digest.substr(1, _KEY_BYTES).alias("digest")).agg(
             *per_group, *(F.sum(null_indicator(F.col(name))).alias(name) for name in names)
         )
         nulls = names

@@ -24,7 +24,7 @@ from loadledger.operators import cleansing, quality
 from loadledger.operators.placement import Placement
 from loadledger.plans.feed import files_of, output_of
 from loadledger.plans.trail import AuditTrail, Step, StepFailed
-from loadledger.session import map_concurrently
+from loadledger.session import map_concurrently, with_shuffles_to_fit
 from loadledger.sources.audit_log import AuditLog
 from loadledger.sources.dataset import PartitionedDataset
 from loadledger.sources.files import Storage
@@ -189,7 +189,8 @@ class _Run:
     def _profiled(self, rows: DataFrame) -> Row:
         if self._profile is None:
             exact, month = self._config.exact_duplicates, self._month(rows)
-            self._profile = quality.profile(self._data(rows), exact=exact, part=month).first()
+            data = with_shuffles_to_fit(self._data(rows))
+            self._profile = quality.profile(data, exact=exact, part=month).first()
         return self._profile
 
     def _by_month(self, rows: DataFrame) -> Placement | None:

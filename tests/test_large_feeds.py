@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadledger import attempt_load, steps
+from loadledger.operators import quality
 from loadledger.operators.cleansing import drop_repeats
 from loadledger.operators.joins import BROADCAST_LIMIT_SETTING, split_by_keys
 from loadledger.operators.placement import Placement
@@ -19,8 +20,9 @@ from loadledger.queries import datasets, deliveries, loads
 from loadledger.queries.sandbox import Sandbox
 from loadledger.reports.deliveries import file_scorecard
 from loadledger.reports.lookup import trail_of
+from loadledger.session import with_shuffles_to_fit
 from loadledger.sources.files import Storage
-from tests.helpers import bag, feed, line, rows_of
+from tests.helpers import bag, feed, line, physical_plan, rows_of
 
 ROWS = 20_000
 ADDRESS_BYTES = 512
@@ -231,3 +233,19 @@ def test_counting_repeats_by_value_adds_just_one_shuffle_of_the_rows(spark, stor
 
     assert sum(map(sum, written)) < 2.5 * FEED_BYTES
     assert published.count() == ROWS
+
+
+def test_the_checks_shuffle_less_than_a_whole_fingerprint_per_row(repeating, spark):
+    with shuffles(spark) as written:
+        profile = quality.profile(repeating).first()
+
+    assert sum(map(sum, written)) < 28 * ROWS
+    assert (profile.row_count, profile.duplicate_groups) == (ROWS + 500, 500)
+
+
+@pytest.mark.parametrize(("tasks", "partitions"), [(2, 8), (40, 40)])
+def test_the_checks_group_in_as_many_tasks_as_they_scan(spark, tasks, partitions):
+    profile = quality.profile(with_shuffles_to_fit(spark.range(0, 100, 1, tasks)))
+
+    assert f", {partitions}), ENSURE_REQUIREMENTS" in physical_plan(profile)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
