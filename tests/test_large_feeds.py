@@ -5,6 +5,7 @@ from contextlib import contextmanager, suppress
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -249,3 +250,15 @@ def test_the_checks_group_in_as_many_tasks_as_they_scan(spark, tasks, partitions
 
     assert f", {partitions}), ENSURE_REQUIREMENTS" in physical_plan(profile)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+@pytest.mark.parametrize(("named", "codec"), [(None, "ZSTD"), ("snappy", "SNAPPY")])
+def test_files_are_packed_tightly_unless_a_codec_is_named(spark, dataset, settings, named, codec):
+    settings({"spark.sql.parquet.compression.codec": named} if named else {})
+    rows = cleanse(orders(spark, 0, 100))
+
+    dataset.replace(rows)
+
+    files = map(pq.read_metadata, Path(dataset.path).glob("*=*/*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in files} == {codec}
+    assert bag(dataset.read()) == bag(rows)
