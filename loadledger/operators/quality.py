@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from loadledger import steps
 from loadledger.functions.columns import columns
@@ -107,7 +108,8 @@ def profile(df: DataFrame, *, exact: bool = False, part: Column | None = None) -
     """Everything the load's checks need, as one row, from one scan and one shuffle.
 
     Rows are grouped by fingerprint, which keeps the shuffle narrow however wide they are, or by
-    value if ``exact``. Of a fingerprint only the first 128 bits are shuffled.
+    value if ``exact``. For the values of a row of texts stands its :func:`row_digest`, and of
+    either hash only the first 128 bits are shuffled.
 
     The result has ``row_count``, ``null_counts`` (one per column),
     ``duplicate_groups`` (a row present five times adds 1), ``surplus_rows`` (that row adds 4),
@@ -119,11 +121,11 @@ def profile(df: DataFrame, *, exact: bool = False, part: Column | None = None) -
     names = _by_position(df).columns
     rows = df.select("*", F.lit(0) if part is None else part).toDF(*names, "part")
     per_group = F.count("*").alias("copies"), F.max("part").alias("part")
-    if exact:
+    if exact and any(field.dataType != StringType() for field in df.schema):
         groups = rows.groupBy(*names).agg(*per_group)
         nulls = [null_indicator(F.col(name)) * F.col("copies") for name in names]
     else:
-        digest = F.unhex(fingerprint(names))
+        digest = F.unhex(row_digest(names) if exact else fingerprint(names))
         groups = rows.groupBy(digest.substr(1, _KEY_BYTES).alias("digest")).agg(
             *per_group, *(F.sum(null_indicator(F.col(name))).alias(name) for name in names)
         )

@@ -23,7 +23,7 @@ from loadledger.reports.deliveries import file_scorecard
 from loadledger.reports.lookup import trail_of
 from loadledger.session import with_shuffles_to_fit
 from loadledger.sources.files import Storage
-from tests.helpers import bag, feed, line, physical_plan, rows_of
+from tests.helpers import bag, feed, frame, line, physical_plan, rows_of
 
 ROWS = 20_000
 ADDRESS_BYTES = 512
@@ -262,3 +262,20 @@ def test_files_are_packed_tightly_unless_a_codec_is_named(spark, dataset, settin
     files = map(pq.read_metadata, Path(dataset.path).glob("*=*/*.parquet"))
     assert {file.row_group(0).column(0).compression for file in files} == {codec}
     assert bag(dataset.read()) == bag(rows)
+
+
+def test_counting_repeats_of_texts_does_not_shuffle_the_texts(spark, repeating):
+    same_text = feed(spark, line("x", product=None), line(None, product="x"))
+    texts = repeating.union(same_text).select(*ORDER_COLUMNS)
+
+    with shuffles(spark) as written:
+        profile = quality.profile(texts, exact=True).first()
+
+    assert sum(map(sum, written)) < 28 * ROWS
+    assert (profile.row_count, profile.duplicate_groups) == (ROWS + 502, 500)
+
+
+def test_equal_numbers_that_are_spelt_differently_are_still_repeats(spark):
+    zeros = frame(spark, [("a", 0.0), ("a", -0.0)], "name string, amount double")
+
+    assert quality.profile(zeros, exact=True).first().duplicate_groups == 1
