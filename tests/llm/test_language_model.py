@@ -6,9 +6,10 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from loadledger.llm import maxent as maxent_module
 from loadledger.llm import queries
 from loadledger.llm.language_model import Training, score_documents, train_language_model
-from loadledger.llm.maxent import MaxEnt, Scorer
+from loadledger.llm.maxent import MaxEnt, Scorer, aligned_like
 from tests.helpers import frame, sql_rows
 from tests.llm import brute_force
 from tests.llm.corpora import (
@@ -69,6 +70,42 @@ def test_scoring_takes_one_exponential_per_weight(monkeypatch):
     assert all(np.allclose(found, expected, atol=1e-6) for found in scores)
 
 
+def test_contexts_of_one_word_share_one_hash_of_it(monkeypatch):
+    maxent = MaxEnt(Training().contexts, np.ones(4), np.zeros((4_000, 4), np.float32))
+    mix, sizes = maxent_module.mix, []
+    monkeypatch.setattr(maxent_module, "mix", lambda of: sizes.append(of.size) or mix(of))
+
+    rows = maxent.features(np.arange(10, 16), np.array([1, 0, 5]))
+
+    last, second, third = np.array(
+        [[-1, -1, 11, 12, 13, 14], [-1, -1, -1, 11, 12, 13], [-1, -1, -1, -1, 11, 12]]
+    )
+    contexts = np.array([last, last * 1_000_003 + second, second, third])
+    assert rows.tolist() == (mix(contexts) % 1_000).tolist()
+    assert sum(sizes) == 2 * 6 + 1
+
+
+def test_rows_of_weights_start_on_a_cache_line():
+    tables = [aligned_like(np.zeros((rows, 32), np.float32)) for rows in (1, 7, 50_000)]
+
+    assert [(len(t), t.ctypes.data % 128) for t in tables] == [(1, 0), (7, 0), (50_000, 0)]
+
+
+def test_learning_a_batch_in_parts_gives_the_same_weights(monkeypatch):
+    symbols = np.random.default_rng(0).zipf(1.3, 5_000) % 500
+
+    def weights_after(part):
+        monkeypatch.setattr(maxent_module, "_CACHED_CHOICES", part)
+        maxent = MaxEnt(((1,), (1, 2)), np.ones(500), np.zeros((20_000, 8), np.float32))
+        rows = maxent.features(symbols, np.array([5_000]))
+        maxent.learn(rows, symbols, np.zeros(20_000, np.float32), 0.25)
+        return maxent.weights
+
+    at_once = weights_after(1 << 20)
+    assert at_once.any()
+    assert np.array_equal(weights_after(50), at_once)
+
+
 def test_no_word_is_looked_up_where_all_were_broadcast(spark):
     texts = {1: "a b a", 2: "a new word"}
     model = train_language_model(documents(spark, {1: texts[1]}), Training(rounds=1))
