@@ -142,3 +142,14 @@ def test_query_counts_and_digests(spark, tmp_path):
         (i, sizes[i], sizes[i] - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for i, (spans, kept) in brute_force.without_repeats(texts).items()
     )
+
+
+def test_a_shared_passage_goes_by_its_bytes_not_its_words(spark, tmp_path):
+    short, long = (" ".join(f"{stem}{n:02}" for n in range(60)) for stem in ("ab", "abcde"))
+    texts = {1: f"<{short}>", 2: f"({short})", 3: f"<{long}>", 4: f"({long})", 5: long[::-1]}
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+
+    result = queries.repeated_passage_removal(spark, str(tmp_path))
+
+    rows = sorted(rows_of(result["doc_id", "n_bytes", "n_removed"]))
+    assert rows == [(1, 301, 0), (2, 301, 0), (3, 481, 479), (4, 481, 479), (5, 479, 0)]
