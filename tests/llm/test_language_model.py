@@ -1,4 +1,5 @@
 import math
+import os
 import random
 import zlib
 from dataclasses import replace
@@ -6,10 +7,10 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from loadledger.llm import language_model, queries
 from loadledger.llm import maxent as maxent_module
-from loadledger.llm import queries
 from loadledger.llm.language_model import Training, score_documents, train_language_model
-from loadledger.llm.maxent import MaxEnt, Scorer, aligned_like
+from loadledger.llm.maxent import Learner, MaxEnt, Scorer, aligned_like
 from tests.helpers import frame, sql_rows
 from tests.llm import brute_force
 from tests.llm.corpora import (
@@ -106,6 +107,60 @@ def test_learning_a_batch_in_parts_gives_the_same_weights(monkeypatch):
     assert np.array_equal(weights_after(50), at_once)
 
 
+def test_a_learner_starts_afresh_in_the_same_table():
+    rng = np.random.default_rng(0)
+    start, symbols = rng.standard_normal((2_000, 8), np.float32), rng.integers(50, size=500)
+    learner, tables, learnt = Learner(MaxEnt(((1,),), np.ones(50), start)), [], []
+
+    for _ in range(2):
+        own = learner.start_from(start)
+        rows = own.features(symbols, np.array([500]))
+        own.learn(rows, symbols, np.zeros(2_000, np.float32), 0.25)
+        tables.append(own.weights)
+        learnt.append(own.weights - start)
+
+    assert np.shares_memory(*tables)
+    assert learnt[0].any()
+    assert np.array_equal(*learnt)
+
+
+def test_a_worker_loads_the_vocabulary_once_for_the_whole_training(spark, monkeypatch, tmp_path):
+    log, untrained = str(tmp_path / "loads"), language_model._untrained
+
+    def load(common):
+        with open(log, "a") as loads:
+            print(os.getpid(), file=loads)
+        return common
+
+    class Logged(tuple):
+        def __reduce__(self):
+            return load, tuple(self)
+
+    def with_logged_vocabulary(*arguments):
+        model = untrained(*arguments)
+        return replace(model, common=Logged([model.common]))
+
+    monkeypatch.setattr(language_model, "_untrained", with_logged_vocabulary)
+    docs = documents(spark, numbered(["a b c"] * 100)).repartition(8)
+
+    train_language_model(docs, Training(rows_per_context=10, tokens_per_task=10))
+
+    workers = (tmp_path / "loads").read_text().split()
+    assert len(workers) == len(set(workers)) > 0
+
+
+def test_the_weights_do_not_depend_on_how_rows_are_batched(spark, settings, texts):
+    docs = documents(spark, texts).coalesce(1).sortWithinPartitions("doc_id")
+
+    def weights(rows_per_batch):
+        settings({"spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_batch})
+        return train_language_model(docs, Training(rows_per_context=10, rounds=1)).maxent.weights
+
+    at_once = weights(10_000)
+    assert at_once.any()
+    assert np.array_equal(weights(7), at_once)
+
+
 def test_no_word_is_looked_up_where_all_were_broadcast(spark):
     texts = {1: "a b a", 2: "a new word"}
     model = train_language_model(documents(spark, {1: texts[1]}), Training(rounds=1))

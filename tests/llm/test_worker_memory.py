@@ -2,8 +2,13 @@
 
 import subprocess
 import sys
+import tracemalloc
 from pathlib import Path
 
+import numpy as np
+
+from loadledger.llm.frames import Shared
+
 # Frees nine in ten of many small arrays, which the allocator then holds on to, and runs a task.
 WORKER = """
 import re
@@ -33,3 +38,19 @@ def test_a_worker_gives_freed_memory_back_when_its_rows_end():
     released_mb = subprocess.check_output([sys.executable, "-c", WORKER], cwd=root)
 
     assert int(released_mb) > 100
+
+
+def test_a_shared_array_is_unpacked_without_a_second_copy(spark):
+    array = np.arange(2_000_000)
+    shared = Shared(spark, array)
+
+    tracemalloc.start()
+    try:
+        unpacked = shared.value
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    assert np.array_equal(unpacked, array)
+    assert unpacked.flags.writeable
+    assert peak < 1.5 * array.nbytes
