@@ -1,9 +1,12 @@
 """What the jobs move and hold once a feed outgrows a broadcast or a task. Orders are made up."""
 
+import time
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 from dataclasses import replace
 from pathlib import Path
+from threading import Event
 
 import pyarrow.parquet as pq
 import pytest
@@ -45,7 +48,10 @@ def orders(spark, start, stop, **changes):
 
 @contextmanager
 def shuffles(spark):
-    """For each shuffle of the block, the bytes that each of its tasks wrote."""
+    """For each shuffle of the block, the bytes that each of its tasks wrote.
+
+    Spark may drop a finished shuffle at any garbage collection, so files are noted as they appear.
+    """
     disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
     folders = [Path(folder.getPath()) for folder in disk.localDirs()]
 
@@ -56,9 +62,20 @@ def shuffles(spark):
                 found[path.name] = path.stat().st_size
         return found
 
-    before, written = sizes(), defaultdict(list)
-    yield written.values()
-    for name, size in sizes().items():
+    def watch():
+        seen = {}
+        while not ended.wait(0.05):
+            seen |= sizes()
+        return seen | sizes()
+
+    before, written, ended = sizes(), defaultdict(list), Event()
+    with ThreadPoolExecutor(1) as pool:
+        watched = pool.submit(watch)
+        try:
+            yield written.values()
+        finally:
+            ended.set()
+    for name, size in watched.result().items():
         if name not in before:
             written[name.split("_")[1]].append(size)
 
@@ -220,6 +237,15 @@ def test_no_task_groups_a_whole_share_of_the_feed(spark, stored_dir, settings, q
     assert any(max(tasks) < FEED_BYTES / 2 < sum(tasks) for tasks in written)
 
 
+def test_a_shuffle_still_counts_after_a_garbage_collection(spark, stored_dir):
+    with shuffles(spark) as written:
+        datasets.month_pruned_read(spark, stored_dir).collect()
+        spark._jvm.System.gc()
+        time.sleep(1)
+
+    assert sum(map(sum, written)) > FEED_BYTES / 2
+
+
 def test_a_full_reload_shuffles_its_rows_once(spark, stored_dir):
     with shuffles(spark) as written:
         months = loads.full_reload_job(spark, stored_dir)
